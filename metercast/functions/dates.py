@@ -43,7 +43,7 @@ def month_and_year(day: Column | str) -> dict[str, Column]:
 def _on_yearly_circle(wave: Callable[[float], float], day: Column | str) -> Column:
     """Twelve tabulated values, cut to 12 decimals so that months with the same value compare as equal."""
     values = [round(wave(2 * math.pi * month / MONTHS_PER_YEAR), 12) + 0.0 for month in range(1, MONTHS_PER_YEAR + 1)]
-    return F.element_at(F.lit(values), F.month(day))
+    return F.element_at(F.expr(f"array({', '.join(f'{value}D' for value in values)})"), F.month(day))
 
 
 def calendar_terms(day: Column | str) -> dict[str, Column]:

@@ -1,8 +1,14 @@
-"""Passing named columns to ``select`` and ``agg``."""
+"""From Python dictionaries to columns."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def named(columns: dict[str, Column], prefix: str = "") -> list[Column]:
-    """The columns, each aliased to its name behind an optional prefix."""
+    """The columns for ``select`` or ``agg``, each aliased to its name behind an optional prefix."""
     return [column.alias(prefix + name) for name, column in columns.items()]
+
+
+def literal_map(values: dict[str, object]) -> Column:
+    """A constant map from names to values of one type."""
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))

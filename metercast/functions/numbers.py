@@ -21,6 +21,14 @@ def add_up(values: Iterable[Column | str]) -> Column:
     return reduce(operator.add, map(or_zero, values))
 
 
+def exact_sum(column: str) -> Column:
+    """The sum of values with two decimals, as the float nearest to it.
+
+    Whole hundredths add up exactly in floating point, up to 9e13, so the order of the rows does not matter.
+    """
+    return F.expr(f"sum(rint(CAST(`{column}` AS double) * 100)) / 100")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and where there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

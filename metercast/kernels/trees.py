@@ -94,7 +94,9 @@ class TrainingRows:
         self.features = features
         self.ranks = np.concatenate([np.unique(column, return_inverse=True)[1] for column in features.T])
 
-    def grow(self, rows: np.ndarray, sizes: np.ndarray, targets: np.ndarray, weights: np.ndarray, rules: Rules) -> Trees:
+    def grow(
+        self, rows: np.ndarray, sizes: np.ndarray, targets: np.ndarray, weights: np.ndarray, rules: Rules
+    ) -> Trees:
         """One tree per run of ``sizes`` rows, each split lowering the weighted squared error the most."""
         scales = 2.0**50 / np.maximum(np.add.reduceat(np.abs(weights * targets), starts_of(sizes)), 1e-100)
         masses = np.rint(weights * targets * scales.repeat(sizes)).astype(np.int64)
@@ -121,7 +123,8 @@ class TrainingRows:
             order = np.argsort(order_key)
             tried, is_step = tried[order], np.diff(order_key[order], append=-1) != 0
 
-            scores = _split_scores(weights[tried], masses[tried], lengths, rules.min_leaf[tree[owner]], rules.penalty[tree[owner]])
+            min_leaf, penalty = rules.min_leaf[tree[owner]], rules.penalty[tree[owner]]
+            scores = _split_scores(weights[tried], masses[tried], lengths, min_leaf, penalty)
             best = _first_maximum(scores * is_step, tries * sizes[nodes])
             unsplit = mass[nodes].astype(float) ** 2 / (weight[nodes] + rules.penalty[tree[nodes]])
             gains = is_step[best] & (scores[best] > unsplit * (1 + 1e-12) + 1)

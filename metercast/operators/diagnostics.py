@@ -25,7 +25,8 @@ def problems(rows: DataFrame, error_type: Column, **context: Column) -> DataFram
 
     ``context`` holds the values for the placeholders of the catalog's messages.
     """
-    subject = {name: (F.col(name) if name in rows.columns else F.lit(None)).cast(kind) for name, kind in _SUBJECT.items()}
+    present = set(rows.columns)
+    subject = {name: F.col(name) if name in present else F.lit(None).cast(kind) for name, kind in _SUBJECT.items()}
     fields = [F.struct(F.lit(name), value.cast("string")) for name, value in context.items()]
     error_context = F.array(*fields).cast("array<struct<field_name:string,field_value:string>>")
     found = rows.select(*named({**subject, "error_type": error_type, "error_context": error_context}))

@@ -9,10 +9,11 @@ from metercast.functions.arrays import array_mean
 from metercast.functions.naming import named
 from metercast.functions.numbers import denoise, finite, is_nonzero
 from metercast.functions.scores import SCORES, aggregate_scores, is_flat, variation
-from metercast.names import MEASURES, POD, REQUEST_POD, REQUEST_SERIES, Status
+from metercast.names import MEASURES, POD, POD_MONTH, REQUEST_POD, REQUEST_SERIES, Status
 from metercast.operators.measures import stack_measures, unpivot_measures, value_for
-from metercast.operators.readings import with_month_start
+from metercast.operators.readings import monthly_sums, with_month_start
 from metercast.operators.skew import lookup
+from metercast.session import materialize
 
 PUBLISHED_SCORES = ("rmse", "r2")
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -20,7 +21,7 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def latest_runs(archive: DataFrame) -> DataFrame:
     """The distinct rows that each request's latest run wrote."""
-    latest = archive.groupBy("request_id").agg(F.max("written_at").alias("written_at"))
+    latest = materialize(archive.groupBy("request_id").agg(F.max("written_at").alias("written_at")))
     return lookup(archive, latest, ["request_id", "written_at"], [*POD, "reporting_month"], "left_semi").distinct()
 
 
@@ -36,11 +37,17 @@ def forecast_variation(forecasts: DataFrame) -> DataFrame:
     return stats.withColumns({"variation": variation(mean, std), "is_flat": is_flat(mean, std)})
 
 
+def actuals_of(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The exact monthly sums of just the pod months that have a forecast; ``lines`` may be a stream."""
+    watched = with_month_start(forecasts).select(*POD_MONTH)
+    return monthly_sums(lookup(with_month_start(lines), watched, POD_MONTH, lines.columns, "left_semi"))
+
+
 def pair_with_actuals(forecasts: DataFrame, monthly: DataFrame) -> DataFrame:
     """One row per forecast value whose month has been billed, with ``forecast_kwh`` and ``actual_kwh``."""
-    actuals = monthly.select(*POD, "month_start", *named({measure: F.col(measure) for measure in MEASURES}, "billed_"))
+    actuals = monthly.select(*POD_MONTH, *named({measure: F.col(measure) for measure in MEASURES}, "billed_"))
     pairs = stack_measures(
-        with_month_start(forecasts).join(actuals, [*POD, "month_start"]),
+        with_month_start(forecasts).join(actuals, list(POD_MONTH)),
         [*REQUEST_POD, "reporting_month", "month_start"],
         lambda measure: {"forecast_kwh": F.col(measure), "actual_kwh": F.col(f"billed_{measure}")},
     )

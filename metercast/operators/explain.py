@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metercast.functions.naming import named
+from metercast.functions.naming import literal_map, named
 from metercast.names import SEED
 from metercast.operators.feature_grid import swap_bits
 from metercast.operators.grid_forests import GridForests, GridTable
@@ -32,7 +32,8 @@ def _shuffled_cells(table: GridTable, repeats: int) -> DataFrame:
     numbered = table.numbered(["row_hash", *table.keys]).rows.select("place", "cell", "kwh")
     count, chance = max(numbered.count(), 1), random.Random(SEED)
     distances = F.explode(F.lit([chance.randrange(count) for _ in range(repeats)]))
-    takers = numbered.withColumn("distance", distances).withColumn("place", (F.col("place") + F.col("distance")) % count + 1)
+    rotated = (F.col("place") + F.col("distance")) % count + 1
+    takers = numbered.withColumn("distance", distances).withColumn("place", rotated)
     return takers.join(numbered.select("place", F.col("cell").alias("donor")), "place")
 
 
@@ -40,7 +41,7 @@ def feature_importance(table: GridTable, forest: GridForests, repeats: int = 10)
     """Per feature: its ``impurity`` importance, and as ``permutation`` the mean loss of R2 when it is shuffled."""
     impurity = forest.impurity_importance()
     variants = {"": 0} | {feature: table.grid.bits_of([feature]) for feature in table.grid.features}
-    each_variant = F.explode(F.map_from_arrays(F.lit(list(variants)), F.lit(list(variants.values()))))
+    each_variant = F.explode(literal_map(variants))
     cells = (
         _shuffled_cells(table, repeats)
         .select("*", each_variant.alias("feature", "bits"))
@@ -63,7 +64,7 @@ def feature_importance(table: GridTable, forest: GridForests, repeats: int = 10)
     return (
         losses.withColumn("unshuffled", unshuffled)
         .where(F.col("feature") != "")
-        .withColumn("impurity", F.map_from_arrays(F.lit(list(impurity)), F.lit(list(impurity.values())))[F.col("feature")])
+        .withColumn("impurity", literal_map(impurity)[F.col("feature")])
         .select(
             "feature",
             "impurity",
@@ -89,7 +90,7 @@ def shap_values(table: GridTable, forest: GridForests) -> DataFrame:
     features = table.grid.features
     coalitions = range(2 ** len(features))
     hidden_bits = [
-        table.grid.bits_of(name for i, name in enumerate(features) if not coalition >> i & 1) for coalition in coalitions
+        table.grid.bits_of(name for i, name in enumerate(features) if not members >> i & 1) for members in coalitions
     ]
     views = (
         table.rows.select("cell")

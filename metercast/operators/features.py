@@ -93,10 +93,10 @@ def with_id_shares(
     combinations = materialize(keyed.groupBy("_ids").agg(size.alias("rows")).select("*", "_ids.group"))
     totals = combinations.groupBy("group").agg(F.sum("rows").alias("group_rows"))
 
-    shares = lookup(combinations.drop("rows"), totals, ["group"], ["_ids"])
+    shares = combinations.drop("rows").join(totals, "group")
     for id_column, share in ID_SHARES.items():
         value = F.struct("group", f"_ids.{id_column}").alias("value")
         counts = combinations.groupBy(value).agg(F.sum("rows").alias("value_rows"))
-        shares = lookup(shares.select("*", value), counts, ["value"], ["_ids"])
+        shares = shares.select("*", value).join(counts, "value")
         shares = shares.withColumn(share, or_zero(F.try_divide("value_rows", "group_rows"))).drop("value", "value_rows")
-    return lookup(keyed, shares.select("_ids", *ID_SHARES.values()), ["_ids"], row_key).drop("_ids")
+    return lookup(keyed, materialize(shares.select("_ids", *ID_SHARES.values())), ["_ids"], row_key).drop("_ids")

@@ -65,13 +65,21 @@ class GridTable:
         return replace(self, rows=materialize(rows))
 
 
-def times_drawn(tree: Column) -> Column:
-    """How often a tree's bootstrap sample holds a row: a Poisson(1) number that depends only on the two."""
+def _draw(tree: Column) -> Column:
+    """A repeatable number, uniform from 0 to 1, that depends only on the row and the tree."""
+    return F.shiftrightunsigned(F.xxhash64("row_hash", tree), 11) * 2.0**-53
+
+
+def _times_drawn(draw: str) -> Column:
+    """How often a bootstrap sample holds a row: the Poisson(1) number that belongs to its uniform draw."""
     chances = accumulate(math.exp(-1) / math.factorial(times) for times in range(_MAX_DRAWS))
-    draw, drawn = F.shiftrightunsigned(F.xxhash64("row_hash", tree), 11), F
-    for times, chance in enumerate(chances):
-        drawn = drawn.when(draw < int(chance * 2**53), times)
-    return drawn.otherwise(_MAX_DRAWS)
+    cases = " ".join(f"WHEN {draw} < {chance!r}D THEN {times}" for times, chance in enumerate(chances))
+    return F.expr(f"CASE {cases} ELSE {_MAX_DRAWS} END")
+
+
+def is_in_bag(tree: Column) -> Column:
+    """Whether a tree's bootstrap sample holds the row."""
+    return _draw(tree) >= math.exp(-1)
 
 
 def bootstrap_sums(table: GridTable, subsets: Sequence[Column], trees: int) -> DataFrame:
@@ -86,8 +94,9 @@ def bootstrap_sums(table: GridTable, subsets: Sequence[Column], trees: int) -> D
     draws = (
         table.rows.select("cell", "kwh", "row_hash", membership.alias("membership"))
         .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        .withColumn("weight", times_drawn(F.col("tree")))
-        .where(F.col("weight") > 0)
+        .where(is_in_bag(F.col("tree")))
+        .withColumn("draw", _draw(F.col("tree")))
+        .withColumn("weight", _times_drawn("draw"))
     )
     sums = draws.groupBy("membership", "tree", "cell").agg(
         F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("kwh")).alias("total")

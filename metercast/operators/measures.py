@@ -48,9 +48,9 @@ def unpivot_measures(rows: DataFrame, keep: Sequence[str], measures: Sequence[st
     return stack_measures(rows, keep, lambda measure: {"kwh": F.col(measure)}, measures)
 
 
-def value_for(measure: str, value: Column | str) -> Column:
+def value_for(measure: str, value: str) -> Column:
     """An aggregate that picks one measure's value from a group with at most one row per measure."""
-    return F.max(F.when(F.col("measure_name") == measure, F.col(value) if isinstance(value, str) else value))
+    return F.expr(f"max(`{value}`) FILTER (WHERE measure_name = '{measure}')")
 
 
 def pivot_measures(rows: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str] = MEASURES) -> DataFrame:

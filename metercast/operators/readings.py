@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from metercast.functions.dates import month_start, months_apart
 from metercast.functions.naming import named
-from metercast.functions.numbers import add_up, or_zero
-from metercast.names import MEASURES, POD, REQUEST_POD
+from metercast.functions.numbers import add_up, exact_sum, or_zero
+from metercast.names import MEASURES, POD_MONTH, REQUEST_POD
 from metercast.operators.measures import stack_measures
 from metercast.operators.skew import lookup
+from metercast.session import materialize
 
 COLLAPSE_STRATEGIES = ("first", "sum", "mean")
 
@@ -30,7 +31,13 @@ def monthly_sums(lines: DataFrame, measures: Sequence[str] = MEASURES, **extras:
     A measure with only nulls stays null. ``extras`` are further aggregates over the same lines.
     """
     sums = {measure: F.sum(measure) for measure in measures}
-    return with_month_start(lines).groupBy(*POD, "month_start").agg(*named(sums | extras))
+    return with_month_start(lines).groupBy(*POD_MONTH).agg(*named(sums | extras))
+
+
+def monthly_values(lines: DataFrame, measures: Sequence[str] = MEASURES, **extras: Column) -> DataFrame:
+    """The result of :func:`monthly_sums` as floats, which is what models need and several times cheaper."""
+    sums = {measure: exact_sum(measure) for measure in measures}
+    return with_month_start(lines).groupBy(*POD_MONTH).agg(*named(sums | extras))
 
 
 def drop_copies(history: DataFrame, keys: Sequence[str] = REQUEST_POD, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -70,9 +77,9 @@ def _collapsed(measure: str, strategy: str) -> Column:
     if strategy == "first":
         return F.min_by(measure, "row_seq").cast("double")
     if strategy == "sum":
-        return or_zero(F.sum(measure)).cast("double")
+        return or_zero(exact_sum(measure))
     if strategy == "mean":
-        return F.try_divide(F.sum(measure).cast("double"), F.count(measure))
+        return F.try_divide(exact_sum(measure), F.count(measure))
     raise ValueError(f"Unknown strategy {strategy!r}; use one of {', '.join(COLLAPSE_STRATEGIES)}")
 
 
@@ -130,7 +137,7 @@ def count_entities(history: DataFrame) -> DataFrame:
     requests = pods.groupBy("request_id").agg(
         F.count_distinct("customer_id").alias("request_customers"), F.count_distinct("pod_id").alias("request_pods")
     )
-    return lookup(customers, requests, ["request_id"], ["customer_id"])
+    return lookup(customers, materialize(requests), ["request_id"], ["customer_id"])
 
 
 def estimate_entities(lines: DataFrame, precision_bits: int = 14) -> DataFrame:
@@ -144,11 +151,8 @@ def estimate_entities(lines: DataFrame, precision_bits: int = 14) -> DataFrame:
         # A merged sketch is estimated from its registers alone, so the order of the lines cannot matter.
         return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
-    return (
-        with_month_start(lines)
-        .groupBy("month_start", "tariff_id")
-        .agg(F.count("*").alias("line_count"), *named({"customers": estimate("customer_id"), "pods": estimate("pod_id")}))
-    )
+    counts = {"line_count": F.count("*"), "customers": estimate("customer_id"), "pods": estimate("pod_id")}
+    return with_month_start(lines).groupBy("month_start", "tariff_id").agg(*named(counts))
 
 
 def preview(rows: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:

@@ -1,5 +1,7 @@
 """Tasks and requests: what is to be forecast, for whom, over which months and by which method."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from metercast.functions.selections import listed_items
 from metercast.functions.text import method_key
 from metercast.names import MEASURES, Method, Status
 from metercast.operators.skew import lookup
+from metercast.session import materialize
 
 # The key under which a request lists the measures that it wants.
 MEASURE_LIST_KEY = "VariableID"
@@ -110,18 +113,19 @@ def selected_items(requests: DataFrame) -> DataFrame:
     return by_kind.select("request_id", "kind", F.explode("items").alias("item"))
 
 
-def selected_readings(monthly: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's copy of the monthly readings of its customers, with the ``measure_names`` it wants.
+def selected_readings(monthly: DataFrame, requests: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each request's copy of its customers' monthly readings, with ``carry`` and the ``measure_names`` it wants.
 
     Listing no measure selects all of them; listing an unknown one selects nothing.
     """
+    # Materialized first, or the filters below would each parse the JSON again.
+    selections = materialize(with_selections(requests).select("request_id", *carry, "customer_ids", "measure_names"))
     listed, every_measure = F.col("measure_names"), F.lit(list(MEASURES))
-    wanted = (
-        with_selections(requests)
-        .where(F.size(F.array_except(listed, every_measure)) == 0)
-        .withColumn("measure_names", F.when(F.size(listed) > 0, listed).otherwise(every_measure))
-        .withColumn("customer_id", F.explode_outer("customer_ids"))
-        .drop("customer_ids")
+    wanted = selections.where(F.size(F.array_except(listed, every_measure)) == 0).select(
+        "request_id",
+        *carry,
+        F.when(F.size(listed) > 0, listed).otherwise(every_measure).alias("measure_names"),
+        F.explode("customer_ids").alias("customer_id"),
     )
     return lookup(monthly, wanted, ["customer_id"], ["pod_id", "month_start"])
 

@@ -14,23 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions.arrays import tabulate
-from metercast.functions.dates import month_start
+from metercast.functions.dates import month_start, months_apart
 from metercast.functions.naming import named
-from metercast.functions.numbers import two_decimals
+from metercast.functions.numbers import or_zero, two_decimals
 from metercast.functions.scores import array_scores
-from metercast.names import MEASURES, MONTHS_PER_YEAR, POD
+from metercast.names import HORIZON, MEASURES, MONTHS_PER_YEAR, POD
 from metercast.operators.measures import pivot_measures, stack_measures
-from metercast.operators.readings import fill_gaps
 
 
 def _with_extent(series: DataFrame) -> DataFrame:
     return series.withColumns({"months": F.size("month_starts"), "last_month": F.array_max("month_starts")})
 
 
-def observed_series(monthly: DataFrame, keys: Sequence[str] = POD, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Series of the months that have a row; a null value holds its place."""
-    reading = F.struct("month_start", *[F.col(measure).cast("double").alias(measure) for measure in measures])
-    pods = monthly.groupBy(*keys).agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+def _pods(monthly: DataFrame, keys: Sequence[str], values: dict[str, Column]) -> DataFrame:
+    """One row per pod with its ``readings`` in month order."""
+    reading = F.struct("month_start", *named({measure: value.cast("double") for measure, value in values.items()}))
+    return monthly.groupBy(*keys).agg(F.sort_array(F.collect_list(reading)).alias("readings"))
+
+
+def _series_of(pods: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     return stack_measures(
         _with_extent(pods.withColumn("month_starts", F.col("readings.month_start"))),
         [*keys, "month_starts", "months", "last_month"],
@@ -39,6 +41,11 @@ def observed_series(monthly: DataFrame, keys: Sequence[str] = POD, measures: Seq
     )
 
 
+def observed_series(monthly: DataFrame, keys: Sequence[str] = POD, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Series of the months that have a row; a null value holds its place."""
+    return _series_of(_pods(monthly, keys, {measure: F.col(measure) for measure in measures}), keys, measures)
+
+
 def valued_series(monthly: DataFrame, keys: Sequence[str] = POD, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Series of the months that have a value; a series without any is left out."""
     values = F.col("kwh_values")
@@ -52,7 +59,18 @@ def valued_series(monthly: DataFrame, keys: Sequence[str] = POD, measures: Seque
 
 def dense_series(monthly: DataFrame, keys: Sequence[str] = POD, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Gap-free series from each pod's first month to its last; absent months and nulls are 0."""
-    return observed_series(fill_gaps(monthly, keys, measures), keys, measures)
+    readings, zeros = F.col("readings"), named(dict.fromkeys(measures, F.lit(0.0)))
+
+    def with_gap_after(reading: Column, position: Column) -> Column:
+        month = reading.month_start
+        absent = or_zero(months_apart(month, F.get(readings, position + 1).month_start) - 1)
+        gap = tabulate(absent, lambda step: F.struct(F.add_months(month, step + 1).alias("month_start"), *zeros))
+        return F.concat(F.array(reading), gap)
+
+    has_gaps = months_apart(readings[0].month_start, F.element_at(readings, -1).month_start) >= F.size(readings)
+    filled = F.when(has_gaps, F.flatten(F.transform(readings, with_gap_after))).otherwise(readings)
+    pods = _pods(monthly, keys, {measure: or_zero(measure) for measure in measures})
+    return _series_of(pods.withColumn("readings", filled), keys, measures)
 
 
 def latest_month(lines: DataFrame) -> Column:
@@ -118,5 +136,8 @@ def forecast_rows(series: DataFrame, **parallel: str) -> DataFrame:
 
 def wide_forecasts(series: DataFrame, keys: Sequence[str] = POD) -> DataFrame:
     """The forecast table: one row per pod and horizon month, one column per measure, two decimals."""
-    rows = forecast_rows(series).withColumn("forecast", two_decimals(F.col("forecast")))
-    return pivot_measures(rows, [*keys, "month_start"], "forecast")
+    published = series.withColumn("forecasts", F.transform("forecasts", two_decimals))
+    pods = pivot_measures(published.withColumn("horizon_months", F.size("forecasts")), [*keys, *HORIZON], "forecasts")
+    return pods.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("horizon_months") - 1))).selectExpr(
+        *keys, "add_months(horizon_start, step) AS month_start", *[f"{m}[step] AS {m}" for m in MEASURES]
+    )

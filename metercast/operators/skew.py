@@ -24,26 +24,29 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured rather than estimated, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    row_bytes = f"octet_length(CAST(struct(*) AS string)) + {8 * len(rows.columns)}"
+    return limit >= 0 and (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+
+
 def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    salts: int = SALTS,
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join facts to a much smaller table on a key that may be hot, such as a request or a customer.
 
-    The facts of one key are salted by ``spread_by`` and the dimension is repeated once per salt. No
-    broadcast is forced, since dimensions grow too: Spark broadcasts one that it measures as small, and
-    splits salted partitions that are still too large. The salt also keeps later steps from inheriting a
-    partitioning by the hot key. Without ``spread_by`` this is a plain join.
+    Dimensions grow too, so this one is measured first; materialize it if it is costly to compute. A small
+    one is broadcast, and the facts stay where they are. Adaptive execution would find that out only after
+    shuffling them. Otherwise the facts of each key are salted by ``spread_by``, and the dimension is
+    repeated once per salt. The salt also keeps later steps from inheriting a partitioning by the hot key,
+    which leaves Spark free to split the partitions that are still too large.
     """
-    if not spread_by:
-        return facts.join(dimension, list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    if _fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), list(on), how)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:

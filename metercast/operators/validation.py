@@ -1,14 +1,17 @@
 """How a grid forest's accuracy depends on its number of trees, its training rows and its features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metercast.functions.scores import aggregate_scores
+from metercast.functions.arrays import tabulate
+from metercast.functions.naming import named
+from metercast.functions.numbers import denoise
 from metercast.operators.grid_forests import (
     ForestShape,
     GridForests,
@@ -16,7 +19,7 @@ from metercast.operators.grid_forests import (
     bootstrap_sums,
     fit_grid_forests,
     grow_forests,
-    times_drawn,
+    is_in_bag,
 )
 from metercast.operators.skew import spread
 from metercast.session import materialize
@@ -24,33 +27,39 @@ from metercast.session import materialize
 TRAIN_PERMILLES = (100, 325, 550, 775, 1000)
 
 
-def _out_of_bag_predictions(forest: GridForests, trees: int) -> Column:
-    """For 1 to ``trees`` trees: the mean of those that did not draw the row, or null if all did."""
-
-    def running_means(cells: pa.Array, draws: pa.Array) -> pa.Array:
-        distinct, inverse = np.unique(cells.to_numpy(), return_inverse=True)
-        values = np.full((len(cells), trees), np.nan)
-        if forest.tree_numbers:
-            values[:, forest.tree_numbers[0]] = forest.tree_values(distinct).T[inverse]
-        values[draws.flatten().to_numpy().reshape(-1, trees) > 0] = np.nan
-        voters = np.cumsum(~np.isnan(values), axis=1).ravel()
-        means = pa.array(np.nancumsum(values, axis=1).ravel() / np.maximum(voters, 1), mask=voters == 0)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * trees, means)
-
-    draws = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), times_drawn)
-    return F.arrow_udf(running_means, "array<double>")("cell", draws)
+def _out_of_bag_sums(forest: GridForests, trees: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch of rows and number of first trees: the sums from which the out-of-bag R2 follows."""
+    for batch in batches:
+        distinct, inverse = np.unique(batch["cell"].to_numpy(), return_inverse=True)
+        values, votes = np.zeros((trees, len(batch))), np.zeros((trees, len(batch)), bool)
+        if grown := forest.tree_numbers.get(0):
+            values[grown] = forest.tree_values(distinct)[:, inverse]
+            votes[grown] = ~batch["in_bag"].flatten().to_numpy(zero_copy_only=False).reshape(-1, trees).T[grown]
+        voters = votes.cumsum(axis=0)
+        scored, deviations = voters > 0, batch["deviation"].to_numpy()
+        misses = batch["kwh"].to_numpy() - (values * votes).cumsum(axis=0) / np.maximum(voters, 1)
+        terms = {"scored_rows": 1, "deviations": deviations, "squares": deviations**2, "squared_misses": misses**2}
+        sums = {name: (scored * term).sum(axis=1) for name, term in terms.items()}
+        yield pa.record_batch({"trees": np.arange(trees) + 1, "total_rows": np.full(trees, len(batch)), **sums})
 
 
 def out_of_bag_curve(table: GridTable, shape: ForestShape = ForestShape()) -> DataFrame:
-    """Per number of ``trees``: the R2 of predicting each row by those first trees that never saw it."""
-    predictions = _out_of_bag_predictions(fit_grid_forests(table, shape), shape.trees)
-    rows = table.rows.select("kwh", F.posexplode_outer(predictions).alias("last_tree", "prediction"))
-    prediction = F.col("prediction")
-    actual = F.when(prediction.isNotNull(), F.col("kwh"))
-    return rows.groupBy((F.col("last_tree") + 1).alias("trees")).agg(
-        F.count("*").alias("total_rows"),
-        F.count(prediction).alias("scored_rows"),
-        F.when(F.min(actual) < F.max(actual), aggregate_scores(actual, prediction)["r2"]).alias("oob_r2"),
+    """Per number of ``trees``: the R2 of predicting each row by those of the first trees that never drew it."""
+    rows = table.rows.select(
+        "cell",
+        "kwh",
+        (F.col("kwh") - table.rows.select(F.avg("kwh")).scalar()).alias("deviation"),
+        tabulate(F.lit(shape.trees), is_in_bag).alias("in_bag"),
+    )
+    sums = rows.mapInArrow(
+        partial(_out_of_bag_sums, fit_grid_forests(table, shape), shape.trees),
+        "trees bigint, total_rows bigint, scored_rows bigint, deviations double, squares double, squared_misses double",
+    )
+    variation = denoise(F.sum("squares") - F.try_divide(F.pow(F.sum("deviations"), 2), F.sum("scored_rows")))
+    return sums.groupBy(F.col("trees").cast("int").alias("trees")).agg(
+        F.sum("total_rows").alias("total_rows"),
+        F.sum("scored_rows").alias("scored_rows"),
+        (1 - F.try_divide(F.sum("squared_misses"), variation)).alias("oob_r2"),
     )
 
 
@@ -94,9 +103,8 @@ def learning_curve(
         .agg((F.sum("squared_error") / F.sum("rows")).alias("mse"))
     )
     size, is_train = F.floor(F.col("forest") / folds).cast("int"), F.col("is_train")
-    return errors.groupBy(
-        F.lit(list(permilles))[size].alias("train_permille"), F.lit(train_sizes)[size].cast("bigint").alias("train_rows")
-    ).agg(
+    labels = {"train_permille": F.lit(list(permilles))[size], "train_rows": F.lit(train_sizes)[size].cast("bigint")}
+    return errors.groupBy(*named(labels)).agg(
         F.avg(F.when(is_train, F.col("mse"))).alias("train_mse"),
         F.avg(F.when(~is_train, F.col("mse"))).alias("validation_mse"),
     )
@@ -116,7 +124,7 @@ def eliminate_features(table: GridTable, folds: int = 3, shape: ForestShape = Fo
     while features:
         cell = F.col("cell").bitwiseOR(table.grid.bits_of(set(table.grid.features) - set(features)))
         forests = grow_forests(sums.withColumn("cell", cell), table.grid, shape, folds)
-        misses = shuffled.rows.select(fold.alias("fold"), F.abs(F.col("kwh") - forests.predict(cell, fold)).alias("miss"))
+        misses = shuffled.rows.withColumns({"fold": fold, "miss": F.abs(F.col("kwh") - forests.predict(cell, fold))})
         (cv_mae,) = misses.groupBy("fold").agg(F.avg("miss").alias("mae")).agg(F.avg("mae")).first()
         weakest = min(features, key=forests.impurity_importance().get)
         forests.nodes.unpersist()

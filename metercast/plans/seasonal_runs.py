@@ -8,7 +8,7 @@ from metercast.names import HORIZON, MONTHS_PER_YEAR, POD, REQUEST_POD, REQUEST_
 from metercast.operators.baselines import repeat_season, score_repeated_season
 from metercast.operators.diagnostics import problems
 from metercast.operators.evaluation import wide_metrics
-from metercast.operators.readings import monthly_sums
+from metercast.operators.readings import monthly_values
 from metercast.operators.requests import only_selected_measures, selected_readings, with_horizon
 from metercast.operators.screening import dense_request_series, is_accepted, screen
 from metercast.operators.series import dense_series, wide_forecasts, with_horizon_after
@@ -21,7 +21,7 @@ MODEL_NAME = "SARIMA"
 
 def _billed_series(source: Store, horizon_months: int) -> DataFrame:
     lines = source.read("actual_data")
-    return screen(with_horizon_after(dense_series(monthly_sums(lines)), lines, horizon_months))
+    return screen(with_horizon_after(dense_series(monthly_values(lines)), lines, horizon_months))
 
 
 def forecast_all_pods(source: Store, sink: Store, horizon_months: int = MONTHS_PER_YEAR) -> None:
@@ -49,7 +49,7 @@ def score_all_pods(source: Store, sink: Store, scored_months: int = MONTHS_PER_Y
 def forecast_selections(source: Store) -> DataFrame:
     """The forecast table for the customers and measures that each request selects; other measures are null."""
     requests = with_horizon(source.read("forecast_requests"))
-    readings = selected_readings(monthly_sums(source.read("actual_data")), requests)
+    readings = selected_readings(monthly_values(source.read("actual_data")), requests, HORIZON)
     history = readings.where(F.col("month_start") < F.col("horizon_start"))
     series = only_selected_measures(dense_series(history, [*REQUEST_POD, *HORIZON, "measure_names"]))
     return wide_forecasts(repeat_season(screen(series)), REQUEST_POD)
@@ -61,7 +61,8 @@ def forecast_unfinished_requests(source: Store, sink: Store) -> None:
     The job can be stopped and started again at any point.
     """
     publisher = Publisher(sink, resume=True)
-    requests = publisher.pending(with_horizon(source.read("forecast_requests"))).select("request_id", *HORIZON)
+    requests = with_horizon(source.read("forecast_requests")).select("request_id", *HORIZON)
+    requests = materialize(publisher.pending(requests))
     scored = score_repeated_season(repeat_season(dense_request_series(source.read("predictive_input"), requests)))
     series = materialize(scored.select(*REQUEST_SERIES, "horizon_start", "forecasts", "rmse", "r2"))
     if not series.isEmpty():

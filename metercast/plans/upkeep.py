@@ -7,7 +7,7 @@ from metercast.names import POD, SERIES, Status
 from metercast.operators.baselines import with_mean_level
 from metercast.operators.diagnostics import problems
 from metercast.operators.evaluation import gate_tables, latest_runs
-from metercast.operators.readings import monthly_sums
+from metercast.operators.readings import monthly_values
 from metercast.operators.series import valued_series
 from metercast.operators.skew import lookup
 from metercast.session import materialize
@@ -40,7 +40,7 @@ class CurrentForecasts:
     def apply(self, runs: DataFrame) -> None:
         """Store those of the runs that are later than what their request holds, in whatever order they come."""
         held = self.table.read().groupBy("request_id").agg(F.max("written_at").alias("held_since"))
-        offered = lookup(latest_runs(runs), held, ["request_id"], _FORECAST_ROW, "left")
+        offered = lookup(latest_runs(runs), materialize(held), ["request_id"], _FORECAST_ROW, "left")
         self.table.replace(offered.where(F.col("held_since").isNull() | (F.col("written_at") > F.col("held_since"))))
 
 
@@ -65,7 +65,7 @@ class MeanForecasts:
             return
         newest = touched.select(F.max("loaded_at").alias("loaded_until"))
         their_lines = lookup(lines, touched.select(*POD), POD, ["reporting_month", "loaded_at"], "left_semi")
-        means = with_mean_level(valued_series(monthly_sums(their_lines)))
+        means = with_mean_level(valued_series(monthly_values(their_lines)))
         self.table.replace(means.withColumns({"forecast": F.col("level"), "loaded_until": newest.scalar()}))
         # Progress is stored last: a run that stops before this merely recomputes the same pods.
         self.progress.replace(newest)

@@ -7,7 +7,8 @@ from metercast.names import MEASURES, REQUEST_POD, REQUEST_SERIES, TIME_OF_USE_M
 from metercast.operators import evaluation
 from metercast.plans.upkeep import publish_archived_runs
 from metercast.queries import sql
-from metercast.queries.inputs import monthly, requests_of, table
+from metercast.queries.inputs import requests_of, table
+from metercast.session import materialize
 from metercast.sources.stores import ParquetStore
 
 
@@ -16,7 +17,9 @@ def _latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.pair_with_actuals(_latest_runs(spark, data_dir), monthly(spark, data_dir))
+    forecasts = materialize(_latest_runs(spark, data_dir))
+    actuals = evaluation.actuals_of(forecasts, table(spark, data_dir, "actual_data"))
+    return evaluation.pair_with_actuals(forecasts, actuals)
 
 
 def flat_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from metercast.names import MEASURES, POD, POD_MONTH, REQUEST_SERIES, SERIES
 from metercast.operators import features, seasonality
 from metercast.operators.holidays import monthly_calendar
 from metercast.operators.pooled_features import pooled_features
-from metercast.operators.readings import monthly_sums
+from metercast.operators.readings import monthly_values
 from metercast.operators.screening import is_accepted, observed_request_series
 from metercast.operators.series import history_rows, valued_series
 from metercast.operators.series_features import feature_table, with_feature_spec
@@ -112,7 +112,7 @@ def exogenous_features(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "actual_data")
     calendar = monthly_calendar(lines, table(spark, data_dir, "extra_holidays"))
     lags = [f"lag_{lag}" for lag in features.YEARLY_LAGS]
-    rows = features.exogenous_table(spread(monthly_sums(lines), POD), calendar)
+    rows = features.exogenous_table(spread(monthly_values(lines), POD), calendar)
     return rows.select(*SERIES, "month_start", "kwh", *lags, *features.CALENDAR_REGRESSORS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.names import HORIZON, POD
-from metercast.operators.readings import monthly_sums
+from metercast.operators.readings import monthly_values
 from metercast.operators.requests import with_horizon, with_method
 from metercast.operators.series import with_horizon_after
 from metercast.operators.skew import spread
@@ -19,14 +19,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The billing lines summed per pod and month."""
-    return monthly_sums(table(spark, data_dir, "actual_data"))
+    """The billing lines summed per pod and month, as floats."""
+    return monthly_values(table(spark, data_dir, "actual_data"))
 
 
 def billed_series(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The series that ``build`` makes of the billing lines, with the year after them as their horizon."""
     lines = table(spark, data_dir, "actual_data")
-    return with_horizon_after(build(spread(monthly_sums(lines), POD)), lines)
+    return with_horizon_after(build(spread(monthly_values(lines), POD)), lines)
 
 
 def request_series(spark: SparkSession, data_dir: str, build: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:

@@ -4,10 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 RECOMMENDED_SETTINGS = {
@@ -51,7 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently[Item, Result](spark: SparkSession, run: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+def concurrently(spark: SparkSession, run: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit the Spark jobs of ``run`` for all items at once, so that short stages do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]

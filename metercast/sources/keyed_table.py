@@ -41,8 +41,11 @@ class KeyedTable:
         stored = self._scan(versions)
         if len(versions) > 1:
             changed = self._scan(versions[1:]).groupBy(*self.keys).agg(F.max("version").alias("newest"))
-            is_current = F.col("newest").isNull() | (F.col("version") == F.col("newest"))
-            stored = lookup(stored, changed, self.keys, self.spread_by, "left").where(is_current)
+            if self.spread_by:
+                stored = lookup(stored, changed, self.keys, self.spread_by, "left")
+            else:
+                stored = stored.join(changed, list(self.keys), "left")
+            stored = stored.where(F.col("newest").isNull() | (F.col("version") == F.col("newest")))
         return stored.select(*self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:

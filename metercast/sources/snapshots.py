@@ -39,7 +39,8 @@ class HistorySnapshots:
         ``read_source`` is called only if some request has no snapshot yet.
         """
         wanted = materialize(requests.select("request_id").distinct())
-        missing = wanted.join(self.table.read().select("request_id").distinct(), "request_id", "left_anti")
+        stored = self.table.read().select("request_id").distinct()
+        missing = materialize(wanted.join(stored, "request_id", "left_anti"))
         if not missing.isEmpty():
             fetched = as_doubles(with_month_start(_rows_of(read_source(), missing))).drop("reporting_month")
             self.table.replace(number_rows(fetched, ["request_id"], _ROW_ORDER, "sort_position"))

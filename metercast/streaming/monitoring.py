@@ -6,10 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.names import POD, POD_MONTH, REQUEST_SERIES, Status
+from metercast.names import POD, REQUEST_SERIES, Status
 from metercast.operators.diagnostics import classify
-from metercast.operators.evaluation import latest_runs, pair_with_actuals
-from metercast.operators.readings import monthly_sums, with_month_start
+from metercast.operators.evaluation import actuals_of, latest_runs, pair_with_actuals
 from metercast.operators.requests import earliest_requests, missing_input, with_history_flag, with_method
 from metercast.operators.skew import lookup
 from metercast.session import materialize
@@ -69,9 +68,7 @@ class ForecastErrorsStream(StreamJob):
         self.pairs = KeyedTable(spark, f"{folder}/pairs", _PAIR, [*REQUEST_SERIES, "reporting_month"])
 
     def changes(self, arriving: DataFrame) -> DataFrame:
-        # Only pod months that have a forecast need any state.
-        watched = with_month_start(self.forecasts).select(*POD_MONTH).distinct()
-        return monthly_sums(with_month_start(arriving).join(watched, list(POD_MONTH), "left_semi"))
+        return actuals_of(self.forecasts, arriving)
 
     def store(self, changed: DataFrame) -> None:
         touched = self.pairs.replace(pair_with_actuals(self.forecasts, changed)).select(*self.keys).distinct()
