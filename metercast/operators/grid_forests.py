@@ -194,7 +194,9 @@ def grow_forests(sums: DataFrame, grid: FeatureGrid, shape: ForestShape, forest_
     return GridForests(grid, sums.sparkSession.sparkContext.broadcast(forests), tree_numbers)
 
 
-def fit_grid_forests(table: GridTable, shape: ForestShape = ForestShape(), subsets: Sequence[Column] = ()) -> GridForests:
+def fit_grid_forests(
+    table: GridTable, shape: ForestShape = ForestShape(), subsets: Sequence[Column] = ()
+) -> GridForests:
     """One forest per subset of the rows, numbered from 0; without subsets, one forest over all rows."""
     subsets = list(subsets) or [F.lit(True)]
     return grow_forests(bootstrap_sums(table, subsets, shape.trees), table.grid, shape, len(subsets))

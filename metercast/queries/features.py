@@ -182,7 +182,55 @@ def pooled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_feature_lists(pooled.labelled, pooled.columns, *MEASURES)
 
 
+_PAST_FEATURES_SQL = ", ".join(
+    [f"lag(kwh, {lag}) OVER series" for lag in LAGS]
+    + [
+        f"if(count(kwh) {_EARLIER_ROWS_SQL} = {size}, {statistic}(kwh) {_EARLIER_ROWS_SQL}, NULL)".format(k=size)
+        for size in (3, 12)
+        for statistic in ("avg", "stddev_samp")
+    ]
+)
+
+_POOLED_ROWS_SQL = f"""
+WITH {sql.SHARED},
+billed AS (
+    SELECT customer_id, pod_id, {sql.MONTH} AS month_start, false AS is_future,
+        first(tariff_id ORDER BY loaded_at DESC, tariff_id DESC) AS tariff_id,
+        {sql.each_measure("sum({m})::DOUBLE AS {m}")}
+    FROM actual_data GROUP BY ALL),
+extended AS (
+    FROM billed UNION ALL BY NAME
+    SELECT customer_id, pod_id, {sql.NEXT_YEAR} AS month_start, true AS is_future, tariff_id
+    FROM billed WHERE billed.month_start = {sql.LATEST_MONTH}),
+past AS (
+    SELECT *, list_position([{sql.MEASURE_NAMES}], measure_name) AS place, [{_PAST_FEATURES_SQL}] AS own,
+        [measure_name || '_' || x FOR x IN split('lag_1 lag_2 lag_3 lag_6 lag_12 mean_3 std_3 mean_12 std_12', ' ')]
+            AS own_names
+    FROM {sql.long_form("extended")}
+    WHERE measure_name IN (SELECT measure_name FROM observed GROUP BY ALL HAVING sum(kwh) <> 0)
+    WINDOW series AS (PARTITION BY {sql.SERIES} ORDER BY month_start)),
+kept AS (
+    SELECT customer_id, pod_id, month_start, flatten(list(own ORDER BY place)) AS numbers,
+        flatten(list(own_names ORDER BY place)) AS labels, (NOT any_value(is_future))::INT AS counted
+    FROM past GROUP BY ALL HAVING bool_and(is_future OR list_count(own[:5]) = 5))
+SELECT *, split('time_index month_sin month_cos customer_share pod_share tariff_share', ' ') || labels AS feature_names,
+    [(month_start - (SELECT min(month_start) FROM billed)) // 30,
+     sin(pi() * month(month_start) / 6), cos(pi() * month(month_start) / 6),
+     sum(counted) OVER (PARTITION BY customer_id) / sum(counted) OVER (),
+     sum(counted) OVER (PARTITION BY pod_id) / sum(counted) OVER (),
+     sum(counted) OVER (PARTITION BY tariff_id) / sum(counted) OVER ()] || [coalesce(x, 0) FOR x IN numbers] AS features
+FROM kept JOIN extended USING (customer_id, pod_id, month_start)"""
+
+POOLED_FEATURE_TABLE_SQL = f"""
+SELECT customer_id, pod_id, month_start, tariff_id, {sql.MEASURE_LIST}, feature_names, features
+FROM ({_POOLED_ROWS_SQL}) WHERE NOT is_future"""
+
+
 def pooled_future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that pooled models predict: the next year of each current pod, with its last tariff and features."""
     pooled = pooled_features(table(spark, data_dir, "actual_data"))
     return _as_feature_lists(pooled.future, pooled.columns)
+
+
+POOLED_FUTURE_FRAME_SQL = f"""
+SELECT customer_id, pod_id, month_start, tariff_id, feature_names, features FROM ({_POOLED_ROWS_SQL}) WHERE is_future"""

@@ -6,7 +6,7 @@ from metercast.names import REQUEST_POD, REQUEST_SERIES, Method
 from metercast.operators import parameters, readings, requests
 from metercast.operators.measures import unpivot_measures
 from metercast.queries import sql
-from metercast.queries.inputs import monthly, requests_of, table
+from metercast.queries.inputs import requests_of, table
 
 _TASK_COLUMNS = (
     "task_id",
@@ -33,6 +33,25 @@ def resolve_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 RESOLVE_TASKS_SQL = f"WITH {sql.SHARED} SELECT {', '.join(_TASK_COLUMNS)} FROM resolved"
 
 
+def input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: which tasks would be forecast, and what stops the others, without fitting anything."""
+    tasks, history = table(spark, data_dir, "forecast_tasks"), table(spark, data_dir, "predictive_input")
+    checked = requests.check_tasks(tasks, requests_of(spark, data_dir), history)
+    return checked.select("task_id", "request_id", "method", "outcome", "horizon_months")
+
+
+INPUT_GATE_SQL = f"""
+WITH {sql.SHARED}
+SELECT task_id, request_id, method,
+    CASE WHEN request_id IS NULL THEN 'EmptyConfigResult' WHEN readings IS NULL THEN 'EmptyQueryResult'
+         WHEN coalesce(method, '') NOT IN ('arima', 'sarima', 'randomforest', 'xgboost') THEN 'UnknownMethod'
+         WHEN horizon_start IS NULL THEN 'EmptyHorizon' ELSE 'ran' END AS outcome,
+    if(outcome = 'ran', horizon_months, 0)::INT AS horizon_months
+FROM (SELECT DISTINCT task_id FROM forecast_tasks) LEFT JOIN resolved USING (task_id)
+LEFT JOIN (SELECT request_id, count(*) AS readings FROM predictive_input GROUP BY ALL) USING (request_id)
+LEFT JOIN horizons USING (request_id)"""
+
+
 def preview_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five task rows, to inspect the source."""
     return readings.preview(table(spark, data_dir, "forecast_tasks"), ["task_id", "created_at", "request_id"])
@@ -77,7 +96,8 @@ WHERE lists.type = 'ARRAY'
 
 def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's monthly history from the billing lines, for the customers and measures that it selects."""
-    selected = requests.selected_readings(monthly(spark, data_dir), table(spark, data_dir, "forecast_requests"))
+    monthly = readings.monthly_sums(table(spark, data_dir, "actual_data"))
+    selected = requests.selected_readings(monthly, table(spark, data_dir, "forecast_requests"))
     rows = unpivot_measures(selected, [*REQUEST_POD, "month_start", "measure_names"])
     return requests.only_selected_measures(rows).select(*REQUEST_SERIES, "month_start", "kwh")
 

@@ -23,7 +23,7 @@ class KeyedTable:
     that reads stay cheap. Nothing is deleted: folders before the latest full one are left to the storage's
     retention rules. There must be one writer at a time.
 
-    ``spread_by`` names columns that tell the rows of one key apart, for keys that may have many.
+    ``keys`` must not be null. ``spread_by`` names columns that tell a key's rows apart, if it may have many.
     """
 
     spark: SparkSession
