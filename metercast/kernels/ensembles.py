@@ -1,12 +1,11 @@
 """Forests (Breiman, 2001) and squared-error boosting (Friedman, 2001) for a batch of small training sets."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from metercast.kernels.trees import Rules, TrainingRows, Trees, ranges, scramble, shuffled_features, starts_of
+from metercast.kernels.trees import Draws, Grower, Rules, Trees, ranges, scramble, shuffled_features, starts_of
 from metercast.names import SEED
 
 BOOSTING_DEPTH = 6
@@ -44,9 +43,6 @@ class Ensembles(NamedTuple):
         return self.base[models] + self.rate[models] * totals
 
 
-Learner = Callable[[TrainingSets, pd.DataFrame], Ensembles]
-
-
 def tree_seeds(tree_numbers: np.ndarray) -> np.ndarray:
     """The seed of each tree of a model."""
     return scramble(np.array([SEED]), tree_numbers)
@@ -59,27 +55,27 @@ def _features_per_split(settings: pd.DataFrame, available: int) -> np.ndarray:
     return np.clip(wanted, 1, available).astype(int)
 
 
+def _lots(sets: TrainingSets, owner: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each tree and each row of the set that it belongs to: the tree, the row and a number from 0 to 1."""
+    sizes = sets.sizes[owner]
+    tree, position = np.arange(len(owner)).repeat(sizes), ranges(0, sizes)
+    return tree, starts_of(sets.sizes)[owner][tree] + position, (scramble(~seeds[tree], position) >> 11) / 2**53
+
+
 def fit_forests(sets: TrainingSets, settings: pd.DataFrame) -> Ensembles:
     """One forest per training set, with that set's row of forest settings."""
     counts, means, width = settings["trees"].to_numpy(int), sets.means(), sets.features.shape[1]
-    owner = np.arange(len(counts)).repeat(counts)
-    seeds, sizes = tree_seeds(ranges(0, counts)), sets.sizes[owner]
-    rows = ranges(starts_of(sets.sizes)[owner], sizes)
-
-    draws = (scramble(~seeds.repeat(sizes), ranges(0, sizes)) >> 1).astype(np.int64) % sizes.repeat(sizes)
-    times_drawn = np.bincount(starts_of(sizes).repeat(sizes) + draws, minlength=len(rows))
-    weights = sets.weights[rows] * np.where(settings["bootstrap"].to_numpy(bool)[owner].repeat(sizes), times_drawn, 1)
-    in_bag = weights > 0
+    owner, seeds = np.arange(len(counts)).repeat(counts), tree_seeds(ranges(0, counts))
+    tree, row, lot = _lots(sets, owner, seeds)
+    sizes = sets.sizes[owner]
+    times_drawn = np.bincount(starts_of(sizes)[tree] + (lot * sizes[tree]).astype(int), minlength=len(row))
+    weight = sets.weights[row] * np.where(settings["bootstrap"].to_numpy(bool)[owner][tree], times_drawn, 1)
+    total = weight * (sets.targets[row] - means[owner][tree])
 
     limits = settings[["max_depth", "min_split", "min_leaf"]].astype(float).fillna(np.inf).to_numpy()[owner].T
-    split_features = _features_per_split(settings, width)[owner]
-    trees = TrainingRows(sets.features).grow(
-        rows[in_bag],
-        np.add.reduceat(in_bag, starts_of(sizes), dtype=int),
-        (sets.targets - means.repeat(sets.sizes))[rows[in_bag]],
-        weights[in_bag],
-        Rules(seeds, np.ones((len(owner), width), bool), split_features, *limits, np.zeros(len(owner))),
-    )
+    every_feature, split_features = np.ones((len(owner), width), bool), _features_per_split(settings, width)[owner]
+    rules = Rules(owner, seeds, every_feature, split_features, *limits, penalty=np.zeros(len(owner)))
+    trees = Grower(sets.features, sets.sizes).grow(Draws(tree, row, weight, total), rules)
     return Ensembles(means, 1 / counts, counts, trees)
 
 
@@ -88,27 +84,22 @@ def fit_boosters(sets: TrainingSets, settings: pd.DataFrame) -> Ensembles:
     counts, means, width = settings["trees"].to_numpy(int), sets.means(), sets.features.shape[1]
     rate, row_share, feature_share = settings[["learning_rate", "row_share", "feature_share"]].to_numpy(float).T
     depth = settings["max_depth"].astype(float).fillna(BOOSTING_DEPTH).to_numpy()
-    tree_features = np.maximum(feature_share * width, 1).astype(int)
-    training, residuals = TrainingRows(sets.features), sets.targets - means.repeat(sets.sizes)
+    feature_count = np.maximum(feature_share * width, 1).astype(int)
+    grower, residuals = Grower(sets.features, sets.sizes), sets.targets - means.repeat(sets.sizes)
 
     stages, owners = [], []
     for number in range(counts.max()):
         owner = np.flatnonzero(counts > number)
-        seeds, sizes, ones = tree_seeds(np.full(len(owner), number)), sets.sizes[owner], np.ones(len(owner))
-        rows = ranges(starts_of(sets.sizes)[owner], sizes)
-        # The row with the lowest draw is always taken, so that no tree is left without rows.
-        draws = scramble(~seeds.repeat(sizes), ranges(0, sizes)) / 2.0**64
-        taken = draws <= np.maximum(row_share[owner], np.minimum.reduceat(draws, starts_of(sizes))).repeat(sizes)
-        columns = shuffled_features(seeds, np.ones((len(owner), width), bool)) < tree_features[owner, None]
-
-        stage = training.grow(
-            rows[taken],
-            np.add.reduceat(taken, starts_of(sizes), dtype=int),
-            residuals[rows[taken]],
-            sets.weights[rows[taken]],
-            Rules(seeds, columns, tree_features[owner], depth[owner], 2 * ones, ones, BOOSTING_PENALTY * ones),
-        )
-        residuals[rows] -= rate[owner].repeat(sizes) * stage.descend(sets.features, rows, stage.roots.repeat(sizes))
+        seeds, ones = tree_seeds(np.full(len(owner), number)), np.ones(len(owner))
+        tree, row, lot = _lots(sets, owner, seeds)
+        # The row with the lowest lot is always taken, so that no tree is left without rows.
+        highest_taken = np.maximum(row_share[owner], np.minimum.reduceat(lot, starts_of(sets.sizes[owner])))
+        weight = sets.weights[row] * (lot <= highest_taken[tree])
+        usable = shuffled_features(seeds, np.ones((len(owner), width), bool)) < feature_count[owner, None]
+
+        rules = Rules(owner, seeds, usable, feature_count[owner], depth[owner], 2 * ones, ones, BOOSTING_PENALTY * ones)
+        stage = grower.grow(Draws(tree, row, weight, weight * residuals[row]), rules)
+        residuals[row] -= rate[owner][tree] * stage.descend(sets.features, row, tree)
         stages.append(stage)
         owners.append(owner)
     trees = Trees.join(stages)

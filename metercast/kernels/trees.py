@@ -5,7 +5,7 @@ the same whichever other trees share its batch.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -45,7 +45,7 @@ class Trees(NamedTuple):
     weight: np.ndarray
 
     @classmethod
-    def join(cls, parts: Sequence["Trees"]) -> "Trees":
+    def join(cls, parts: Sequence[Self]) -> Self:
         """All trees of ``parts`` in one set of arrays."""
         offsets = starts_of(np.array([len(part.left) for part in parts]))
         moved = [part._replace(roots=part.roots + at, left=part.left + at) for part, at in zip(parts, offsets)]
@@ -78,6 +78,7 @@ class Trees(NamedTuple):
 class Rules(NamedTuple):
     """How trees may grow; one entry per tree. ``penalty`` shrinks leaves as if that many zeros were added."""
 
+    training_set: np.ndarray
     seed: np.ndarray
     allowed: np.ndarray
     split_features: np.ndarray
@@ -86,73 +87,57 @@ class Rules(NamedTuple):
     min_leaf: np.ndarray
     penalty: np.ndarray
 
+    def take(self, positions: np.ndarray) -> Self:
+        """The rules at these positions."""
+        return self._make(values[positions] for values in self)
 
-class TrainingRows:
-    """A feature matrix and the rank of each value within its column."""
 
-    def __init__(self, features: np.ndarray):
-        self.features = features
-        self.ranks = np.concatenate([np.unique(column, return_inverse=True)[1] for column in features.T])
+class Draws(NamedTuple):
+    """The rows that trees are grown on: which ``node`` holds which ``row`` how often, and the target sum of those."""
+
+    node: np.ndarray
+    row: np.ndarray
+    weight: np.ndarray
+    total: np.ndarray
+
+    def take(self, positions: np.ndarray) -> Self:
+        """The draws at these positions."""
+        return self._make(values[positions] for values in self)
+
+    def within(self, nodes: np.ndarray, node_count: int) -> Self:
+        """The draws of the given nodes, which are numbered anew."""
+        numbers = np.full(node_count, -1)
+        numbers[nodes] = np.arange(len(nodes))
+        node = numbers[self.node]
+        return self if len(nodes) == node_count else self._replace(node=node).take(np.flatnonzero(node >= 0))
 
-    def grow(
-        self, rows: np.ndarray, sizes: np.ndarray, targets: np.ndarray, weights: np.ndarray, rules: Rules
-    ) -> Trees:
-        """One tree per run of ``sizes`` rows, each split lowering the weighted squared error the most."""
-        scales = 2.0**50 / np.maximum(np.add.reduceat(np.abs(weights * targets), starts_of(sizes)), 1e-100)
-        masses = np.rint(weights * targets * scales.repeat(sizes)).astype(np.int64)
-        entries, tree, keys = np.arange(len(rows)), np.arange(len(sizes)), rules.seed
-        levels, first_id = [], 0
-        while len(tree):
-            weight, mass = (np.add.reduceat(column[entries], starts_of(sizes)) for column in (weights, masses))
-            left, feature, threshold = first_id + np.arange(len(tree)), np.zeros_like(tree), np.full(len(tree), np.inf)
-            first_id += len(tree)
-            may_split = (len(levels) < rules.max_depth[tree]) & (sizes > 1) & (weight >= rules.min_split[tree])
-            levels.append((left, feature, threshold, mass / scales[tree] / (weight + rules.penalty[tree]), weight))
-            nodes = np.flatnonzero(may_split)
-            if not len(nodes):
-                break
 
-            # Lay out each open node's entries once per candidate feature, sorted by that feature.
-            tries = rules.split_features[tree[nodes]]
-            shuffled = shuffled_features(keys[nodes], rules.allowed[tree[nodes]])
-            columns, owner = shuffled[np.arange(shuffled.shape[1]) < tries[:, None]], nodes.repeat(tries)
-            lengths, stride = sizes[owner], len(self.features)
-            tried = entries[ranges(starts_of(sizes)[owner], lengths)]
-            order_key = self.ranks[(columns * stride).repeat(lengths) + rows[tried]]
-            order_key += (np.arange(len(owner)) * stride).repeat(lengths)
-            order = np.argsort(order_key)
-            tried, is_step = tried[order], np.diff(order_key[order], append=-1) != 0
-
-            min_leaf, penalty = rules.min_leaf[tree[owner]], rules.penalty[tree[owner]]
-            scores = _split_scores(weights[tried], masses[tried], lengths, min_leaf, penalty)
-            best = _first_maximum(scores * is_step, tries * sizes[nodes])
-            unsplit = mass[nodes].astype(float) ** 2 / (weight[nodes] + rules.penalty[tree[nodes]])
-            gains = is_step[best] & (scores[best] > unsplit * (1 + 1e-12) + 1)
-            nodes, best = nodes[gains], best[gains]
-            chosen = np.searchsorted(np.cumsum(lengths), best, side="right")
-
-            below, above = (self.features[rows[tried[at]], columns[chosen]] for at in (best, best + 1))
-            threshold[nodes] = np.minimum((below + above) / 2, np.nextafter(above, below))
-            feature[nodes], left[nodes] = columns[chosen], first_id + 2 * np.arange(len(nodes))
-            left_sizes = best + 1 - starts_of(lengths)[chosen]
-            entries = tried[ranges(starts_of(lengths)[chosen], sizes[nodes])]
-            sizes = np.column_stack([left_sizes, sizes[nodes] - left_sizes]).ravel()
-            tree, keys = tree[nodes].repeat(2), scramble(keys[nodes, None], np.arange(2)).ravel()
-        return Trees(np.arange(len(scales)), *map(np.concatenate, zip(*levels)))
-
-
-def _split_scores(
-    weights: np.ndarray, masses: np.ndarray, lengths: np.ndarray, min_leaf: np.ndarray, penalty: np.ndarray
+def _sums_by_key(keys: np.ndarray, key_count: int, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, and the sums of whole-numbered columns for each; the first column is positive."""
+    if key_count > 4 * len(keys):
+        distinct, keys = np.unique(keys, return_inverse=True)
+        return distinct, *(np.bincount(keys, column).astype(np.int64) for column in columns)
+    sums = [np.bincount(keys, column) for column in columns]
+    distinct = np.flatnonzero(sums[0] > 0)
+    return distinct, *(column[distinct].astype(np.int64) for column in sums)
+
+
+def _gains(
+    weights: np.ndarray, totals: np.ndarray, lengths: np.ndarray, min_leaf: np.ndarray, penalty: np.ndarray
 ) -> np.ndarray:
-    """The explained sum of squares of cutting each sorted run after each entry; 0 if a side is too light."""
+    """The squared error saved by cutting each sorted run after each entry; 0 if a side would be too light."""
     sides = []
-    for column in (weights, masses):
+    for column in (weights, totals):
         running = np.cumsum(column)
         ends = running[np.cumsum(lengths) - 1]
-        sides.append((running - np.append(0, ends[:-1]).repeat(lengths), ends.repeat(lengths) - running))
-    penalty = penalty.repeat(lengths)
-    explained = sum(mass.astype(float) ** 2 / np.maximum(weight + penalty, 1) for weight, mass in zip(*sides))
-    return explained * (np.minimum(*sides[0]) >= min_leaf.repeat(lengths))
+        whole, right = np.diff(ends, prepend=0).astype(float), (ends.repeat(lengths) - running).astype(float)
+        sides.append((whole, whole.repeat(lengths) - right, right))
+    (weight, left_weight, right_weight), (total, left_total, right_total) = sides
+    unsplit, penalty = total**2 / (weight + penalty), penalty.repeat(lengths)
+    split = left_total**2 / (left_weight + penalty) + right_total**2 / np.maximum(right_weight + penalty, 1)
+    # The margin keeps rounding from splitting a node whose targets are all the same.
+    gains = split - (unsplit * (1 + 1e-12) + 1).repeat(lengths)
+    return gains * (np.minimum(left_weight, right_weight) >= min_leaf.repeat(lengths))
 
 
 def _first_maximum(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -160,3 +145,66 @@ def _first_maximum(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     starts = starts_of(lengths)
     peaks = np.flatnonzero(values == np.maximum.reduceat(values, starts).repeat(lengths))
     return peaks[np.searchsorted(peaks, starts)]
+
+
+class Grower:
+    """Grows trees on stacked training sets of the given ``sizes``."""
+
+    def __init__(self, features: np.ndarray, sizes: np.ndarray):
+        """List the distinct values of each feature within each set, and point every cell at its own."""
+        columns, owners = features.T.ravel(), np.tile(sizes, features.shape[1])
+        lists = np.arange(len(owners)).repeat(owners)
+        order = np.lexsort((columns, lists))
+        is_new = (np.diff(columns[order], prepend=np.nan) != 0) | (np.diff(lists, prepend=-1) != 0)
+        self.features, self.values = features, columns[order][is_new]
+        self.places = np.empty_like(order)
+        self.places[order] = np.cumsum(is_new) - 1
+        self.list_sizes = np.bincount(lists[is_new]).reshape(-1, len(sizes))
+        self.list_starts = starts_of(self.list_sizes.ravel()).reshape(-1, len(sizes))
+
+    def _best_splits(self, draws: Draws, rules: Rules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes that gain from a split, with its feature and threshold. ``rules`` has one entry per node."""
+        tries, shuffled = rules.split_features, shuffled_features(rules.seed, rules.allowed)
+        owner, feature = np.arange(len(tries)).repeat(tries), shuffled[np.arange(shuffled.shape[1]) < tries[:, None]]
+
+        # Every trial, a node and one of its features, gets a range of keys: one per value that it could see.
+        widths = self.list_sizes[feature, rules.training_set[owner]]
+        shifts = starts_of(widths) - self.list_starts[feature, rules.training_set[owner]]
+        copies = tries[draws.node]
+        trial = ranges(starts_of(tries)[draws.node], copies)
+        keys = shifts[trial] + self.places[(feature * len(self.features))[trial] + draws.row.repeat(copies)]
+        keys, *sums = _sums_by_key(keys, widths.sum(), draws.weight.repeat(copies), draws.total.repeat(copies))
+
+        ends = np.searchsorted(keys, np.cumsum(widths))
+        lengths = np.diff(ends, prepend=0)
+        gains = _gains(*sums, lengths, rules.min_leaf[owner], rules.penalty[owner])
+        best = _first_maximum(gains, np.add.reduceat(lengths, starts_of(tries)))
+        best = best[gains[best] > 0]
+        chosen = np.searchsorted(ends, best, side="right")
+        below, above = (self.values[keys[at] - shifts[chosen]] for at in (best, best + 1))
+        return owner[chosen], feature[chosen], np.minimum((below + above) / 2, np.nextafter(above, below))
+
+    def grow(self, draws: Draws, rules: Rules) -> Trees:
+        """One tree per entry of ``rules``, each split lowering the weighted squared error the most."""
+        roots = np.arange(len(rules.seed))
+        scale = 2.0**50 / np.maximum(np.bincount(draws.node, np.abs(draws.total)), 1e-100)
+        draws = draws._replace(weight=draws.weight.astype(float), total=np.rint(draws.total * scale[draws.node]))
+        draws = draws.take(draws.weight > 0)
+        levels, first_id = [], 0
+        while count := len(scale):
+            weight, total = np.bincount(draws.node, draws.weight), np.bincount(draws.node, draws.total)
+            left, feature, threshold = first_id + np.arange(count), np.zeros(count, int), np.full(count, np.inf)
+            may_split = (len(levels) < rules.max_depth) & (weight >= rules.min_split) & (np.bincount(draws.node) > 1)
+            levels.append((left, feature, threshold, total / scale / (weight + rules.penalty), weight))
+            if not may_split.any():
+                break
+            tried = np.flatnonzero(may_split)
+            gaining, features, thresholds = self._best_splits(draws.within(tried, count), rules.take(tried))
+            split, first_id = tried[gaining], first_id + count
+            left[split], feature[split], threshold[split] = first_id + 2 * np.arange(len(split)), features, thresholds
+
+            draws = draws.within(split, count)
+            goes_right = self.features[draws.row, features[draws.node]] > thresholds[draws.node]
+            draws, scale = draws._replace(node=2 * draws.node + goes_right), scale[split].repeat(2)
+            rules = rules.take(split.repeat(2))._replace(seed=scramble(rules.seed[split, None], np.arange(2)).ravel())
+        return Trees(roots, *map(np.concatenate, zip(*levels)))

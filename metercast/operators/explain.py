@@ -15,7 +15,7 @@ from metercast.functions.naming import literal_map, named
 from metercast.names import SEED
 from metercast.operators.feature_grid import swap_bits
 from metercast.operators.grid_forests import GridForests, GridTable
-from metercast.operators.skew import lookup, number_rows, spread
+from metercast.operators.skew import lookup, number_rows, spread, task_count
 from metercast.session import materialize
 
 CURVE_POINTS = 100
@@ -98,7 +98,8 @@ def shap_values(table: GridTable, forest: GridForests) -> DataFrame:
         .select("cell", F.posexplode(F.lit(hidden_bits)).alias("coalition", "bits"))
         .withColumn("view", F.col("cell").bitwiseOR(F.col("bits")))
     )
-    expectations = spread(views.select("view").distinct(), ["view"]).withColumn("mean", forest.expect(F.col("view")))
+    distinct_views = views.select("view").distinct().repartition(task_count(views))
+    expectations = distinct_views.withColumn("mean", forest.expect(F.col("view")))
 
     coalition, mean = F.col("coalition"), F.col("mean")
     columns = {

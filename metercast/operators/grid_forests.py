@@ -1,7 +1,7 @@
 """Random forests over all rows of a table with a few features.
 
-Spark draws every tree's bootstrap sample and sums it per grid cell in one pass; each tree is then grown
-in a task of its own from at most ``MAX_CELLS`` sums. Many forests over different subsets of the rows share
+Spark draws every tree's bootstrap sample and sums it per grid cell in one pass; the trees are then grown
+in separate tasks from at most ``MAX_CELLS`` sums. Many forests over different subsets of the rows share
 that pass, and the samples can be drawn again for out-of-bag scores, neither of which MLlib offers. Tables
 with many features have no small grid and use MLlib; see :mod:`metercast.operators.pooled_models`.
 """
@@ -9,6 +9,7 @@ with many features have no small grid and use MLlib; see :mod:`metercast.operato
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 from typing import Self
 
@@ -17,10 +18,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from metercast.functions.naming import named
 from metercast.functions.numbers import add_up
 from metercast.kernels.ensembles import tree_seeds
-from metercast.kernels.trees import Rules, TrainingRows, Trees
+from metercast.kernels.trees import Draws, Grower, Rules, Trees
 from metercast.names import POD_MONTH, SEED
 from metercast.operators.feature_grid import FeatureGrid
 from metercast.operators.features import LAG_FEATURES
@@ -30,8 +33,13 @@ from metercast.session import materialize
 # The most nodes that are ever collected and broadcast; a node takes 40 bytes.
 MAX_NODES = 4_000_000
 
-_NODE_TYPES = {"left": "bigint", "feature": "bigint", "threshold": "double", "value": "double", "weight": "bigint"}
+_INTEGERS, _FLOATS = pa.list_(pa.int64()), pa.list_(pa.float64())
+_NODE_TYPES = {"left": _INTEGERS, "feature": _INTEGERS, "threshold": _FLOATS, "value": _FLOATS, "weight": _FLOATS}
+_TREE_SCHEMA = pa.schema({"forest": pa.int32(), "tree": pa.int32(), **_NODE_TYPES})
 _MAX_FORESTS = 63
+# Trees are summed and grown a few at a time, as columns, which divides the rows to shuffle by that number.
+_TREES_PER_BLOCK = 5
+_SUMS = [f"{name}_{slot}" for slot in range(_TREES_PER_BLOCK) for name in ("weight", "total")]
 _MAX_DRAWS = 16
 
 
@@ -83,7 +91,7 @@ def is_in_bag(tree: Column) -> Column:
 
 
 def bootstrap_sums(table: GridTable, subsets: Sequence[Column], trees: int) -> DataFrame:
-    """Per ``forest``, ``tree`` and ``cell``: the ``weight`` and target ``total`` of the rows drawn.
+    """Per ``forest``, ``block`` of trees and ``cell``: each tree's number and target total of rows drawn.
 
     Forest number i draws from the rows for which ``subsets[i]`` holds. Rows that belong to the same
     forests are summed together first, so more forests do not multiply the work on the rows.
@@ -91,18 +99,22 @@ def bootstrap_sums(table: GridTable, subsets: Sequence[Column], trees: int) -> D
     if len(subsets) > _MAX_FORESTS:
         raise ValueError(f"At most {_MAX_FORESTS} forests can share a pass")
     membership = add_up(F.shiftleft(subset.cast("bigint"), forest) for forest, subset in enumerate(subsets))
-    draws = (
+    slots, first_tree = range(_TREES_PER_BLOCK), F.col("block") * _TREES_PER_BLOCK
+    return (
         table.rows.select("cell", "kwh", "row_hash", membership.alias("membership"))
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-        .where(is_in_bag(F.col("tree")))
-        .withColumn("draw", _draw(F.col("tree")))
-        .withColumn("weight", _times_drawn("draw"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit((trees - 1) // _TREES_PER_BLOCK))))
+        .withColumns({f"draw_{slot}": _draw(first_tree + slot) for slot in slots})
+        .withColumns({f"weight_{slot}": _times_drawn(f"draw_{slot}") for slot in slots})
+        .withColumns({f"total_{slot}": F.col(f"weight_{slot}") * F.col("kwh") for slot in slots})
+        .transform(_add_up_by, "membership", "block", "cell")
+        .withColumn("forest", F.explode(F.sequence(F.lit(0), F.lit(len(subsets) - 1))))
+        .where(F.bit_get("membership", "forest") == 1)
+        .drop("membership")
     )
-    sums = draws.groupBy("membership", "tree", "cell").agg(
-        F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("kwh")).alias("total")
-    )
-    per_forest = sums.withColumn("forest", F.explode(F.sequence(F.lit(0), F.lit(len(subsets) - 1))))
-    return per_forest.where(F.bit_get("membership", "forest") == 1).drop("membership")
+
+
+def _add_up_by(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(*named({name: F.sum(name) for name in _SUMS}))
 
 
 @dataclass(frozen=True)
@@ -163,30 +175,28 @@ class GridForests:
         return dict(zip(self.grid.features, (removed / (removed.sum() or 1)).tolist()))
 
 
+def _grow_block(grid: FeatureGrid, shape: ForestShape, cells: pa.Table) -> pa.Table:
+    """One row of node arrays per tree of a block."""
+    levels, forest, block = grid.decode(cells["cell"].to_numpy()), cells["forest"][0].as_py(), cells["block"][0].as_py()
+    grower, known = Grower(np.nan_to_num(levels), np.array([len(levels)])), ~np.isnan(levels[:1])
+    limits = np.array([[min(shape.split_features, known.sum())], [shape.max_depth], [2], [1], [0]])
+    grown = []
+    for slot, number in enumerate(range(shape.trees)[block * _TREES_PER_BLOCK :][:_TREES_PER_BLOCK]):
+        weights, totals = cells[f"weight_{slot}"].to_numpy(), cells[f"total_{slot}"].to_numpy()
+        if weights.any():
+            mean = math.fsum(totals) / weights.sum()
+            draws = Draws(np.zeros_like(weights), np.arange(len(weights)), weights, totals - weights * mean)
+            tree = grower.grow(draws, Rules(np.array([0]), tree_seeds(np.array([number])), known, *limits))
+            grown.append({"forest": forest, "tree": number, **tree._replace(value=tree.value + mean)._asdict()})
+    return pa.Table.from_pylist(grown, _TREE_SCHEMA)
+
+
 def grow_forests(sums: DataFrame, grid: FeatureGrid, shape: ForestShape, forest_count: int) -> GridForests:
-    """Grow one tree per forest and tree number of :func:`bootstrap_sums`. Unknown features are not split on."""
+    """Grow the trees of :func:`bootstrap_sums`. Features that are unknown in the cells are not split on."""
     if forest_count * shape.trees * 2 ** (shape.max_depth + 1) > MAX_NODES:
         raise ValueError(f"These forests could exceed {MAX_NODES} nodes; use fewer or shallower trees")
-
-    def grow(key: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-        levels, weights = grid.decode(cells["cell"].to_numpy()), cells["weight"].to_numpy()
-        totals = cells["total"].to_numpy()
-        mean, known = math.fsum(totals) / weights.sum(), ~np.isnan(levels[:1])
-        limits = np.array([[min(shape.split_features, known.sum())], [shape.max_depth], [2], [1], [0]])
-        rules = Rules(tree_seeds(np.array([key[1].as_py()])), known, *limits)
-        rows = np.arange(len(weights))
-        tree = TrainingRows(levels).grow(rows, np.array([len(rows)]), totals / weights - mean, weights, rules)
-        nodes = tree._replace(value=tree.value + mean)._asdict()
-        return pa.table({"forest": [key[0]], "tree": [key[1]], **{name: [nodes[name]] for name in _NODE_TYPES}})
-
-    node_schema = ", ".join(f"{name} array<{kind}>" for name, kind in _NODE_TYPES.items())
-    grown = (
-        spread(sums, ["forest", "tree"])
-        .groupBy("forest", "tree", "cell")
-        .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
-        .groupBy("forest", "tree")
-        .applyInArrow(grow, f"forest int, tree int, {node_schema}")
-    )
+    blocks = _add_up_by(spread(sums, ["forest", "block"]), "forest", "block", "cell").groupBy("forest", "block")
+    grown = blocks.applyInArrow(partial(_grow_block, grid, shape), from_arrow_schema(_TREE_SCHEMA))
     forests, tree_numbers = {}, {}
     for number, rows in grown.toArrow().to_pandas().sort_values("tree").groupby("forest"):
         trees = [Trees(np.zeros(1, int), *nodes) for nodes in rows[list(_NODE_TYPES)].to_numpy()]

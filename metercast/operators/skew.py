@@ -32,7 +32,7 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
     """Join facts to a much smaller table on a key that may be hot, such as a request or a customer.
 
@@ -40,10 +40,13 @@ def lookup(
     one is broadcast, and the facts stay where they are. Adaptive execution would find that out only after
     shuffling them. Otherwise the facts of each key are salted by ``spread_by``, and the dimension is
     repeated once per salt. The salt also keeps later steps from inheriting a partitioning by the hot key,
-    which leaves Spark free to split the partitions that are still too large.
+    which leaves Spark free to split the partitions that are still too large. Keys that cannot be hot
+    need no ``spread_by``.
     """
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
+    if not spread_by:
+        return facts.join(dimension.hint("merge"), list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -55,18 +58,13 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str],
     Rows are cut into sorted ranges of equal size and numbered within each. A group's rows in earlier
     ranges are then added as an offset. ``groups`` must not be null, and ``order_by`` must break all ties.
     """
-    ranged = rows.repartitionByRange(task_count(rows), *groups, *order_by)
+    ranged = rows.repartitionByRange(task_count(rows), *groups, *order_by).sortWithinPartitions(*groups, *order_by)
     # Range bounds come from a sample, so they are pinned before two steps rely on them.
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
     piece = [*groups, "_range"]
 
     # One row per group and range, so this window sees at most as many rows as there are tasks.
-    rows_before = F.sum("count").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("count")
-    offsets = ranged.groupBy(*piece).count().select(*piece, rows_before.alias("_offset")).where("_offset > 0")
-
-    within_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(*order_by))
-    return (
-        ranged.withColumn(name, within_piece)
-        .join(offsets, piece, "left")
-        .select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
-    )
+    rows_before = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_range")) - F.col("_rows")
+    pieces = ranged.groupBy(*piece).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
+    shifts = materialize(pieces.select(*piece, (rows_before + 1 - F.col("_first_id")).alias("_shift")))
+    return lookup(ranged, shifts, piece).select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))

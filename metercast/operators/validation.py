@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.arrays import tabulate
@@ -26,6 +26,8 @@ from metercast.session import materialize
 
 TRAIN_PERMILLES = (100, 325, 550, 775, 1000)
 
+_ELIMINATION_STEP = pa.schema({"features": pa.list_(pa.string()), "dropped": pa.string(), "cv_mae": pa.float64()})
+
 
 def _out_of_bag_sums(forest: GridForests, trees: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch of rows and number of first trees: the sums from which the out-of-bag R2 follows."""
@@ -128,9 +130,10 @@ def eliminate_features(table: GridTable, folds: int = 3, shape: ForestShape = Fo
         (cv_mae,) = misses.groupBy("fold").agg(F.avg("miss").alias("mae")).agg(F.avg("mae")).first()
         weakest = min(features, key=forests.impurity_importance().get)
         forests.nodes.unpersist()
-        steps.append((len(features), features, weakest if len(features) > 1 else None, cv_mae))
+        steps.append({"features": features, "dropped": weakest if len(features) > 1 else None, "cv_mae": cv_mae})
         features = [feature for feature in features if feature != weakest]
 
-    chosen = min(reversed(steps), key=lambda step: float("inf") if step[-1] is None else step[-1])
-    schema = "feature_count int, features array<string>, dropped string, cv_mae double, is_chosen boolean"
-    return table.rows.sparkSession.createDataFrame([(*step, step is chosen) for step in steps], schema)
+    scored = table.rows.sparkSession.createDataFrame(pa.Table.from_pylist(steps, _ELIMINATION_STEP))
+    # The window sees one row per feature.
+    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("cv_mae"), F.size("features")))
+    return scored.select(F.size("features").alias("feature_count"), "*", (rank == 1).alias("is_chosen"))

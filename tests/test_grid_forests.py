@@ -64,8 +64,9 @@ def test_grid_gives_up_levels_rather_than_exceed_its_bound(table, monkeypatch):
 
 def test_a_tree_on_cell_sums_is_the_tree_on_the_rows_drawn(table):
     sums = frame(bootstrap_sums(table, [F.lit(True)], 1), "cell")
-    assert sums.weight.sum() == pytest.approx(ROWS, rel=0.1)
-    cells, targets = sums.cell.repeat(sums.weight).to_numpy(), (sums.total / sums.weight).repeat(sums.weight).to_numpy()
+    assert sums.weight_0.sum() == pytest.approx(ROWS, rel=0.1)
+    drawn = sums.loc[sums.index.repeat(sums.weight_0)]
+    cells, targets = drawn.cell.to_numpy(), (drawn.total_0 / drawn.weight_0).to_numpy()
     tree = fit_grid_forests(table, ForestShape(1, 3, len(FEATURES)))
     np.testing.assert_allclose(tree.values(cells), plain_tree(table.grid.decode(cells), targets, 3))
 
