@@ -9,7 +9,6 @@ with many features have no small grid and use MLlib; see :mod:`metercast.operato
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import accumulate
 from typing import Self
 
@@ -195,8 +194,12 @@ def grow_forests(sums: DataFrame, grid: FeatureGrid, shape: ForestShape, forest_
     """Grow the trees of :func:`bootstrap_sums`. Features that are unknown in the cells are not split on."""
     if forest_count * shape.trees * 2 ** (shape.max_depth + 1) > MAX_NODES:
         raise ValueError(f"These forests could exceed {MAX_NODES} nodes; use fewer or shallower trees")
+
+    def grow(cells: pa.Table) -> pa.Table:
+        return _grow_block(grid, shape, cells)
+
     blocks = _add_up_by(spread(sums, ["forest", "block"]), "forest", "block", "cell").groupBy("forest", "block")
-    grown = blocks.applyInArrow(partial(_grow_block, grid, shape), from_arrow_schema(_TREE_SCHEMA))
+    grown = blocks.applyInArrow(grow, from_arrow_schema(_TREE_SCHEMA))
     forests, tree_numbers = {}, {}
     for number, rows in grown.toArrow().to_pandas().sort_values("tree").groupby("forest"):
         trees = [Trees(np.zeros(1, int), *nodes) for nodes in rows[list(_NODE_TYPES)].to_numpy()]
