@@ -41,7 +41,7 @@ MONITORING_STREAMS = {
 def _store(spark: SparkSession, location: str, args: Namespace) -> Store:
     if not location.startswith("jdbc:"):
         return ParquetStore(spark, location)
-    return JdbcStore(spark, location, json.loads(args.jdbc_options.read_text()) if args.jdbc_options else None)
+    return JdbcStore(spark, location, **(json.loads(args.jdbc_config.read_text()) if args.jdbc_config else {}))
 
 
 def _stores(spark: SparkSession, args: Namespace) -> tuple[Store, Store]:
@@ -121,7 +121,7 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         for name, required in stores.items():
             own.add_argument(f"--{name}", required=required, help="a folder of Parquet tables, or a jdbc: URL")
-        own.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
+        own.add_argument("--jdbc-config", type=Path, help="a JSON file with the options and queries for a database")
         return own
 
     months = {"type": _positive, "default": MONTHS_PER_YEAR, "help": "how many months to look ahead (default: 12)"}

@@ -17,8 +17,14 @@ def or_zero(value: Column | str) -> Column:
 
 
 def add_up(values: Iterable[Column | str]) -> Column:
-    """The sum of several columns of one row, missing ones counted as 0."""
-    return reduce(operator.add, map(or_zero, values))
+    """The sum of several columns of one row, missing ones counted as 0.
+
+    They are added in pairs: every addition widens a decimal by a digit, and beyond 18 digits decimals are slow.
+    """
+    terms = [or_zero(value) for value in values]
+    while len(terms) > 1:
+        terms = [*terms[2:], terms[0] + terms[1]]
+    return terms[0]
 
 
 def exact_sum(column: str) -> Column:

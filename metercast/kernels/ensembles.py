@@ -11,6 +11,13 @@ from metercast.names import SEED
 BOOSTING_DEPTH = 6
 BOOSTING_PENALTY = 1.0
 
+_PORTION_SIZE = 50_000
+
+
+def _portions(sizes: np.ndarray) -> list[np.ndarray]:
+    """Consecutive positions in groups whose ``sizes`` add up to working arrays that fit the cache."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // _PORTION_SIZE)) + 1)
+
 
 class TrainingSets(NamedTuple):
     """Several training sets, stacked. ``sizes`` counts the rows of each; a row stands for ``weights`` equal rows."""
@@ -36,10 +43,12 @@ class Ensembles(NamedTuple):
 
     def predict(self, features: np.ndarray, models: np.ndarray) -> np.ndarray:
         """The prediction for each row by the model that ``models`` names for it."""
-        counts = self.tree_counts[models]
-        rows = np.arange(len(features)).repeat(counts)
-        roots = self.trees.roots[ranges(starts_of(self.tree_counts)[models], counts)]
-        totals = np.bincount(rows, self.trees.descend(features, rows, roots), len(features))
+        totals = np.zeros(len(features))
+        for portion in _portions(self.tree_counts[models]):
+            counts = self.tree_counts[models[portion]]
+            rows = np.arange(len(portion)).repeat(counts)
+            roots = self.trees.roots[ranges(starts_of(self.tree_counts)[models[portion]], counts)]
+            totals[portion] = np.bincount(rows, self.trees.descend(features[portion], rows, roots))
         return self.base[models] + self.rate[models] * totals
 
 
@@ -65,18 +74,21 @@ def _lots(sets: TrainingSets, owner: np.ndarray, seeds: np.ndarray) -> tuple[np.
 def fit_forests(sets: TrainingSets, settings: pd.DataFrame) -> Ensembles:
     """One forest per training set, with that set's row of forest settings."""
     counts, means, width = settings["trees"].to_numpy(int), sets.means(), sets.features.shape[1]
-    owner, seeds = np.arange(len(counts)).repeat(counts), tree_seeds(ranges(0, counts))
-    tree, row, lot = _lots(sets, owner, seeds)
-    sizes = sets.sizes[owner]
-    times_drawn = np.bincount(starts_of(sizes)[tree] + (lot * sizes[tree]).astype(int), minlength=len(row))
-    weight = sets.weights[row] * np.where(settings["bootstrap"].to_numpy(bool)[owner][tree], times_drawn, 1)
-    total = weight * (sets.targets[row] - means[owner][tree])
+    grower, bootstraps = Grower(sets.features, sets.sizes), settings["bootstrap"].to_numpy(bool)
+
+    def grow(rules: Rules) -> Trees:
+        tree, row, lot = _lots(sets, rules.training_set, rules.seed)
+        sizes, own_set = sets.sizes[rules.training_set], rules.training_set[tree]
+        times_drawn = np.bincount(starts_of(sizes)[tree] + (lot * sizes[tree]).astype(int), minlength=len(row))
+        weight = sets.weights[row] * np.where(bootstraps[own_set], times_drawn, 1)
+        return grower.grow(Draws(tree, row, weight, weight * (sets.targets[row] - means[own_set])), rules)
 
+    owner, seeds = np.arange(len(counts)).repeat(counts), tree_seeds(ranges(0, counts))
     limits = settings[["max_depth", "min_split", "min_leaf"]].astype(float).fillna(np.inf).to_numpy()[owner].T
     every_feature, split_features = np.ones((len(owner), width), bool), _features_per_split(settings, width)[owner]
     rules = Rules(owner, seeds, every_feature, split_features, *limits, penalty=np.zeros(len(owner)))
-    trees = Grower(sets.features, sets.sizes).grow(Draws(tree, row, weight, total), rules)
-    return Ensembles(means, 1 / counts, counts, trees)
+    trees = [grow(rules.take(portion)) for portion in _portions(sets.sizes[owner] * split_features)]
+    return Ensembles(means, 1 / counts, counts, Trees.join(trees))
 
 
 def fit_boosters(sets: TrainingSets, settings: pd.DataFrame) -> Ensembles:

@@ -1,11 +1,14 @@
 """Problems as rows, and their descriptions from the error catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions.naming import named
 from metercast.functions.text import fill_template, printable_ascii
 from metercast.names import Status
+from metercast.operators.skew import lookup
 
 # What an error is given where its catalog entry says nothing.
 CATALOG_DEFAULTS = {"error_code": "E9999", "severity": "critical", "component": "unknown"}
@@ -38,23 +41,21 @@ def series_context() -> dict[str, Column]:
     return {"measure": F.col("measure_name")} | {name: F.col(name) for name in ("pod_id", "months", "last_month")}
 
 
-def classify(errors: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``known`` and the catalog's code, severity, component and template; ``errors`` may be a stream.
+def classify(errors: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``known`` and the catalog's code, severity, component and template to errors, which may be a stream.
 
-    A type that the catalog lacks takes its ``UnknownError`` entry.
+    A type that the catalog lacks takes its ``UnknownError`` entry. ``key`` identifies an error.
     """
-    known_types = catalog.select("error_type", F.lit(True).alias("known"))
-    entry_type = F.when(F.col("known"), F.col("error_type")).otherwise(Status.UNKNOWN_ERROR)
-    return (
-        errors.join(known_types, "error_type", "left")
-        .withColumn("entry_type", entry_type)
-        .join(catalog.withColumnRenamed("error_type", "entry_type"), "entry_type", "left")
-        .drop("entry_type")
-        .fillna({"known": False, **CATALOG_DEFAULTS})
-    )
-
-
-def describe(errors: DataFrame, catalog: DataFrame) -> DataFrame:
+    fallback = catalog.where(F.col("error_type") == Status.UNKNOWN_ERROR).first()
+    entry = {
+        name: F.when(F.col("known"), F.col(name)).otherwise(fallback[name] if fallback else None)
+        for name in ("message_template", *CATALOG_DEFAULTS)
+    }
+    matched = lookup(errors, catalog.withColumn("known", F.lit(True)), ["error_type"], key, "left")
+    return matched.withColumns(entry).fillna({"known": False, **CATALOG_DEFAULTS})
+
+
+def describe(errors: DataFrame, catalog: DataFrame, key: Sequence[str] = PROBLEM_KEY) -> DataFrame:
     """Classify errors and add a ``message`` in printable ASCII, filled in from their ``error_context``."""
     message = printable_ascii(fill_template(F.col("message_template"), F.col("error_context")))
-    return classify(errors, catalog).withColumn("message", message).drop("message_template", "error_context")
+    return classify(errors, catalog, key).withColumn("message", message).drop("message_template", "error_context")

@@ -22,7 +22,7 @@ QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 def latest_runs(archive: DataFrame) -> DataFrame:
     """The distinct rows that each request's latest run wrote."""
     latest = materialize(archive.groupBy("request_id").agg(F.max("written_at").alias("written_at")))
-    return lookup(archive, latest, ["request_id", "written_at"], [*POD, "reporting_month"], "left_semi").distinct()
+    return lookup(archive.distinct(), latest, ["request_id", "written_at"], [*POD, "reporting_month"], "left_semi")
 
 
 def forecast_variation(forecasts: DataFrame) -> DataFrame:
@@ -38,9 +38,10 @@ def forecast_variation(forecasts: DataFrame) -> DataFrame:
 
 
 def actuals_of(forecasts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The exact monthly sums of just the pod months that have a forecast; ``lines`` may be a stream."""
+    """The exact monthly sums of just the pod months that have a forecast."""
     watched = with_month_start(forecasts).select(*POD_MONTH)
-    return monthly_sums(lookup(with_month_start(lines), watched, POD_MONTH, lines.columns, "left_semi"))
+    # Spark moves a broadcast semi join below the aggregate, and otherwise shuffles sums rather than lines.
+    return lookup(monthly_sums(lines), watched, POD_MONTH, how="left_semi")
 
 
 def pair_with_actuals(forecasts: DataFrame, monthly: DataFrame) -> DataFrame:

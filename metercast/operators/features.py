@@ -90,13 +90,17 @@ def with_id_shares(
     # Structs compare their null fields as equal, which plain join keys do not.
     keyed = rows.withColumn("_ids", F.struct(F.struct(*groups).alias("group"), *ID_SHARES))
     size = F.count("*") if counted is None else F.count_if(counted)
-    combinations = materialize(keyed.groupBy("_ids").agg(size.alias("rows")).select("*", "_ids.group"))
-    totals = combinations.groupBy("group").agg(F.sum("rows").alias("group_rows"))
-
-    shares = combinations.drop("rows").join(totals, "group")
-    for id_column, share in ID_SHARES.items():
-        value = F.struct("group", f"_ids.{id_column}").alias("value")
-        counts = combinations.groupBy(value).agg(F.sum("rows").alias("value_rows"))
-        shares = shares.select("*", value).join(counts, "value")
-        shares = shares.withColumn(share, or_zero(F.try_divide("value_rows", "group_rows"))).drop("value", "value_rows")
-    return lookup(keyed, materialize(shares.select("_ids", *ID_SHARES.values())), ["_ids"], row_key).drop("_ids")
+    combinations = materialize(keyed.groupBy("_ids").agg(size.alias("rows")))
+
+    # Each combination counts towards its whole group and towards each of its ids.
+    ids = F.array(F.lit(None), *[F.col("_ids")[name] for name in ID_SHARES])
+    parts = combinations.select("*", F.posexplode(ids).alias("kind", "id"))
+    parts = parts.withColumn("part", F.struct("_ids.group", "kind", "id"))
+    counts = materialize(parts.groupBy("part").agg(F.sum("rows").alias("part_rows")))
+
+    def rows_of(kind: int) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("part_rows")))
+
+    shares = {name: or_zero(F.try_divide(rows_of(kind), rows_of(0))) for kind, name in enumerate(ID_SHARES.values(), 1)}
+    encodings = lookup(parts, counts, ["part"], ["_ids"]).groupBy("_ids").agg(*named(shares))
+    return lookup(keyed, materialize(encodings), ["_ids"], row_key).drop("_ids")

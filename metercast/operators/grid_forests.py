@@ -26,7 +26,7 @@ from metercast.kernels.trees import Draws, Grower, Rules, Trees
 from metercast.names import POD_MONTH, SEED
 from metercast.operators.feature_grid import FeatureGrid
 from metercast.operators.features import LAG_FEATURES
-from metercast.operators.skew import number_rows, spread
+from metercast.operators.skew import number_rows, task_count
 from metercast.session import materialize
 
 # The most nodes that are ever collected and broadcast; a node takes 40 bytes.
@@ -198,7 +198,10 @@ def grow_forests(sums: DataFrame, grid: FeatureGrid, shape: ForestShape, forest_
     def grow(cells: pa.Table) -> pa.Table:
         return _grow_block(grid, shape, cells)
 
-    blocks = _add_up_by(spread(sums, ["forest", "block"]), "forest", "block", "cell").groupBy("forest", "block")
+    # There are few blocks, so they are dealt out in turn; hashing would give some tasks several and others none.
+    turn = F.col("forest") * math.ceil(shape.trees / _TREES_PER_BLOCK) + F.col("block")
+    dealt = sums.withColumn("turn", turn).repartitionById(task_count(sums), "turn")
+    blocks = _add_up_by(dealt, "turn", "forest", "block", "cell").groupBy("turn")
     grown = blocks.applyInArrow(grow, from_arrow_schema(_TREE_SCHEMA))
     forests, tree_numbers = {}, {}
     for number, rows in grown.toArrow().to_pandas().sort_values("tree").groupby("forest"):

@@ -66,10 +66,11 @@ def largest_readings(
     winner = F.min_by(F.struct(*carried), F.struct(-F.col("total_kwh"), "row_seq"))
     return (
         with_month_start(history)
-        .withColumn("total_kwh", add_up(measures).cast("decimal(24,2)"))
+        .withColumn("total_kwh", add_up(measures))
         .groupBy(*keys, "month_start")
         .agg(winner.alias("winner"), *named(extras))
         .select(*keys, "month_start", "winner.*", *extras)
+        .withColumn("total_kwh", F.col("total_kwh").cast("decimal(24,2)"))
     )
 
 

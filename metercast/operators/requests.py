@@ -19,7 +19,8 @@ MEASURE_LIST_KEY = "VariableID"
 
 def with_method(requests: DataFrame, methods: DataFrame) -> DataFrame:
     """The requests whose method is on record, with its ``method_name`` and the comparable ``method``."""
-    return requests.join(methods, "method_id").withColumn("method", method_key(F.col("method_name")))
+    keyed = methods.withColumn("method", method_key(F.col("method_name")))
+    return lookup(requests, keyed, ["method_id"], ["request_id"])
 
 
 def with_horizon(requests: DataFrame) -> DataFrame:

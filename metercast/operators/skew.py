@@ -47,7 +47,8 @@ def lookup(
         return facts.join(F.broadcast(dimension), list(on), how)
     if not spread_by:
         return facts.join(dimension.hint("merge"), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    # The partition number parts even exact copies, and unlike a random salt it is the same when a task is retried.
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(SALTS)))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

@@ -42,8 +42,9 @@ def merge_corrections(table: KeyedTable, exports: DataFrame, sink: Store) -> Dat
 def log_error_events(source: Store, sink: Store, enabled: bool = True) -> DataFrame:
     """Describe each distinct error event by the catalog and, if logging is ``enabled``, append it to ``error_log``."""
     events = source.read("error_events").drop("raised_at").distinct()
-    log = describe(events, source.read("error_catalog")).withColumn("traceback", printable_ascii(F.col("traceback")))
-    log = materialize(log.select(*TABLES["error_log"]))
+    described = describe(events, source.read("error_catalog"), ["error_id"])
+    cleaned = described.withColumn("traceback", printable_ascii(F.col("traceback")))
+    log = materialize(cleaned.select(*TABLES["error_log"]))
     if enabled:
         sink.append("error_log", log)
     return log

@@ -64,8 +64,8 @@ class MeanForecasts:
         if touched.isEmpty():
             return
         newest = touched.select(F.max("loaded_at").alias("loaded_until"))
-        their_lines = lookup(lines, touched.select(*POD), POD, ["reporting_month", "loaded_at"], "left_semi")
-        means = with_mean_level(valued_series(monthly_values(their_lines)))
+        their_months = lookup(monthly_values(lines), touched.select(*POD), POD, how="left_semi")
+        means = with_mean_level(valued_series(their_months))
         self.table.replace(means.withColumns({"forecast": F.col("level"), "loaded_until": newest.scalar()}))
         # Progress is stored last: a run that stops before this merely recomputes the same pods.
         self.progress.replace(newest)

@@ -55,6 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_wide(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for a table of which most later steps read only a few columns."""
+    path = scratch_folder(rows.sparkSession, "wide")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(spark: SparkSession, run: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Submit the Spark jobs of ``run`` for all items at once, so that short stages do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(items), 1)) as pool:

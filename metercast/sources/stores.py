@@ -93,7 +93,8 @@ class ParquetStore(Store):
 class JdbcStore(Store):
     """A SQL database, read and written over at most ``connections`` connections at a time.
 
-    ``options`` are passed to Spark's JDBC source, for example the user and password.
+    ``options`` are passed to Spark's JDBC source, for example the user and password. ``queries`` gives,
+    by table, the SQL that reads it from a database with other table or column names.
     """
 
     # The column whose range is cut into one slice per connection. Histories are cut by arrival order
@@ -112,10 +113,18 @@ class JdbcStore(Store):
         "pod_forecasts": "month_start",
     }
 
-    def __init__(self, spark: SparkSession, url: str, options: dict[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        options: dict[str, str] | None = None,
+        queries: dict[str, str] | None = None,
+        connections: int = 8,
+    ):
         super().__init__(spark)
         self.options = {"url": url, "fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
         self.options |= options or {}
+        self.queries = queries or {}
         self.connections = connections
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
@@ -149,6 +158,8 @@ class JdbcStore(Store):
         )
 
     def _load(self, table: str) -> DataFrame:
+        if table in self.queries:
+            return self.query(self.queries[table], self.SLICE_COLUMNS.get(table))
         return self._scan(table, self.SLICE_COLUMNS.get(table))
 
     def _save(self, table: str, rows: DataFrame) -> None:

@@ -6,9 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.names import POD, REQUEST_SERIES, Status
+from metercast.names import POD, POD_MONTH, REQUEST_SERIES, Status
 from metercast.operators.diagnostics import classify
-from metercast.operators.evaluation import actuals_of, latest_runs, pair_with_actuals
+from metercast.operators.evaluation import latest_runs, pair_with_actuals
+from metercast.operators.readings import monthly_sums, with_month_start
 from metercast.operators.requests import earliest_requests, missing_input, with_history_flag, with_method
 from metercast.operators.skew import lookup
 from metercast.session import materialize
@@ -68,10 +69,14 @@ class ForecastErrorsStream(StreamJob):
         self.pairs = KeyedTable(spark, f"{folder}/pairs", _PAIR, [*REQUEST_SERIES, "reporting_month"])
 
     def changes(self, arriving: DataFrame) -> DataFrame:
-        return actuals_of(self.forecasts, arriving)
+        # Only pod months that have a forecast need any state.
+        watched = with_month_start(self.forecasts).select(*POD_MONTH)
+        return monthly_sums(lookup(with_month_start(arriving), watched, POD_MONTH, ["loaded_at"], "left_semi"))
 
     def store(self, changed: DataFrame) -> None:
-        touched = self.pairs.replace(pair_with_actuals(self.forecasts, changed)).select(*self.keys).distinct()
+        # Spark commits its state only if the whole batch is read, which a join with no forecasts would skip.
+        restated = self.pairs.replace(pair_with_actuals(self.forecasts, materialize(changed)))
+        touched = restated.select(*self.keys).distinct()
         missed = F.sum(F.abs(F.col("forecast_kwh") - F.col("actual_kwh"))).cast("double")
         self.table.replace(
             lookup(self.pairs.read(), touched, self.keys, POD, "left_semi")
@@ -115,7 +120,7 @@ class ErrorCountsStream(StreamJob):
         midnight = F.col("raised_at").cast("date").cast("timestamp_ntz")
         hour_start = F.timestamp_add("HOUR", F.hour("raised_at"), midnight)
         return (
-            classify(unique, self.catalog)
+            classify(unique, self.catalog, ["error_id"])
             .groupBy(hour_start.alias("hour_start"), "severity", "component")
             .agg(
                 F.count("*").alias("errors"),

@@ -27,8 +27,8 @@ def kwh(value: float | None) -> Decimal | None:
 
 def seasonal_values(months: int, seed: int = 0, noise: float = 2.0) -> np.ndarray:
     """A rising series with a yearly wave of amplitude 20."""
-    time = np.arange(months)
-    return (100 + time / 2 + 20 * np.sin(np.pi * time / 6) + np.random.default_rng(seed).normal(0, noise, months)).round(2)
+    time, jitter = np.arange(months), np.random.default_rng(seed).normal(0, noise, months)
+    return (100 + time / 2 + 20 * np.sin(np.pi * time / 6) + jitter).round(2)
 
 
 def readings(pod_id: str, values: Sequence, last: int = -1, measure: str = "peak_kwh", **columns) -> list[dict]:

@@ -40,7 +40,14 @@ ODD_SERIES = [
 PARAMETERS = {
     ARIMA: ["\t\n", "((1,1,1))", "(1,1,1\n)", "(1234567890,0,0)", "(001,0,0) x (0,0,0,0) (y)", "(１,0,0)"],
     SARIMA: ["(1,1,1)(1,1,1,12", "(1,1,1)()", "(999999999,0,0)(0,0,0,999999999)", " "],
-    FOREST: [",,,,,", "(+5,-1,2,1,.5, YES )", "(5,5,1,1,-1,)", "(5,5,2,1,1.5,1)", "(5,5,2,1,all,1)", "(5,5,2,1,NONE,0)"],
+    FOREST: [
+        ",,,,,",
+        "(+5,-1,2,1,.5, YES )",
+        "(5,5,1,1,-1,)",
+        "(5,5,2,1,1.5,1)",
+        "(5,5,2,1,all,1)",
+        "(5,5,2,1,NONE,0)",
+    ],
     BOOSTING: ["(1e1,0.9,1E-1,1.,+1)", "(1e9,1,1,1,1)", "(-0.5,2,1,1,1)", "(NaN,1,1,1,1)", "(1d,1,1,1,1)"],
 }
 SELECTIONS = [
@@ -68,6 +75,11 @@ def _requests() -> list[dict]:
     return numbered(rows, "request_id", FIRST_ID)
 
 
+FOREST_REQUEST, BOOSTING_REQUEST = (
+    next(row["request_id"] for row in _requests() if row["method_id"] == method) for method in (FOREST, BOOSTING)
+)
+
+
 def _history() -> list[dict]:
     rows = [row | {"request_id": FIRST_ID} for row in ODD_SERIES + readings("inside the horizon", [1, 2, 3], last=2)]
     for request_id in range(FIRST_ID + 1, FIRST_ID + 7):
@@ -107,7 +119,7 @@ def _archive() -> list[dict]:
 def _folds() -> list[dict]:
     def fold(number: int, scores: tuple, *params: tuple, **columns) -> dict:
         entries = [entry and dict(zip(("param_name", "param_value"), entry)) for entry in params]
-        ids = {"request_id": FIRST_ID + 17, "customer_id": "c", "pod_id": "p", "measure_name": "peak_kwh"}
+        ids = {"request_id": FOREST_REQUEST, "customer_id": "c", "pod_id": "p", "measure_name": "peak_kwh"}
         return ids | dict(zip(("mae", "rmse", "r2"), scores)) | {"fold_no": number, "best_params": entries} | columns
 
     return [
@@ -123,8 +135,8 @@ def _folds() -> list[dict]:
 def _errors() -> list[dict]:
     def event(error_type: str | None, *fields: tuple) -> dict:
         context = [field and dict(zip(("field_name", "field_value"), field)) for field in fields]
-        text = {"traceback": "line\n\tcafé \U0001f50c\x7f"}
-        return {"raised_at": datetime(2026, 3, 8, 2, 30), "error_type": error_type, "error_context": context or None} | text
+        row = {"raised_at": datetime(2026, 3, 8, 2, 30), "traceback": "line\n\tcafé \U0001f50c\x7f"}
+        return row | {"error_type": error_type, "error_context": context or None}
 
     rows = [
         event("Braces", ("a", None), None, ("a", "{b} $1 \\"), ("a", "later"), ("b", "")),
@@ -148,14 +160,17 @@ def odd_rows() -> dict[str, list[dict]]:
         "forecast_tasks": _tasks(),
         "forecast_methods": numbered([{"method_name": name} for name in names], "method_id", FIRST_ID),
         "tuning_grids": [
-            {"request_id": FIRST_ID + 17, "n_estimators": [None, 0], "max_depth": [None, None, 0]},
-            {"request_id": FIRST_ID + 23, "max_depth": [None], "learning_rate": [NAN, INF, 0.0, 1.0, 1.0]},
-            {"request_id": FIRST_ID + 24},
+            {"request_id": FOREST_REQUEST, "n_estimators": [None, 0], "max_depth": [None, None, 0]},
+            {"request_id": BOOSTING_REQUEST, "max_depth": [None], "learning_rate": [NAN, INF, 0.0, 1.0, 1.0]},
+            {"request_id": BOOSTING_REQUEST + 1},
         ],
         "forecast_archive": _archive(),
         "fold_scores": _folds(),
         "error_events": _errors(),
-        "error_catalog": [{"error_type": "Braces", "message_template": "{a}{{b}} { a } {} {a}"}, {"error_type": "Silent"}],
+        "error_catalog": [
+            {"error_type": "Braces", "message_template": "{a}{{b}} { a } {} {a}"},
+            {"error_type": "Silent"},
+        ],
         "extra_holidays": [{"holiday_date": day} for day in (date(2026, 2, 1), date(2026, 2, 1), date(2026, 4, 3))],
     }
 

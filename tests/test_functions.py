@@ -57,7 +57,8 @@ def test_listed_items_agree_with_a_json_parser_on_damaged_documents(spark):
 
     def document() -> str:
         values = [f"[{' , '.join(chance.choices(atoms, k=chance.randrange(5)))}]" for _ in range(3)] + atoms[:9:4]
-        text = "{" + ",".join(f'"{key}":\n{chance.choice(values)}' for key in chance.choices(["a", "b", "end"], k=3)) + "}"
+        keys = chance.choices(["a", "b", "end"], k=3)
+        text = "{" + ",".join(f'"{key}":\n{chance.choice(values)}' for key in keys) + "}"
         cut = chance.choice([0, len(text), chance.randrange(len(text))])
         damaged = text[:cut] + chance.choice(["", " ", ",", "]", "}", '"', "\\", "'", "0", "\t", "[", ",{}"])
         return chance.choice([text, damaged + text[cut + chance.randrange(2) :]])
@@ -70,7 +71,8 @@ def test_listed_items_agree_with_a_json_parser_on_damaged_documents(spark):
 
 def test_choosing_measures(spark):
     lines = table(spark, "actual_data", [])
-    assert select_measures(lines, ["pod_id"], ["nontou_kwh", "peak_kwh"]).columns == ["pod_id", "peak_kwh", "nontou_kwh"]
+    chosen = select_measures(lines, ["pod_id"], ["nontou_kwh", "peak_kwh"])
+    assert chosen.columns == ["pod_id", "peak_kwh", "nontou_kwh"]
     assert len(select_measures(lines, []).columns) == 8
     with pytest.raises(ValueError, match="PEAK"):
         select_measures(lines, [], ["PEAK"])

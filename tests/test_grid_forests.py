@@ -14,7 +14,7 @@ from metercast.operators.feature_grid import FeatureGrid
 from metercast.operators.grid_forests import ForestShape, GridTable, bootstrap_sums, fit_grid_forests, is_in_bag
 from metercast.queries import features, lag_forest
 from tests.comparing import frame, run_sql
-from tests.test_tree_kernels import plain_tree
+from tests.plain_trees import plain_tree
 
 FEATURES = ["weak", "strong", "noise", "constant"]
 SHAPE = ForestShape(trees=12, max_depth=5, split_features=3)

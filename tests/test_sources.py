@@ -56,7 +56,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
 
 
 def test_snapshots_ask_the_source_only_for_what_they_lack(spark, tmp_path):
-    history = table(spark, "predictive_input", numbered(row for i in (1, 2) for row in readings("p", [i], request_id=i)))
+    rows = readings("p", [1], request_id=1) + readings("p", [2], request_id=2)
+    history = table(spark, "predictive_input", numbered(rows))
     changed = history.withColumn("peak_kwh", F.lit(9))
     snapshots = HistorySnapshots(spark, tmp_path)
 
@@ -74,7 +75,8 @@ def test_snapshots_ask_the_source_only_for_what_they_lack(spark, tmp_path):
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
 def test_awkward_text_neither_splits_nor_changes_an_exported_row(spark, tmp_path, line_ending):
     # Made up to trip a CSV reader.
-    texts = ["a,b", '"', '""x"', "two\nlines", "cr\rlf\r\n", "back\\", '\\"', "#1", "\t007 ", " \U0001f50c", "x" * 50_000]
+    texts = ["a,b", '"', '""x"', "two\nlines", "cr\rlf\r\n", "back\\", '\\"', "#1", "\t007 ", " \U0001f50c"]
+    texts.append("x" * 50_000)
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
         writer = csv.DictWriter(file, list(TABLES["reading_exports"]), lineterminator=line_ending)
         writer.writeheader()

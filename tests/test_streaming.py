@@ -74,6 +74,11 @@ def test_forecast_errors_are_revised_on_monthly_sums(spark, tmp_path):
     assert deliver(job, readings("a", [6]), *columns) == [(2, 30, 32, 1)]
 
 
+def test_lines_can_arrive_while_no_forecast_is_archived(spark, tmp_path):
+    job = ForecastErrorsStream(spark, tmp_path / "inbox", tmp_path, store(spark, tmp_path, forecast_archive=[]))
+    assert deliver(job, readings("a", [4]), "pairs") == []
+
+
 def test_a_resent_error_counts_once_in_its_clock_hour(spark, tmp_path, configure):
     # On this night the zone's clocks skip the hour in which the errors were raised.
     configure("spark.sql.session.timeZone", "America/New_York")
