@@ -1,5 +1,7 @@
 """Strict conversions from text, and message templates."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,9 +39,15 @@ def to_date(text: Column) -> Column:
     return F.when(matches(text, _ISO_DATE), text.try_cast("date"))
 
 
+def lower_case(text: Column) -> Column:
+    """``lower``, except that ASCII text spares each JVM the seconds that loading Unicode's case tables takes."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+
+
 def method_key(name: Column) -> Column:
     """A method name in the spelling that jobs compare: lower case, no spaces."""
-    return F.lower(F.replace(name, F.lit(" "), F.lit("")))
+    return lower_case(F.replace(name, F.lit(" "), F.lit("")))
 
 
 def printable_ascii(text: Column) -> Column:

@@ -9,6 +9,7 @@ from metercast.functions.naming import named
 from metercast.functions.text import fill_template, printable_ascii
 from metercast.names import Status
 from metercast.operators.skew import lookup
+from metercast.session import materialize
 
 # What an error is given where its catalog entry says nothing.
 CATALOG_DEFAULTS = {"error_code": "E9999", "severity": "critical", "component": "unknown"}
@@ -46,6 +47,7 @@ def classify(errors: DataFrame, catalog: DataFrame, key: Sequence[str]) -> DataF
 
     A type that the catalog lacks takes its ``UnknownError`` entry. ``key`` identifies an error.
     """
+    catalog = materialize(catalog)
     fallback = catalog.where(F.col("error_type") == Status.UNKNOWN_ERROR).first()
     entry = {
         name: F.when(F.col("known"), F.col(name)).otherwise(fallback[name] if fallback else None)

@@ -5,12 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from metercast.functions.dates import CALENDAR_TERMS, month_and_year, month_index
+from metercast.functions.dates import CALENDAR_TERMS, calendar_terms, month_and_year, month_index
 from metercast.functions.naming import named
 from metercast.functions.numbers import add_up, denoise, or_zero
 from metercast.functions.windows import in_month_order, row_lags
 from metercast.names import MEASURES, POD
-from metercast.operators.measures import as_doubles, stack_measures
+from metercast.operators.measures import as_doubles, select_measures, stack_measures
 from metercast.operators.readings import fill_gaps
 from metercast.operators.skew import lookup
 from metercast.session import materialize
@@ -65,9 +65,8 @@ def filled_lag_table(monthly: DataFrame, measure: str = "standard_kwh", keys: Se
     """
     lags = row_lags(F.col(measure), in_month_order(keys), SHORT_LAGS)
     features = month_and_year("month_start") | {name: or_zero(lag) for name, lag in lags.items()}
-    table = indexed_readings(monthly, [measure]).select(
-        *keys, "month_start", F.col(measure).alias("kwh"), *named(features)
-    )
+    readings = indexed_readings(select_measures(monthly, [*keys, "month_start"], [measure]), [measure])
+    table = readings.select(*keys, "month_start", F.col(measure).alias("kwh"), *named(features))
     return table.where(F.col("kwh").isNotNull())
 
 
@@ -78,6 +77,13 @@ def exogenous_table(monthly: DataFrame, calendar: DataFrame, keys: Sequence[str]
     return window_features(dated, row_lags, YEARLY_LAGS, keys, keep=CALENDAR_REGRESSORS)
 
 
+def with_lag_interactions(rows: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """Add each lag times the month's sine and cosine, so that a model can weigh it differently by season."""
+    terms = calendar_terms("month_start")
+    waves = {"sin": terms["month_sin"], "cos": terms["month_cos"]}
+    return rows.withColumns({f"lag_{lag}_{name}": F.col(f"lag_{lag}") * waves[name] for lag in lags for name in waves})
+
+
 def with_id_shares(
     rows: DataFrame, groups: Sequence[str], row_key: Sequence[str], counted: Column | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metercast.functions.numbers import all_of
-from metercast.functions.text import NUMBER, is_blank, matches
+from metercast.functions.text import NUMBER, is_blank, lower_case, matches
 from metercast.names import Method
 
 # The settings of a request that names none, and of one whose text cannot be read.
@@ -53,7 +53,7 @@ def _with_fields(
     fields = F.split(F.array_join(F.slice(_groups(text), 1, groups), ","), ",")
     return requests.withColumn(
         "origin", F.when(is_silent, "default").when(is_valid, "given").otherwise("unparsed")
-    ).withColumn("fields", F.transform(fields, lambda field: F.lower(F.trim(field))))
+    ).withColumn("fields", F.transform(fields, lambda field: lower_case(F.trim(field))))
 
 
 def _field(position: int) -> Column:

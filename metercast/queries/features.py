@@ -96,6 +96,17 @@ FROM (SELECT *, avg(lag_1) OVER series AS m1, avg(lag_2) OVER series AS m2, avg(
       FROM ({ROW_LAGS_SQL}) WINDOW series AS (PARTITION BY {sql.SERIES})) AS lagged"""
 
 
+def lag_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the value twelve rows earlier, and that value times the month's sine and cosine."""
+    return features.with_lag_interactions(_windowed(spark, data_dir, windows.row_lags, [12]), [12])
+
+
+LAG_INTERACTIONS_SQL = f"""
+SELECT *, lag_12 * sin(pi() * month(month_start) / 6) AS lag_12_sin,
+    lag_12 * cos(pi() * month(month_start) / 6) AS lag_12_cos
+FROM ({_windowed_sql(_ROW_LAG_SQL, [12])})"""
+
+
 def filled_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The simple training table of the standard measure: month, year and three zero-filled lags."""
     return features.filled_lag_table(monthly(spark, data_dir))

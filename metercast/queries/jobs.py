@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from metercast.names import REQUEST_SERIES, SERIES, Method
 from metercast.operators.pooled_features import pooled_features
-from metercast.operators.pooled_models import PooledBoosting, PooledForest, paired_predictions, trainable_measures
+from metercast.operators.pooled_models import (
+    PooledBoosting,
+    PooledForest,
+    paired_predictions,
+    predict,
+    trainable_measures,
+)
 from metercast.operators.series import forecast_rows
 from metercast.operators.splits import split_pooled
 from metercast.plans import ingest, seasonal_runs
@@ -70,7 +76,8 @@ def pooled_model_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def predictions_as(name: str) -> DataFrame:
         models = store.load_or_train(train, features.columns, measures, PooledForest())
-        return materialize(paired_predictions(test, features.columns, models).withColumnRenamed("prediction", name))
+        pairs = paired_predictions(predict(test, features.columns, models), measures)
+        return materialize(pairs.withColumnRenamed("prediction", name))
 
     trained, loaded = predictions_as("trained_prediction"), predictions_as("loaded_prediction")
     return trained.join(loaded.drop("actual"), [*SERIES, "month_start"])

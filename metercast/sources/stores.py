@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from metercast.session import scratch_folder
+from metercast.session import materialize, scratch_folder
 from metercast.sources import files
 from metercast.sources.schemas import TABLES, Schema
 
@@ -49,6 +49,10 @@ class Store(ABC):
         """Add the declared columns of ``rows`` to the table, creating it if need be."""
         self._save(table, conform(rows, TABLES[table], table))
 
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        """Rows read from this store, in a form that is cheap to scan several times."""
+        return rows
+
     @abstractmethod
     def exists(self, table: str) -> bool:
         """Whether the table can be read."""
@@ -132,6 +136,9 @@ class JdbcStore(Store):
         """The result of a query that the database runs, read in parallel if a numeric or date column is named."""
         return self._scan(f"({sql}) query_result", slice_column)
 
+    def for_reuse(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
     def exists(self, table: str) -> bool:
         jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
         options = jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(self.options | {"dbtable": table}))

@@ -26,7 +26,9 @@ def test_forecast_runs_only_the_chosen_tasks(spark, tmp_path, capsys):
     )
     options = ["--task-ids", "20", "--methods", "arima", "--bridge-gaps", "--no-error-log"]
     main(["forecast", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out"), *options])
-    written = ParquetStore(spark, tmp_path / "out").read("forecasts")
+    sink = ParquetStore(spark, tmp_path / "out")
+    written = sink.read("forecasts")
+    assert not sink.exists("run_errors")
     assert written.select("request_id", "month_start", "peak_kwh").collect() == [(2, month(0), 11)]
     assert "ran" in capsys.readouterr().out
 

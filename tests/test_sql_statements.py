@@ -19,6 +19,7 @@ STATEMENTS = {
     features.filled_lag_features: features.FILLED_LAG_FEATURES_SQL,
     features.frequency_encoding: features.FREQUENCY_ENCODING_SQL,
     features.impute_feature_means: features.IMPUTE_FEATURE_MEANS_SQL,
+    features.lag_interactions: features.LAG_INTERACTIONS_SQL,
     features.pooled_feature_table: features.POOLED_FEATURE_TABLE_SQL,
     features.pooled_future_frame: features.POOLED_FUTURE_FRAME_SQL,
     features.rolling_stats: features.ROLLING_STATS_SQL,
