@@ -103,7 +103,8 @@ def wide_metrics(scores: DataFrame, keys: Sequence[str], measures: Sequence[str]
         f"{score}_avg": denoise(array_mean(F.array_compact(F.array(*[f"{score}_{measure}" for measure in measures]))))
         for score in PUBLISHED_SCORES
     }
-    return scores.groupBy(*keys).agg(*named(columns)).select(*keys, *named(averages), *columns)
+    denoised = scores.withColumns({score: denoise(F.col(score)) for score in PUBLISHED_SCORES})
+    return denoised.groupBy(*keys).agg(*named(columns)).select(*keys, *named(averages), *columns)
 
 
 def with_model_name(pods: DataFrame, requests: DataFrame) -> DataFrame:

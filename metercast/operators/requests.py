@@ -43,7 +43,7 @@ def earliest_requests(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     known = requests.select("request_id", F.lit(True).alias("known"))
     earliest = F.min(F.when(F.col("known"), F.struct("created_at", "request_id")))
     return (
-        tasks.join(known, "request_id", "left")
+        lookup(tasks, known, ["request_id"], ["task_id"], "left")
         .groupBy("task_id")
         .agg(earliest.alias("earliest"), F.count("*").alias("submissions"))
         .select("task_id", "earliest.request_id", "earliest.created_at", "submissions")

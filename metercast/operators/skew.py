@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metercast.session import materialize
+from metercast.session import is_single_machine, materialize
 
 SALTS = 16
 
 
 def task_count(rows: DataFrame) -> int:
     """Enough tasks to use every core, or the session's shuffle partitions if those are more."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    # On one machine, Spark's default of 200 would only cut the batches of series into slivers.
+    partitions = spark.conf.get(setting, "1") if is_single_machine(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
