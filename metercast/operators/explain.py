@@ -4,7 +4,6 @@ A forest is evaluated once per distinct cell, so that work is bounded by the gri
 """
 
 import math
-import random
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.naming import literal_map, named
-from metercast.names import SEED
 from metercast.operators.feature_grid import swap_bits
 from metercast.operators.grid_forests import GridForests, GridTable
 from metercast.operators.skew import lookup, number_rows, spread, task_count
@@ -21,20 +19,27 @@ from metercast.session import materialize
 CURVE_POINTS = 100
 CURVE_PERCENTILES = (5, 95)
 
+_SEATS_PER_REPEAT = 8
+
 Curves = dict[str, list[float]]
 
 
 def _shuffled_cells(table: GridTable, repeats: int) -> DataFrame:
     """Each row once per repeat, with the cell of the ``donor`` row that a random permutation assigns to it.
 
-    The rows are put in random order once; a repeat rotates that order by a random distance.
+    The rows are dealt at random into small circles, and each repeat passes the cells on by one more seat.
+    That shuffles the table once, however many repeats there are.
     """
-    numbered = table.numbered(["row_hash", *table.keys]).rows.select("place", "cell", "kwh")
-    count, chance = max(numbered.count(), 1), random.Random(SEED)
-    distances = F.explode(F.lit([chance.randrange(count) for _ in range(repeats)]))
-    rotated = (F.col("place") + F.col("distance")) % count + 1
-    takers = numbered.withColumn("distance", distances).withColumn("place", rotated)
-    return takers.join(numbered.select("place", F.col("cell").alias("donor")), "place")
+    circles = table.rows.count() // (_SEATS_PER_REPEAT * repeats) + 1
+    seats = F.sort_array(F.collect_list(F.struct("row_hash", "cell", "kwh")))
+    seated = spread(table.rows.withColumn("circle", F.pmod("row_hash", F.lit(circles))), ["circle"])
+    return (
+        seated.groupBy("circle")
+        .agg(seats.alias("seats"))
+        .select(F.col("seats.cell").alias("cells"), F.posexplode("seats").alias("seat", "row"))
+        .withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        .selectExpr("row.cell", "row.kwh", "cells[(seat + distance) % size(cells)] AS donor")
+    )
 
 
 def feature_importance(table: GridTable, forest: GridForests, repeats: int = 10) -> DataFrame:
