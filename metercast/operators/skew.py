@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from metercast.session import is_single_machine, materialize
 
-SALTS = 16
+_PIECES_PER_TASK = 4
+_VARYING_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def task_count(rows: DataFrame) -> int:
@@ -26,33 +28,56 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows are only read and filtered, so that computing them twice costs next to nothing."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured rather than estimated, are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    row_bytes = f"octet_length(CAST(struct(*) AS string)) + {8 * len(rows.columns)}"
-    return limit >= 0 and (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+    varying = [field.name for field in rows.schema if isinstance(field.dataType, _VARYING_WIDTH)]
+    lengths = [F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0)) for name in varying]
+    return limit >= 0 and (rows.select(F.sum(sum(lengths, F.lit(8 * len(rows.columns))))).first()[0] or 0) <= limit
+
+
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that are too large for one task, each with ``_salts`` in proportion to its share of the rows.
+
+    At most ``_PIECES_PER_TASK`` keys per task can be that large, so the result is safe to broadcast.
+    """
+    pieces = _PIECES_PER_TASK * task_count(facts)
+    counts = facts.groupingSets([list(on), []], *on).agg(F.count("*").alias("_rows"), F.grouping_id().alias("_total"))
+    largest = materialize(counts.orderBy(F.desc("_rows")).limit(pieces + 1))
+    salts = F.ceil(F.col("_rows") * pieces / (largest.agg(F.max("_rows")).first()[0] or 1)).cast("int")
+    return largest.where((F.col("_total") == 0) & (salts > 1)).select(*on, salts.alias("_salts"))
 
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:
-    """Join facts to a much smaller table on a key that may be hot, such as a request or a customer.
-
-    Dimensions grow too, so this one is measured first; materialize it if it is costly to compute. A small
-    one is broadcast, and the facts stay where they are. Adaptive execution would find that out only after
-    shuffling them. Otherwise the facts of each key are salted by ``spread_by``, and the dimension is
-    repeated once per salt. The salt also keeps later steps from inheriting a partitioning by the hot key,
-    which leaves Spark free to split the partitions that are still too large. Keys that cannot be hot
-    need no ``spread_by``.
+    """Join facts to a smaller table on a key that may be hot, such as a request or a customer.
+
+    Dimensions grow too, so this one is computed once and measured. A small one is broadcast, and the
+    facts stay where they are; adaptive execution would find that out only after shuffling them. Otherwise
+    the facts of each hot key are salted by ``spread_by``, and only that key's rows of the dimension are
+    repeated. Keys that cannot be hot need no ``spread_by``.
     """
+    if not _is_plain_scan(dimension):
+        dimension = materialize(dimension)
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
     if not spread_by:
         return facts.join(dimension.hint("merge"), list(on), how)
+    hot, salts = F.broadcast(_hot_keys(facts, on)), F.coalesce("_salts", F.lit(1))
     # The partition number parts even exact copies, and unlike a random salt it is the same when a task is retried.
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(SALTS)))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts)
+    salted = facts.join(hot, list(on), "left").withColumn("_salt", salt)
+    repeated = dimension.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:

@@ -28,10 +28,17 @@ def test_lookup_broadcasts_only_what_it_measures_as_small(spark, facts, configur
     rows = frame(joined, "id")
     assert list(rows.id) == list(range(3000))
     assert rows.value.equals((rows.key + 1).where(rows.key < 40))
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert ("SortMergeJoin" not in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
     assert largest_share_of_hot_key(joined) < 0.4
 
 
+def test_lookup_salts_only_the_hot_key(spark, facts, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = lookup(facts, spark.range(50).toDF("key"), ["key"], ["id"]).withColumn("task", F.spark_partition_id())
+    tasks = frame(joined, "id").groupby("key").task.nunique()
+    assert tasks[0] > 3 and set(tasks.drop(0)) == {1}
+
+
 @pytest.mark.parametrize("groups", [["key"], []])
 def test_numbering_equals_a_window_but_splits_large_groups(facts, groups):
     numbered = number_rows(facts.withColumn("order", F.xxhash64("id")), groups, ["order"], "place")
