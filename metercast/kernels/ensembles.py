@@ -14,7 +14,7 @@ BOOSTING_PENALTY = 1.0
 _PORTION_SIZE = 50_000
 
 
-def _portions(sizes: np.ndarray) -> list[np.ndarray]:
+def portions(sizes: np.ndarray) -> list[np.ndarray]:
     """Consecutive positions in groups whose ``sizes`` add up to working arrays that fit the cache."""
     return np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // _PORTION_SIZE)) + 1)
 
@@ -44,7 +44,7 @@ class Ensembles(NamedTuple):
     def predict(self, features: np.ndarray, models: np.ndarray) -> np.ndarray:
         """The prediction for each row by the model that ``models`` names for it."""
         totals = np.zeros(len(features))
-        for portion in _portions(self.tree_counts[models]):
+        for portion in portions(self.tree_counts[models]):
             counts = self.tree_counts[models[portion]]
             rows = np.arange(len(portion)).repeat(counts)
             roots = self.trees.roots[ranges(starts_of(self.tree_counts)[models[portion]], counts)]
@@ -57,7 +57,8 @@ def tree_seeds(tree_numbers: np.ndarray) -> np.ndarray:
     return scramble(np.array([SEED]), tree_numbers)
 
 
-def _features_per_split(settings: pd.DataFrame, available: int) -> np.ndarray:
+def features_per_split(settings: pd.DataFrame, available: int) -> np.ndarray:
+    """How many features each forest tries at a split."""
     value = settings["feature_value"].to_numpy(float)
     by_rule = {"sqrt": np.sqrt(available), "log2": np.log2(available), "count": value, "fraction": value * available}
     wanted = np.select([settings["feature_rule"] == rule for rule in by_rule], list(by_rule.values()), available)
@@ -85,9 +86,9 @@ def fit_forests(sets: TrainingSets, settings: pd.DataFrame) -> Ensembles:
 
     owner, seeds = np.arange(len(counts)).repeat(counts), tree_seeds(ranges(0, counts))
     limits = settings[["max_depth", "min_split", "min_leaf"]].astype(float).fillna(np.inf).to_numpy()[owner].T
-    every_feature, split_features = np.ones((len(owner), width), bool), _features_per_split(settings, width)[owner]
+    every_feature, split_features = np.ones((len(owner), width), bool), features_per_split(settings, width)[owner]
     rules = Rules(owner, seeds, every_feature, split_features, *limits, penalty=np.zeros(len(owner)))
-    trees = [grow(rules.take(portion)) for portion in _portions(sets.sizes[owner] * split_features)]
+    trees = [grow(rules.take(portion)) for portion in portions(sets.sizes[owner] * split_features)]
     return Ensembles(means, 1 / counts, counts, Trees.join(trees))
 
 

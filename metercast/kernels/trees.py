@@ -4,7 +4,8 @@ Random choices are hashes of a tree's own seed and sums are taken in integers, s
 the same whichever other trees share its batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -51,6 +52,22 @@ class Trees(NamedTuple):
         moved = [part._replace(roots=part.roots + at, left=part.left + at) for part, at in zip(parts, offsets)]
         return cls(*map(np.concatenate, zip(*moved)))
 
+    @classmethod
+    def assemble(cls, parts: Mapping[str, Self], path: str = "") -> Self:
+        """One tree from its parts by path: whole subtrees, and single nodes whose children are parts of their own."""
+        if path + "0" not in parts:
+            return parts[path]
+        whole = cls.join([parts[path], cls.assemble(parts, path + "0"), cls.assemble(parts, path + "1")])
+        order = np.concatenate([whole.roots, np.setdiff1d(np.arange(len(whole.left)), whole.roots)])
+        left = np.argsort(order)[whole.left[order]]
+        left[0] = 1
+        return cls(whole.roots[:1], left, *(values[order] for values in whole[2:]))
+
+    @classmethod
+    def single_node(cls, feature: int, threshold: float, value: float, weight: float) -> Self:
+        """A part for :meth:`assemble`. With an infinite threshold it is a leaf."""
+        return cls(*(np.array([field]) for field in (0, 0, feature, threshold, value, weight)))
+
     def descend(self, features: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The value of the leaf that each row reaches from its node. A missing feature takes the heavier branch."""
         cells, first_cell, has_gaps = features.ravel(), rows * features.shape[1], np.isnan(features).any()
@@ -91,6 +108,11 @@ class Rules(NamedTuple):
         """The rules at these positions."""
         return self._make(values[positions] for values in self)
 
+    def below(self, path: str) -> Self:
+        """The rules of the subtree that ``path`` leads to, with a 0 for each left turn and a 1 for each right one."""
+        seed = reduce(scramble, map(int, path), self.seed)
+        return self._replace(seed=seed, max_depth=self.max_depth - len(path))
+
 
 class Draws(NamedTuple):
     """The rows that trees are grown on: which ``node`` holds which ``row`` how often, and the target sum of those."""
@@ -147,6 +169,31 @@ def _first_maximum(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return peaks[np.searchsorted(peaks, starts)]
 
 
+def _threshold_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    return np.minimum((below + above) / 2, np.nextafter(above, below))
+
+
+def best_split(
+    features: np.ndarray, values: np.ndarray, weights: np.ndarray, totals: np.ndarray, rules: Rules
+) -> tuple[int, float] | None:
+    """The feature and threshold that :class:`Grower` would choose for one node, found from the node's histogram.
+
+    The histogram has, for each feature and value that occurs, a positive weight and a whole-numbered total.
+    """
+    tried = shuffled_features(rules.seed, rules.allowed)[0, : rules.split_features[0]]
+    turn = np.full(rules.allowed.shape[1], len(tried))
+    turn[tried] = np.arange(len(tried))
+    order = np.lexsort((values, turn[features]))[: np.count_nonzero(turn[features] < len(tried))]
+    if rules.max_depth[0] < 1 or weights[features == tried[0]].sum() < rules.min_split[0]:
+        return None
+    lengths, sums = np.bincount(turn[features[order]]), np.stack([weights[order], totals[order]]).astype(np.int64)
+    gains = _gains(*sums, lengths, rules.min_leaf.repeat(len(tried)), rules.penalty.repeat(len(tried)))
+    if gains.max() <= 0:
+        return None
+    below, above = order[gains.argmax() : gains.argmax() + 2]
+    return int(features[below]), float(_threshold_between(values[below], values[above]))
+
+
 class Grower:
     """Grows trees on stacked training sets of the given ``sizes``."""
 
@@ -182,20 +229,24 @@ class Grower:
         best = best[gains[best] > 0]
         chosen = np.searchsorted(ends, best, side="right")
         below, above = (self.values[keys[at] - shifts[chosen]] for at in (best, best + 1))
-        return owner[chosen], feature[chosen], np.minimum((below + above) / 2, np.nextafter(above, below))
+        return owner[chosen], feature[chosen], _threshold_between(below, above)
+
+    def grow(self, draws: Draws, rules: Rules, scale: np.ndarray | None = None) -> Trees:
+        """One tree per entry of ``rules``, each split lowering the weighted squared error the most.
 
-    def grow(self, draws: Draws, rules: Rules) -> Trees:
-        """One tree per entry of ``rules``, each split lowering the weighted squared error the most."""
+        Totals are multiplied by their tree's ``scale`` and rounded. A tree that drew no row predicts 0.
+        """
         roots = np.arange(len(rules.seed))
-        scale = 2.0**50 / np.maximum(np.bincount(draws.node, np.abs(draws.total)), 1e-100)
+        if scale is None:
+            scale = 2.0**50 / np.maximum(np.bincount(draws.node, np.abs(draws.total)), 1e-100)
         draws = draws._replace(weight=draws.weight.astype(float), total=np.rint(draws.total * scale[draws.node]))
         draws = draws.take(draws.weight > 0)
         levels, first_id = [], 0
         while count := len(scale):
-            weight, total = np.bincount(draws.node, draws.weight), np.bincount(draws.node, draws.total)
+            rows, weight, total = (np.bincount(draws.node, sums, count) for sums in (None, draws.weight, draws.total))
             left, feature, threshold = first_id + np.arange(count), np.zeros(count, int), np.full(count, np.inf)
-            may_split = (len(levels) < rules.max_depth) & (weight >= rules.min_split) & (np.bincount(draws.node) > 1)
-            levels.append((left, feature, threshold, total / scale / (weight + rules.penalty), weight))
+            may_split = (len(levels) < rules.max_depth) & (weight >= rules.min_split) & (rows > 1)
+            levels.append((left, feature, threshold, total / scale / np.maximum(weight + rules.penalty, 1), weight))
             if not may_split.any():
                 break
             tried = np.flatnonzero(may_split)
