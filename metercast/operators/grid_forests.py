@@ -1,15 +1,14 @@
 """Random forests over all rows of a table with a few features.
 
-Spark draws every tree's bootstrap sample and sums it per grid cell in one pass; the trees are then grown
-in separate tasks from at most ``MAX_CELLS`` sums. Many forests over different subsets of the rows share
-that pass, and the samples can be drawn again for out-of-bag scores, neither of which MLlib offers. Tables
-with many features have no small grid and use MLlib; see :mod:`metercast.operators.pooled_models`.
+Spark draws every tree's bootstrap sample and sums it per grid cell in one pass, and the trees are grown from
+those sums. While a task can hold all cells, it grows whole trees. Beyond that, the same trees are grown in as
+many parts as the cells call for; see :mod:`metercast.operators.large_trees`. Many forests over different subsets
+of the rows share the pass, and the samples can be drawn again for out-of-bag scores, neither of which MLlib offers.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from typing import Self
 
 import numpy as np
@@ -21,25 +20,26 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from metercast.functions.naming import named
 from metercast.functions.numbers import add_up
-from metercast.kernels.ensembles import tree_seeds
-from metercast.kernels.trees import Draws, Grower, Rules, Trees
+from metercast.kernels.pools import POISSON_STEPS, tree_rules
+from metercast.kernels.trees import Draws, Grower, Trees
 from metercast.names import POD_MONTH, SEED
 from metercast.operators.feature_grid import FeatureGrid
 from metercast.operators.features import LAG_FEATURES
-from metercast.operators.skew import number_rows, task_count
+from metercast.operators.large_trees import NODE, grow_subtree, split_large_nodes
+from metercast.operators.skew import number_rows, spread, task_count
 from metercast.session import materialize
 
 # The most nodes that are ever collected and broadcast; a node takes 40 bytes.
 MAX_NODES = 4_000_000
+TASK_CELLS = 200_000
 
 _INTEGERS, _FLOATS = pa.list_(pa.int64()), pa.list_(pa.float64())
 _NODE_TYPES = {"left": _INTEGERS, "feature": _INTEGERS, "threshold": _FLOATS, "value": _FLOATS, "weight": _FLOATS}
-_TREE_SCHEMA = pa.schema({"forest": pa.int32(), "tree": pa.int32(), **_NODE_TYPES})
+_TREE_SCHEMA = pa.schema({"model": pa.int32(), "tree": pa.int32(), "path": pa.string(), **_NODE_TYPES})
 _MAX_FORESTS = 63
 # Trees are summed and grown a few at a time, as columns, which divides the rows to shuffle by that number.
 _TREES_PER_BLOCK = 5
 _SUMS = [f"{name}_{slot}" for slot in range(_TREES_PER_BLOCK) for name in ("weight", "total")]
-_MAX_DRAWS = 16
 
 
 @dataclass(frozen=True)
@@ -50,21 +50,32 @@ class ForestShape:
     max_depth: int = 10
     split_features: int = 3
 
+    @property
+    def settings(self) -> dict[str, object]:
+        """The shape of each tree as forest settings."""
+        return {"max_depth": self.max_depth, "feature_rule": "count", "feature_value": self.split_features}
+
 
 @dataclass(frozen=True)
 class GridTable:
-    """A materialized training table with its target ``kwh``, each row's ``cell`` and a ``row_hash``."""
+    """A materialized training table with its target ``kwh``, each row's ``cell`` and a ``row_hash``.
+
+    ``cells`` counts the cells that have a row. No task is given more than ``task_cells`` of them.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     grid: FeatureGrid
+    cells: int
+    task_cells: int = TASK_CELLS
 
     @classmethod
     def of(cls, table: DataFrame, features: Sequence[str] = LAG_FEATURES, keys: Sequence[str] = POD_MONTH) -> Self:
         """Place the rows of ``table``, which ``keys`` identify, on a grid fitted to them."""
         rows = materialize(table)
         grid = FeatureGrid.fit(rows, features)
-        return cls(rows.withColumns({"cell": grid.cell(), "row_hash": F.xxhash64(F.lit(SEED), *keys)}), keys, grid)
+        rows = rows.withColumns({"cell": grid.cell(), "row_hash": F.xxhash64(F.lit(SEED), *keys)})
+        return cls(rows, keys, grid, rows.select("cell").distinct().count())
 
     def numbered(self, order_by: Sequence[str]) -> Self:
         """The table with each row's ``place``, from 1, in an order that breaks all ties."""
@@ -79,9 +90,8 @@ def _draw(tree: Column) -> Column:
 
 def _times_drawn(draw: str) -> Column:
     """How often a bootstrap sample holds a row: the Poisson(1) number that belongs to its uniform draw."""
-    chances = accumulate(math.exp(-1) / math.factorial(times) for times in range(_MAX_DRAWS))
-    cases = " ".join(f"WHEN {draw} < {chance!r}D THEN {times}" for times, chance in enumerate(chances))
-    return F.expr(f"CASE {cases} ELSE {_MAX_DRAWS} END")
+    cases = " ".join(f"WHEN {draw} < {chance!r}D THEN {times}" for times, chance in enumerate(POISSON_STEPS.tolist()))
+    return F.expr(f"CASE {cases} ELSE {len(POISSON_STEPS)} END")
 
 
 def is_in_bag(tree: Column) -> Column:
@@ -174,39 +184,76 @@ class GridForests:
         return dict(zip(self.grid.features, (removed / (removed.sum() or 1)).tolist()))
 
 
-def _grow_block(grid: FeatureGrid, shape: ForestShape, cells: pa.Table) -> pa.Table:
-    """One row of node arrays per tree of a block."""
-    levels, forest, block = grid.decode(cells["cell"].to_numpy()), cells["forest"][0].as_py(), cells["block"][0].as_py()
-    grower, known = Grower(np.nan_to_num(levels), np.array([len(levels)])), ~np.isnan(levels[:1])
-    limits = np.array([[min(shape.split_features, known.sum())], [shape.max_depth], [2], [1], [0]])
-    grown = []
-    for slot, number in enumerate(range(shape.trees)[block * _TREES_PER_BLOCK :][:_TREES_PER_BLOCK]):
-        weights, totals = cells[f"weight_{slot}"].to_numpy(), cells[f"total_{slot}"].to_numpy()
-        if weights.any():
-            mean = math.fsum(totals) / weights.sum()
-            draws = Draws(np.zeros_like(weights), np.arange(len(weights)), weights, totals - weights * mean)
-            tree = grower.grow(draws, Rules(np.array([0]), tree_seeds(np.array([number])), known, *limits))
-            grown.append({"forest": forest, "tree": number, **tree._replace(value=tree.value + mean)._asdict()})
-    return pa.Table.from_pylist(grown, _TREE_SCHEMA)
+def _grow_whole_trees(sums: DataFrame, grid: FeatureGrid, used: list[int], shape: ForestShape) -> DataFrame:
+    """One row of node arrays per tree, from one task per block."""
 
-
-def grow_forests(sums: DataFrame, grid: FeatureGrid, shape: ForestShape, forest_count: int) -> GridForests:
-    """Grow the trees of :func:`bootstrap_sums`. Features that are unknown in the cells are not split on."""
-    if forest_count * shape.trees * 2 ** (shape.max_depth + 1) > MAX_NODES:
-        raise ValueError(f"These forests could exceed {MAX_NODES} nodes; use fewer or shallower trees")
-
-    def grow(cells: pa.Table) -> pa.Table:
-        return _grow_block(grid, shape, cells)
+    def grow_block(cells: pa.Table) -> pa.Table:
+        forest, block = cells["forest"][0].as_py(), cells["block"][0].as_py()
+        grower, grown = Grower(grid.decode(cells["cell"].to_numpy())[:, used], np.array([len(cells)])), []
+        for slot, number in enumerate(range(shape.trees)[block * _TREES_PER_BLOCK :][:_TREES_PER_BLOCK]):
+            weights, totals = cells[f"weight_{slot}"].to_numpy(), cells[f"total_{slot}"].to_numpy()
+            if weights.any():
+                draws = Draws(np.zeros_like(weights), np.arange(len(weights)), weights, totals)
+                tree = grower.grow(draws, tree_rules(shape.settings, number, len(used)))
+                grown.append({"model": forest, "tree": number, "path": "", **tree._asdict()})
+        return pa.Table.from_pylist(grown, _TREE_SCHEMA)
 
     # There are few blocks, so they are dealt out in turn; hashing would give some tasks several and others none.
     turn = F.col("forest") * math.ceil(shape.trees / _TREES_PER_BLOCK) + F.col("block")
     dealt = sums.withColumn("turn", turn).repartitionById(task_count(sums), "turn")
     blocks = _add_up_by(dealt, "turn", "forest", "block", "cell").groupBy("turn")
-    grown = blocks.applyInArrow(grow, from_arrow_schema(_TREE_SCHEMA))
-    forests, tree_numbers = {}, {}
-    for number, rows in grown.toArrow().to_pandas().sort_values("tree").groupby("forest"):
-        trees = [Trees(np.zeros(1, int), *nodes) for nodes in rows[list(_NODE_TYPES)].to_numpy()]
-        forests[number], tree_numbers[number] = tuple(Trees.join(trees)), rows["tree"].tolist()
+    return blocks.applyInArrow(grow_block, from_arrow_schema(_TREE_SCHEMA))
+
+
+def _grow_part(draws: pa.Table) -> pa.Table:
+    node = {name: draws[name][0].as_py() for name in NODE}
+    return pa.Table.from_pylist([node | grow_subtree(draws)._asdict()], _TREE_SCHEMA)
+
+
+def _grow_trees_in_parts(sums: DataFrame, table: GridTable, features: Sequence[str], shape: ForestShape) -> DataFrame:
+    """One row of node arrays for each large node, and for each subtree that fits a task."""
+    slots = F.array(*[F.expr(f"struct(weight_{n} AS weight, total_{n} AS total)") for n in range(_TREES_PER_BLOCK)])
+    drawn = materialize(
+        _add_up_by(sums, "forest", "block", "cell")
+        .select("*", F.posexplode(slots).alias("slot", "sums"))
+        .selectExpr("forest AS model", f"block * {_TREES_PER_BLOCK} + slot AS tree", "cell", "sums.*")
+        .where((F.col("weight") > 0) & (F.col("tree") < shape.trees))
+    )
+    (largest,) = drawn.groupBy("model", "tree").agg(F.sum(F.abs("total")).alias("sum")).agg(F.max("sum")).first()
+    settings = shape.settings | {"scale": 2.0**50 / (largest or 1)}
+    described = {
+        "path": F.lit(""),
+        "settings": F.struct(*named({name: F.lit(value) for name, value in settings.items()})),
+        "features": table.grid.levels_in(F.col("cell"), features),
+    }
+    parted = split_large_nodes(drawn.withColumns(described).drop("cell"), table.task_cells)
+    subtrees = spread(parted.small, NODE).groupBy(*NODE).applyInArrow(_grow_part, from_arrow_schema(_TREE_SCHEMA))
+    single_nodes = map(F.array, (F.lit(0), "feature", "threshold", "node_value", "node_weight"))
+    return subtrees.union(parted.splits.select(*NODE, *single_nodes))
+
+
+def grow_forests(
+    sums: DataFrame, table: GridTable, shape: ForestShape, features: Sequence[str] | None = None
+) -> GridForests:
+    """Grow the trees of :func:`bootstrap_sums` on some ``features``, by default all. They are measured, then collected."""
+    grid, features = table.grid, features or table.grid.features
+    used = [grid.features.index(feature) for feature in features]
+    sums = sums.withColumn("cell", F.col("cell").bitwiseAND(grid.bits_of(features)))
+    if table.cells <= table.task_cells:
+        grown = materialize(_grow_whole_trees(sums, grid, used, shape))
+    else:
+        grown = materialize(_grow_trees_in_parts(sums, table, features, shape))
+    if (grown.agg(F.sum(F.size("left"))).first()[0] or 0) > MAX_NODES:
+        raise ValueError(f"These forests have over {MAX_NODES} nodes, too many to broadcast; use fewer or shallower trees")
+
+    parts: dict[int, dict[int, dict[str, Trees]]] = {}
+    for forest, tree, path, *nodes in grown.toArrow().sort_by("tree").to_pandas().itertuples(index=False):
+        parts.setdefault(forest, {}).setdefault(tree, {})[path] = Trees(np.zeros(1, int), *nodes)
+    forests = {}
+    for forest, own in parts.items():
+        trees = Trees.join([Trees.assemble(tree) for tree in own.values()])
+        forests[forest] = tuple(trees._replace(feature=np.take(used, trees.feature)))
+    tree_numbers = {forest: list(parts[forest]) for forest in sorted(parts)}
     return GridForests(grid, sums.sparkSession.sparkContext.broadcast(forests), tree_numbers)
 
 
@@ -214,5 +261,4 @@ def fit_grid_forests(
     table: GridTable, shape: ForestShape = ForestShape(), subsets: Sequence[Column] = ()
 ) -> GridForests:
     """One forest per subset of the rows, numbered from 0; without subsets, one forest over all rows."""
-    subsets = list(subsets) or [F.lit(True)]
-    return grow_forests(bootstrap_sums(table, subsets, shape.trees), table.grid, shape, len(subsets))
+    return grow_forests(bootstrap_sums(table, list(subsets) or [F.lit(True)], shape.trees), table, shape)

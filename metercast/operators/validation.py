@@ -124,9 +124,9 @@ def eliminate_features(table: GridTable, folds: int = 3, shape: ForestShape = Fo
 
     steps, features = [], table.grid.features
     while features:
-        cell = F.col("cell").bitwiseOR(table.grid.bits_of(set(table.grid.features) - set(features)))
-        forests = grow_forests(sums.withColumn("cell", cell), table.grid, shape, folds)
-        misses = shuffled.rows.withColumns({"fold": fold, "miss": F.abs(F.col("kwh") - forests.predict(cell, fold))})
+        forests = grow_forests(sums, table, shape, features)
+        miss = F.abs(F.col("kwh") - forests.predict(F.col("cell"), fold))
+        misses = shuffled.rows.withColumns({"fold": fold, "miss": miss})
         (cv_mae,) = misses.groupBy("fold").agg(F.avg("miss").alias("mae")).agg(F.avg("mae")).first()
         weakest = min(features, key=forests.impurity_importance().get)
         forests.nodes.unpersist()

@@ -1,5 +1,6 @@
 """Grid forests and their explanations against row-by-row computations."""
 
+from dataclasses import replace
 from itertools import permutations
 
 import numpy as np
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from metercast.functions.arrays import tabulate
 from metercast.names import POD, POD_MONTH
-from metercast.operators import explain, feature_grid, validation
+from metercast.operators import explain, grid_forests, validation
 from metercast.operators.feature_grid import FeatureGrid
+from metercast.operators.features import LAG_FEATURES
 from metercast.operators.grid_forests import ForestShape, GridTable, bootstrap_sums, fit_grid_forests, is_in_bag
+from metercast.operators.large_trees import split_large_nodes
 from metercast.queries import features, lag_forest
 from tests.comparing import frame, run_sql
 from tests.plain_trees import plain_tree
@@ -57,9 +60,31 @@ def test_grid_keeps_few_values_apart_and_bounds_many(table, rows):
     assert 25 < len(set(levels[:, 1])) <= 32
 
 
-def test_grid_gives_up_levels_rather_than_exceed_its_bound(table, monkeypatch):
-    monkeypatch.setattr(feature_grid, "MAX_CELLS", 200)
-    assert np.prod([len(edges) + 1 for edges in FeatureGrid.fit(table.rows, FEATURES).edges.values()]) <= 200
+def test_more_years_leave_the_resolution_of_other_features_alone(spark):
+    lags = [f"double(pmod(hash(id, {lag}), 5000)) AS lag_{lag}" for lag in (1, 2, 3)]
+    six, thirty = (
+        FeatureGrid.fit(spark.range(9000).selectExpr("id % 12 AS month_no", f"2020 + id % {years} AS year_no", *lags), LAG_FEATURES)
+        for years in (6, 30)
+    )
+    assert [len(edges) + 1 for edges in thirty.edges.values()] == [12, 30, 32, 32, 32]
+    assert list(six.edges["lag_1"]) == list(thirty.edges["lag_1"])
+
+
+def test_trees_grown_in_parts_equal_whole_trees(table, forest, rows):
+    assert table.cells > 450
+    in_parts = fit_grid_forests(replace(table, task_cells=250), SHAPE)
+    np.testing.assert_allclose(in_parts.tree_values(rows.cell.to_numpy()), forest.tree_values(rows.cell.to_numpy()))
+    assert in_parts.impurity_importance() == pytest.approx(forest.impurity_importance())
+
+
+def test_nodes_are_split_until_each_fits_a_task(spark):
+    draws = spark.range(4000).selectExpr(
+        "0 AS model", "0 AS tree", "'' AS path", "struct(1D AS scale) AS settings", "1L AS weight",
+        "array(double(id % 1000)) AS features", "double(id % 1000) AS total",
+    )
+    parted = split_large_nodes(draws, task_rows=1000)
+    assert dict(parted.splits.select("path", "threshold").collect()) == {"": 499.5, "0": 249.5, "1": 749.5}
+    assert dict(parted.small.groupBy("path").count().collect()) == dict.fromkeys(["00", "01", "10", "11"], 1000)
 
 
 def test_a_tree_on_cell_sums_is_the_tree_on_the_rows_drawn(table):
@@ -76,9 +101,11 @@ def test_forest_does_not_depend_on_partitioning(table, forest, rows):
     np.testing.assert_allclose(predict(again, rows), predict(forest, rows))
 
 
-def test_forests_too_large_to_broadcast_are_refused(table):
+def test_forests_are_measured_before_they_are_broadcast(table, monkeypatch):
+    assert len(fit_grid_forests(table, ForestShape(max_depth=25)).tree_numbers[0]) == 50
+    monkeypatch.setattr(grid_forests, "MAX_NODES", 100)
     with pytest.raises(ValueError, match="nodes"):
-        fit_grid_forests(table, ForestShape(max_depth=25))
+        fit_grid_forests(table, SHAPE)
 
 
 def expectation(trees, node: int, levels: np.ndarray, known: tuple[int, ...]) -> float:
