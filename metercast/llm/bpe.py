@@ -21,6 +21,7 @@ from metercast.llm import blocks
 from metercast.llm.documents import other_columns, whole_text
 from metercast.llm.ragged import flat_bytes, lists, offsets_of, portions
 from metercast.llm.words import ROW_BYTES, most_frequent
+from metercast.operators.skew import spread
 from metercast.session import materialize_wide
 
 BROADCAST_WORDS = 1 << 19
@@ -87,14 +88,14 @@ def _store_word_blocks(docs: DataFrame, row: Column, block_bytes: int) -> DataFr
 
 
 def _word_table(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """Rows ``(word, ids)`` for distinct words. This is the only place where merges are applied."""
+    """Add the ``ids`` of each ``word``, all distinct. This is the only place where merges are applied."""
 
     def encode_words(batch: pa.Array) -> pa.Array:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = tokenizer.value.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    return words.select("word", F.arrow_udf(encode_words, "array<int>")("word").alias("ids"))
+    return words.withColumn("ids", F.arrow_udf(encode_words, "array<int>")("word"))
 
 
 def _rare_words(stored: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -147,10 +148,12 @@ def encode(
 
     recurring = stored.select(F.explode(F.slice("words", 1, F.col("n_recurring"))).alias("word"))
     widespread = most_frequent(materialize_wide(recurring.groupBy("word").count()), broadcast_words)
-    frequent = context.broadcast(_word_table(widespread, shipped).toArrow().combine_chunks())
+    frequent = context.broadcast(_word_table(widespread.select("word"), shipped).toArrow().combine_chunks())
 
-    rare = _rare_words(stored, frequent)
-    rare_ids = rare.join(_word_table(rare.select("word").distinct(), shipped).hint("merge"), "word").drop("word")
+    # A block asks for a word only once, and the table remembers who asked, which saves shuffling it again.
+    by_word = spread(_rare_words(stored, frequent), ["word"]).groupBy("word")
+    rare = by_word.agg(F.collect_list(F.struct("address", "position")).alias("asked_by"))
+    rare_ids = _word_table(rare, shipped).select(F.inline("asked_by"), "ids")
 
     def join_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _join_ids(block, frequent.value, answers)
