@@ -22,7 +22,7 @@ from metercast.llm.documents import other_columns, whole_text
 from metercast.llm.ragged import flat_bytes, lists, offsets_of, portions
 from metercast.llm.words import ROW_BYTES, most_frequent
 from metercast.operators.skew import spread
-from metercast.session import materialize_wide
+from metercast.session import materialize, materialize_wide
 
 BROADCAST_WORDS = 1 << 19
 
@@ -33,6 +33,8 @@ WORD_PATTERN = r"(?U)\s*+(?:\p{L}++(?:(?![.,;:!?])\S++)?|\S++)|\s++"
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _MOST_FREQUENT_FIRST = [("rarity", "ascending"), ("word", "ascending")]
+# Decoding joins this many ids in one row, since handing a row to Python costs far more than a join.
+_IDS_PER_ROW = 16
 _POSITION = np.dtype("u4")
 _WORD_BLOCK = "n_words array<int>, words array<string>, n_recurring int, positions binary"
 _ENCODED = "token_ids array<int>, ids_sha256 string"
@@ -202,9 +204,13 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     unknown ids spell nothing, and neither does a null list. Rows and other columns are treated as in :func:`encode`.
     """
     rows = encoded.select(other_columns(encoded, ["token_ids", "text"]), "token_ids")
-    tokens = rows.select("row", F.posexplode_outer("token_ids").alias("position", "token_id"))
-    pieces = F.broadcast(encoded.sparkSession.createDataFrame(_piece_table(tokenizer)))
-    opening_row = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
-    spelled = tokens.join(pieces, "token_id", "left").select(opening_row.alias("row"), "piece")
+    starts = F.sequence(F.lit(0), F.greatest(F.size("token_ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    runs, names = rows.withColumn("start", F.explode(starts)), [f"piece_{step}" for step in range(_IDS_PER_ROW)]
+    pieces = F.broadcast(materialize(encoded.sparkSession.createDataFrame(_piece_table(tokenizer))))
+    for step, name in enumerate(names):
+        token_id = F.get("token_ids", F.col("start") + step)
+        runs = runs.join(pieces.toDF(f"id_{step}", name), token_id == F.col(f"id_{step}"), "left")
+    run = F.concat(*[F.coalesce(name, F.lit(b"")) for name in names])
+    spelled = runs.select(F.when(F.col("start") == 0, F.col("row")).alias("row"), run.alias("piece"))
     schema = StructType([spelled.schema["row"]]).add("text", StringType())
     return spelled.mapInArrow(_glue_pieces, schema).select("row.*", "text")
