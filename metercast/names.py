@@ -53,6 +53,7 @@ class Status:
     STALE = "ForecastGapTooLarge"
     TOO_THIN = "InsufficientObservations"
     FIT_FAILED = "ModelFitFailure"
+    NOT_CONVERGED = "ModelNotConverged"
     FLAT = "FlatForecast"
 
     NO_REQUEST = "EmptyConfigResult"

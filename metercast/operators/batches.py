@@ -15,6 +15,21 @@ from metercast.functions.naming import named
 BatchFunction = Callable[[pd.DataFrame], dict[str, Sequence]]
 
 
+def _isolating_failures(compute: BatchFunction, fields: Sequence[str]) -> BatchFunction:
+    """Halve a batch that raises until only the rows at fault are left; they get null fields and an ``error``."""
+
+    def attempt(batch: pd.DataFrame) -> dict[str, Sequence]:
+        try:
+            return compute(batch) | {"error": [None] * len(batch)}
+        except Exception as error:
+            if len(batch) == 1:
+                return dict.fromkeys(fields, [None]) | {"error": [f"{type(error).__name__}: {error}"]}
+        first, second = attempt(batch.iloc[: len(batch) // 2]), attempt(batch.iloc[len(batch) // 2 :])
+        return {name: [*first[name], *second[name]] for name in first}
+
+    return attempt
+
+
 def in_batches(
     compute: BatchFunction,
     returns: str,
@@ -23,15 +38,19 @@ def in_batches(
     where: Column,
     alike: Column,
     batch_share: Column,
+    may_fail: bool = False,
 ) -> Column:
     """A struct column, with the fields ``returns``, computed for the rows ``where`` and null for the others.
 
     ``compute`` gets the ``inputs`` of several rows that agree in the text ``alike`` and returns one value
     per row and field. Vectorizing over a batch is what makes tiny models cheap. ``batch_share`` is the part
     of a full batch that a row takes up, and so bounds the memory of a call. Rows that are not computed send
-    nothing to Python.
+    nothing to Python. If rows ``may_fail``, one that raises affects no other and says why in the field ``error``.
     """
     schema = StructType.fromDDL(returns)
+    if may_fail:
+        compute = _isolating_failures(compute, schema.fieldNames())
+        schema = schema.add("error", "string")
     result_type = to_arrow_type(schema)
 
     def compute_all(rows: pa.Array) -> pa.Array:
