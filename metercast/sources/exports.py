@@ -8,11 +8,12 @@ from metercast.sources.schemas import TABLES, ddl
 CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
 
 
-def read_exports(spark: SparkSession, path: str, line_ending: str | None = None) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, line_ending: str | None = None, multi_line: bool = True) -> DataFrame:
     """The rows of all files under ``path``, as text. A file whose header differs from the schema is an error.
 
     Without a ``line_ending`` each file's own is detected, and read as a line feed inside values too.
-    Values may span lines, so a file cannot be split: each is read by one task.
+    While values may be ``multi_line``, a file cannot be split and is read by one task. Switch that off for
+    exports with one line per row, and Spark splits large files.
     """
     reader = spark.read.schema(ddl(TABLES["reading_exports"])).options(**CSV_FORMAT)
-    return reader.csv(str(path), enforceSchema=False, lineSep=line_ending)
+    return reader.csv(str(path), enforceSchema=False, lineSep=line_ending, multiLine=multi_line)

@@ -1,27 +1,36 @@
 """A Parquet table whose rows can be replaced by key."""
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.operators.skew import lookup
+from metercast.operators.skew import lookup, task_count
 from metercast.sources import files
 from metercast.sources.schemas import Schema, ddl
 from metercast.sources.stores import conform, no_rows
 
+_MANIFEST, _COMPLETE = "_manifest.json", "_COMPLETE"
+
+# For each bucket, the versions that hold its rows, oldest first.
+Manifest = list[list[str]]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Rows stored under ``path``; writing a key replaces all earlier rows of that key.
 
-    Every write goes to a new folder, which counts only once Spark has marked it ``_SUCCESS``. A failed
-    write therefore leaves the table as it was, and repeating a write changes nothing. A write normally
-    holds just the changed keys; after ``compact_after`` of those the table is compacted, so
-    that reads stay cheap. Nothing is deleted: folders before the latest full one are left to the storage's
-    retention rules. There must be one writer at a time.
+    Keys are hashed into buckets by the columns ``bucket_by``, by default all of the ``keys``. A write holds just
+    the changed keys, and a bucket is compacted once it has had ``compact_after`` such writes. So writes,
+    compactions and reads of some keys all cost in proportion to the buckets that they touch. The first write
+    fixes the number of ``buckets``, by default at the session's number of tasks.
+
+    Every write goes to a new folder, which counts only once it is marked complete. A failed write therefore
+    leaves the table as it was, and repeating a write changes nothing. Nothing is deleted: folders that the
+    latest manifest does not name are left to the storage's retention rules. There must be one writer at a time.
 
     ``keys`` must not be null. ``spread_by`` names columns that tell a key's rows apart, if it may have many.
     """
@@ -32,15 +41,36 @@ class KeyedTable:
     keys: Sequence[str]
     spread_by: Sequence[str] = ()
     compact_after: int = 16
+    bucket_by: Sequence[str] = ()
+    buckets: int | None = None
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; given ``near``, only those in the buckets of its rows. Later writes do not affect them."""
+        manifest = self._manifest()
+        buckets = range(len(manifest))
+        if near is not None and manifest:
+            buckets = [bucket for (bucket,) in near.select(self._bucket(len(manifest))).distinct().collect()]
+        return self._current(manifest, buckets)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` in place of whatever their keys held, and return them as stored."""
+        manifest = self._manifest() or [[] for _ in range(self.buckets or task_count(rows))]
+        version, touched = self._write(rows, manifest)
+        crowded = [bucket for bucket in touched if len(manifest[bucket]) > self.compact_after]
+        if crowded:
+            emptied = [[] if bucket in crowded else versions for bucket, versions in enumerate(manifest)]
+            self._write(self._current(manifest, crowded), emptied)
+        return self._scan((version, bucket) for bucket in touched).select(*self.schema)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
-        versions = self._live_versions()
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        stored = self._scan(versions)
-        if len(versions) > 1:
-            changed = self._scan(versions[1:]).groupBy(*self.keys).agg(F.max("version").alias("newest"))
+    def _bucket(self, count: int) -> Column:
+        typed = [F.col(name).cast(self.schema[name]) for name in self.bucket_by or self.keys]
+        return F.pmod(F.xxhash64(*typed), F.lit(count))
+
+    def _current(self, manifest: Manifest, buckets: Sequence[int]) -> DataFrame:
+        stored = self._scan((version, bucket) for bucket in buckets for version in manifest[bucket])
+        later = [(version, bucket) for bucket in buckets for version in manifest[bucket][1:]]
+        if later:
+            changed = self._scan(later).groupBy(*self.keys).agg(F.max("version").alias("newest"))
             if self.spread_by:
                 stored = lookup(stored, changed, self.keys, self.spread_by, "left")
             else:
@@ -48,38 +78,31 @@ class KeyedTable:
             stored = stored.where(F.col("newest").isNull() | (F.col("version") == F.col("newest")))
         return stored.select(*self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of whatever their keys held, and return them as stored."""
-        versions = self._live_versions()
-        written = self._write(rows, versions, "changes" if versions else "full")
-        if len(versions) >= self.compact_after:
-            self.compact()
-        return self._scan([written]).select(*self.schema)
-
-    def compact(self) -> None:
-        """Write the current rows as one version, so that replaced rows are never read again."""
-        self._write(self.read(), self._live_versions(), "full")
-
-    def _write(self, rows: DataFrame, earlier: Sequence[str], kind: str) -> str:
-        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 0
-        version = f"{number:010d}-{kind}-{uuid.uuid4().hex}"
-        conform(rows, self.schema, self.path).write.parquet(self._folder(version))
-        return version
-
-    def _folder(self, version: str) -> str:
-        return f"{self.path}/version={version}"
-
-    def _live_versions(self) -> list[str]:
-        """The latest complete full version and the complete changes after it, oldest first."""
-        live = []
+    def _write(self, rows: DataFrame, manifest: Manifest) -> tuple[str, list[int]]:
+        """Write a version, add it to the ``manifest`` and commit that. Returns its name and its buckets."""
+        numbers = [int(name.removeprefix("version=")[:10]) for name in files.child_names(self.spark, self.path)]
+        version = f"{max(numbers, default=-1) + 1:010d}-{uuid.uuid4().hex}"
+        folder = f"{self.path}/version={version}"
+        bucketed = conform(rows, self.schema, self.path).withColumn("bucket", self._bucket(len(manifest)))
+        bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+
+        names = files.child_names(self.spark, folder)
+        touched = [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
+        for bucket in touched:
+            manifest[bucket].append(version)
+        files.write_bytes(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest).encode())
+        files.touch(self.spark, f"{folder}/{_COMPLETE}")
+        return version, touched
+
+    def _manifest(self) -> Manifest:
         for name in reversed(files.child_names(self.spark, self.path)):
-            version = name.removeprefix("version=")
-            if files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
-                live.append(version)
-                if "-full-" in version:
-                    break
-        return live[::-1]
-
-    def _scan(self, versions: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(ddl({**self.schema, "version": "string"})).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
+            if files.exists(self.spark, f"{self.path}/{name}/{_COMPLETE}"):
+                return json.loads(files.read_bytes(self.spark, f"{self.path}/{name}/{_MANIFEST}"))
+        return []
+
+    def _scan(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
+        schema = {**self.schema, "version": "string", "bucket": "int"}
+        folders = [f"{self.path}/version={version}/bucket={bucket}" for version, bucket in parts]
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)

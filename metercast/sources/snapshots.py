@@ -39,9 +39,9 @@ class HistorySnapshots:
         ``read_source`` is called only if some request has no snapshot yet.
         """
         wanted = materialize(requests.select("request_id").distinct())
-        stored = self.table.read().select("request_id").distinct()
+        stored = self.table.read(near=wanted).select("request_id").distinct()
         missing = materialize(wanted.join(stored, "request_id", "left_anti"))
         if not missing.isEmpty():
             fetched = as_doubles(with_month_start(_rows_of(read_source(), missing))).drop("reporting_month")
             self.table.replace(number_rows(fetched, ["request_id"], _ROW_ORDER, "sort_position"))
-        return _rows_of(self.table.read(), wanted).select(*SNAPSHOT_SCHEMA)
+        return _rows_of(self.table.read(near=wanted), wanted).select(*SNAPSHOT_SCHEMA)

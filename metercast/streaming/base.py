@@ -19,7 +19,7 @@ class StreamJob(ABC):
     stopped at any point and started again neither loses nor doubles input.
 
     No job sets a watermark, because corrections count however late they are. State therefore grows with
-    the number of keys; on a cluster, keep it in the RocksDB state store.
+    the number of keys, which is why the recommended settings keep it in RocksDB.
     """
 
     source: ClassVar[str]

@@ -1,8 +1,5 @@
 """Streams that watch the forecasting service: its task queue, its accuracy and its errors."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +17,9 @@ from metercast.streaming.base import StreamJob
 
 _TOTALS = {"forecast_kwh": "decimal(24,2)", "actual_kwh": "decimal(24,2)"}
 _PAIR = {**REQUEST_POD_IDS, "measure_name": "string", "reporting_month": "date", "month_start": "date", **_TOTALS}
+_PAIR_KEY = (*REQUEST_SERIES, "reporting_month", "month_start")
+_ERROR_GROUP = {"hour_start": "timestamp_ntz", "severity": "string", "component": "string"}
+_ERROR = {"error_id": "bigint", "raised_at": "timestamp_ntz", **_ERROR_GROUP}
 
 
 class TaskIntakeStream(StreamJob):
@@ -41,7 +41,7 @@ class TaskIntakeStream(StreamJob):
         return earliest_requests(arriving, self.requests)
 
     def store(self, changed: DataFrame) -> None:
-        tasks = changed.join(self.requests, "request_id", "left")
+        tasks = lookup(materialize(changed), self.requests, ["request_id"], ["task_id"], "left")
         self.table.replace(tasks.withColumn("outcome", missing_input().otherwise(Status.READY)))
 
 
@@ -66,7 +66,7 @@ class ForecastErrorsStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, tables: Store):
         super().__init__(spark, inbox, folder)
         self.forecasts = materialize(latest_runs(tables.read("forecast_archive")))
-        self.pairs = KeyedTable(spark, f"{folder}/pairs", _PAIR, [*REQUEST_SERIES, "reporting_month"])
+        self.pairs = KeyedTable(spark, f"{folder}/pairs", _PAIR, _PAIR_KEY, bucket_by=self.keys)
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         # Only pod months that have a forecast need any state.
@@ -79,7 +79,7 @@ class ForecastErrorsStream(StreamJob):
         touched = restated.select(*self.keys).distinct()
         missed = F.sum(F.abs(F.col("forecast_kwh") - F.col("actual_kwh"))).cast("double")
         self.table.replace(
-            lookup(self.pairs.read(), touched, self.keys, POD, "left_semi")
+            lookup(self.pairs.read(near=restated), touched, self.keys, POD, "left_semi")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("pairs"),
@@ -89,39 +89,36 @@ class ForecastErrorsStream(StreamJob):
         )
 
 
-def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-
 class ErrorCountsStream(StreamJob):
     """Counts errors per clock hour, severity and component; an event that is sent again counts once."""
 
     source = "error_events"
     schema = {
-        "hour_start": "timestamp_ntz",
-        "severity": "string",
-        "component": "string",
+        **_ERROR_GROUP,
         "errors": "bigint",
         "first_raised_at": "timestamp_ntz",
         "last_raised_at": "timestamp_ntz",
     }
-    keys = ("hour_start", "severity", "component")
+    keys = tuple(_ERROR_GROUP)
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, tables: Store):
         super().__init__(spark, inbox, folder)
         self.catalog = tables.read("error_catalog")
+        self.events = KeyedTable(spark, f"{folder}/events", _ERROR, ["hour_start", "error_id"], bucket_by=["hour_start"])
 
     def changes(self, arriving: DataFrame) -> DataFrame:
-        events = arriving.select("error_id", "raised_at", "error_type")
-        # Streaming deduplication has no partial step, so a flood of one event is thinned before the shuffle.
-        unique = events.mapInArrow(_distinct_within_batches, events.schema).dropDuplicates(["error_id"])
+        # Unlike streaming deduplication, an aggregate thins a flood of one event before the shuffle.
+        return arriving.groupBy("error_id", "raised_at", "error_type").count()
+
+    def store(self, changed: DataFrame) -> None:
         # Built from the day, because date_trunc would pass through the session's time zone.
         midnight = F.col("raised_at").cast("date").cast("timestamp_ntz")
-        hour_start = F.timestamp_add("HOUR", F.hour("raised_at"), midnight)
-        return (
-            classify(unique, self.catalog, ["error_id"])
-            .groupBy(hour_start.alias("hour_start"), "severity", "component")
+        timed = materialize(changed).withColumn("hour_start", F.timestamp_add("HOUR", F.hour("raised_at"), midnight))
+        stored = self.events.replace(classify(timed, self.catalog, ["error_id"]))
+        hours = stored.select("hour_start").distinct()
+        self.table.replace(
+            lookup(self.events.read(near=stored), hours, ["hour_start"], ["error_id"], "left_semi")
+            .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("errors"),
                 F.min("raised_at").alias("first_raised_at"),

@@ -1,6 +1,7 @@
 """Stores, keyed tables, snapshots and exported files."""
 
 import csv
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -35,7 +36,8 @@ def test_an_output_table_is_empty_until_it_is_appended_to(spark, tmp_path):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), {"key": "bigint", "value": "string"}, ["key"], ["value"], compact_after=2)
+    schema = {"key": "bigint", "value": "string"}
+    return KeyedTable(spark, str(tmp_path), schema, ["key"], ["value"], compact_after=2, buckets=1)
 
 
 def test_a_key_is_replaced_with_all_its_rows_also_across_compaction(spark, keyed):
@@ -48,6 +50,35 @@ def test_a_key_is_replaced_with_all_its_rows_also_across_compaction(spark, keyed
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 2
 
 
+def test_reading_and_compacting_one_key_leave_other_buckets_alone(spark, keyed):
+    replace(keyed, buckets=4).replace(spark.range(100).selectExpr("id AS key", "'first' AS value"))
+    one_key, before = spark.sql("SELECT 7 AS key, 'later' AS value"), set(keyed.read().inputFiles())
+    own_files = set(keyed.read(near=one_key).inputFiles())
+    assert len({Path(file).parent for file in own_files}) == 1 and len({Path(file).parent for file in before}) == 4
+
+    for _ in range(2):
+        keyed.replace(one_key)
+    (compacted,) = keyed.read(near=one_key).inputFiles()
+    assert set(keyed.read().inputFiles()) == before - own_files | {compacted}
+    assert sorted(keyed.read().collect()) == [(key, "later" if key == 7 else "first") for key in range(100)]
+
+
+def test_loading_one_request_reads_only_its_bucket(spark, tmp_path):
+    history = table(spark, "predictive_input", numbered(row for n in range(40) for row in readings("p", [n], request_id=n)))
+    snapshots = HistorySnapshots(spark, tmp_path)
+    assert len(snapshots.load(history, lambda: history).inputFiles()) > 4
+    own = snapshots.load(history.where("request_id = 5"), lambda: pytest.fail("The source was read"))
+    assert len(own.inputFiles()) == 1 and own.select("peak_kwh").collect() == [(5,)]
+
+
+def test_an_export_with_one_line_per_row_is_split_among_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    columns = list(TABLES["reading_exports"])
+    (tmp_path / "export.csv").write_text("\n".join([",".join(columns), *(str(n) + "," * 12 for n in range(500))]))
+    sizes = read_exports(spark, tmp_path, multi_line=False).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 2 and sum(size for _, size in sizes) == 500
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
     keyed.replace(spark.sql("SELECT 1 AS key, 'kept' AS value"))
     with pytest.raises(PySparkException):
