@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from metercast.names import MONTHS_PER_YEAR, Method
 from metercast.operators.holidays import upcoming_holidays
 from metercast.operators.pooled_models import parse_pooled_settings
-from metercast.plans import seasonal_runs
-from metercast.plans.forecast_run import RunOptions, run_forecasts
+from metercast.plans import request_runs, seasonal_runs
+from metercast.plans.forecast_run import ForecastRun, RunOptions, run_forecasts
 from metercast.plans.ingest import ingest_exports, log_error_events
 from metercast.plans.pooled_run import run_pooled_forecast
 from metercast.plans.tuning_run import best_params_table, tune_requests
@@ -48,11 +48,39 @@ def _stores(spark: SparkSession, args: Namespace) -> tuple[Store, Store]:
     return _store(spark, args.input, args), _store(spark, args.output, args)
 
 
+def _options(args: Namespace) -> RunOptions:
+    return RunOptions(args.task_ids, args.methods, args.log_scale, args.bridge_gaps, args.error_log, args.resume)
+
+
+def _summarise(run: ForecastRun) -> None:
+    outcomes = run.task_report().groupBy("outcome", "published").agg(F.count("*").alias("tasks"))
+    outcomes.orderBy("outcome", "published").show()
+
+
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Run tasks with the method that their request names."""
-    options = RunOptions(args.task_ids, args.methods, args.log_scale, args.bridge_gaps, args.error_log, args.resume)
-    report = run_forecasts(*_stores(spark, args), options).task_report()
-    report.groupBy("outcome", "published").agg(F.count("*").alias("tasks")).orderBy("outcome", "published").show()
+    tuned = best_params_table(spark, args.best_params).read() if args.best_params else None
+    _summarise(run_forecasts(*_stores(spark, args), _options(args), tuned))
+
+
+def forecast_selected(spark: SparkSession, args: Namespace) -> None:
+    """Run tasks on the billing lines of the customers and measures that their request selects."""
+    _summarise(request_runs.run_selected_forecasts(*_stores(spark, args), _options(args)))
+
+
+def forecast_pooled(spark: SparkSession, args: Namespace) -> None:
+    """Run tree tasks with one model per request and measure."""
+    _summarise(request_runs.run_pooled_requests(*_stores(spark, args), _options(args)))
+
+
+def forecast_intervals(spark: SparkSession, args: Namespace) -> None:
+    """Run tasks of the ARIMA family, and write 95 percent prediction intervals too."""
+    _summarise(request_runs.run_interval_forecasts(*_stores(spark, args), _options(args)))
+
+
+def scorecard(spark: SparkSession, args: Namespace) -> None:
+    """Score the tasks' models on three months that they never saw, without publishing anything."""
+    request_runs.score_on_hold_out(*_stores(spark, args), _options(args))
 
 
 def pooled(spark: SparkSession, args: Namespace) -> None:
@@ -77,7 +105,8 @@ def tune(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Type exported CSV readings and set unusable rows aside."""
-    rows = ingest_exports(read_exports(spark, args.exports), _store(spark, args.output, args))
+    exports = read_exports(spark, args.exports, multi_line=not args.single_line)
+    rows = ingest_exports(exports, _store(spark, args.output, args))
     rows.groupBy("outcome").count().orderBy("outcome").show()
 
 
@@ -117,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable[[SparkSession, Namespace], None], **stores: bool) -> argparse.ArgumentParser:
-        own = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        own = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
         for name, required in stores.items():
             own.add_argument(f"--{name}", required=required, help="a folder of Parquet tables, or a jdbc: URL")
@@ -126,13 +155,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     months = {"type": _positive, "default": MONTHS_PER_YEAR, "help": "how many months to look ahead (default: 12)"}
 
-    own = command(forecast, input=True, output=True)
-    own.add_argument("--task-ids", type=int, nargs="+", help="the tasks to run (default: all)")
-    own.add_argument("--methods", choices=Method.ALL, nargs="+", default=Method.ALL, help="skip tasks of other methods")
-    own.add_argument("--log-scale", action="store_true", help="fit the ARIMA family to logarithms")
-    own.add_argument("--bridge-gaps", action="store_true", help="let the ARIMA family forecast series that ended early")
-    own.add_argument("--error-log", action=argparse.BooleanOptionalAction, default=True, help="write run_errors")
-    own.add_argument("--resume", action="store_true", help="complete a run that stopped, without doubling rows")
+    for run in (forecast, forecast_selected, forecast_pooled, forecast_intervals, scorecard):
+        own = command(run, input=True, output=True)
+        own.add_argument("--task-ids", type=int, nargs="+", help="the tasks to run (default: all)")
+        own.add_argument("--methods", choices=Method.ALL, nargs="+", default=Method.ALL, help="skip other methods")
+        own.add_argument("--log-scale", action="store_true", help="fit the ARIMA family to logarithms")
+        own.add_argument("--bridge-gaps", action="store_true", help="let ARIMA forecast series that ended early")
+        own.add_argument("--error-log", action=argparse.BooleanOptionalAction, default=True, help="write run_errors")
+        own.add_argument("--resume", action="store_true", help="complete a run that stopped, without doubling rows")
+        if run is forecast:
+            own.add_argument("--best-params", help="the folder of tuned settings to use wherever there are any")
 
     own = command(pooled, input=True, output=True)
     own.add_argument("--method", choices=Method.TREE_FAMILY, required=True)
@@ -147,7 +179,10 @@ def build_parser() -> argparse.ArgumentParser:
     own.add_argument("--method", choices=Method.TREE_FAMILY, required=True)
     own.add_argument("--best-params", required=True, help="the folder of the table of best settings")
 
-    command(ingest, output=True).add_argument("--exports", required=True, help="a CSV file or a folder of them")
+    own = command(ingest, output=True)
+    own.add_argument("--exports", required=True, help="a CSV file or a folder of them")
+    own.add_argument("--single-line", action="store_true", help="no value spans lines, so large files can be split")
+
     command(errors, input=True, output=True)
 
     own = command(holidays, input=False)

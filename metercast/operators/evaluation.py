@@ -48,7 +48,7 @@ def pair_with_actuals(forecasts: DataFrame, monthly: DataFrame) -> DataFrame:
     """One row per forecast value whose month has been billed, with ``forecast_kwh`` and ``actual_kwh``."""
     actuals = monthly.select(*POD_MONTH, *named({measure: F.col(measure) for measure in MEASURES}, "billed_"))
     pairs = stack_measures(
-        with_month_start(forecasts).join(actuals, list(POD_MONTH)),
+        lookup(with_month_start(forecasts), actuals, POD_MONTH, ["request_id"]),
         [*REQUEST_POD, "reporting_month", "month_start"],
         lambda measure: {"forecast_kwh": F.col(measure), "actual_kwh": F.col(f"billed_{measure}")},
     )

@@ -1,6 +1,6 @@
 """Tasks and requests: what is to be forecast, for whom, over which months and by which method."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from metercast.functions.dates import horizon_of
 from metercast.functions.numbers import or_zero
 from metercast.functions.selections import listed_items
 from metercast.functions.text import method_key
-from metercast.names import MEASURES, Method, Status
+from metercast.names import HORIZON, MEASURES, Method, Status
 from metercast.operators.skew import lookup
 from metercast.session import materialize
 
@@ -52,7 +52,7 @@ def earliest_requests(tasks: DataFrame, requests: DataFrame) -> DataFrame:
 
 def resolve_tasks(tasks: DataFrame, requests: DataFrame) -> DataFrame:
     """The tasks that name one of ``requests``, each with all columns of the request that it runs."""
-    return earliest_requests(tasks, requests).drop("submissions").join(requests, "request_id")
+    return lookup(earliest_requests(tasks, requests).drop("submissions"), requests, ["request_id"], ["task_id"])
 
 
 def with_history_flag(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -69,17 +69,18 @@ def missing_input() -> Column:
 def check_tasks(tasks: DataFrame, requests: DataFrame, history: DataFrame) -> DataFrame:
     """One row per task with its request's method, parameters and horizon, and the ``outcome`` of the checks.
 
-    ``requests`` come from :func:`with_method`. Only a task with the outcome ``ran`` is to be forecast.
+    ``requests`` come from :func:`with_method`. Only a task with the outcome ``ready`` is to be forecast.
     """
-    details = with_history_flag(requests.withColumns(horizon_of("start_date", "end_date")), history)
+    dated = requests.withColumns(horizon_of("start_date", "end_date"))
+    details = with_history_flag(dated.select("request_id", "method", "method_name", "model_parameters", *HORIZON), history)
     outcome = (
         missing_input()
         .when(F.col("method").isNull() | ~F.col("method").isin(*Method.ALL), Status.UNKNOWN_METHOD)
         .when(F.col("horizon_months") == 0, Status.NO_HORIZON)
-        .otherwise(Status.RAN)
+        .otherwise(Status.READY)
     )
-    checked = earliest_requests(tasks, requests).join(details, "request_id", "left").withColumn("outcome", outcome)
-    return checked.select(
+    checked = lookup(earliest_requests(tasks, requests), details, ["request_id"], ["task_id"], "left")
+    return checked.withColumn("outcome", outcome).select(
         "task_id",
         "request_id",
         "method",
@@ -87,7 +88,7 @@ def check_tasks(tasks: DataFrame, requests: DataFrame, history: DataFrame) -> Da
         "model_parameters",
         "outcome",
         "horizon_start",
-        or_zero(F.when(F.col("outcome") == Status.RAN, F.col("horizon_months"))).alias("horizon_months"),
+        or_zero(F.when(F.col("outcome") == Status.READY, F.col("horizon_months"))).alias("horizon_months"),
     )
 
 
@@ -114,21 +115,27 @@ def selected_items(requests: DataFrame) -> DataFrame:
     return by_kind.select("request_id", "kind", F.explode("items").alias("item"))
 
 
-def selected_readings(monthly: DataFrame, requests: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each request's copy of its customers' monthly readings, with ``carry`` and the ``measure_names`` it wants.
+def selections_of(requests: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Per request: ``carry``, its ``customer_ids`` and the ``measure_names`` that it wants.
 
-    Listing no measure selects all of them; listing an unknown one selects nothing.
+    Listing no measure selects all of them; a request that lists an unknown one is left out.
     """
     # Materialized first, or the filters below would each parse the JSON again.
     selections = materialize(with_selections(requests).select("request_id", *carry, "customer_ids", "measure_names"))
     listed, every_measure = F.col("measure_names"), F.lit(list(MEASURES))
-    wanted = selections.where(F.size(F.array_except(listed, every_measure)) == 0).select(
-        "request_id",
-        *carry,
-        F.when(F.size(listed) > 0, listed).otherwise(every_measure).alias("measure_names"),
-        F.explode("customer_ids").alias("customer_id"),
-    )
-    return lookup(monthly, wanted, ["customer_id"], ["pod_id", "month_start"])
+    known = selections.where(F.size(F.array_except(listed, every_measure)) == 0)
+    return known.withColumn("measure_names", F.when(F.size(listed) > 0, listed).otherwise(every_measure))
+
+
+def selected_readings(lines: DataFrame, selections: DataFrame, summed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each request's copy of its customers' months, with the other columns of its row in :func:`selections_of`.
+
+    Only the lines of selected customers are ``summed``, and only once, however many requests select them.
+    """
+    wanted = selections.withColumn("customer_id", F.explode("customer_ids")).drop("customer_ids")
+    customers = wanted.select("customer_id").distinct()
+    their_lines = lookup(lines, customers, ["customer_id"], ["pod_id", "reporting_month"], "left_semi")
+    return lookup(summed(their_lines), wanted, ["customer_id"], ["pod_id", "month_start"])
 
 
 def only_selected_measures(rows: DataFrame) -> DataFrame:

@@ -91,9 +91,10 @@ def observed_request_series(history: DataFrame, requests: DataFrame) -> DataFram
     return screen(observed_series(spread(monthly, REQUEST_POD), keys))
 
 
-def _pooled_specs(history: DataFrame, requests: DataFrame, measures: Sequence[str]) -> DataFrame:
+def pooled_specs(history: DataFrame, requests: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per request: each measure's total, and the lags and windows that its horizon calls for."""
     totals = history.groupBy("request_id").agg(
+        F.min("reporting_month").alias("first_day"),
         F.max("reporting_month").alias("last_day"),
         *named({measure: or_zero(F.sum(measure)) for measure in measures}, "total_"),
     )
@@ -123,8 +124,12 @@ def _rows_with_all_lags(history: DataFrame, specs: DataFrame, measures: Sequence
 
 def screen_pooled_measures(history: DataFrame, requests: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Per request and measure: whether it is zero, too thin or fit for training a model over all pods."""
-    specs = materialize(_pooled_specs(history, requests, measures))
-    usable = _rows_with_all_lags(history.drop("tariff_id"), specs, measures)
+    specs = materialize(pooled_specs(history, requests, measures))
+    return judge_pooled_measures(specs, _rows_with_all_lags(history.drop("tariff_id"), specs, measures), measures)
+
+
+def judge_pooled_measures(specs: DataFrame, usable: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The result of :func:`screen_pooled_measures`, given the ``usable`` rows that have all their lags."""
     counts = usable.groupBy("request_id").agg(
         F.count("*").alias("feature_rows"), *named({m: F.min(m) < F.max(m) for m in measures}, "varies_")
     )

@@ -9,7 +9,7 @@ from metercast.operators.baselines import repeat_season, score_repeated_season
 from metercast.operators.diagnostics import problems
 from metercast.operators.evaluation import wide_metrics
 from metercast.operators.readings import monthly_values
-from metercast.operators.requests import only_selected_measures, selected_readings, with_horizon
+from metercast.operators.requests import only_selected_measures, selected_readings, selections_of, with_horizon
 from metercast.operators.screening import dense_request_series, is_accepted, screen
 from metercast.operators.series import dense_series, wide_forecasts, with_horizon_after
 from metercast.plans.publishing import Publisher
@@ -48,8 +48,8 @@ def score_all_pods(source: Store, sink: Store, scored_months: int = MONTHS_PER_Y
 
 def forecast_selections(source: Store) -> DataFrame:
     """The forecast table for the customers and measures that each request selects; other measures are null."""
-    requests = with_horizon(source.read("forecast_requests"))
-    readings = selected_readings(monthly_values(source.read("actual_data")), requests, HORIZON)
+    selections = selections_of(with_horizon(source.read("forecast_requests")), HORIZON)
+    readings = selected_readings(source.read("actual_data"), selections, monthly_values)
     history = readings.where(F.col("month_start") < F.col("horizon_start"))
     series = only_selected_measures(dense_series(history, [*REQUEST_POD, *HORIZON, "measure_names"]))
     return wide_forecasts(repeat_season(screen(series)), REQUEST_POD)

@@ -39,11 +39,17 @@ class CurrentForecasts:
 
     def apply(self, runs: DataFrame) -> None:
         """Store those of the runs that are later than what their request holds, in whatever order they come."""
-        held = self.table.read().groupBy("request_id").agg(F.max("written_at").alias("held_since"))
-        offered = lookup(latest_runs(runs), materialize(held), ["request_id"], _FORECAST_ROW, "left")
+        held = self.table.read(near=runs).groupBy("request_id").agg(F.max("written_at").alias("held_since"))
+        offered = lookup(latest_runs(runs), held, ["request_id"], _FORECAST_ROW, "left")
         self.table.replace(offered.where(F.col("held_since").isNull() | (F.col("written_at") > F.col("held_since"))))
 
 
+def means_of_pods(lines: DataFrame, pods: DataFrame) -> DataFrame:
+    """The series of some pods with their mean ``level``. The lines of other pods are dropped before any is summed."""
+    their_lines = lookup(lines, pods, POD, ["reporting_month"], "left_semi")
+    return with_mean_level(valued_series(monthly_values(their_lines)))
+
+
 class MeanForecasts:
     """Stored mean forecasts that follow the billing lines, recomputing only the pods that have new ones.
 
@@ -53,8 +59,8 @@ class MeanForecasts:
     def __init__(self, spark: SparkSession, folder: str):
         reached = {"loaded_until": "timestamp_ntz"}
         schema = {**POD_IDS, "measure_name": "string", "months": "int", "forecast": "double", **reached}
-        self.table = KeyedTable(spark, f"{folder}/forecasts", schema, SERIES)
-        self.progress = KeyedTable(spark, f"{folder}/progress", reached, ["loaded_until"])
+        self.table = KeyedTable(spark, f"{folder}/forecasts", schema, SERIES, bucket_by=POD)
+        self.progress = KeyedTable(spark, f"{folder}/progress", reached, ["loaded_until"], buckets=1)
 
     def refresh(self, lines: DataFrame) -> None:
         """Bring the table up to date with ``lines``, which are all billing lines known so far."""
@@ -64,8 +70,7 @@ class MeanForecasts:
         if touched.isEmpty():
             return
         newest = touched.select(F.max("loaded_at").alias("loaded_until"))
-        their_months = lookup(monthly_values(lines), touched.select(*POD), POD, how="left_semi")
-        means = with_mean_level(valued_series(their_months))
+        means = means_of_pods(lines, touched.select(*POD))
         self.table.replace(means.withColumns({"forecast": F.col("level"), "loaded_until": newest.scalar()}))
         # Progress is stored last: a run that stops before this merely recomputes the same pods.
         self.progress.replace(newest)

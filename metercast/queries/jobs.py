@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metercast.names import REQUEST_SERIES, SERIES, Method
+from metercast.functions.naming import named
+from metercast.functions.scores import SCORES
+from metercast.names import POD, REQUEST_SERIES, SERIES, Method
+from metercast.operators.pooled_boosting import PooledBoosting
 from metercast.operators.pooled_features import pooled_features
-from metercast.operators.pooled_models import (
-    PooledBoosting,
-    PooledForest,
-    paired_predictions,
-    predict,
-    trainable_measures,
-)
+from metercast.operators.pooled_models import PooledForest, paired_predictions, predict, trainable_measures
 from metercast.operators.series import forecast_rows
+from metercast.operators.skew import lookup
 from metercast.operators.splits import split_pooled
-from metercast.plans import ingest, seasonal_runs
+from metercast.operators.tuning import TUNED_SETTINGS, TUNING_KEY, saved_value
+from metercast.plans import ingest, request_runs, seasonal_runs
 from metercast.plans.forecast_run import RunOptions, run_forecasts
 from metercast.plans.pooled_run import run_pooled_forecast
+from metercast.plans.tuning_run import best_params_table, tune_requests
 from metercast.queries import sql
 from metercast.queries.inputs import monthly, table
 from metercast.session import materialize, scratch_folder
@@ -24,6 +24,9 @@ from metercast.sources.model_store import ModelStore
 from metercast.sources.snapshots import HistorySnapshots
 from metercast.sources.stores import ParquetStore
 
+_SERIES_MONTH = (*REQUEST_SERIES, "month_start")
+_OUTCOME = ("fitted", "forecast", "rmse", "r2", "published")
+
 
 def run_forecast_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every task with the method that its request names, and report what became of each."""
@@ -57,6 +60,47 @@ def boosted_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_method(spark, data_dir, Method.BOOSTING, "train_r2")
 
 
+def selected_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every task on the billing lines of the customers and measures that its request selects."""
+    run = request_runs.run_selected_forecasts(ParquetStore(spark, data_dir), ParquetStore.scratch(spark))
+    return forecast_rows(run.series_results()).select(*_SERIES_MONTH, "method", "status", *_OUTCOME)
+
+
+def request_pooled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the tree tasks with one model per request and measure, trained over all of the request's pods."""
+    run = request_runs.run_pooled_requests(ParquetStore(spark, data_dir), ParquetStore.scratch(spark))
+    return forecast_rows(run.series_results()).select(*_SERIES_MONTH, "status", "feature_rows", "stale", *_OUTCOME)
+
+
+def tuned_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the tree requests that ask for it and save the winners; then run the tree tasks with what was saved."""
+    source, best_params = ParquetStore(spark, data_dir), best_params_table(spark, scratch_folder(spark, "best-params"))
+    for method in Method.TREE_FAMILY:
+        tune_requests(source, best_params, method)
+    saved = materialize(best_params.read())
+    run = run_forecasts(source, ParquetStore.scratch(spark), RunOptions(methods=Method.TREE_FAMILY), tuned=saved)
+
+    winner = {"tuned": F.col("best_params").isNotNull()} | {name: saved_value(name) for name in TUNED_SETTINGS}
+    series = lookup(run.series_results(), saved, TUNING_KEY, POD, "left")
+    return forecast_rows(series).select(*_SERIES_MONTH, "method", *named(winner), "status", *_OUTCOME)
+
+
+def request_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the tasks of the ARIMA family; one row per series and horizon month, with its model and 95% bounds."""
+    run = request_runs.run_interval_forecasts(ParquetStore(spark, data_dir), ParquetStore.scratch(spark))
+    model = [F.col("terms").alias("coefficients"), "sigma2"]
+    return request_runs.interval_rows(run.series_results()).select(
+        *_SERIES_MONTH, "status", "fitted", "forecast", *model, "std_error", "lower_kwh", "upper_kwh", "published"
+    )
+
+
+def holdout_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every task's own model on the three months before its horizon, beside the baseline."""
+    scored = request_runs.score_on_hold_out(ParquetStore(spark, data_dir), ParquetStore.scratch(spark))
+    baselines = [f"{score}_baseline" for score in SCORES]
+    return scored.select(*_SERIES_MONTH, "method", "status", "fitted", "actual", "forecast", *SCORES, *baselines)
+
+
 def pooled_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every pod's next year with one forest per measure, trained over all pods."""
     return run_pooled_forecast(table(spark, data_dir, "actual_data"), ParquetStore.scratch(spark), PooledForest())

@@ -45,8 +45,8 @@ WITH {sql.SHARED}
 SELECT task_id, request_id, method,
     CASE WHEN request_id IS NULL THEN 'EmptyConfigResult' WHEN readings IS NULL THEN 'EmptyQueryResult'
          WHEN coalesce(method, '') NOT IN ('arima', 'sarima', 'randomforest', 'xgboost') THEN 'UnknownMethod'
-         WHEN horizon_start IS NULL THEN 'EmptyHorizon' ELSE 'ran' END AS outcome,
-    if(outcome = 'ran', horizon_months, 0)::INT AS horizon_months
+         WHEN horizon_start IS NULL THEN 'EmptyHorizon' ELSE 'ready' END AS outcome,
+    if(outcome = 'ready', horizon_months, 0)::INT AS horizon_months
 FROM (SELECT DISTINCT task_id FROM forecast_tasks) LEFT JOIN resolved USING (task_id)
 LEFT JOIN (SELECT request_id, count(*) AS readings FROM predictive_input GROUP BY ALL) USING (request_id)
 LEFT JOIN horizons USING (request_id)"""
@@ -96,8 +96,8 @@ WHERE lists.type = 'ARRAY'
 
 def request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's monthly history from the billing lines, for the customers and measures that it selects."""
-    monthly = readings.monthly_sums(table(spark, data_dir, "actual_data"))
-    selected = requests.selected_readings(monthly, table(spark, data_dir, "forecast_requests"))
+    selections = requests.selections_of(table(spark, data_dir, "forecast_requests"))
+    selected = requests.selected_readings(table(spark, data_dir, "actual_data"), selections, readings.monthly_sums)
     rows = unpivot_measures(selected, [*REQUEST_POD, "month_start", "measure_names"])
     return requests.only_selected_measures(rows).select(*REQUEST_SERIES, "month_start", "kwh")
 

@@ -79,6 +79,23 @@ OUTPUT_TABLES: dict[str, Schema] = {
     "metrics": {"task_id": "bigint", "request_id": "bigint", **_POD_METRICS},
     "finished_requests": {"request_id": "bigint", "published": "boolean"},
     "run_errors": {**_PROBLEM, **_DESCRIPTION},
+    "forecast_intervals": {
+        **REQUEST_POD_IDS,
+        "measure_name": "string",
+        "month_start": "date",
+        **dict.fromkeys(("forecast", "std_error", "lower_kwh", "upper_kwh"), "double"),
+    },
+    "holdout_scorecard": {
+        "task_id": "bigint",
+        **REQUEST_POD_IDS,
+        "method": "string",
+        **{
+            f"{score}_{measure}{variant}": "double"
+            for measure in MEASURES
+            for score in ("mae", "rmse", "r2")
+            for variant in ("", "_baseline")
+        },
+    },
     "pod_forecasts": _POD_FORECAST,
     "pod_metrics": _POD_METRICS,
     "rejections": _PROBLEM,

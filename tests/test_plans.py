@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from metercast.queries import features, forecasts
+from metercast.names import POD
+from metercast.plans.upkeep import means_of_pods
+from metercast.queries import features, forecasts, requests
+from metercast.queries.inputs import table
 
 
 def plan_of(result) -> str:
@@ -30,3 +33,17 @@ def test_series_work_shuffles_only_to_sum_months_and_to_gather_pods(spark, sampl
     plan = plan_of(query(spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("EvalPython") == python_steps
+
+
+def refreshed_means(spark, data_dir):
+    lines = table(spark, data_dir, "actual_data")
+    return means_of_pods(lines, lines.select(*POD).distinct().limit(3))
+
+
+@pytest.mark.parametrize("limit", ["10MB", "-1"])
+@pytest.mark.parametrize("query", [requests.request_history, forecasts.forecast_selected_measures, refreshed_means])
+def test_lines_are_selected_before_they_are_summed(spark, sample_dir, configure, query, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = plan_of(query(spark, sample_dir))
+    # A plan lists each step before its inputs.
+    assert plan.index("partial_sum") < plan.index("LeftSemi") < plan.index("FileScan")
