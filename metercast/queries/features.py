@@ -53,9 +53,8 @@ def calendar_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windowed(spark, data_dir, windows.calendar_lags, LAGS)
 
 
-CALENDAR_LAGS_SQL = _windowed_sql(
-    "first_value(kwh) OVER (series RANGE BETWEEN {k} PRECEDING AND {k} PRECEDING) AS lag_{k}", LAGS
-)
+_CALENDAR_LAG_SQL = "first_value(kwh) OVER (series RANGE BETWEEN {k} PRECEDING AND {k} PRECEDING) AS lag_{k}"
+CALENDAR_LAGS_SQL = _windowed_sql(_CALENDAR_LAG_SQL, LAGS)
 
 
 def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +96,14 @@ FROM (SELECT *, avg(lag_1) OVER series AS m1, avg(lag_2) OVER series AS m2, avg(
 
 
 def lag_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the value twelve rows earlier, and that value times the month's sine and cosine."""
-    return features.with_lag_interactions(_windowed(spark, data_dir, windows.row_lags, [12]), [12])
+    """Every reading with the value of the same month last year, and that value times the month's sine and cosine."""
+    return features.with_lag_interactions(_windowed(spark, data_dir, windows.calendar_lags, [12]), [12])
 
 
 LAG_INTERACTIONS_SQL = f"""
 SELECT *, lag_12 * sin(pi() * month(month_start) / 6) AS lag_12_sin,
     lag_12 * cos(pi() * month(month_start) / 6) AS lag_12_cos
-FROM ({_windowed_sql(_ROW_LAG_SQL, [12])})"""
+FROM ({_windowed_sql(_CALENDAR_LAG_SQL, [12])})"""
 
 
 def filled_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
