@@ -160,5 +160,5 @@ def with_ngram_scores(
     if (model.pages.agg(F.sum(F.octet_length("words"))).first()[0] or 0) > broadcast_bytes:
         return _score_at_the_pages(docs, model, smoothing)
     shipped = docs.sparkSession.sparkContext.broadcast(_gather_filter(model))
-    score = per_text(lambda texts: smoothing.scores(texts, shipped.value.levels), "double")
+    score = per_text(lambda texts: smoothing.scores(texts, shipped.value.levels), "double", may_merge=True)
     return docs.drop("score").withColumn("score", score)

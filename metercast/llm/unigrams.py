@@ -87,7 +87,8 @@ def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int
             rare=lists(tokens.distinct.take(tokens.codes[is_rare]), n_rare),
         )
 
-    scored = docs.select(other_columns(docs, ["text", *_SCORES]), per_text(score_frequent, _PARTIAL_SCORE).alias("part"))
+    part = per_text(score_frequent, _PARTIAL_SCORE, may_merge=True).alias("part")
+    scored = docs.select(other_columns(docs, ["text", *_SCORES]), part)
     scored = materialize_wide(scored.select("row", "part.*", F.monotonically_increasing_id().alias("number")))
 
     # Rare words were scored as unknown. Those that the vocabulary has get the difference.

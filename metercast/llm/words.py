@@ -60,14 +60,18 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, limit)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """A column of the type ``returns`` that ``compute`` makes of ``text``, one portion of a batch at a time."""
+def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, may_merge: bool = False) -> Column:
+    """A column of the type ``returns`` that ``compute`` makes of ``text``, one portion of a batch at a time.
+
+    The call stays where it is written, so that a filter on its result never evaluates it twice. Calls that
+    ``may_merge`` are left to the optimizer instead, which runs neighbouring ones in one Python process.
+    """
 
     def compute_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[portion]) for portion in text_portions(texts)])
+        return pa.concat_arrays([compute(texts[portion]) for portion in text_portions(texts, PORTION_BYTES // 2)])
 
-    # The results are repeatable; the flag only stops the optimizer from evaluating the call more than once.
-    return F.arrow_udf(compute_batch, returns).asNondeterministic()("text")
+    function = F.arrow_udf(compute_batch, returns)
+    return (function if may_merge else function.asNondeterministic())("text")
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
