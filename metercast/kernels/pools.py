@@ -19,7 +19,7 @@ POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in ran
 
 
 def rounded(features: np.ndarray) -> np.ndarray:
-    """Features to ``SIGNIFICANT_BITS``, within 0.1%. Their range then bounds a histogram, however many rows it counts."""
+    """Features to ``SIGNIFICANT_BITS``, within 0.1%. Their range then bounds a histogram of any number of rows."""
     fractions, exponents = np.frexp(features)
     return np.ldexp(np.rint(np.ldexp(fractions, SIGNIFICANT_BITS)), exponents - SIGNIFICANT_BITS) + 0.0
 
@@ -27,7 +27,7 @@ def rounded(features: np.ndarray) -> np.ndarray:
 def times_drawn(
     row_keys: np.ndarray, tree_numbers: np.ndarray, row_share: np.ndarray | float, bootstrap: np.ndarray | bool
 ) -> np.ndarray:
-    """How often each tree draws each row: a Poisson(1) number in a bootstrap, else once with the chance ``row_share``."""
+    """How often each tree draws each row: Poisson(1) times in a bootstrap, else with the chance ``row_share``."""
     lots = (scramble(row_keys, tree_numbers) >> 11) / 2**53
     return np.where(bootstrap, np.searchsorted(POISSON_STEPS, lots) if np.any(bootstrap) else 0, lots < row_share)
 
@@ -107,6 +107,7 @@ def predict_held_out(pools: Pools, models: pd.DataFrame) -> tuple[np.ndarray, np
             weight = is_trained[slot] * times_drawn(pools.row_keys[row[slot]], number[tree], *sampling)
             draws = Draws(tree, row[slot], weight, np.where(weight > 0, weight * residuals[slot], 0))
             rules = recipes.rules(owner, number)._replace(training_set=own["pool"][owner])
-            np.add.at(summed, slot, grower.grow(draws, rules, own["scale"][owner]).descend(pools.features, row[slot], tree))
+            trees = grower.grow(draws, rules, own["scale"][owner])
+            np.add.at(summed, slot, trees.descend(pools.features, row[slot], tree))
     predictions = own["base"][model] + own["rate"][model] * summed
     return model[~is_trained], row[~is_trained], predictions[~is_trained]

@@ -235,7 +235,7 @@ def _grow_trees_in_parts(sums: DataFrame, table: GridTable, features: Sequence[s
 def grow_forests(
     sums: DataFrame, table: GridTable, shape: ForestShape, features: Sequence[str] | None = None
 ) -> GridForests:
-    """Grow the trees of :func:`bootstrap_sums` on some ``features``, by default all. They are measured, then collected."""
+    """Grow the trees of :func:`bootstrap_sums` on some ``features``, by default all, and measure and collect them."""
     grid, features = table.grid, features or table.grid.features
     used = [grid.features.index(feature) for feature in features]
     sums = sums.withColumn("cell", F.col("cell").bitwiseAND(grid.bits_of(features)))
@@ -244,7 +244,7 @@ def grow_forests(
     else:
         grown = materialize(_grow_trees_in_parts(sums, table, features, shape))
     if (grown.agg(F.sum(F.size("left"))).first()[0] or 0) > MAX_NODES:
-        raise ValueError(f"These forests have over {MAX_NODES} nodes, too many to broadcast; use fewer or shallower trees")
+        raise ValueError(f"Over {MAX_NODES} nodes are too many to broadcast; use fewer or shallower trees")
 
     parts: dict[int, dict[int, dict[str, Trees]]] = {}
     for forest, tree, path, *nodes in grown.toArrow().sort_by("tree").to_pandas().itertuples(index=False):

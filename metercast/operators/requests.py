@@ -71,8 +71,8 @@ def check_tasks(tasks: DataFrame, requests: DataFrame, history: DataFrame) -> Da
 
     ``requests`` come from :func:`with_method`. Only a task with the outcome ``ready`` is to be forecast.
     """
-    dated = requests.withColumns(horizon_of("start_date", "end_date"))
-    details = with_history_flag(dated.select("request_id", "method", "method_name", "model_parameters", *HORIZON), history)
+    needed = ["request_id", "method", "method_name", "model_parameters", *HORIZON]
+    details = with_history_flag(requests.withColumns(horizon_of("start_date", "end_date")).select(*needed), history)
     outcome = (
         missing_input()
         .when(F.col("method").isNull() | ~F.col("method").isin(*Method.ALL), Status.UNKNOWN_METHOD)

@@ -104,7 +104,8 @@ class ErrorCountsStream(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, folder: str, tables: Store):
         super().__init__(spark, inbox, folder)
         self.catalog = tables.read("error_catalog")
-        self.events = KeyedTable(spark, f"{folder}/events", _ERROR, ["hour_start", "error_id"], bucket_by=["hour_start"])
+        hour = ["hour_start"]
+        self.events = KeyedTable(spark, f"{folder}/events", _ERROR, [*hour, "error_id"], bucket_by=hour)
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         # Unlike streaming deduplication, an aggregate thins a flood of one event before the shuffle.

@@ -62,10 +62,8 @@ def test_grid_keeps_few_values_apart_and_bounds_many(table, rows):
 
 def test_more_years_leave_the_resolution_of_other_features_alone(spark):
     lags = [f"double(pmod(hash(id, {lag}), 5000)) AS lag_{lag}" for lag in (1, 2, 3)]
-    six, thirty = (
-        FeatureGrid.fit(spark.range(9000).selectExpr("id % 12 AS month_no", f"2020 + id % {years} AS year_no", *lags), LAG_FEATURES)
-        for years in (6, 30)
-    )
+    rows = spark.range(9000).selectExpr("id", "id % 12 AS month_no", *lags)
+    six, thirty = (FeatureGrid.fit(rows.withColumn("year_no", 2020 + rows.id % n), LAG_FEATURES) for n in (6, 30))
     assert [len(edges) + 1 for edges in thirty.edges.values()] == [12, 30, 32, 32, 32]
     assert list(six.edges["lag_1"]) == list(thirty.edges["lag_1"])
 

@@ -64,7 +64,8 @@ def test_reading_and_compacting_one_key_leave_other_buckets_alone(spark, keyed):
 
 
 def test_loading_one_request_reads_only_its_bucket(spark, tmp_path):
-    history = table(spark, "predictive_input", numbered(row for n in range(40) for row in readings("p", [n], request_id=n)))
+    rows = [row for number in range(40) for row in readings("p", [number], request_id=number)]
+    history = table(spark, "predictive_input", numbered(rows))
     snapshots = HistorySnapshots(spark, tmp_path)
     assert len(snapshots.load(history, lambda: history).inputFiles()) > 4
     own = snapshots.load(history.where("request_id = 5"), lambda: pytest.fail("The source was read"))
