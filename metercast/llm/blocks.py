@@ -7,16 +7,16 @@ distinct question once, which also thins out hot keys, and the answers are joine
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from metercast.llm.ragged import flat_bytes, lists
-from metercast.llm.words import text_portions
 from metercast.operators.skew import spread, task_count
 from metercast.session import scratch_folder
 
@@ -31,12 +31,41 @@ _PARQUET_FOR_LARGE_ROWS = {
 }
 
 
-def store_blocks(blocks: DataFrame) -> DataFrame:
-    """Number the rows as ``block`` and write them to the shared folder, bucketed so that joins need not move them."""
-    spark, table = blocks.sparkSession, f"blocks_{uuid.uuid4().hex}"
-    buckets = min(task_count(blocks), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = blocks.withColumn("block", F.monotonically_increasing_id()).write.bucketBy(buckets, "block")
-    writer.saveAsTable(table, "parquet", path=scratch_folder(spark, "blocks"), **_PARQUET_FOR_LARGE_ROWS)
+@contextmanager
+def _batches_of(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Have Spark hand Python batches of about ``limit`` bytes, for the jobs that start meanwhile."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _release_memory() -> None:
+    """Arrow keeps what it has freed, and an executor keeps its idle Python workers."""
+    pa.default_memory_pool().release_unused()
+
+
+def store_blocks(
+    rows: DataFrame, gather: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType, block_bytes: int
+) -> DataFrame:
+    """Have ``gather`` make one row of about every ``block_bytes`` of ``rows``, and number those as ``block``.
+
+    They are written to the shared folder, bucketed so that joins need not move them.
+    """
+
+    def gather_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(gather, batches)
+        _release_memory()
+
+    spark, table = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    buckets = min(task_count(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    blocks = rows.mapInArrow(gather_all, schema).withColumn("block", F.monotonically_increasing_id())
+    with _batches_of(spark, block_bytes):
+        writer = blocks.write.bucketBy(buckets, "block")
+        writer.saveAsTable(table, "parquet", path=scratch_folder(spark, "blocks"), **_PARQUET_FOR_LARGE_ROWS)
     stored = spark.table(table)
     # Only a catalog entry can declare buckets. Once it is resolved, the files do without it.
     spark.sql(f"DROP TABLE {table}")
@@ -44,17 +73,14 @@ def store_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def store_text_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Stored blocks ``(rows, n_bytes, block)`` of whole documents, each with about ``block_bytes`` of ``text``."""
+    """Stored blocks ``(rows, n_bytes, block)`` of whole documents, where ``n_bytes`` measures their ``text``."""
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in text_portions(batch["text"], block_bytes):
-                rows = batch[portion]
-                n_bytes = len(flat_bytes(rows["text"])[0])
-                yield pa.record_batch({"rows": lists(rows.to_struct_array(), [len(rows)]), "n_bytes": [n_bytes]})
+    def gather(rows: pa.RecordBatch) -> pa.RecordBatch:
+        n_bytes = len(flat_bytes(rows["text"])[0])
+        return pa.record_batch({"rows": lists(rows.to_struct_array(), [len(rows)]), "n_bytes": [n_bytes]})
 
     schema = StructType().add("rows", ArrayType(docs.schema)).add("n_bytes", LongType())
-    return store_blocks(docs.mapInArrow(gather, schema))
+    return store_blocks(docs, gather, schema, block_bytes)
 
 
 def elements(block: pa.Table | pa.RecordBatch, column: str = "rows") -> pa.Array:
@@ -118,6 +144,8 @@ def at_each_block(
     """What ``handle`` makes of each block and the answers, if any, that have its number as their ``address``."""
 
     def handle_block(block: pa.Table, received: pa.Table) -> pa.Table:
-        return handle(block, received)
+        result = handle(block, received)
+        _release_memory()
+        return result
 
     return blocks.groupBy("block").cogroup(answers.groupBy("address")).applyInArrow(handle_block, schema)

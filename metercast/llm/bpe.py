@@ -19,12 +19,14 @@ from tokenizers import Tokenizer
 
 from metercast.llm import blocks
 from metercast.llm.documents import other_columns, whole_text
-from metercast.llm.ragged import flat_bytes, lists, offsets_of, portions
-from metercast.llm.words import ROW_BYTES, most_frequent
+from metercast.llm.ragged import flat_bytes, lists, offsets_of
+from metercast.llm.words import most_frequent
 from metercast.operators.skew import spread
 from metercast.session import materialize, materialize_wide
 
 BROADCAST_WORDS = 1 << 19
+# As a list of words, a text takes about twice its bytes.
+BLOCK_BYTES = 2 * blocks.BLOCK_BYTES
 
 # A word is white space and what follows it, up to the next white space or the punctuation after its letters.
 # The tokenizer always cuts at these places too, so a word has the same ids alone as in any text.
@@ -78,15 +80,9 @@ def _word_block(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _store_word_blocks(docs: DataFrame, row: Column, block_bytes: int) -> DataFrame:
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(batch["n_bytes"].to_numpy() + ROW_BYTES, block_bytes):
-                yield _word_block(batch[portion])
-
-    words = F.regexp_extract_all(whole_text(), F.lit(WORD_PATTERN), 0)
-    split = docs.select(row, words.alias("words"), F.octet_length(whole_text()).alias("n_bytes"))
+    split = docs.select(row, F.regexp_extract_all(whole_text(), F.lit(WORD_PATTERN), 0).alias("words"))
     schema = StructType.fromDDL(_WORD_BLOCK).add("rows", ArrayType(split.schema["row"].dataType))
-    return blocks.store_blocks(split.mapInArrow(gather, schema))
+    return blocks.store_blocks(split, _word_block, schema, block_bytes)
 
 
 def _word_table(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
@@ -131,7 +127,7 @@ def encode(
     docs: DataFrame,
     tokenizer: Tokenizer,
     broadcast_words: int = BROADCAST_WORDS,
-    block_bytes: int = blocks.BLOCK_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Replace ``text`` by its ``token_ids`` and ``ids_sha256``, their checksum as little-endian 32-bit numbers.
 
