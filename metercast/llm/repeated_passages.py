@@ -33,7 +33,7 @@ MIN_LENGTH = 50
 CROWDED_ANCHOR = 20_000
 
 _EXCERPTS_AT_ONCE = 1 << 17
-_EXCERPTS_PER_SUFFIX_ARRAY = 1 << 14
+_EXCERPTS_PER_SUFFIX_ARRAY = 1 << 15
 _NO_ID = np.iinfo(np.int64).max
 
 _ANCHOR_COUNT = np.dtype([("key", "i8"), ("count", "i4"), ("block", "i8")])

@@ -18,11 +18,12 @@ def _classify(text: np.ndarray) -> np.ndarray:
 
 def _append(slots: np.ndarray, suffixes: np.ndarray, text: np.ndarray, free: np.ndarray) -> None:
     """Put the suffixes, in their order, into the next ``free`` slots of the buckets of their first symbols."""
-    buckets = text[suffixes]
+    buckets = text.take(suffixes)
     order = buckets.argsort(kind="stable")
-    buckets = buckets[order]
-    places = free[buckets] + np.arange(len(buckets)) - buckets.searchsorted(buckets)
-    slots[places] = suffixes[order]
+    buckets, turns = buckets.take(order).astype(np.intp), np.arange(len(order))
+    # Buckets lie in order and never overflow, so a running maximum carries each bucket's shift through its run.
+    places = np.maximum.accumulate(free.take(buckets) - turns) + turns
+    slots[places] = suffixes.take(order)
     free[buckets] = places + 1
 
 
@@ -38,50 +39,61 @@ def _scan(slots: np.ndarray, text: np.ndarray, is_induced: np.ndarray, free: np.
         gap = ahead.argmin()
         ready = ahead[:gap] if ahead[gap] == _EMPTY else ahead
         cursor, reach = cursor + len(ready), max(2 * len(ready), _LEAST_REACH)
-        _append(slots, ready[induces[ready]] - 1, text, free)
+        _append(slots, ready.compress(induces.take(ready)) - 1, text, free)
 
 
-def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """From the leftmost-smaller ``seeds``, induce the larger suffixes forwards and then the smaller ones backwards."""
-    sizes = np.bincount(2 * text.astype(np.int64) + is_smaller, minlength=2 * int(text.max()) + 2)
+def _induce(typed: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """From the sorted leftmost-smaller ``seeds``, induce the larger suffixes forwards, then the smaller backwards.
+
+    ``typed`` is twice each symbol, plus 1 where its suffix is smaller than the next.
+    """
+    largest = int(typed.max())
+    text, is_smaller = (typed >> 1).astype(np.min_scalar_type(largest >> 1)), typed & 1 == 1
+    sizes = np.bincount(typed, minlength=(largest | 1) + 1)
     ends = np.cumsum(sizes)
     for_smaller = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
 
     slots = np.where(for_smaller, _IDLE, _EMPTY)
     _append(slots, seeds, text, ends[::2].copy())
-    _scan(slots, text, ~is_smaller, (ends - sizes)[::2])
+    _scan(slots, text, ~is_smaller, ends[::2] - sizes[::2])
     slots[1:][for_smaller[1:]] = _EMPTY
-    _scan(slots[::-1], text, is_smaller, len(text) - ends[1::2])
+    _scan(slots[::-1], text.max() - text, is_smaller, len(text) - ends[::-2])
     return slots
 
 
-def _name(text: np.ndarray, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The rank of each substring from one start to the next, given their sorted ``order``. Equal ones share it."""
-    lengths, starts = np.diff(starts, append=starts[-1])[order] + 1, starts[order]
-    differs = lengths[1:] != lengths[:-1]
-    undecided, offset = np.flatnonzero(~differs), 0
-    while len(undecided):
-        is_equal = text[starts[undecided] + offset] == text[starts[undecided + 1] + offset]
-        differs[undecided[~is_equal]] = True
-        offset += 1
-        undecided = undecided[is_equal & (lengths[undecided] > offset)]
-    names = np.zeros(len(order), np.int64)
-    names[order[1:]] = np.cumsum(differs)
-    return names
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """For each of the sorted values, the index of the first that equals it."""
+    return np.maximum.accumulate(np.arange(len(values)) * (np.diff(values, prepend=-1) != 0))
+
+
+def _name(typed: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The rank of each substring from one start through the next; equal ones share it.
+
+    They are only a few symbols long, so they are sorted by as many symbols at a time as fit one number.
+    """
+    ends, ranks = np.append(starts[1:], starts[-1]), np.zeros(len(starts), np.int64)
+    bits, unread, offset = int(typed.max()).bit_length(), np.arange(len(starts)), 0
+    while len(unread):
+        keys, own_starts, own_ends = ranks.take(unread), starts.take(unread), ends.take(unread)
+        for _ in range((63 - int(keys.max()).bit_length()) // bits):
+            keys, offset = keys << bits | typed.take(np.minimum(own_starts + offset, own_ends)), offset + 1
+        order = keys.argsort()
+        sorted_out = unread.take(order)
+        ranks[sorted_out] += _run_starts(keys.take(order)) - _run_starts(ranks.take(sorted_out))
+        unread = unread.compress(own_starts + offset <= own_ends)
+    return np.cumsum(np.bincount(ranks) > 0).take(ranks) - 1
 
 
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """The suffix array of symbols that end with their only 0."""
+    """The suffix array of symbols that end with their only 0.
+
+    The leftmost-smaller suffixes are in the order of the suffixes of the text of their substrings' names.
+    """
     if np.bincount(text).max() == 1:
         return np.argsort(text)
-    text = text.astype(np.min_scalar_type(text.max()))
     is_smaller = _classify(text)
-    is_leftmost = np.concatenate([[False], is_smaller[1:] & ~is_smaller[:-1]])
-    leftmost = np.flatnonzero(is_leftmost)
-
-    by_substring = _induce(text, is_smaller, leftmost)
-    order = (np.cumsum(is_leftmost) - 1)[by_substring[is_leftmost[by_substring]]]
-    return _induce(text, is_smaller, leftmost[_sort_suffixes(_name(text, leftmost, order))])
+    typed, leftmost = 2 * text + is_smaller, np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1
+    return _induce(typed, leftmost.take(_sort_suffixes(_name(typed, leftmost))))
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
