@@ -163,7 +163,8 @@ def encode(
 def _piece_table(tokenizer: Tokenizer) -> pa.Table:
     """The bytes of every id. Its size is that of the vocabulary, whatever the corpus."""
     unprintable = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(unprintable)}
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(256 + n): byte for n, byte in enumerate(unprintable)}
     vocabulary = tokenizer.get_vocab()
     pieces = [bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in vocabulary]
     return pa.table({"token_id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
@@ -173,7 +174,8 @@ def _glue_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Concatenate consecutive pieces into texts. A text begins where ``row`` is set, and may span batches."""
 
     def finish(rows: list[pa.Array], texts: list[bytearray]) -> pa.RecordBatch:
-        return pa.record_batch({"row": pa.concat_arrays(rows), "text": [text.decode(errors="replace") for text in texts]})
+        decoded = [text.decode(errors="replace") for text in texts]
+        return pa.record_batch({"row": pa.concat_arrays(rows), "text": decoded})
 
     open_row: list[pa.Array] = []
     texts: list[bytearray] = []

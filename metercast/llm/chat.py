@@ -126,7 +126,8 @@ def format_conversations(
     def attachment(at: Column, number: Column) -> Column:
         part = F.col("visited")[at]
         placeholder = F.format_string("<|%s_%d|>", part["kind"], F.col("attached_before") + number + 1)
-        return F.struct(placeholder.alias("placeholder"), *[part[name].alias(name) for name in ("kind", "uri", "tokens")])
+        reference = [part[name].alias(name) for name in ("kind", "uri", "tokens")]
+        return F.struct(placeholder.alias("placeholder"), *reference)
 
     header = F.concat(F.lit(TURN_START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(ROLE_BREAK)), F.lit("\n"))
     turns = (
@@ -140,7 +141,8 @@ def format_conversations(
     loss_span = F.when(F.col("role").isin(*loss_roles), F.struct(start.alias("start"), end.alias("end")))
     turn = F.struct("offset", "text", "attachments", loss_span.alias("loss_span"))
     tokens = F.aggregate("attachments.tokens", F.lit(0).cast("long"), lambda total, more: total + more)
-    pieces = turns.groupBy(*_PIECE).agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum(tokens).alias("tokens"))
+    ordered = F.sort_array(F.collect_list(turn))
+    pieces = turns.groupBy(*_PIECE).agg(ordered.alias("turns"), F.sum(tokens).alias("tokens"))
     return pieces.select(
         *_PIECE,
         F.array_join("turns.text", "").alias("text"),

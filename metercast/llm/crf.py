@@ -70,7 +70,8 @@ def fit_chain_model(chains: Chains, labels: np.ndarray, n_labels: int, n_feature
         marginals, expected = model.forward_backward(chains)
         errors = [np.bincount(chains.codes, (labels == label) - marginals[:, label]) for label in range(n_labels)]
         by_feature = np.stack([np.bincount(chains.features, error[chains.words], n_features) for error in errors])
-        for values, slope, square in zip((model.weights, model.transitions), (by_feature, observed - expected), squares):
+        slopes = (by_feature, observed - expected)
+        for values, slope, square in zip((model.weights, model.transitions), slopes, squares):
             slope = slope - _PENALTY * values
             square += slope**2
             values += _LEARNING_RATE * slope / np.sqrt(square)

@@ -112,7 +112,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and how often it switches, learned with a quarter of the labels held out."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _is_in_fold(2, 4).alias("held_out"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", _is_in_fold(2, 4))
     predicted = with_languages(docs.drop("lang"), train_language_model(docs.where(~F.col("held_out"))))
     n_switches = F.greatest(F.size("lang_runs") - 1, F.lit(0)).cast("long").alias("n_switches")
     return predicted.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), n_switches)

@@ -13,7 +13,7 @@ _MOST_JUMPS = 128
 
 
 def jump_hash(key: Column, shards: int) -> Column:
-    """The shard, from 0 to ``shards - 1``, of a 64-bit key. With one more shard, a key stays or moves to the new one."""
+    """The shard, from 0 to ``shards - 1``, of a 64-bit key. Adding a shard moves keys only into that one."""
     if not 0 < shards < 2**31:
         raise ValueError(f"There must be at least one shard and fewer than 2^31, not {shards}.")
     # Decimals hold the whole product, which would overflow a long before it could wrap around.

@@ -94,7 +94,8 @@ def unigram_scores(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int
     # Rare words were scored as unknown. Those that the vocabulary has get the difference.
     rare = scored.select("number", F.explode("rare").alias("word"))
     gain = F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("gain")
-    gains = lookup(rare, vocabulary.counts, ["word"], ["number"]).groupBy("number").agg(gain, F.count("*").alias("found"))
+    known = lookup(rare, vocabulary.counts, ["word"], ["number"])
+    gains = known.groupBy("number").agg(gain, F.count("*").alias("found"))
     log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0))
     return scored.join(gains, "number", "left").select(
         "row.*",

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from metercast.llm.decontamination import contamination, drop_contaminated

@@ -35,7 +35,8 @@ def test_likeness_falls_as_texts_share_less(spark):
     own, other = prose(1, 1000).split(), prose(2, 1000).split()
     rows = [(cut, " ".join(own[:cut] + other[cut:])) for cut in (1000, 980, 600, 0)]
     original = F.lit((weighted_simhash(rows[0][1]) + 2**63) % 2**64 - 2**63)
-    near = dict(fingerprint_texts(documents(spark, rows)).select("doc_id", likeness(F.col("fingerprint"), original)).collect())
+    fingerprinted = fingerprint_texts(documents(spark, rows))
+    near = dict(fingerprinted.select("doc_id", likeness(F.col("fingerprint"), original)).collect())
     assert 1 == near[1000] >= near[980] > near[600] > near[0]
 
 

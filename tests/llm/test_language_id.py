@@ -32,7 +32,8 @@ def test_forward_backward_equals_enumeration():
     marginals, transitions = np.zeros((len(codes), 3)), np.zeros((3, 3))
     for positions in np.split(np.arange(len(codes)), lengths.cumsum()[:-1]):
         paths = list(product(range(3), repeat=len(positions)))
-        odds = np.exp([model.weights[p, codes[positions]].sum() + model.transitions[p[:-1], p[1:]].sum() for p in paths])
+        words = codes[positions]
+        odds = np.exp([model.weights[p, words].sum() + model.transitions[p[:-1], p[1:]].sum() for p in paths])
         for path, chance in zip(paths, odds / odds.sum()):
             marginals[positions, path] += chance
             for pair in pairwise(path):

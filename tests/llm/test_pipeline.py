@@ -10,7 +10,8 @@ from tests.llm.corpus import bag, prose, records, with_clashing_columns
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = prose(50, 20)
 CLEAN = [(1, prose(1, 900)), (2, prose(2, 20_000)), (None, prose(3, 50)), (2, prose(4, 50))]
-PLANTED = [(10, None), (11, ""), (12, "1 2 3"), (13, CLEAN[0][1] + " fin"), CLEAN[0], (14, f"{prose(5, 40)} {QUESTION}")]
+QUOTING = (14, f"{prose(5, 40)} {QUESTION}")
+PLANTED = [(10, None), (11, ""), (12, "1 2 3"), (13, CLEAN[0][1] + " fin"), CLEAN[0], QUOTING]
 LEAKING = (15, f"{prose(6, 40)} password=hunter22")
 
 

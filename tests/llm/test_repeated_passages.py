@@ -32,7 +32,8 @@ def test_suffix_array_and_common_prefixes(text):
 
 
 def test_odd_rows_equal_brute_force(spark):
-    found = records(remove_repeated_passages(with_clashing_columns(documents(spark, odd_documents()), "kept", "n_bytes")))
+    docs = with_clashing_columns(documents(spark, odd_documents()), "kept", "n_bytes")
+    found = records(remove_repeated_passages(docs))
     assert outcome(found) == bag(plain.without_repeats(odd_documents(), 50))
     assert_extras_kept(found)
 
@@ -54,7 +55,8 @@ def test_long_uniform_texts_span_many_portions(spark):
 
 def test_passages_never_cross_documents(spark):
     left, right = "abcdefghijklmnopqrstuvwxyz0123", "ABCDEFGHIJKLMNOPQRSTUVWXYZ4567"
-    found = records(remove_repeated_passages(documents(spark, [(1, left), (2, right), (3, left + right)], partitions=1)))
+    docs = documents(spark, [(1, left), (2, right), (3, left + right)], partitions=1)
+    found = records(remove_repeated_passages(docs))
     assert not any(row["removed_spans"] for row in found)
 
 

@@ -32,7 +32,8 @@ def test_odd_rows_all_get_gapless_slots_whatever_their_order(spark):
     for shard, size in Counter(row["shard"] for row in found).items():
         assert sorted(row["slot"] for row in found if row["shard"] == shard) == list(range(size))
     assert_extras_kept(found)
-    assert bag(records(assign_shards(with_clashing_columns(documents(spark, odd_documents()[::-1], 5)), 3))) == bag(found)
+    reordered = with_clashing_columns(documents(spark, odd_documents()[::-1], 5))
+    assert bag(records(assign_shards(reordered, 3))) == bag(found)
 
 
 def test_written_shards_hold_every_row(spark, tmp_path):
