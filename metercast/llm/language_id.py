@@ -15,7 +15,7 @@ from metercast.llm.ragged import eight_bytes_at, flat_bytes, lists, owners, plac
 from metercast.llm.words import Words, per_text, split_words
 
 UNDETERMINED = "und"
-WORD_BYTE = rb"[a-z\x80-\xFF]"
+WORD_BYTE = rb"[0-9a-z\x80-\xFF]"
 CHAIN_WORDS = 256
 MAX_LANGUAGES = 256
 MIN_SCORE = 0.4
@@ -68,8 +68,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The fields that :func:`with_languages` describes, for a batch of texts."""
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        words = split_words(pc.if_else(pc.and_(has_letter, bool(self.languages)), texts, None), WORD_BYTE)
+        is_readable = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False)) & bool(self.languages)
+        words = split_words(texts.take(pa.array(np.arange(len(texts)), mask=~is_readable)), WORD_BYTE)
         marginals, _ = self.field.forward_backward(_chains(words, self.lexicon))
         text_at, names = owners(words.sizes), pa.array([UNDETERMINED, *self.languages])
         shares = np.stack([np.bincount(text_at, label, len(texts)) for label in marginals.T]) / words.sizes.clip(1)

@@ -3,6 +3,7 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,12 @@ def test_odd_rows_are_undetermined_only_without_a_letter(spark, model):
     assert_extras_kept(found)
 
 
+def test_a_later_portion_of_a_batch_is_labelled_as_it_would_be_alone(model):
+    texts = [prose(700, 300, SYLLABLES["aa"]), "½", None, prose(701, 30, SYLLABLES["cc"])]
+    assert model.predict(pa.array(texts)[1:]) == model.predict(pa.array(texts[1:]))
+    assert model.predict(pa.array(texts)[3:]).field("lang_pred").to_pylist() == ["cc"]
+
+
 def test_the_filter_keeps_one_or_two_languages_but_no_jumble(spark, model):
     parts = [prose(600, 50, syllables) for syllables in SYLLABLES.values()]
     rows = [(1, parts[0]), (2, " ".join(parts[:2])), (3, " ".join(parts)), (4, None), (5, "404")]
