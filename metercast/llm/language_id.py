@@ -138,8 +138,13 @@ def train_language_model(
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
-    return per_text(lambda texts: shipped.value.predict(texts), _PREDICTION).alias("found")
+    shipped = docs.sparkSession.sparkContext.broadcast((model.languages, model.lexicon, vars(model.field)))
+
+    def predict(texts: pa.Array) -> pa.Array:
+        languages, lexicon, field = shipped.value
+        return LanguageModel(languages, lexicon, ChainModel(**field)).predict(texts)
+
+    return per_text(predict, _PREDICTION).alias("found")
 
 
 def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

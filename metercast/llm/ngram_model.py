@@ -149,7 +149,9 @@ def with_ngram_scores(
     """Add or replace ``score``, the model's log10 probability of the whole ``text`` with its end token.
 
     Counts are read by repeated membership probes and smoothed towards the next lower order, which weighs as
-    much as ``prior_weight`` observations. As the counts are rounded, probabilities add up to only about 1.
+    much as ``prior_weight`` observations. Counts are rounded, and about one unseen n-gram in a hundred passes for
+    seen, so the scores are close to those of exact counts but lean to the high side.
+
     The filter is measured, and broadcast if it has at most ``broadcast_bytes``. A larger one stays distributed
     and the probes travel to it. The scores are the same either way.
 
@@ -159,6 +161,9 @@ def with_ngram_scores(
     smoothing = _Smoothing(model.order, prior_weight, model.vocabulary.smoothed_total)
     if (model.pages.agg(F.sum(F.octet_length("words"))).first()[0] or 0) > broadcast_bytes:
         return _score_at_the_pages(docs, model, smoothing)
-    shipped = docs.sparkSession.sparkContext.broadcast(_gather_filter(model))
-    score = per_text(lambda texts: smoothing.scores(texts, shipped.value.levels), "double", may_merge=True)
-    return docs.drop("score").withColumn("score", score)
+    shipped = docs.sparkSession.sparkContext.broadcast(vars(_gather_filter(model)))
+
+    def score(texts: pa.Array) -> pa.Array:
+        return smoothing.scores(texts, bloom.LogFrequencyFilter(**shipped.value).levels)
+
+    return docs.drop("score").withColumn("score", per_text(score, "double", may_merge=True))

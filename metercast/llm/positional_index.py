@@ -167,10 +167,10 @@ class _Segment:
 def _search_block(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
     spark, phrases = index.sparkSession, _Phrases.of(items.toArrow(), window)
     terms = spark.createDataFrame(pa.table({"term": pa.concat_arrays([phrases.terms, pa.array([_DIRECTORY])])}))
-    shipped = spark.sparkContext.broadcast(phrases)
+    shipped = spark.sparkContext.broadcast(vars(phrases))
 
     def search_segment(rows: pa.Table) -> pa.Table:
-        segment = _Segment(rows, shipped.value)
+        segment = _Segment(rows, _Phrases(**shipped.value))
         return pa.concat_tables([segment.matches(allowed) for allowed in sorted({0, slop})])
 
     needed = index.join(F.broadcast(terms), "term", "left_semi")
