@@ -5,4 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # The few Python helpers that run inside tasks travel with the task, so executors need no copy of the package.
+# Broadcasts are pickled without this, so they hold only built-in, numpy and Arrow values.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -108,7 +108,7 @@ def pooled_specs(history: DataFrame, requests: DataFrame, measures: Sequence[str
 
 
 def _rows_with_all_lags(history: DataFrame, specs: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The rows for which every lag of every active measure has a value.
+    """The rows for which every lag of every active measure has a value; without an active measure, all rows.
 
     Repeated readings count here, so a pod's rows are unbounded and ``lag`` would bring them to one task.
     Instead the rows are numbered, and each incomplete row strikes out the rows that look back at it.
@@ -119,7 +119,8 @@ def _rows_with_all_lags(history: DataFrame, specs: DataFrame, measures: Sequence
     is_complete = all_of(F.col(measure).isNotNull() | ~F.col(f"needs_{measure}") for measure in measures)
     looking_back = F.explode(F.transform("lags", lambda lag: F.col("position") + lag))
     struck_out = rows.where(~is_complete).select(*REQUEST_POD, looking_back.alias("position"))
-    return rows.where(F.col("position") > F.array_max("lags")).join(struck_out, [*REQUEST_POD, "position"], "left_anti")
+    has_past = (F.col("position") > F.array_max("lags")) | all_of(~F.col(f"needs_{measure}") for measure in measures)
+    return rows.where(has_past).join(struck_out, [*REQUEST_POD, "position"], "left_anti")
 
 
 def screen_pooled_measures(history: DataFrame, requests: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

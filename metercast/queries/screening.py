@@ -73,7 +73,8 @@ usable AS (
     FROM (SELECT *, list(is_whole) OVER pod AS so_far FROM complete
           WINDOW pod AS (PARTITION BY request_id, customer_id, pod_id ORDER BY month_start, row_seq))
     JOIN specs USING (request_id)
-    WHERE list_bool_and([coalesce(so_far[-1 - k], false) FOR k IN list_concat([1, 2, 3, 6], yearly)])),
+    WHERE list_bool_and([coalesce(so_far[-1 - k], false) FOR k IN list_concat([1, 2, 3, 6], yearly)])
+        OR request_id NOT IN (SELECT request_id FROM totals WHERE total_kwh <> 0)),
 counts AS (
     SELECT request_id, measure_name, count(*) AS usable_rows, count(DISTINCT kwh) AS distinct_values
     FROM cells JOIN usable USING (row_seq) GROUP BY ALL)

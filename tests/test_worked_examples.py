@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metercast.operators.pooled_features import pooled_features
+from metercast.operators.screening import screen_pooled_measures
 from metercast.queries import evaluation, features, forecasts, holidays, jobs, readings, requests, screening, tuning
 from tests import building
 from tests.building import month, numbered
@@ -256,3 +257,10 @@ def test_pooled_features_look_back_and_leave_the_unknown_future_at_zero(spark):
     labelled, future = (rows.orderBy("month_start").select(*columns) for rows in (built.labelled, built.future))
     assert labelled.collect() == [(13, 12, 1, 11, 12, 1), (14, 13, 2, 12, 13, 1)]
     assert future.take(2) == [(None, 14, 3, 13, 14, 1), (None, 0, 4, 0, 15, 1)]
+
+
+def test_a_request_without_an_active_measure_lacks_no_lag(spark):
+    history = building.table(spark, "predictive_input", numbered(building.readings("p", [2, -2, 0], request_id=1)))
+    asked = building.table(spark, "forecast_requests", numbered(REQUESTS, "request_id"))
+    screened = screen_pooled_measures(history, asked)
+    assert screened.select("status", "feature_rows").distinct().collect() == [("zero", 3)]
