@@ -85,22 +85,18 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, docs_per_language: int, excerpt_chars: int) -> pa.Table:
-    """Excerpts ``(lang, text)`` of the texts with the lowest hashes in each language, whatever the row order."""
+    """Excerpts ``(lang, text)``, drawn by the hash of the text so that neither row order nor copies matter."""
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draws = usable.select("lang", F.xxhash64("text").alias("draw")).distinct()
-    lowest = F.max(F.col("draw")).alias("draw")
-    rank = F.expr("row_number() OVER (PARTITION BY lang ORDER BY draw)")
-    # Spark keeps only this many rows per language in each task, before it shuffles by language.
-    cuts = draws.withColumn("rank", rank).where(F.col("rank") <= docs_per_language).groupBy("lang").agg(lowest)
-    cut_of = dict(cuts.limit(MAX_LANGUAGES + 1).collect())
-    if len(cut_of) > MAX_LANGUAGES:
+    draw = F.xxhash64("text")
+    sizes = dict(usable.groupBy("lang").agg(F.count_distinct(draw)).take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
 
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    drawn = usable.where(draw <= literal_map(cut_of)[F.col("lang")] if cut_of else F.lit(False))
-    excerpts = drawn.select("lang", F.substr("text", start, F.lit(excerpt_chars)).alias("text")).distinct()
-    return excerpts.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    lot = F.pmod(draw, literal_map(sizes)[F.col("lang")]) if sizes else F.lit(0)
+    start = F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
+    excerpts = usable.select(lot.alias("lot"), "lang", F.substr("text", start, F.lit(excerpt_chars)).alias("text"))
+    drawn = excerpts.where(F.col("lot") < docs_per_language).distinct().orderBy("lot", "lang", "text")
+    return drawn.limit(docs_per_language * len(sizes)).toArrow().sort_by("lang")
 
 
 def _lexicon(words: Words, labels: np.ndarray, n_labels: int) -> pa.Table:
@@ -116,9 +112,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone, on a bounded sample.
 
-    The sample has up to ``docs_per_language`` distinct texts of each language, drawn from the whole table by
-    hash, and of each an excerpt of ``excerpt_chars``. Labels belong to whole documents, so code-switched chains
-    are made by shuffling runs of their words; from these the field learns its transitions.
+    The sample has about ``docs_per_language`` distinct texts of each language, and never more on average. They
+    are drawn from the whole table, and of each an excerpt of ``excerpt_chars``. Labels belong to whole documents,
+    so code-switched chains are made by shuffling runs of their words; from these the field learns its transitions.
 
     Rows without a language or without a letter teach nothing. If there are only such rows, or none, the model
     has no languages and finds every text undetermined.
