@@ -103,11 +103,14 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = blo
 
 
 def _gather_filter(model: NgramModel) -> bloom.LogFrequencyFilter:
-    pages = [bytes(8)] * model.n_pages
-    for address, words in model.pages.collect():
-        pages[address] = words
-    offsets = offsets_of([len(page) // 8 for page in pages])
-    return bloom.LogFrequencyFilter(np.frombuffer(b"".join(pages), np.uint64), offsets)
+    """Lay the pages end to end, fetching a partition at a time so that the filter is in memory only once."""
+    sizes = np.ones(model.n_pages, np.int64)
+    for address, n_bytes in model.pages.select("address", F.octet_length("words")).collect():
+        sizes[address] = n_bytes // 8
+    offsets, words = offsets_of(sizes), np.zeros(sizes.sum(), np.uint64)
+    for address, page in model.pages.coalesce(model.n_pages).toLocalIterator(prefetchPartitions=True):
+        words[offsets[address] : offsets[address + 1]] = np.frombuffer(page, np.uint64)
+    return bloom.LogFrequencyFilter(words, offsets)
 
 
 def _score_at_the_pages(docs: DataFrame, model: NgramModel, smoothing: _Smoothing) -> DataFrame:
