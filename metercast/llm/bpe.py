@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 from tokenizers import Tokenizer
 
 from metercast.llm import blocks
@@ -86,14 +86,24 @@ def _store_word_blocks(docs: DataFrame, row: Column, block_bytes: int) -> DataFr
 
 
 def _word_table(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """Add the ``ids`` of each ``word``, all distinct. This is the only place where merges are applied."""
+    """Add the ``ids`` of each ``word``. This is the only place where merges are applied.
 
-    def encode_words(batch: pa.Array) -> pa.Array:
+    Neighbouring rows with the same word share one encoding, even across batches, so a word's rows stream by
+    and are never held together.
+    """
+
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = tokenizer.value.encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        last_word, ids = [], []
+        for batch in batches:
+            entries = batch["word"].dictionary_encode()
+            distinct = entries.dictionary.to_pylist()
+            carried = ids[-1:] if distinct[:1] == last_word else []
+            encodings = tokenizer.value.encode_batch_fast(distinct[len(carried) :], add_special_tokens=False)
+            last_word, ids = distinct[-1:], carried + [encoding.ids for encoding in encodings]
+            yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())).take(entries.indices))
 
-    return words.withColumn("ids", F.arrow_udf(encode_words, "array<int>")("word"))
+    return words.mapInArrow(encode_words, StructType([*words.schema]).add("ids", ArrayType(IntegerType())))
 
 
 def _rare_words(stored: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -148,10 +158,9 @@ def encode(
     widespread = most_frequent(materialize_wide(recurring.groupBy("word").count()), broadcast_words)
     frequent = context.broadcast(_word_table(widespread.select("word"), shipped).toArrow().combine_chunks())
 
-    # A block asks for a word only once, and the table remembers who asked, which saves shuffling it again.
-    by_word = spread(_rare_words(stored, frequent), ["word"]).groupBy("word")
-    rare = by_word.agg(F.collect_list(F.struct("address", "position")).alias("asked_by"))
-    rare_ids = _word_table(rare, shipped).select(F.inline("asked_by"), "ids")
+    # A block asks for a word only once. Sorted by word, these questions are answered while the table is made.
+    by_word = spread(_rare_words(stored, frequent), ["word"]).sortWithinPartitions("word")
+    rare_ids = _word_table(by_word, shipped).drop("word")
 
     def join_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _join_ids(block, frequent.value, answers)
