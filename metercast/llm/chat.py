@@ -83,6 +83,11 @@ def text_messages(rows: DataFrame) -> DataFrame:
     return rows.select("conv_id", "turn", "role", F.array(part).alias("parts"))
 
 
+def piece_number(turns_per_piece: int) -> Column:
+    """The piece of its conversation that a message's ``turn`` puts it in. Null turns make up the last one."""
+    return F.coalesce(F.floor(F.col("turn") / turns_per_piece), F.lit(2**63 - 1))
+
+
 def _content() -> Column:
     """The visited parts as one text. Neighbouring texts are escaped together, so two halves cannot forge a marker."""
     cuts = F.concat(F.array(F.lit(-1)), F.col("attached_at"), F.array(F.size("visited")))
@@ -113,7 +118,7 @@ def format_conversations(
     are ignored, nothing is truncated, and an empty table gives no rows.
     """
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
-    piece = F.coalesce(F.floor(F.col("turn") / turns_per_piece), F.lit(2**63 - 1))
+    piece = piece_number(turns_per_piece)
     visited = messages.select(
         "conv_id", piece.alias("piece"), "turn", "role", F.transform(parts, lambda p: visitor.visit(p)).alias("visited")
     )
