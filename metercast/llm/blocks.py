@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from metercast.llm.memory import release_memory
 from metercast.llm.ragged import flat_bytes, lists
 from metercast.operators.skew import spread, task_count
 from metercast.session import scratch_folder
@@ -43,11 +44,6 @@ def _batches_of(spark: SparkSession, limit: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def _release_memory() -> None:
-    """Arrow keeps what it has freed, and an executor keeps its idle Python workers."""
-    pa.default_memory_pool().release_unused()
-
-
 def store_blocks(
     rows: DataFrame, gather: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType, block_bytes: int
 ) -> DataFrame:
@@ -58,7 +54,7 @@ def store_blocks(
 
     def gather_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(gather, batches)
-        _release_memory()
+        release_memory()
 
     spark, table = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
     buckets = min(task_count(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
@@ -145,7 +141,7 @@ def at_each_block(
 
     def handle_block(block: pa.Table, received: pa.Table) -> pa.Table:
         result = handle(block, received)
-        _release_memory()
+        release_memory()
         return result
 
     return blocks.groupBy("block").cogroup(answers.groupBy("address")).applyInArrow(handle_block, schema)

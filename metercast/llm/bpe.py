@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 
 from metercast.llm import blocks
 from metercast.llm.documents import other_columns, whole_text
+from metercast.llm.memory import release_memory
 from metercast.llm.ragged import flat_bytes, lists, offsets_of
 from metercast.llm.words import most_frequent
 from metercast.operators.skew import spread
@@ -102,6 +103,7 @@ def _word_table(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
             encodings = tokenizer.value.encode_batch_fast(distinct[len(carried) :], add_special_tokens=False)
             last_word, ids = distinct[-1:], carried + [encoding.ids for encoding in encodings]
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())).take(entries.indices))
+        release_memory()
 
     return words.mapInArrow(encode_words, StructType([*words.schema]).add("ids", ArrayType(IntegerType())))
 
@@ -201,6 +203,7 @@ def _glue_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             open_row, texts = [rows[-1:]], texts[-1:]
     if texts:
         yield finish(open_row, texts)
+    release_memory()
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:

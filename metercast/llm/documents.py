@@ -41,17 +41,19 @@ def other_columns(rows: DataFrame, without: Sequence[str] = ()) -> Column:
     return F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in names]).alias("row")
 
 
-def _match(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+def _by_document(docs: DataFrame) -> DataFrame:
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key()).alias("document")
-    keys = chosen.select(F.struct(*DOCUMENT).alias("document"))
-    return lookup(docs.select(key, other_columns(docs)), keys, ["document"], how=how)
+    return docs.select(key, other_columns(docs))
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``DOCUMENT`` key in ``chosen``."""
-    return _match(docs, chosen, "left_semi").dropDuplicates(["document"]).select("row.*")
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One row, with all its columns, per ``DOCUMENT`` key. If the ids alone show no repeat, no text is shuffled."""
+    if docs.groupBy(F.col("doc_id").cast("long")).count().where("count > 1").isEmpty():
+        return docs
+    return _by_document(docs).dropDuplicates(["document"]).select("row.*")
 
 
 def drop_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``DOCUMENT`` key is not in ``chosen``."""
-    return _match(docs, chosen, "left_anti").select("row.*")
+    keys = chosen.select(F.struct(*DOCUMENT).alias("document"))
+    return lookup(_by_document(docs), keys, ["document"], how="left_anti").select("row.*")

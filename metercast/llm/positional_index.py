@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from metercast.llm.blocks import BLOCK_BYTES
 from metercast.llm.documents import keyed, whole_text
+from metercast.llm.memory import release_memory
 from metercast.llm.ragged import lists, merge_spans, offsets_of, owners, places, portions, structs
 from metercast.llm.words import ROW_BYTES, split_words, text_portions
 from metercast.operators.skew import spread
@@ -67,6 +68,7 @@ def build_index(docs: DataFrame, path: str | None = None, segment_bytes: int = B
         for batch in batches:
             for portion in text_portions(batch["text"], segment_bytes):
                 yield _index_segment(next(segments), batch[portion])
+                release_memory()
 
     path = path or scratch_folder(docs.sparkSession, "index")
     writer = keyed(docs).mapInArrow(index_all, _INDEX).write.option("parquet.enable.dictionary", "false")

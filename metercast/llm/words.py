@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from metercast.llm.memory import release_memory
 from metercast.llm.ragged import flat_bytes, portions
 
 PORTION_BYTES = 4 << 20
@@ -68,7 +69,9 @@ def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, may_merge: b
     """
 
     def compute_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[portion]) for portion in text_portions(texts, PORTION_BYTES // 2)])
+        results = pa.concat_arrays([compute(texts[portion]) for portion in text_portions(texts, PORTION_BYTES // 2)])
+        release_memory()
+        return results
 
     function = F.arrow_udf(compute_batch, returns)
     return (function if may_merge else function.asNondeterministic())("text")
