@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from metercast.llm import bpe
 from metercast.llm.decontamination import contamination
 from metercast.llm.documents import read_table, whole_text
+from metercast.llm.fill_in_middle import move_middles, restore_middles
 from metercast.llm.fingerprints import as_hex
 from metercast.llm.language_id import train_language_model, with_languages
 from metercast.llm.near_duplicates import near_duplicate_groups
 from metercast.llm.ngram_model import train_ngram_model, with_ngram_scores
+from metercast.llm.personal_data import COMMON_KINDS, with_personal_data
 from metercast.llm.positional_index import build_index
 from metercast.llm.repeated_passages import remove_repeated_passages
 from metercast.llm.secret_scan import ENTROPY, RULES, with_secrets
@@ -32,6 +34,21 @@ def _is_in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def _count_of(kind: str, spans: Column) -> Column:
+    return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def _span_report(spans: Column, base_kinds: list[str]) -> list[Column]:
+    """How many spans each of the ``base_kinds`` has, a checksum of their places, and the places of all spans."""
+
+    def listed(chosen: Column) -> Column:
+        return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base = listed(F.filter(spans, lambda span: span.kind.isin(base_kinds)))
+    counts = [_count_of(kind, spans) for kind in base_kinds]
+    return [*counts, F.sha2(base, 256).alias("base_sha256"), listed(spans).alias("spans")]
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many BPE tokens each document has, with checksums of its ids and of the text that they decode to."""
     tokenizer = bpe.load_tokenizer()
@@ -88,20 +105,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many of each kind. The secrets themselves are not shown."""
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("secrets", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
-    return with_secrets(_texts(spark, data_dir)).select(
-        "doc_id",
-        *[count(rule.kind) for rule in RULES],
-        F.sha2(listed(F.filter("secrets", lambda span: span.kind != ENTROPY)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-        count(ENTROPY),
-    )
+    report = _span_report(F.col("secrets"), [rule.kind for rule in RULES])
+    return with_secrets(_texts(spark, data_dir)).select("doc_id", *report, _count_of(ENTROPY, F.col("secrets")))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +122,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = with_languages(docs.drop("lang"), train_language_model(docs.where(~F.col("held_out"))))
     n_switches = F.greatest(F.size("lang_runs") - 1, F.lit(0)).cast("long").alias("n_switches")
     return predicted.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), n_switches)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each common kind. The data itself is not shown."""
+    report = _span_report(F.col("personal_data"), [recognizer.kind for recognizer in COMMON_KINDS])
+    return with_personal_data(_texts(spark, data_dir)).select("doc_id", *report)
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for infilling, with checksums of the training text and of the text read back."""
+    moved = move_middles(_texts(spark, data_dir)).withColumn("output_sha256", F.sha2("text", 256))
+    cuts = [F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars"]
+    return restore_middles(moved).select("doc_id", *cuts, "output_sha256", F.sha2("text", 256).alias("restored_sha256"))

@@ -48,6 +48,11 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def strings(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.StringArray:
+    """The texts whose bytes lie end to end in ``data``; the reverse of :func:`flat_bytes`."""
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data))
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position, and for the end, the next eight bytes as one little-endian number, padded with zeros."""
     return np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))

@@ -1,7 +1,7 @@
 """Cutting batches of texts into words, and finding the words that are worth a broadcast."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -61,20 +61,23 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, limit)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], returns: str, may_merge: bool = False) -> Column:
-    """A column of the type ``returns`` that ``compute`` makes of ``text``, one portion of a batch at a time.
+def per_text(
+    compute: Callable[..., pa.Array], returns: str, may_merge: bool = False, beside: Sequence[Column] = ()
+) -> Column:
+    """What ``compute`` makes of ``text`` and the columns ``beside`` it, one portion of a batch at a time.
 
     The call stays where it is written, so that a filter on its result never evaluates it twice. Calls that
     ``may_merge`` are left to the optimizer instead, which runs neighbouring ones in one Python process.
     """
 
-    def compute_batch(texts: pa.Array) -> pa.Array:
-        results = pa.concat_arrays([compute(texts[portion]) for portion in text_portions(texts, PORTION_BYTES // 2)])
+    def compute_batch(*columns: pa.Array) -> pa.Array:
+        ranges = text_portions(columns[0], PORTION_BYTES // 2)
+        results = pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in ranges])
         release_memory()
         return results
 
     function = F.arrow_udf(compute_batch, returns)
-    return (function if may_merge else function.asNondeterministic())("text")
+    return (function if may_merge else function.asNondeterministic())("text", *beside)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:

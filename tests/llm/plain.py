@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from hashlib import sha256
 from math import log10
 
 from xxhash import xxh64_intdigest
@@ -94,3 +95,58 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
+
+
+def periodic_runs(items: list[str], min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
+    found = []
+    for period in range(1, len(items) // min_repeats + 1):
+        for stretch in re.finditer(rb"\x01+", bytes(a == b for a, b in zip(items, items[period:]))):
+            if len(stretch[0]) + period >= max(min_words, min_repeats * period):
+                run = items[stretch.start() : stretch.end() + period]
+                if not any(run[shorter:] == run[:-shorter] for shorter in range(1, period)):
+                    found.append((stretch.start(), len(run), period))
+    return sorted(found)
+
+
+def collapsed(items: list[str], found: list[tuple[int, int, int]]) -> list[str]:
+    dropped = {place for start, length, period in found for place in range(start + period, start + length)}
+    return [item for place, item in enumerate(items) if place not in dropped]
+
+
+def run_summary(items: list[str]) -> tuple:
+    found = periodic_runs(items)
+    longest = min(found, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    texts = "".join("%d,%d,%d\n" % run for run in found), " ".join(collapsed(items, found))
+    figures = (*longest, 1000 * longest[1] // longest[2]) if longest else [None] * 4
+    return len(found), *figures, *(sha256(text.encode()).hexdigest() for text in texts)
+
+
+def luhn(digits: str) -> bool:
+    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1])) % 10 == 0
+
+
+def common_personal_spans(text: str | None) -> list[tuple[str, int, int]]:
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda match, digits: True),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match, digits: all(float(part) <= 255 for part in match.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda match, digits: 16 <= len(digits) <= 19 and luhn(digits)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match, digits: 8 <= len(digits) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, holds) in kinds.items()
+        for match in re.finditer(pattern, text or "")
+        if holds(match[0], re.sub("[^0-9]", "", match[0]))
+    ]
+
+
+def infilled(doc_id: int | None, text: str | None, rate: int = 100, unit: str = r"[^\n]*\n|[^\n]+") -> tuple:
+    """The output, its form, the number of units, and the lengths of prefix and middle."""
+    digest, text = sha256(f"7:{'' if doc_id is None else doc_id}".encode()).hexdigest(), text or ""
+    lots, units = [int(digest[start : start + 8], 16) for start in range(0, 32, 8)], re.findall(unit, text)
+    if not text or re.search("<[PSM]>", text) or lots[2] % 100 >= rate:
+        return text, "plain", len(units), None, None
+    first, second = sorted(lot % (len(units) + 1) for lot in lots[:2])
+    prefix, middle, suffix = map("".join, (units[:first], units[first:second], units[second:]))
+    start, form = (f"<S>{suffix}<P>{prefix}", "spm") if lots[3] % 100 < 50 else (f"<P>{prefix}<S>{suffix}", "psm")
+    return f"{start}<M>{middle}", form, len(units), len(prefix), len(middle)

@@ -100,3 +100,21 @@ def test_document_languages(report, sample_dir):
     found = report(queries.document_languages, "held_out", "lang_pred")
     assert all(held_out == (zlib.crc32(str(n).encode()) % 4 == 2) for n, (held_out, _) in found.items())
     assert np.mean([lang == labels[n] for n, (held_out, lang) in found.items() if held_out]) >= 0.95
+
+
+def test_personal_data_spans(report, texts):
+    kinds = ("email", "ip", "card", "phone")
+    found = report(queries.personal_data_spans, *[f"n_{kind}" for kind in kinds], "base_sha256", "spans")
+    assert any(spans for *_, spans in found.values())
+    for doc_id, text in texts.items():
+        spans = plain.common_personal_spans(text)
+        listed, counts = ",".join("%s:%d:%d" % span for span in spans), Counter(kind for kind, _, _ in spans)
+        assert found[doc_id] == (*[counts[kind] for kind in kinds], digest(listed), listed)
+
+
+def test_infilling_round_trip(report, texts):
+    columns = ("output_sha256", "form", "n", "prefix_chars", "middle_chars", "restored_sha256")
+    found = report(queries.infilling_round_trip, *columns)
+    for doc_id, text in texts.items():
+        output, *cuts = plain.infilled(doc_id, text)
+        assert found[doc_id] == (digest(output), *cuts, digest(text))
