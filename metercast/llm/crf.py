@@ -1,15 +1,17 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira 2001), for many chains at once."""
 
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from metercast.llm.ragged import offsets_of, owners, places
+from metercast.llm.ragged import offsets_of, places
 
 _LEARNING_RATE = 0.3
 _PENALTY = 1.0
+_STRIDE = 256
+# A few roundings of single-precision numbers.
+_TOLERANCE = 1e-6
 
 
 class Chains(NamedTuple):
@@ -21,6 +23,26 @@ class Chains(NamedTuple):
     features: np.ndarray
 
 
+def _beliefs(evidence: np.ndarray, transitions: np.ndarray, is_bound: np.ndarray) -> np.ndarray:
+    """At each position, the chance of each label given the evidence from the start of its chain up to there.
+
+    Sweeps set out side by side, one every ``_STRIDE`` positions, as if a chain began there. Each then runs on over
+    what the next has written, until it finds nothing to correct. Chains soon forget their past, so a chain of any
+    length takes little more than ``_STRIDE`` steps, and the result is that of one unbroken sweep.
+    """
+    beliefs, ones = np.full_like(evidence, 2), np.ones(len(transitions), np.float32)
+    at = np.union1d(np.flatnonzero(is_bound[:-1]), np.arange(0, len(evidence), _STRIDE))
+    while len(at):
+        updated = beliefs.take(at - 1, axis=0) @ transitions
+        updated[is_bound[at]] = 1
+        updated *= evidence.take(at, axis=0)
+        updated /= (updated @ ones)[:, None]
+        has_changed = (np.abs(updated - beliefs.take(at, axis=0)) > _TOLERANCE * updated) @ ones > 0
+        beliefs[at] = updated
+        at = at[has_changed & ~is_bound[at + 1]] + 1
+    return beliefs
+
+
 @dataclass(frozen=True)
 class ChainModel:
     """Log weights for ``[label, feature]`` and for ``[label, next label]``."""
@@ -32,32 +54,19 @@ class ChainModel:
         """The probability of each label at each position, and the expected count of each transition."""
         scores = np.stack([np.bincount(chains.words, weights[chains.features]) for weights in self.weights])
         emissions = np.ascontiguousarray(np.exp(scores - scores.max(axis=0)).T, np.float32)
-        transitions, ones = np.exp(self.transitions).astype(np.float32), np.ones(len(self.weights), np.float32)
-
-        # Step by step, longest chain first: the chains still running at a step are a prefix of those before.
-        longest_first = np.argsort(-chains.lengths, kind="stable")
-        running = np.cumsum(np.bincount(chains.lengths)[::-1])[::-1][1:]
-        positions = offsets_of(chains.lengths)[longest_first][places(running)] + owners(running)
-        steps = [slice(start, end) for start, end in pairwise(offsets_of(running))]
-
-        evidence = emissions.take(chains.codes[positions], axis=0)
-        forward = evidence.copy()
-        for before, step in pairwise([None, *steps]):
-            if before:
-                forward[step] *= forward[before][: step.stop - step.start] @ transitions
-            scale = 1 / (forward[step] @ ones)[:, None]
-            forward[step] *= scale
-            evidence[step] *= scale
-
-        backward, expected = np.ones_like(forward), np.zeros(transitions.shape)
-        for step, before in pairwise(reversed(steps)):
-            message = evidence[step] * backward[step]
-            backward[before][: len(message)] = message @ transitions.T
-            expected += forward[before][: len(message)].T @ message
-
-        in_text_order = np.empty_like(positions)
-        in_text_order[positions] = np.arange(len(positions))
-        return (forward * backward).take(in_text_order, axis=0), expected * transitions
+        evidence, transitions = emissions.take(chains.codes, axis=0), np.exp(self.transitions).astype(np.float32)
+        is_bound = np.zeros(len(evidence) + 1, bool)
+        is_bound[offsets_of(chains.lengths)] = True
+        forward = _beliefs(evidence, transitions, is_bound)
+        backward = _beliefs(evidence[::-1].copy(), transitions.T.copy(), is_bound[::-1])[::-1]
+
+        joint = np.ones_like(forward)
+        joint[1:] = forward[:-1] @ transitions
+        joint[is_bound[:-1]] = 1
+        joint *= backward
+        scale = 1 / (joint @ np.ones(len(transitions), np.float32))[:, None]
+        expected = forward[:-1].T @ (backward[1:] * (scale[1:] * ~is_bound[1:-1, None]))
+        return joint * scale, expected * transitions
 
 
 def fit_chain_model(chains: Chains, labels: np.ndarray, n_labels: int, n_features: int, epochs: int) -> ChainModel:

@@ -11,21 +11,27 @@ from pyspark.sql import functions as F
 from metercast.functions.naming import literal_map
 from metercast.llm.crf import ChainModel, Chains, fit_chain_model
 from metercast.llm.documents import other_columns
-from metercast.llm.ragged import eight_bytes_at, flat_bytes, lists, owners, places, structs
+from metercast.llm.ragged import eight_bytes_at, flat_bytes, lists, owners, structs
 from metercast.llm.words import Words, per_text, split_words
+from metercast.sources.schemas import ddl
 
 UNDETERMINED = "und"
 WORD_BYTE = rb"[0-9a-z\x80-\xFF]"
-CHAIN_WORDS = 256
 MAX_LANGUAGES = 256
 MIN_SCORE = 0.4
+MIN_FAMILIARITY = 0.5
 
 _FEATURE_BITS = 16
 _NGRAM_BYTES = (2, 3)
 _AFFIX_BYTES = (3, 4)
 _LEXICON_COUNT = 3
 _MEAN_RUN_WORDS = 20
-_PREDICTION = "lang_pred string, lang_score double, lang_runs array<struct<lang string, n_words long>>"
+_PREDICTION = {
+    "lang_pred": "string",
+    "lang_score": "double",
+    "lang_familiarity": "double",
+    "lang_runs": "array<struct<lang string, n_words long>>",
+}
 
 
 def _hashed(values: np.ndarray, template: int) -> np.ndarray:
@@ -34,7 +40,7 @@ def _hashed(values: np.ndarray, template: int) -> np.ndarray:
 
 
 def _chains(words: Words, lexicon: pa.Table) -> Chains:
-    """Cut each text into chains of near equal length, and list the features of each distinct word.
+    """Each text as one chain, with the features of each distinct word.
 
     These are its byte n-grams, its first and last bytes, and the language under which the lexicon has it.
     """
@@ -52,20 +58,36 @@ def _chains(words: Words, lexicon: pa.Table) -> Chains:
             templates.append((long_enough, ahead[starts] << 32 - 8 * size))
     features = [_hashed(values ^ values >> 16, number) for number, (_, values) in enumerate(templates)]
 
-    n_chains = -(-words.sizes // CHAIN_WORDS)
-    lengths = (np.repeat(words.sizes, n_chains) + places(n_chains)) // np.repeat(n_chains, n_chains)
     holders = np.concatenate([holder for holder, _ in templates])
-    return Chains(words.codes, lengths, holders, np.concatenate(features, dtype=np.int64))
+    return Chains(words.codes, words.sizes, holders, np.concatenate(features, dtype=np.int64))
+
+
+def _spellings(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the value of every three bytes in the words without a digit, counting a space at either end."""
+    data, offsets = flat_bytes(pc.binary_join_element_wise(" ", distinct, " ", ""))
+    word_at = owners(np.diff(offsets))
+    digits = np.bincount(word_at[(data >= ord("0")) & (data <= ord("9"))], minlength=len(distinct))
+    starts = np.flatnonzero((word_at[:-2] == word_at[2:]) & (digits == 0)[word_at[2:]])
+    return word_at[starts], eight_bytes_at(data)[starts].astype(np.uint32) & 0xFFFFFF
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, a lexicon ``(word, label)`` of words typical of one, and the field's weights."""
+    """The languages, a lexicon ``(word, label)`` of words typical of one, the known spellings, and the weights."""
 
     languages: list[str]
     lexicon: pa.Table
+    spellings: pa.Array
     field: ChainModel
 
+    def _familiarity(self, words: Words, text_at: np.ndarray) -> np.ndarray:
+        word_at, values = _spellings(words.distinct)
+        known, spelled = (
+            np.bincount(text_at, np.bincount(word_at, counted, len(words.distinct))[words.codes], len(words.sizes))
+            for counted in (np.asarray(pc.is_in(values, self.spellings)), None)
+        )
+        return known / spelled.clip(1)
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The fields that :func:`with_languages` describes, for a batch of texts."""
         is_readable = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False)) & bool(self.languages)
@@ -80,12 +102,13 @@ class LanguageModel:
         return structs(
             lang_pred=names.take(np.where(words.sizes > 0, shares.argmax(axis=0) + 1, 0)),
             lang_score=shares.max(axis=0).clip(0, 1),
+            lang_familiarity=self._familiarity(words, text_at),
             lang_runs=lists(runs, np.bincount(text_at[starts], minlength=len(texts))),
         )
 
 
-def _sample(labelled: DataFrame, docs_per_language: int, excerpt_chars: int) -> pa.Table:
-    """Excerpts ``(lang, text)``, drawn by the hash of the text so that neither row order nor copies matter."""
+def _sample(labelled: DataFrame, docs_per_language: int) -> pa.Table:
+    """Rows ``(lang, text)``, drawn by the hash of the text so that neither row order nor copies matter."""
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.xxhash64("text")
     sizes = dict(usable.groupBy("lang").agg(F.count_distinct(draw)).take(MAX_LANGUAGES + 1))
@@ -93,10 +116,14 @@ def _sample(labelled: DataFrame, docs_per_language: int, excerpt_chars: int) ->
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages.")
 
     lot = F.pmod(draw, literal_map(sizes)[F.col("lang")]) if sizes else F.lit(0)
-    start = F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
-    excerpts = usable.select(lot.alias("lot"), "lang", F.substr("text", start, F.lit(excerpt_chars)).alias("text"))
-    drawn = excerpts.where(F.col("lot") < docs_per_language).distinct().orderBy("lot", "lang", "text")
-    return drawn.limit(docs_per_language * len(sizes)).toArrow().sort_by("lang")
+    drawn = usable.withColumn("lot", lot).where(F.col("lot") < docs_per_language).distinct()
+    return drawn.orderBy("lot", "lang", "text").limit(docs_per_language * len(sizes)).toArrow().sort_by("lang")
+
+
+def _recurring_spellings(words: Words) -> pa.Array:
+    word_at, values = _spellings(words.distinct)
+    distinct, numbers = np.unique(values, return_inverse=True)
+    return pa.array(distinct[np.bincount(numbers, np.bincount(words.codes)[word_at]) >= _LEXICON_COUNT])
 
 
 def _lexicon(words: Words, labels: np.ndarray, n_labels: int) -> pa.Table:
@@ -107,19 +134,17 @@ def _lexicon(words: Words, labels: np.ndarray, n_labels: int) -> pa.Table:
     return pa.table({"word": words.distinct.take(typical), "label": counts[typical].argmax(axis=1)})
 
 
-def train_language_model(
-    labelled: DataFrame, docs_per_language: int = 200, excerpt_chars: int = 800, epochs: int = 30
-) -> LanguageModel:
+def train_language_model(labelled: DataFrame, docs_per_language: int = 200, epochs: int = 30) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone, on a bounded sample.
 
     The sample has about ``docs_per_language`` distinct texts of each language, and never more on average. They
-    are drawn from the whole table, and of each an excerpt of ``excerpt_chars``. Labels belong to whole documents,
-    so code-switched chains are made by shuffling runs of their words; from these the field learns its transitions.
+    are drawn from the whole table and used whole. Labels belong to whole documents, so a code-switched chain is
+    made by shuffling runs of their words; from it the field learns its transitions.
 
     Rows without a language or without a letter teach nothing. If there are only such rows, or none, the model
     has no languages and finds every text undetermined.
     """
-    sample = _sample(labelled, docs_per_language, excerpt_chars)
+    sample = _sample(labelled, docs_per_language)
     languages = sample["lang"].combine_chunks().dictionary_encode()
     words = split_words(sample["text"].combine_chunks(), WORD_BYTE)
     labels, n_labels = np.repeat(languages.indices.to_numpy(), words.sizes), max(len(languages.dictionary), 1)
@@ -130,37 +155,44 @@ def train_language_model(
     order = np.argsort(random.permutation(len(labels) + 1)[run_at], kind="stable")
     switched = _chains(Words(words.distinct, words.codes[order], np.array([len(order)])), lexicon)
     field = fit_chain_model(switched, labels[order], n_labels, 1 << _FEATURE_BITS, epochs)
-    return LanguageModel(languages.dictionary.to_pylist(), lexicon, field)
+    return LanguageModel(languages.dictionary.to_pylist(), lexicon, _recurring_spellings(words), field)
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shipped = docs.sparkSession.sparkContext.broadcast((model.languages, model.lexicon, vars(model.field)))
+    plain_values = model.languages, model.lexicon, model.spellings, vars(model.field)
+    shipped = docs.sparkSession.sparkContext.broadcast(plain_values)
 
     def predict(texts: pa.Array) -> pa.Array:
-        languages, lexicon, field = shipped.value
-        return LanguageModel(languages, lexicon, ChainModel(**field)).predict(texts)
+        *learned, field = shipped.value
+        return LanguageModel(*learned, ChainModel(**field)).predict(texts)
 
-    return per_text(predict, _PREDICTION).alias("found")
+    return per_text(predict, ddl(_PREDICTION)).alias("found")
 
 
 def with_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace ``lang_pred``, ``lang_score`` and ``lang_runs``, from nothing but the whole ``text``.
+    """Add or replace ``lang_pred``, ``lang_score``, ``lang_familiarity`` and ``lang_runs``, from ``text`` alone.
 
-    Forward-backward gives every word a probability of each language, in chains of up to ``CHAIN_WORDS``.
-    ``lang_pred`` has the highest mean probability, which is ``lang_score``; a tie goes to the first name.
-    ``lang_runs`` lists ``(lang, n_words)`` for each stretch of words with the same likeliest language.
+    Forward-backward over the whole text gives every word a probability of each language. ``lang_pred`` has the
+    highest mean probability, which is ``lang_score``; a tie goes to the first name. ``lang_runs`` lists ``(lang,
+    n_words)`` for each stretch of words with the same likeliest language. These only compare the learned languages.
+    ``lang_familiarity`` tells whether a text is in any of them: it is the share of its spellings that training saw.
 
     A text that is null, empty or has no letter is ``und`` with score 0. There is one result per row, repeated
-    or not, and none for an empty table. All other columns pass through with their nulls.
+    or not, and none for an empty table. All other columns pass through with their nulls. A text of any length is
+    labelled whole, in about twenty times its size of memory.
     """
-    row = other_columns(docs, ["lang_pred", "lang_score", "lang_runs"])
-    return docs.select(row, _prediction(docs, model)).select("row.*", "found.*")
+    return docs.select(other_columns(docs, list(_PREDICTION)), _prediction(docs, model)).select("row.*", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, of which one language makes up at least ``min_score``.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, min_familiarity: float = MIN_FAMILIARITY
+) -> DataFrame:
+    """The rows, unchanged, that are familiar enough and of which one language makes up at least ``min_score``.
 
-    Undetermined texts go. The default keeps a text in two languages, and drops one in which none stands out.
+    Undetermined texts go, and so do unseen scripts and gibberish. The defaults keep a text in two languages, and
+    drop one in which none stands out.
     """
-    is_identified = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.lang_score") >= min_score)
-    return docs.select(other_columns(docs), _prediction(docs, model)).where(is_identified).select("row.*")
+    found = F.col("found")
+    is_sure = (found["lang_score"] >= min_score) & (found["lang_familiarity"] >= min_familiarity)
+    judged = docs.select(other_columns(docs), _prediction(docs, model))
+    return judged.where((found["lang_pred"] != UNDETERMINED) & is_sure).select("row.*")

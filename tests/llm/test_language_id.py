@@ -1,5 +1,6 @@
 """Forward-backward against enumerating all labellings, and held-out accuracy on made-up languages."""
 
+import random
 from itertools import pairwise, product
 
 import numpy as np
@@ -8,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from metercast.llm.crf import ChainModel, Chains
-from metercast.llm.language_id import keep_identified, train_language_model, with_languages
+from metercast.llm.language_id import WORD_BYTE, _chains, keep_identified, train_language_model, with_languages
+from metercast.llm.words import split_words
 from tests.llm.corpus import assert_extras_kept, bag, documents, odd_documents, prose, records, with_clashing_columns
 
 SYLLABLES = {"aa": "ka lo mi an su er in", "bb": "sch ung ei an ßo er in", "cc": "eau oi que an vé er in"}
@@ -44,6 +46,34 @@ def test_forward_backward_equals_enumeration():
     np.testing.assert_allclose(found[1], transitions, atol=1e-5)
 
 
+def unbroken_marginals(field: ChainModel, chain: Chains) -> np.ndarray:
+    """Forward-backward over one chain, word by word in logarithms."""
+    scores = np.stack([np.bincount(chain.words, weights[chain.features]) for weights in field.weights]).T[chain.codes]
+    forward, backward = scores.copy(), np.zeros_like(scores)
+    for at in range(1, len(scores)):
+        forward[at] += np.logaddexp.reduce(forward[at - 1, :, None] + field.transitions, axis=0)
+        backward[-at - 1] = np.logaddexp.reduce(field.transitions + scores[-at] + backward[-at], axis=1)
+    return np.exp(forward + backward - np.logaddexp.reduce(forward[-1]))
+
+
+def test_evidence_carries_through_a_long_chain_that_never_forgets():
+    field = ChainModel(np.array([[0.0, 3], [0, 0]]), np.array([[0.0, -9], [-9, 0]]))
+    chain = Chains(np.eye(1, 3000, 1000, dtype=int)[0], np.array([3000]), np.arange(2), np.arange(2))
+    expected = unbroken_marginals(field, chain)
+    assert min(expected[0, 0], expected[-1, 0]) > 0.7
+    np.testing.assert_allclose(field.forward_backward(chain)[0], expected, atol=1e-4)
+
+
+def test_scores_equal_an_unbroken_sweep_over_each_text(spark, model):
+    unsure = " an er in" * 170
+    rows = [(n, prose(n, 9, own) + unsure + prose(n, 300, "ka sch oi")) for n, own in enumerate(SYLLABLES.values())]
+    for row in records(with_languages(documents(spark, rows, 1), model)):
+        chain = _chains(split_words(pa.array([row["text"]]), WORD_BYTE), model.lexicon)
+        shares = unbroken_marginals(model.field, chain).mean(axis=0)
+        assert row["lang_pred"] == model.languages[shares.argmax()]
+        assert row["lang_score"] == pytest.approx(shares.max(), abs=1e-6)
+
+
 def test_held_out_texts_get_their_language(spark, model):
     languages = list(SYLLABLES) * 40
     rows = [(n, prose(1000 + n, 15, SYLLABLES[lang])) for n, lang in enumerate(languages)]
@@ -81,9 +111,11 @@ def test_a_later_portion_of_a_batch_is_labelled_as_it_would_be_alone(model):
     assert model.predict(pa.array(texts)[3:]).field("lang_pred").to_pylist() == ["cc"]
 
 
-def test_the_filter_keeps_one_or_two_languages_but_no_jumble(spark, model):
+def test_the_filter_keeps_one_or_two_languages_but_no_jumble_or_unseen_script(spark, model):
     parts = [prose(600, 50, syllables) for syllables in SYLLABLES.values()]
     rows = [(1, parts[0]), (2, " ".join(parts[:2])), (3, " ".join(parts)), (4, None), (5, "404")]
+    gibberish = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz    ", k=400))
+    rows += [(6, "это просто русский текст"), (7, "这是一段中文"), (8, gibberish)]
     assert sorted(row["doc_id"] for row in records(keep_identified(documents(spark, rows), model))) == [1, 2]
 
 
