@@ -14,12 +14,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.arrays import tabulate
+from metercast.functions.numbers import or_zero
+from metercast.operators.skew import lookup, number_rows
+from metercast.session import materialize
 
 TURN_START, TURN_END, ROLE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|break|>"
 PART = "struct<kind: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"
 TURNS_PER_PIECE = 1024
 
-_PIECE = ["conv_id", "piece"]
+_PIECE = ["conversation", "piece"]
+_SECTION = [*_PIECE, "section"]
+_TURN_ORDER = ["turn", "role", "visited"]
 
 
 def escape(text: Column) -> Column:
@@ -88,6 +93,27 @@ def piece_number(turns_per_piece: int) -> Column:
     return F.coalesce(F.floor(F.col("turn") / turns_per_piece), F.lit(2**63 - 1))
 
 
+def _in_sections(messages: DataFrame, most_turns: int) -> DataFrame:
+    """Add each message's ``section``, and as ``attached_earlier`` the attachments of all sections before it."""
+    sizes = [F.count("*").alias("turns"), F.sum(F.size("attached_at")).alias("attached")]
+    messages = messages.withColumn("section", F.lit(0).cast("long"))
+    sections = messages.groupBy(*_SECTION).agg(*sizes)
+    sections = materialize(sections.where((F.col("turns") > most_turns) | (F.col("attached") > 0)))
+
+    crowded = sections.where(F.col("turns") > most_turns).select(*_PIECE)
+    if not crowded.isEmpty():
+        tied, others = (lookup(messages, crowded, _PIECE, _TURN_ORDER, how) for how in ("left_semi", "left_anti"))
+        ranked = number_rows(tied, _PIECE, _TURN_ORDER, "rank")
+        cut = ranked.withColumn("section", F.floor((F.col("rank") - 1) / most_turns)).drop("rank")
+        messages = others.unionByName(cut)
+        sections = sections.where(F.col("turns") <= most_turns).union(cut.groupBy(*_SECTION).agg(*sizes))
+
+    # This window sees one short row per section that has attachments.
+    so_far = F.sum("attached").over(Window.partitionBy("conversation").orderBy("piece", "section"))
+    offsets = sections.select(*_SECTION, (so_far - F.col("attached")).alias("attached_earlier"))
+    return lookup(messages, offsets.where(F.col("attached_earlier") > 0), _SECTION, how="left")
+
+
 def _content() -> Column:
     """The visited parts as one text. Neighbouring texts are escaped together, so two halves cannot forge a marker."""
     cuts = F.concat(F.array(F.lit(-1)), F.col("attached_at"), F.array(F.size("visited")))
@@ -107,23 +133,23 @@ def format_conversations(
 ) -> DataFrame:
     """Format messages ``(conv_id, turn, role, parts)``, whose ``parts`` are a list of ``PART``.
 
-    Returns rows ``(conv_id, piece, text, loss_spans, attachments, attachment_tokens)``. A piece holds a range of
-    ``turns_per_piece`` turn numbers, so an ordinary conversation is one row and an endless one never meets in
-    one task; its text is that of its pieces in order. ``loss_spans`` are the ``(start, end)`` in UTF-8 bytes of
-    the content of the ``loss_roles``. ``attachments`` lists ``(placeholder, kind, uri, tokens)`` in the order of
-    the placeholders, which are numbered from 1 in each piece.
+    Returns rows ``(conv_id, piece, section, text, loss_spans, attachments, attachment_tokens)``. A piece holds a
+    range of ``turns_per_piece`` turn numbers. If equal or null turns give it more messages than that, it is cut into
+    sections of as many. So an ordinary conversation is one row and an endless one never meets in one task; its text
+    is that of its rows in order, whatever their size. ``loss_spans`` are the ``(start, end)`` in UTF-8 bytes of the
+    content of the ``loss_roles``. ``attachments`` lists ``(placeholder, kind, uri, tokens)`` in the order of the
+    placeholders, which are numbered from 1 through the conversation.
 
     Messages are ordered by turn, then by role and content, with null turns last, and a repeated row is a turn of
     its own. A null role, text, part or list of parts is empty. Null ids form one conversation. Other columns
     are ignored, nothing is truncated, and an empty table gives no rows.
     """
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
-    piece = piece_number(turns_per_piece)
-    visited = messages.select(
-        "conv_id", piece.alias("piece"), "turn", "role", F.transform(parts, lambda p: visitor.visit(p)).alias("visited")
-    )
+    # As a struct, a null id joins like any other.
+    piece = [F.struct("conv_id").alias("conversation"), piece_number(turns_per_piece).alias("piece")]
+    visited = messages.select(*piece, "turn", "role", F.transform(parts, lambda p: visitor.visit(p)).alias("visited"))
     attached_at = F.array_compact(F.transform("visited", lambda part, at: F.when(part["kind"].isNotNull(), at)))
-    in_order = Window.partitionBy(*_PIECE).orderBy("turn", "role", "visited")
+    in_order = Window.partitionBy(*_SECTION).orderBy(*_TURN_ORDER)
 
     def total_before(amount: Column) -> Column:
         return F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - amount
@@ -136,8 +162,8 @@ def format_conversations(
 
     header = F.concat(F.lit(TURN_START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(ROLE_BREAK)), F.lit("\n"))
     turns = (
-        visited.withColumn("attached_at", attached_at)
-        .withColumn("attached_before", total_before(F.size("attached_at")))
+        _in_sections(visited.withColumn("attached_at", attached_at), turns_per_piece)
+        .withColumn("attached_before", or_zero("attached_earlier") + total_before(F.size("attached_at")))
         .withColumn("attachments", F.transform("attached_at", attachment))
         .withColumns({"header_bytes": F.octet_length(header), "text": F.concat(header, _content(), F.lit(TURN_END))})
         .withColumn("offset", total_before(F.octet_length("text")))
@@ -147,9 +173,11 @@ def format_conversations(
     turn = F.struct("offset", "text", "attachments", loss_span.alias("loss_span"))
     tokens = F.aggregate("attachments.tokens", F.lit(0).cast("long"), lambda total, more: total + more)
     ordered = F.sort_array(F.collect_list(turn))
-    pieces = turns.groupBy(*_PIECE).agg(ordered.alias("turns"), F.sum(tokens).alias("tokens"))
+    pieces = turns.groupBy(*_SECTION).agg(ordered.alias("turns"), F.sum(tokens).alias("tokens"))
     return pieces.select(
-        *_PIECE,
+        "conversation.conv_id",
+        "piece",
+        "section",
         F.array_join("turns.text", "").alias("text"),
         F.array_compact("turns.loss_span").alias("loss_spans"),
         F.flatten("turns.attachments").alias("attachments"),

@@ -27,12 +27,13 @@ def conversation_checksums(messages: DataFrame, turns_per_piece: int = TURNS_PER
     """
     # As a struct, a null id joins like any other.
     conversation, piece = F.struct("conv_id").alias("conversation"), piece_number(turns_per_piece)
-    cut = messages.groupBy(conversation).agg((F.min(piece) < F.max(piece)).alias("is_cut")).where("is_cut")
+    is_cut = (F.min(piece) < F.max(piece)) | (F.count("*") > turns_per_piece)
+    cut = messages.groupBy(conversation).agg(is_cut.alias("is_cut")).where("is_cut")
 
     formatted = format_conversations(messages, turns_per_piece=turns_per_piece)
     read_back = formatted.withColumn("turns", read_turns(F.col("text"))).select(
         conversation,
-        "piece",
+        F.struct("piece", "section").alias("piece"),
         F.size("turns").alias("n_turns"),
         F.length("text").alias("formatted_chars"),
         F.array_join(F.transform("turns", _transcript_line), "").alias("transcript"),
