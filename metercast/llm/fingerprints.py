@@ -5,6 +5,7 @@ Everything here is a DataFrame operation; no Python runs on the executors.
 
 from collections.abc import Sequence
 from itertools import combinations, pairwise
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ MAX_TERM_WEIGHT = 32
 
 # One sum counts the votes for two bits, in its lower and in its upper half.
 _HALF = BITS // 2
+# Shuffling an entry of a table costs about as much as checking this many candidates.
+_ENTRY_COST = 40
 
 
 def shingles(rows: DataFrame, keys: Sequence[str], words: Column, length: int) -> DataFrame:
@@ -83,18 +86,28 @@ def _table_masks(radius: int, blocks: int) -> list[Column]:
     return [F.lit(int.from_bytes(mask.to_bytes(BITS // 8), signed=True)).cast("long") for mask in masks]
 
 
+def cheapest_blocks(total: int, radius: int) -> int:
+    """The number of blocks at which the tables, and the chance neighbours in them, cost the least."""
+
+    def cost(blocks: int) -> float:
+        return comb(blocks, radius) * (_ENTRY_COST + total / 2 ** (BITS * (blocks - radius) / blocks))
+
+    return min(range(radius + 1, BITS + 1), key=cost, default=BITS)
+
+
 def hamming_neighbours(
-    fingerprinted: DataFrame, radius: int = 3, blocks: int = 5, tile_members: int = TILE_MEMBERS
+    fingerprinted: DataFrame, radius: int = 3, blocks: int | None = None, tile_members: int = TILE_MEMBERS
 ) -> DataFrame:
     """For every distinct ``fingerprint``, all those within ``radius`` bits of it, itself included.
 
     Returns rows ``(fingerprint, neighbours)``, where ``neighbours`` lists ``(fingerprint, copies)``. A fingerprint
     may have several rows, which together name each neighbour once. More ``blocks`` mean more tables with longer
-    keys, which suits larger corpora and does not change the result. Null fingerprints are left out.
+    keys and do not change the result; by default they grow with the corpus. Null fingerprints are left out.
     """
-    masks = _table_masks(radius, blocks)
-    classes = fingerprinted.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
-    entries = materialize(classes.agg(F.count("*").alias("copies"))).select(
+    known = fingerprinted.where(F.col("fingerprint").isNotNull())
+    classes = materialize(known.groupBy("fingerprint").agg(F.count("*").alias("copies")))
+    masks = _table_masks(radius, blocks or cheapest_blocks(classes.count(), radius))
+    entries = classes.select(
         F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in masks])).alias(*BUCKET),
         "fingerprint",
         F.struct("fingerprint", "copies").alias("member"),
@@ -110,7 +123,7 @@ def hamming_neighbours(
     return found.where(F.size("neighbours") > 0)
 
 
-def with_neighbour_counts(fingerprinted: DataFrame, radius: int = 3, blocks: int = 5) -> DataFrame:
+def with_neighbour_counts(fingerprinted: DataFrame, radius: int = 3, blocks: int | None = None) -> DataFrame:
     """Add or replace ``n_near``: how many other rows have a ``fingerprint`` within ``radius`` bits; null for null."""
     rows = materialize(fingerprinted.select("fingerprint", other_columns(fingerprinted, ["n_near"])))
     copies = F.aggregate("neighbours", F.lit(0).cast("long"), lambda total, neighbour: total + neighbour["copies"])

@@ -21,6 +21,8 @@ from metercast.llm.ragged import portions
 
 _HISTOGRAM_BITS = 11
 _PROBES_AT_ONCE = 1 << 19
+# Shuffling a probe costs about as much as checking this many candidates.
+_PROBE_COST = 20
 
 
 def _bits(fingerprints: np.ndarray) -> np.ndarray:
@@ -135,19 +137,32 @@ def _fit_partitions(fingerprints: DataFrame, total: int, partitions: int, radius
     ]
 
 
+def expected_work(total: int, radius: int, partitions: int) -> tuple[int, float]:
+    """The probes and the candidates of one among ``total`` evenly spread fingerprints."""
+    widths, shares = (map(len, np.array_split(range(units), partitions)) for units in (BITS, radius + 1))
+    keys = [(sum(comb(width, flips) for flips in range(share)), width) for width, share in zip(widths, shares)]
+    return sum(count for count, _ in keys), sum(count * total / 2**width for count, width in keys)
+
+
+def cheapest_partitions(total: int, radius: int) -> int:
+    """Three partitions, or fewer and wider ones once ``total`` fingerprints would crowd their buckets."""
+    return min((3, 2, 1), key=lambda partitions: np.dot(expected_work(total, radius, partitions), (_PROBE_COST, 1)))
+
+
 def near_fingerprints(
-    fingerprints: DataFrame, radius: int, partitions: int = 3, tile_members: int = TILE_MEMBERS
+    fingerprints: DataFrame, radius: int, partitions: int | None = None, tile_members: int = TILE_MEMBERS
 ) -> DataFrame:
     """Rows ``(node, neighbours)`` that list, for each fingerprint, all smaller ones within ``radius`` bits.
 
     ``fingerprints`` holds each ``fingerprint`` once and is read several times. A link may be listed more than once.
-    Fewer ``partitions`` mean more probes into emptier buckets; the links are the same.
+    Fewer ``partitions`` mean more probes into emptier buckets; the links are the same. By default their number
+    follows from that of the fingerprints.
     """
-    if radius < 0 or not 1 <= partitions <= BITS:
+    if radius < 0 or (partitions is not None and not 1 <= partitions <= BITS):
         raise ValueError(f"The radius must not be negative, and there must be 1 to {BITS} partitions.")
     fingerprints = fingerprints.select("fingerprint")
     total = max(fingerprints.count(), 1)
-    fitted = _fit_partitions(fingerprints, total, partitions, radius)
+    fitted = _fit_partitions(fingerprints, total, partitions or cheapest_partitions(total, radius), radius)
 
     def list_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,11 +2,21 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from metercast.llm.fingerprints import as_hex, fingerprint_texts, hamming_neighbours, likeness, with_neighbour_counts
+from metercast.llm.fingerprints import (
+    as_hex,
+    cheapest_blocks,
+    fingerprint_texts,
+    hamming_neighbours,
+    likeness,
+    with_neighbour_counts,
+)
+from metercast.llm.pigeonhole import cheapest_partitions
+from metercast.llm.revisions import compare_revisions
 from tests.llm import plain
 from tests.llm.corpus import bag, documents, odd_documents, prose, records, with_clashing_columns
 
@@ -63,3 +73,22 @@ def test_an_empty_table_has_no_fingerprints(spark):
 def test_too_few_blocks_are_refused(spark):
     with pytest.raises(ValueError, match="blocks"):
         hamming_neighbours(spark.range(1).toDF("fingerprint"), radius=3, blocks=3)
+
+
+def test_keys_widen_as_the_corpus_grows():
+    totals = (10**5, 5 * 10**8, 5 * 10**10)
+    assert [cheapest_blocks(total, 3) for total in totals] == [4, 5, 6]
+    assert [cheapest_partitions(total, 4) for total in totals] == [3, 3, 2]
+
+
+def test_every_revision_is_compared_even_if_it_repeats_or_lacks_an_id(spark):
+    own, columns = odd_documents(), "doc_id long, text string, edited_text string, next_text string"
+    rows = [(n, text, text and text[: len(text) // 2], other) for (n, text), (_, other) in zip(own, own[::-1])]
+    revisions = with_clashing_columns(spark.createDataFrame(rows, columns), "n_chars", "is_edited")
+    hashes, expected = {text: weighted_simhash(text) for row in rows for text in row[1:3]}, []
+    for doc_id, text, edited, other in rows:
+        near = [1 - plain.distance(hashes[text], hashes[compared]) / 64 for compared in (edited, other)]
+        n_near = sum(plain.distance(hashes[text], hashes[row[1]]) <= 3 for row in rows) - 1
+        digests = sha256((edited or "").encode()).hexdigest(), f"{hashes[text]:016x}", f"{hashes[edited]:016x}"
+        expected.append((doc_id, len(text or ""), *digests, *near, n_near))
+    assert bag(tuple(row.values()) for row in records(compare_revisions(revisions))) == bag(expected)
