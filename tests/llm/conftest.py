@@ -1,10 +1,13 @@
-"""A guard that all tests of the corpus operators run under."""
+"""A guard that all tests of the corpus operators run under, and the tokenizer that some of them need."""
 
+import os
 import pickle
 
 import pytest
 from pyspark import SparkContext
 
+from metercast.llm.bpe import load_tokenizer
+
 
 @pytest.fixture(autouse=True)
 def broadcasts_need_no_library(monkeypatch):
@@ -16,3 +19,10 @@ def broadcasts_need_no_library(monkeypatch):
         return broadcast(context, value)
 
     monkeypatch.setattr(SparkContext, "broadcast", checked)
+
+
+@pytest.fixture(scope="session")
+def tokenizer():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json")
+    return load_tokenizer()

@@ -3,7 +3,6 @@
 import pytest
 
 import corpus_pipeline
-from metercast.llm.bpe import load_tokenizer
 from metercast.session import materialize_wide
 from tests.llm.corpus import bag, prose, records, with_clashing_columns
 
@@ -16,7 +15,7 @@ LEAKING = (15, f"{prose(6, 40)} password=hunter22")
 
 
 @pytest.fixture(scope="module")
-def folder(spark, tmp_path_factory) -> str:
+def folder(spark, tmp_path_factory, tokenizer) -> str:
     path = tmp_path_factory.mktemp("corpus")
     rows = [(n, text, "aa" if n != 1 else None, None, None) for n, text in [*CLEAN, *PLANTED, LEAKING]]
     with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "ids").write.parquet(f"{path}/documents.parquet")
@@ -24,8 +23,8 @@ def folder(spark, tmp_path_factory) -> str:
     return str(path)
 
 
-def test_only_clean_text_is_tokenized(spark, folder):
-    found, tokenizer = records(corpus_pipeline.run(spark, folder)), load_tokenizer()
+def test_only_clean_text_is_tokenized(spark, folder, tokenizer):
+    found = records(corpus_pipeline.run(spark, folder))
     redacted = (15, f"{prose(6, 40)} password=[REDACTED]")
     assert bag((row["doc_id"], tokenizer.decode(row["token_ids"])) for row in found) == bag([*CLEAN, redacted])
     assert all(row["round_trips"] and row["n_tokens"] == len(row["token_ids"]) for row in found)

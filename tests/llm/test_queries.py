@@ -10,7 +10,6 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from metercast.llm import queries
-from metercast.llm.bpe import load_tokenizer
 from tests.llm import plain
 from tests.llm.corpus import records
 
@@ -36,8 +35,7 @@ def digest(content: bytes | str) -> str:
     return sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
-def test_token_round_trip(report, texts):
-    tokenizer = load_tokenizer()
+def test_token_round_trip(report, texts, tokenizer):
     ids = {n: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for n, text in texts.items()}
     expected = {n: (len(ids[n]), digest(ids[n].tobytes()), digest(text)) for n, text in texts.items()}
     assert report(queries.token_round_trip, "n_tokens", "ids_sha256", "decoded_sha256") == expected
