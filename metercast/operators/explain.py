@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metercast.functions.naming import literal_map, named
+from metercast.kernels.explanations import CURVE_POINTS, percentile_places
 from metercast.operators.feature_grid import swap_bits
 from metercast.operators.grid_forests import GridForests, GridTable
 from metercast.operators.skew import lookup, number_rows, spread, task_count
 from metercast.session import materialize
 
-CURVE_POINTS = 100
-CURVE_PERCENTILES = (5, 95)
-
 _SEATS_PER_REPEAT = 8
 
 Curves = dict[str, list[float]]
@@ -130,8 +128,7 @@ def curve_points(table: GridTable, feature: str, points: int = CURVE_POINTS) ->
     distinct = values.select("value").distinct().take(points)
     if len(distinct) < points:
         return sorted(row.value for row in distinct)
-    count = values.count()
-    places = [-(-count * percentile // 100) for percentile in CURVE_PERCENTILES]
+    places = percentile_places(values.count())
     ends = number_rows(values, [], ["value", "row_hash"], "place").where(F.col("place").isin(places))
     return np.linspace(*ends.agg(F.min("value"), F.max("value")).first(), points).tolist()
 
