@@ -1,10 +1,11 @@
 """Forests and boosted trees over pools of rows, defined so that a pool's rows need not lie in one place.
 
-Whether a tree draws a row depends only on the row's key and the tree's number. A model is a series of stages
-whose trees fit what the earlier stages left over: a forest is one stage of many trees, boosting many of one.
+Whether a tree draws a row depends only on the row's key and the tree's number. So models that differ only in their
+number of trees form a family, and the first trees of the largest are the smaller ones.
 """
 
 import math
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -13,17 +14,10 @@ import pandas as pd
 from metercast.kernels.ensembles import BOOSTING_DEPTH, BOOSTING_PENALTY, features_per_split, portions, tree_seeds
 from metercast.kernels.trees import Draws, Grower, Rules, ranges, scramble, shuffled_features, starts_of
 
-SIGNIFICANT_BITS = 10
 # The chances that a bootstrap sample holds a row at most 0, 1, 2 and more times.
 POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
 
 
-def rounded(features: np.ndarray) -> np.ndarray:
-    """Features to ``SIGNIFICANT_BITS``, within 0.1%. Their range then bounds a histogram of any number of rows."""
-    fractions, exponents = np.frexp(features)
-    return np.ldexp(np.rint(np.ldexp(fractions, SIGNIFICANT_BITS)), exponents - SIGNIFICANT_BITS) + 0.0
-
-
 def times_drawn(
     row_keys: np.ndarray, tree_numbers: np.ndarray, row_share: np.ndarray | float, bootstrap: np.ndarray | bool
 ) -> np.ndarray:
@@ -67,10 +61,14 @@ class Recipes(NamedTuple):
         allowed = shuffled_features(seeds, np.ones((len(seeds), self.width), bool)) < self.tree_features[models, None]
         return Rules(np.zeros(len(seeds), int), seeds, allowed, *(limits[models] for limits in self[2:]))
 
+    def tree(self, model: int, tree_number: int) -> Rules:
+        """The rules of one tree."""
+        return self.rules(np.array([model]), np.array([tree_number]))
+
 
 def tree_rules(settings: dict, tree_number: int, width: int) -> Rules:
     """The rules of one tree of one model."""
-    return Recipes.of(pd.DataFrame([settings]), width).rules(np.zeros(1, int), np.array([tree_number]))
+    return Recipes.of(pd.DataFrame([settings]), width).tree(0, tree_number)
 
 
 class Pools(NamedTuple):
@@ -86,21 +84,22 @@ class Pools(NamedTuple):
 def predict_held_out(pools: Pools, models: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fit each model to its ``pool`` but for the part ``held_out``; return the model, row and prediction for that part.
 
-    Trees are applied as soon as they are grown, so memory does not depend on their number.
+    Each ``family`` is fitted once. Trees are applied as soon as they are grown, so their number takes no memory.
     """
-    own = {name: values.to_numpy() for name, values in models.items()}
-    recipes, grower = Recipes.of(models, pools.features.shape[1]), Grower(pools.features, pools.sizes)
-    sizes = pools.sizes[own["pool"]]
-    model, row = np.arange(len(models)).repeat(sizes), ranges(starts_of(pools.sizes)[own["pool"]], sizes)
-    is_trained, summed = pools.parts[row] != own["held_out"][model], np.zeros(len(row))
-
-    for stage in range(own["stages"].max()):
-        residuals = pools.targets[row] - (own["base"][model] + own["rate"][model] * summed)
-        counts = np.where(own["stages"] > stage, own["trees"] // own["stages"], 0)
-        owners, numbers = np.arange(len(models)).repeat(counts), ranges(stage, counts)
+    fits = models.sort_values(["family", "trees"]).drop_duplicates("family", keep="last")
+    own, asked = ({name: values.to_numpy() for name, values in table.items()} for table in (fits, models))
+    recipes, grower = Recipes.of(fits, pools.features.shape[1]), Grower(pools.features, pools.sizes)
+    sizes, fit_of = pools.sizes[own["pool"]], own["family"].searchsorted(asked["family"])
+    fit, row = np.arange(len(fits)).repeat(sizes), ranges(starts_of(pools.sizes)[own["pool"]], sizes)
+    is_trained, summed, found = pools.parts[row] != own["held_out"][fit], np.zeros(len(row)), []
+
+    # A boosted tree must wait for the one before it. Those of a forest grow together, up to the next size asked for.
+    pauses = np.union1d(asked["trees"], np.arange(own["trees"][own["is_boosted"]].max(initial=1)))
+    for first, end in pairwise(pauses):
+        residuals = pools.targets[row] - (own["base"][fit] + (own["is_boosted"] * own["rate"])[fit] * summed)
+        counts = np.where(own["trees"] > first, end - first, 0)
+        owners, numbers = np.arange(len(fits)).repeat(counts), ranges(first, counts)
         for portion in portions(sizes[owners] * recipes.split_features[owners]):
-            if not len(portion):
-                continue
             owner, number = owners[portion], numbers[portion]
             tree, slot = np.arange(len(owner)).repeat(sizes[owner]), ranges(starts_of(sizes)[owner], sizes[owner])
             sampling = own["row_share"][owner][tree], own["bootstrap"][owner][tree]
@@ -109,5 +108,9 @@ def predict_held_out(pools: Pools, models: pd.DataFrame) -> tuple[np.ndarray, np
             rules = recipes.rules(owner, number)._replace(training_set=own["pool"][owner])
             trees = grower.grow(draws, rules, own["scale"][owner])
             np.add.at(summed, slot, trees.descend(pools.features, row[slot], tree))
-    predictions = own["base"][model] + own["rate"][model] * summed
-    return model[~is_trained], row[~is_trained], predictions[~is_trained]
+
+        complete = np.flatnonzero(asked["trees"] == end)
+        slot = ranges(starts_of(sizes)[fit_of[complete]], sizes[fit_of[complete]])
+        model, slot = complete.repeat(sizes[fit_of[complete]])[~is_trained[slot]], slot[~is_trained[slot]]
+        found.append((model, row[slot], asked["base"][model] + asked["rate"][model] * summed[slot]))
+    return tuple(map(np.concatenate, zip(*found)))

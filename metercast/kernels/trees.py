@@ -79,6 +79,10 @@ class Trees(NamedTuple):
             nodes = left + goes_right
         return self.value[nodes]
 
+    def leaves(self, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For a single tree, the value of the leaf that each of the ``rows`` reaches."""
+        return self.descend(features, rows, np.zeros_like(rows))
+
     def expectation(self, features: np.ndarray, root: int) -> np.ndarray:
         """One tree's mean prediction when a missing feature takes both branches, weighted by training rows."""
         rows, nodes, shares = np.arange(len(features)), np.full(len(features), root), np.ones(len(features))
@@ -144,22 +148,35 @@ def _sums_by_key(keys: np.ndarray, key_count: int, *columns: np.ndarray) -> tupl
     return distinct, *(column[distinct].astype(np.int64) for column in sums)
 
 
+def cut_gains(
+    left_weight: np.ndarray,
+    left_total: np.ndarray,
+    weight: np.ndarray,
+    total: np.ndarray,
+    min_leaf: np.ndarray,
+    penalty: np.ndarray,
+) -> np.ndarray:
+    """The squared error that each cut saves, from the sums left of it and of its node; 0 if a side is too light."""
+    right_weight = weight - left_weight
+    split = left_total**2 / np.maximum(left_weight + penalty, 1)
+    split += (total - left_total) ** 2 / np.maximum(right_weight + penalty, 1)
+    # The margin keeps rounding from splitting a node whose targets are all the same.
+    split -= total**2 / (weight + penalty) * (1 + 1e-12) + 1
+    return split * (np.minimum(left_weight, right_weight) >= min_leaf)
+
+
 def _gains(
     weights: np.ndarray, totals: np.ndarray, lengths: np.ndarray, min_leaf: np.ndarray, penalty: np.ndarray
 ) -> np.ndarray:
-    """The squared error saved by cutting each sorted run after each entry; 0 if a side would be too light."""
-    sides = []
+    """The :func:`cut_gains` after each entry of several sorted runs."""
+    left, whole = [], []
     for column in (weights, totals):
         running = np.cumsum(column)
         ends = running[np.cumsum(lengths) - 1]
-        whole, right = np.diff(ends, prepend=0).astype(float), (ends.repeat(lengths) - running).astype(float)
-        sides.append((whole, whole.repeat(lengths) - right, right))
-    (weight, left_weight, right_weight), (total, left_total, right_total) = sides
-    unsplit, penalty = total**2 / (weight + penalty), penalty.repeat(lengths)
-    split = left_total**2 / (left_weight + penalty) + right_total**2 / np.maximum(right_weight + penalty, 1)
-    # The margin keeps rounding from splitting a node whose targets are all the same.
-    gains = split - (unsplit * (1 + 1e-12) + 1).repeat(lengths)
-    return gains * (np.minimum(left_weight, right_weight) >= min_leaf.repeat(lengths))
+        sums = np.diff(ends, prepend=0)
+        left.append((running - (ends - sums).repeat(lengths)).astype(float))
+        whole.append(sums.astype(float).repeat(lengths))
+    return cut_gains(*left, *whole, min_leaf.repeat(lengths), penalty.repeat(lengths))
 
 
 def _first_maximum(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -169,7 +186,8 @@ def _first_maximum(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return peaks[np.searchsorted(peaks, starts)]
 
 
-def _threshold_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+def threshold_between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The middle of two neighbouring values, or the lower one if no float lies between them."""
     return np.minimum((below + above) / 2, np.nextafter(above, below))
 
 
@@ -191,7 +209,7 @@ def best_split(
     if gains.max() <= 0:
         return None
     below, above = order[gains.argmax() : gains.argmax() + 2]
-    return int(features[below]), float(_threshold_between(values[below], values[above]))
+    return int(features[below]), float(threshold_between(values[below], values[above]))
 
 
 class Grower:
@@ -229,7 +247,7 @@ class Grower:
         best = best[gains[best] > 0]
         chosen = np.searchsorted(ends, best, side="right")
         below, above = (self.values[keys[at] - shifts[chosen]] for at in (best, best + 1))
-        return owner[chosen], feature[chosen], _threshold_between(below, above)
+        return owner[chosen], feature[chosen], threshold_between(below, above)
 
     def grow(self, draws: Draws, rules: Rules, scale: np.ndarray | None = None) -> Trees:
         """One tree per entry of ``rules``, each split lowering the weighted squared error the most.

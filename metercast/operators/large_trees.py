@@ -44,6 +44,11 @@ def feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pa.table(rows)["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
+def row_lists(matrix: np.ndarray) -> pa.ListArray:
+    """One list per row of a matrix."""
+    return pa.ListArray.from_arrays(matrix.shape[1] * np.arange(len(matrix) + 1, dtype=np.int32), matrix.ravel())
+
+
 def _rules_of(node: pa.Table, width: int) -> tuple[Rules, float]:
     settings = node["settings"][0].as_py()
     return tree_rules(settings, node["tree"][0].as_py(), width).below(node["path"][0].as_py()), settings["scale"]
