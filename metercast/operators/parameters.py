@@ -4,7 +4,7 @@ Each operator adds the settings to a table of requests, and ``origin``: ``given`
 that says nothing, or ``unparsed`` for text that cannot be read. Bad text never raises an error.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.functions.numbers import all_of
@@ -126,3 +126,16 @@ def with_boosting_settings(requests: DataFrame) -> DataFrame:
     default = F.lit(DEFAULT_PARAMETERS[Method.BOOSTING])
     parsed = _with_fields(requests, is_blank(text), is_valid, default, UNPARSED_BOOSTING)
     return parsed.withColumns(settings).withColumn("usable", usable).drop("fields")
+
+
+def parse_tree_settings(spark: SparkSession, method: str, parameters: str | None) -> dict:
+    """The settings in one parameter text of a tree method. Those that no model can have are an error."""
+    request = spark.range(1).select(F.lit(parameters).cast("string").alias("model_parameters"))
+    parse, names = {
+        Method.FOREST: (with_forest_settings, FOREST_SETTINGS),
+        Method.BOOSTING: (with_boosting_settings, BOOSTING_SETTINGS),
+    }[method]
+    found = parse(request).first()
+    if not found.usable:
+        raise ValueError(f"The settings {parameters} are out of range for {method}")
+    return {name: found[name] for name in names}
