@@ -3,7 +3,9 @@
 import json
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import groupby
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +15,47 @@ from metercast.sources import files
 from metercast.sources.schemas import Schema, ddl
 from metercast.sources.stores import conform, no_rows
 
+BUCKET_BYTES = 128 << 20
+
 _MANIFEST, _COMPLETE = "_manifest.json", "_COMPLETE"
 
-# For each bucket, the versions that hold its rows, oldest first.
-Manifest = list[list[str]]
+
+@dataclass(frozen=True)
+class Manifest:
+    """For each of the ``buckets``, the bytes of each version that holds its rows, oldest first.
+
+    A table starts with ``first`` buckets, and one that is split hands its keys to buckets of twice, four times or
+    more its modulus (Fagin et al. 1979). A bucket has the hashes that leave one remainder of its modulus, and those
+    of each modulus are numbered on from the last.
+    """
+
+    first: int
+    buckets: dict[int, dict[str, int]]
+
+    @classmethod
+    def parse(cls, stored: dict | list) -> Self:
+        """A stored manifest. A plain list has the versions of buckets whose sizes were not recorded."""
+        if isinstance(stored, list):
+            return cls(len(stored), {bucket: dict.fromkeys(versions, 0) for bucket, versions in enumerate(stored)})
+        return cls(stored["first"], {int(bucket): sizes for bucket, sizes in stored["buckets"].items()})
+
+    def _modulus(self, bucket: int) -> int:
+        return self.first << (bucket // self.first + 1).bit_length() - 1
+
+    def bucket_of(self, key_hash: str) -> Column:
+        """The bucket of a row, given the SQL for the hash of its key."""
+        levels = {modulus: list(own) for modulus, own in groupby(sorted(self.buckets), self._modulus)}
+        numbers = [f"pmod({key_hash}, {modulus}L) + {modulus - self.first}L" for modulus in levels]
+        tests = [f"WHEN {number} IN ({str(own)[1:-1]}) THEN {number}" for number, own in zip(numbers, levels.values())]
+        return F.expr(f"CASE {' '.join(tests)} END" if len(levels) > 1 else numbers[0])
+
+    def emptied(self, ways: dict[int, int]) -> Self:
+        """With some buckets each replaced by a number of empty ones, a power of two."""
+        kept = {bucket: sizes for bucket, sizes in self.buckets.items() if bucket not in ways}
+        new = (
+            bucket + self._modulus(bucket) * (count - 1 + way) for bucket, count in ways.items() for way in range(count)
+        )
+        return type(self)(self.first, kept | {bucket: {} for bucket in new})
 
 
 @dataclass(frozen=True)
@@ -25,8 +64,9 @@ class KeyedTable:
 
     Keys are hashed into buckets by the columns ``bucket_by``, by default all of the ``keys``. A write holds just
     the changed keys, and a bucket is compacted once it has had ``compact_after`` such writes. So writes,
-    compactions and reads of some keys all cost in proportion to the buckets that they touch. The first write
-    fixes the number of ``buckets``, by default at the session's number of tasks.
+    compactions and reads of some keys all cost in proportion to the buckets that they touch. The table starts
+    with ``buckets``, by default the session's number of tasks. One that outgrows ``bucket_bytes`` is split, and no
+    other is touched, so reading a key stays as cheap however large the table becomes. A key is never split.
 
     Every write goes to a new folder, which counts only once it is marked complete. A failed write therefore
     leaves the table as it was, and repeating a write changes nothing. Nothing is deleted: folders that the
@@ -43,32 +83,54 @@ class KeyedTable:
     compact_after: int = 16
     bucket_by: Sequence[str] = ()
     buckets: int | None = None
+    bucket_bytes: int = BUCKET_BYTES
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; given ``near``, only those in the buckets of its rows. Later writes do not affect them."""
         manifest = self._manifest()
-        buckets = range(len(manifest))
-        if near is not None and manifest:
-            buckets = [bucket for (bucket,) in near.select(self._bucket(len(manifest))).distinct().collect()]
-        return self._current(manifest, buckets)
+        if manifest is None:
+            return no_rows(self.spark, self.schema)
+        if near is None:
+            return self._current(manifest, list(manifest.buckets))
+        wanted = near.select(manifest.bucket_of(self._key_hash())).distinct()
+        return self._current(manifest, [bucket for (bucket,) in wanted.collect()])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of whatever their keys held, and return them as stored."""
-        manifest = self._manifest() or [[] for _ in range(self.buckets or task_count(rows))]
+        manifest = self._manifest() or Manifest.parse([[]] * (self.buckets or task_count(rows)))
         version, touched = self._write(rows, manifest)
-        crowded = [bucket for bucket in touched if len(manifest[bucket]) > self.compact_after]
-        if crowded:
-            emptied = [[] if bucket in crowded else versions for bucket, versions in enumerate(manifest)]
-            self._write(self._current(manifest, crowded), emptied)
+        manifest = self._rewrite(manifest, {own: 1 for own in touched if self._is_cluttered(manifest.buckets[own])})
+        self._rewrite(manifest, self._splits(manifest, touched))
         return self._scan((version, bucket) for bucket in touched).select(*self.schema)
 
-    def _bucket(self, count: int) -> Column:
-        typed = [F.col(name).cast(self.schema[name]) for name in self.bucket_by or self.keys]
-        return F.pmod(F.xxhash64(*typed), F.lit(count))
+    def _key_hash(self) -> str:
+        return f"xxhash64({', '.join(f'CAST({name} AS {self.schema[name]})' for name in self.bucket_by or self.keys)})"
+
+    def _is_cluttered(self, sizes: dict[str, int]) -> bool:
+        settled, *later = sizes.values()
+        return len(later) >= self.compact_after or sum(later) > max(settled, self.bucket_bytes)
+
+    def _splits(self, manifest: Manifest, buckets: Sequence[int]) -> dict[int, int]:
+        """Into how many each of these buckets is split, if it is compact and too large. They end at most half full."""
+        sizes = {own: sum(manifest.buckets[own].values()) for own in buckets if len(manifest.buckets[own]) == 1}
+        large = [bucket for bucket, size in sizes.items() if size > self.bucket_bytes]
+        if not large:
+            return {}
+        by_bucket = self._current(manifest, large).groupBy(manifest.bucket_of(self._key_hash()))
+        keys = dict(by_bucket.agg(F.count_distinct(F.expr(self._key_hash()))).collect())
+        wanted = {own: min(2 * sizes[own] // self.bucket_bytes, keys[own] - 1) for own in large}
+        return {bucket: 1 << count.bit_length() for bucket, count in wanted.items() if count}
+
+    def _rewrite(self, manifest: Manifest, ways: dict[int, int]) -> Manifest:
+        """Write the current rows of some buckets anew, each into a number of buckets."""
+        rewritten = manifest.emptied(ways)
+        if ways:
+            self._write(self._current(manifest, list(ways)), rewritten)
+        return rewritten
 
     def _current(self, manifest: Manifest, buckets: Sequence[int]) -> DataFrame:
-        stored = self._scan((version, bucket) for bucket in buckets for version in manifest[bucket])
-        later = [(version, bucket) for bucket in buckets for version in manifest[bucket][1:]]
+        stored = self._scan((version, bucket) for bucket in buckets for version in manifest.buckets[bucket])
+        later = [(version, bucket) for bucket in buckets for version in list(manifest.buckets[bucket])[1:]]
         if later:
             changed = self._scan(later).groupBy(*self.keys).agg(F.max("version").alias("newest"))
             if self.spread_by:
@@ -83,25 +145,25 @@ class KeyedTable:
         numbers = [int(name.removeprefix("version=")[:10]) for name in files.child_names(self.spark, self.path)]
         version = f"{max(numbers, default=-1) + 1:010d}-{uuid.uuid4().hex}"
         folder = f"{self.path}/version={version}"
-        bucketed = conform(rows, self.schema, self.path).withColumn("bucket", self._bucket(len(manifest)))
+        bucketed = conform(rows, self.schema, self.path).withColumn("bucket", manifest.bucket_of(self._key_hash()))
         bucketed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
 
         names = files.child_names(self.spark, folder)
         touched = [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
         for bucket in touched:
-            manifest[bucket].append(version)
-        files.write_bytes(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest).encode())
+            manifest.buckets[bucket][version] = files.size(self.spark, f"{folder}/bucket={bucket}")
+        files.write_bytes(self.spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest)).encode())
         files.touch(self.spark, f"{folder}/{_COMPLETE}")
         return version, touched
 
-    def _manifest(self) -> Manifest:
+    def _manifest(self) -> Manifest | None:
         for name in reversed(files.child_names(self.spark, self.path)):
             if files.exists(self.spark, f"{self.path}/{name}/{_COMPLETE}"):
-                return json.loads(files.read_bytes(self.spark, f"{self.path}/{name}/{_MANIFEST}"))
-        return []
+                return Manifest.parse(json.loads(files.read_bytes(self.spark, f"{self.path}/{name}/{_MANIFEST}")))
+        return None
 
     def _scan(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
-        schema = {**self.schema, "version": "string", "bucket": "int"}
+        schema = {**self.schema, "version": "string", "bucket": "bigint"}
         folders = [f"{self.path}/version={version}/bucket={bucket}" for version, bucket in parts]
         if not folders:
             return no_rows(self.spark, schema)

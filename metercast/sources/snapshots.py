@@ -8,7 +8,7 @@ from metercast.operators.measures import as_doubles
 from metercast.operators.readings import with_month_start
 from metercast.operators.skew import lookup, number_rows
 from metercast.session import materialize
-from metercast.sources.keyed_table import KeyedTable
+from metercast.sources.keyed_table import BUCKET_BYTES, KeyedTable
 from metercast.sources.schemas import POD_IDS, measures_as
 
 SNAPSHOT_SCHEMA = {
@@ -30,8 +30,10 @@ def _rows_of(history: DataFrame, requests: DataFrame) -> DataFrame:
 class HistorySnapshots:
     """Cleaned histories under ``path``, keyed by request. A snapshot that was only half written counts as absent."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, str(path), SNAPSHOT_SCHEMA, ["request_id"], spread_by=["row_seq"])
+    def __init__(self, spark: SparkSession, path: str, bucket_bytes: int = BUCKET_BYTES):
+        self.table = KeyedTable(
+            spark, str(path), SNAPSHOT_SCHEMA, ["request_id"], spread_by=["row_seq"], bucket_bytes=bucket_bytes
+        )
 
     def load(self, requests: DataFrame, read_source: Callable[[], DataFrame]) -> DataFrame:
         """The histories of ``requests``, with ``sort_position`` ordering each by pod, month and arrival.

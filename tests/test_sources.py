@@ -63,6 +63,26 @@ def test_reading_and_compacting_one_key_leave_other_buckets_alone(spark, keyed):
     assert sorted(keyed.read().collect()) == [(key, "later" if key == 7 else "first") for key in range(100)]
 
 
+def test_reading_a_key_stays_as_cheap_while_the_table_grows_a_hundredfold(spark, keyed):
+    growing, bytes_read = replace(keyed, bucket_bytes=30_000, compact_after=16), []
+    for first, end in ((0, 200), (200, 2000), (2000, 20_000)):
+        growing.replace(spark.range(first, end).selectExpr("id AS key", "sha2(string(id), 256) AS value"))
+        near = growing.read(near=spark.sql("SELECT 7 AS key"))
+        assert near.where("key = 7").count() == 1
+        bytes_read.append(sum(Path(file.removeprefix("file://")).stat().st_size for file in near.inputFiles()))
+    assert max(bytes_read) < 2 * 30_000 < 5 * bytes_read[0]
+
+    growing.replace(spark.range(0, 20_000, 5000).selectExpr("id AS key", "'later' AS value"))
+    counts = growing.read().selectExpr("count(*)", "count(DISTINCT key)", "count_if(value = 'later')").first()
+    assert tuple(counts) == (20_000, 20_000, 4)
+
+
+def test_a_single_large_key_is_not_split_again_and_again(spark, keyed):
+    for _ in range(3):
+        replace(keyed, bucket_bytes=1000).replace(spark.range(500).selectExpr("1 AS key", "uuid() AS value"))
+    assert {Path(file).parent.name for file in keyed.read().inputFiles()} == {"bucket=0"}
+
+
 def test_loading_one_request_reads_only_its_bucket(spark, tmp_path):
     rows = [row for number in range(40) for row in readings("p", [number], request_id=number)]
     history = table(spark, "predictive_input", numbered(rows))
