@@ -15,11 +15,18 @@ from metercast.session import materialize
 from metercast.sources.stores import Store
 
 
+def rows_by_request(forecasts: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per request with forecasts: its ``forecast_rows``, their exact ``total_kwh`` and its ``metric_rows``."""
+    total = F.sum(add_up(F.col(measure).try_cast("decimal(28,2)") for measure in MEASURES))
+    counted = forecasts.groupBy("request_id").agg(F.count("*").alias("forecast_rows"), total.alias("total_kwh"))
+    return counted.join(metrics.groupBy("request_id").agg(F.count("*").alias("metric_rows")), "request_id", "left")
+
+
 @dataclass(frozen=True)
 class Publisher:
     """Appends a run's results to ``sink``, and last of all records its requests as finished.
 
-    Appends are not atomic, so a run that stops may leave any part of its rows behind. With ``resume``,
+    Unless the sink is a batch, a run that stops may leave any part of its rows behind. With ``resume``,
     finished requests are skipped and only the rows that a table lacks are appended. Forecasts are
     repeatable, so the tables end up as after one uninterrupted run.
     """
@@ -62,9 +69,5 @@ class Publisher:
 
     def written_rows(self) -> DataFrame:
         """Per request in the sink: its ``forecast_rows``, their ``total_kwh`` and its ``metric_rows``."""
-        total = F.sum(add_up(F.col(measure).try_cast("decimal(28,2)") for measure in MEASURES)).cast("double")
-        forecasts = self.sink.read_written("forecasts").groupBy("request_id")
-        metrics = self.sink.read_written("metrics").groupBy("request_id")
-        return forecasts.agg(F.count("*").alias("forecast_rows"), total.alias("total_kwh")).join(
-            metrics.agg(F.count("*").alias("metric_rows")), "request_id", "left"
-        )
+        counted = rows_by_request(self.sink.read_written("forecasts"), self.sink.read_written("metrics"))
+        return counted.withColumn("total_kwh", F.col("total_kwh").cast("double"))

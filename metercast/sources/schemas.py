@@ -7,6 +7,11 @@ Schema = dict[str, str]
 POD_IDS: Schema = {"customer_id": "string", "pod_id": "string"}
 REQUEST_POD_IDS: Schema = {"request_id": "bigint", **POD_IDS}
 PARAMETER_LIST = "array<struct<param_name:string,param_value:string>>"
+MODEL_IDS: Schema = {"method": "string", "measure_name": "string"}
+NODES = (
+    "array<struct<is_root:boolean,left_child:int,feature_index:int,"
+    "threshold:double,value:double,weight:double,gain:double>>"
+)
 
 
 def measures_as(data_type: str) -> Schema:
@@ -31,6 +36,12 @@ _POD_METRICS: Schema = {
 _ARCHIVED_FORECAST: Schema = {**REQUEST_POD_IDS, "reporting_month": "date", **_BILLED, "written_at": "timestamp_ntz"}
 _PROBLEM: Schema = {"task_id": "bigint", **REQUEST_POD_IDS, "measure_name": "string", "error_type": "string"}
 _DESCRIPTION: Schema = dict.fromkeys(("error_code", "severity", "component", "message"), "string")
+_SERIES: Schema = {**REQUEST_POD_IDS, "measure_name": "string"}
+_POOLED_ROW: Schema = {**MODEL_IDS, **POD_IDS, "month_start": "date"}
+_MODEL: Schema = {"feature_names": "array<string>", "nodes": NODES}
+_SHAPLEY: Schema = {"prediction": "double", "base_value": "double", "contributions": "array<double>"}
+_IMPORTANCES = {"impurity": "double", "permutation": "double", "importance_rank": "int", "mean_abs_shap": "double"}
+_CURVE: Schema = {"grid": "array<double>", "curve": "array<double>"}
 
 INPUT_TABLES: dict[str, Schema] = {
     "actual_data": {**_READING, "loaded_at": "timestamp_ntz"},
@@ -100,6 +111,7 @@ OUTPUT_TABLES: dict[str, Schema] = {
     "pod_metrics": _POD_METRICS,
     "rejections": _PROBLEM,
     "published_forecasts": _ARCHIVED_FORECAST,
+    "published_metrics": {"request_id": "bigint", **_POD_METRICS},
     "error_log": {
         "error_id": "bigint",
         "task_id": "bigint",
@@ -126,6 +138,41 @@ OUTPUT_TABLES: dict[str, Schema] = {
         "grid_value": "double",
         "prediction": "double",
     },
+    "pooled_models": MODEL_IDS | _MODEL,
+    "pooled_contributions": {**_POOLED_ROW, "actual": "double", **_SHAPLEY},
+    "pooled_importances": {**MODEL_IDS, "feature": "string", "feature_no": "int", **_IMPORTANCES},
+    "pooled_dependence": {
+        **MODEL_IDS,
+        "feature": "string",
+        "point_no": "int",
+        "grid_value": "double",
+        "mean_prediction": "double",
+    },
+    "pooled_row_curves": {**_POOLED_ROW, "feature": "string", **_CURVE},
+    "series_models": {**_SERIES, "method": "string", **_MODEL},
+    "series_importances": {
+        **_SERIES,
+        "feature": "string",
+        "method": "string",
+        "feature_no": "int",
+        "train_rows": "int",
+        **_IMPORTANCES,
+        **_CURVE,
+    },
+    "series_contributions": {**_SERIES, "month_start": "date", "deseasoned": "double", **_SHAPLEY},
+    "series_row_curves": {**_SERIES, "month_start": "date", "feature": "string", "curve": "array<double>"},
+    "selection_rounds": {
+        **MODEL_IDS,
+        "fold_no": "int",
+        "feature_count": "int",
+        "fold_rows": "bigint",
+        "features": "array<string>",
+        "fill_values": "array<double>",
+        "importances": "array<double>",
+        "mae": "double",
+        "is_chosen": "boolean",
+    },
+    "selected_models": {**MODEL_IDS, "fill_values": "array<double>", **_MODEL},
 }
 
 TABLES = INPUT_TABLES | OUTPUT_TABLES

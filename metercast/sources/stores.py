@@ -4,6 +4,7 @@ Jobs take a store to read from and a store to append to, so the same job serves
 """
 
 from abc import ABC, abstractmethod
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -131,6 +132,7 @@ class JdbcStore(Store):
         self.queries = queries or {}
         self.connections = connections
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
 
     def query(self, sql: str, slice_column: str | None = None) -> DataFrame:
         """The result of a query that the database runs, read in parallel if a numeric or date column is named."""
@@ -139,14 +141,16 @@ class JdbcStore(Store):
     def for_reuse(self, rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
+    def connection(self) -> closing:
+        """A JDBC connection from the driver, for use in a ``with`` block."""
+        return closing(self._dialect.createConnectionFactory(self._jdbc_options("unused")).apply(-1))
+
     def exists(self, table: str) -> bool:
-        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-        options = jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(self.options | {"dbtable": table}))
-        connection = self._dialect.createConnectionFactory(options).apply(-1)
-        try:
-            return jdbc.JdbcUtils.tableExists(connection, options)
-        finally:
-            connection.close()
+        with self.connection() as connection:
+            return self._jdbc.JdbcUtils.tableExists(connection, self._jdbc_options(table))
+
+    def _jdbc_options(self, table: str):
+        return self._jdbc.JdbcOptionsInWrite(self.spark._jvm.PythonUtils.toScalaMap(self.options | {"dbtable": table}))
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options)
