@@ -15,6 +15,10 @@ from metercast.functions.naming import named
 BatchFunction = Callable[[pd.DataFrame], dict[str, Sequence]]
 
 
+def _as_array(values: Sequence, data_type: pa.DataType) -> pa.Array:
+    return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(list(values), data_type)
+
+
 def _isolating_failures(compute: BatchFunction, fields: Sequence[str]) -> BatchFunction:
     """Halve a batch that raises until only the rows at fault are left; they get null fields and an ``error``."""
 
@@ -60,7 +64,7 @@ def in_batches(
         results, places, done = [pa.nulls(1, result_type)], np.zeros(len(rows), dtype=int), 1
         for _, batch in wanted.groupby(["_alike", batch_numbers]):
             fields = compute(batch)
-            arrays = [pa.array(list(fields[field.name]), field.type) for field in result_type]
+            arrays = [_as_array(fields[field.name], field.type) for field in result_type]
             results.append(pa.StructArray.from_arrays(arrays, fields=list(result_type)))
             places[batch.index] = done + np.arange(len(batch))
             done += len(batch)
