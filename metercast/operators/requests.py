@@ -98,6 +98,13 @@ def history_before_horizon(history: DataFrame, requests: DataFrame) -> DataFrame
     return joined.where(F.col("reporting_month") < F.col("horizon_start"))
 
 
+def history_in_horizon(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """The readings that a forecast can be scored against, each with the columns of its request."""
+    day, start = F.col("reporting_month"), F.col("horizon_start")
+    joined = lookup(history, requests, ["request_id"], ["row_seq"])
+    return joined.where((day >= start) & (day < F.add_months(start, "horizon_months")))
+
+
 def with_selections(requests: DataFrame) -> DataFrame:
     """Add the arrays ``customer_ids`` and ``measure_names`` that the request's JSON texts list."""
     return requests.withColumns(

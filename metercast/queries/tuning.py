@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metercast.names import Method
 from metercast.operators import tuning
-from metercast.plans.tuning_run import best_params_table, tune_requests
+from metercast.plans.tuning_run import SeriesTuning, best_params_table, tune_requests
 from metercast.queries import sql
 from metercast.queries.inputs import requests_of, table
 from metercast.session import scratch_folder
@@ -94,3 +94,8 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every boosting candidate of the requests with a grid, cross-validated per measure; the best are saved."""
     return tune_requests(ParquetStore(spark, data_dir), _empty_best_params(spark), Method.BOOSTING)
+
+
+def series_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate on every series of the requests with a grid, over the three quarters before their horizon."""
+    return SeriesTuning(spark, scratch_folder(spark, "series-tuning")).run(ParquetStore(spark, data_dir))
