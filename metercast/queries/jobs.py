@@ -94,6 +94,15 @@ def request_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_arimax_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the tasks of the ARIMA family with regressors; one row per series and horizon month, with its model."""
+    run = request_runs.run_arimax_forecasts(ParquetStore(spark, data_dir), ParquetStore.scratch(spark))
+    series = run.series_results().withColumn("regressors", F.coalesce("regressors", F.array()))
+    rows = forecast_rows(series, regressors="regressors")
+    model = ["regressor_names", "regressors", "weights", F.col("terms").alias("coefficients")]
+    return rows.select(*_SERIES_MONTH, "status", "fitted", *model, *_OUTCOME[1:])
+
+
 def holdout_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every task's own model on the three months before its horizon, beside the baseline."""
     scored = request_runs.score_on_hold_out(ParquetStore(spark, data_dir), ParquetStore.scratch(spark))
