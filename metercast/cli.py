@@ -3,26 +3,30 @@
 import argparse
 import json
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from metercast.names import MONTHS_PER_YEAR, Method
+from metercast.names import MEASURES, MONTHS_PER_YEAR, Method
 from metercast.operators.holidays import upcoming_holidays
 from metercast.operators.pooled_models import parse_pooled_settings
 from metercast.plans import request_runs, seasonal_runs
+from metercast.plans.diagnostics_run import explain_pooled_forecasts, explain_series_forecasts
 from metercast.plans.forecast_run import ForecastRun, RunOptions, run_forecasts
 from metercast.plans.ingest import ingest_exports, log_error_events
 from metercast.plans.pooled_run import run_pooled_forecast
-from metercast.plans.tuning_run import best_params_table, tune_requests
+from metercast.plans.selection_run import select_features
+from metercast.plans.tuning_run import SeriesTuning, best_params_table, tune_requests
 from metercast.session import build_session
+from metercast.sources.batches import BatchStore, JdbcBatchStore, ParquetBatchStore
 from metercast.sources.exports import read_exports
 from metercast.sources.model_store import ModelStore
 from metercast.sources.schemas import TABLES
-from metercast.sources.stores import JdbcStore, ParquetStore, Store, no_rows
+from metercast.sources.stores import Store, no_rows
 from metercast.streaming.monitoring import ErrorCountsStream, ForecastErrorsStream, TaskIntakeStream
 from metercast.streaming.readings import MonthlyActualsStream, PodConflictsStream, SeriesHealthStream
 
@@ -38,64 +42,100 @@ MONITORING_STREAMS = {
 }
 
 
-def _store(spark: SparkSession, location: str, args: Namespace) -> Store:
+def _store(spark: SparkSession, location: str, args: Namespace) -> BatchStore:
     if not location.startswith("jdbc:"):
-        return ParquetStore(spark, location)
-    return JdbcStore(spark, location, **(json.loads(args.jdbc_config.read_text()) if args.jdbc_config else {}))
+        return ParquetBatchStore(spark, location)
+    return JdbcBatchStore(spark, location, **(json.loads(args.jdbc_config.read_text()) if args.jdbc_config else {}))
 
 
-def _stores(spark: SparkSession, args: Namespace) -> tuple[Store, Store]:
-    return _store(spark, args.input, args), _store(spark, args.output, args)
+@contextmanager
+def _stores(spark: SparkSession, args: Namespace) -> Iterator[tuple[Store, Store]]:
+    """The source and the sink of a job. With a batch id, all that the job appends is committed at the end."""
+    destination = _store(spark, args.output, args)
+    with destination.batch(args.batch_id) if args.batch_id else nullcontext(destination) as sink:
+        yield _store(spark, args.input, args), sink
 
 
 def _options(args: Namespace) -> RunOptions:
     return RunOptions(args.task_ids, args.methods, args.log_scale, args.bridge_gaps, args.error_log, args.resume)
 
 
-def _summarise(run: ForecastRun) -> None:
+def _run_tasks(spark: SparkSession, args: Namespace, job: Callable[..., ForecastRun], *more: object) -> None:
+    with _stores(spark, args) as stores:
+        run = job(*stores, _options(args), *more)
     outcomes = run.task_report().groupBy("outcome", "published").agg(F.count("*").alias("tasks"))
     outcomes.orderBy("outcome", "published").show()
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Run tasks with the method that their request names."""
-    tuned = best_params_table(spark, args.best_params).read() if args.best_params else None
-    _summarise(run_forecasts(*_stores(spark, args), _options(args), tuned))
+    by_measure = best_params_table(spark, args.best_params) if args.best_params else None
+    tuned = SeriesTuning(spark, args.series_tuning).best_params if args.series_tuning else by_measure
+    _run_tasks(spark, args, run_forecasts, tuned.read() if tuned else None)
 
 
 def forecast_selected(spark: SparkSession, args: Namespace) -> None:
     """Run tasks on the billing lines of the customers and measures that their request selects."""
-    _summarise(request_runs.run_selected_forecasts(*_stores(spark, args), _options(args)))
+    _run_tasks(spark, args, request_runs.run_selected_forecasts)
 
 
 def forecast_pooled(spark: SparkSession, args: Namespace) -> None:
     """Run tree tasks with one model per request and measure."""
-    _summarise(request_runs.run_pooled_requests(*_stores(spark, args), _options(args)))
+    _run_tasks(spark, args, request_runs.run_pooled_requests)
 
 
 def forecast_intervals(spark: SparkSession, args: Namespace) -> None:
     """Run tasks of the ARIMA family, and write 95 percent prediction intervals too."""
-    _summarise(request_runs.run_interval_forecasts(*_stores(spark, args), _options(args)))
+    _run_tasks(spark, args, request_runs.run_interval_forecasts)
+
+
+def forecast_arimax(spark: SparkSession, args: Namespace) -> None:
+    """Run tasks of the ARIMA family with the calendar, holidays and up to five earlier years as regressors."""
+    _run_tasks(spark, args, request_runs.run_arimax_forecasts)
 
 
 def scorecard(spark: SparkSession, args: Namespace) -> None:
     """Score the tasks' models on three months that they never saw, without publishing anything."""
-    request_runs.score_on_hold_out(*_stores(spark, args), _options(args))
+    with _stores(spark, args) as stores:
+        request_runs.score_on_hold_out(*stores, _options(args))
 
 
 def pooled(spark: SparkSession, args: Namespace) -> None:
     """Forecast all billed pods with one shared model per measure."""
-    source, sink = _stores(spark, args)
     settings = parse_pooled_settings(spark, args.method, args.parameters)
     saved_models = ModelStore(spark, args.models) if args.models else None
-    run_pooled_forecast(source.read("actual_data"), sink, settings, args.months, args.start, saved_models)
+    with _stores(spark, args) as (source, sink):
+        run_pooled_forecast(source.read("actual_data"), sink, settings, args.months, args.start, saved_models)
+
+
+def explain_pooled(spark: SparkSession, args: Namespace) -> None:
+    """Explain the models of the command pooled: contributions, importances and response curves."""
+    settings = parse_pooled_settings(spark, args.method, args.parameters)
+    saved_models = ModelStore(spark, args.models) if args.models else None
+    with _stores(spark, args) as (source, sink):
+        explain_pooled_forecasts(source.read("actual_data"), sink, [settings], args.months, args.start, saved_models)
+
+
+def explain_series(spark: SparkSession, args: Namespace) -> None:
+    """Explain the model of every series of the tree tasks."""
+    with _stores(spark, args) as stores:
+        explain_series_forecasts(*stores, RunOptions(args.task_ids))
+
+
+def select(spark: SparkSession, args: Namespace) -> None:
+    """Choose the features of the pooled models by cross-validation, and save the models fitted on them."""
+    parameters = {Method.FOREST: args.forest_parameters, Method.BOOSTING: args.boosting_parameters}
+    with _stores(spark, args) as (source, sink):
+        rounds = select_features(source.read("actual_data"), sink, args.methods, args.measures, parameters)
+    chosen = rounds.where("is_chosen").groupBy("method", "measure_name", "feature_count")
+    chosen.agg(F.avg("mae").alias("mae")).orderBy("method", "measure_name").show()
 
 
 def repeat(spark: SparkSession, args: Namespace) -> None:
     """Forecast and score all billed pods by repeating last year."""
-    source, sink = _stores(spark, args)
-    seasonal_runs.forecast_all_pods(source, sink, args.months)
-    seasonal_runs.score_all_pods(source, sink, args.months)
+    with _stores(spark, args) as stores:
+        seasonal_runs.forecast_all_pods(*stores, args.months)
+        seasonal_runs.score_all_pods(*stores, args.months)
 
 
 def tune(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +143,11 @@ def tune(spark: SparkSession, args: Namespace) -> None:
     tune_requests(_store(spark, args.input, args), best_params_table(spark, args.best_params), args.method)
 
 
+def tune_series(spark: SparkSession, args: Namespace) -> None:
+    """Try the tuning grids on each series' last quarters, and save its scores and best settings."""
+    SeriesTuning(spark, args.series_tuning).run(_store(spark, args.input, args), args.request_ids, args.folds)
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Type exported CSV readings and set unusable rows aside."""
     exports = read_exports(spark, args.exports, multi_line=not args.single_line)
@@ -112,7 +157,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 def errors(spark: SparkSession, args: Namespace) -> None:
     """Turn raw error events into a described error log."""
-    log_error_events(*_stores(spark, args))
+    with _stores(spark, args) as stores:
+        log_error_events(*stores)
 
 
 def holidays(spark: SparkSession, args: Namespace) -> None:
@@ -151,11 +197,13 @@ def build_parser() -> argparse.ArgumentParser:
         for name, required in stores.items():
             own.add_argument(f"--{name}", required=required, help="a folder of Parquet tables, or a jdbc: URL")
         own.add_argument("--jdbc-config", type=Path, help="a JSON file with the options and queries for a database")
+        if len(stores) == 2:
+            own.add_argument("--batch-id", help="write all tables in one commit; a batch is never written twice")
         return own
 
     months = {"type": _positive, "default": MONTHS_PER_YEAR, "help": "how many months to look ahead (default: 12)"}
 
-    for run in (forecast, forecast_selected, forecast_pooled, forecast_intervals, scorecard):
+    for run in (forecast, forecast_selected, forecast_pooled, forecast_intervals, forecast_arimax, scorecard):
         own = command(run, input=True, output=True)
         own.add_argument("--task-ids", type=int, nargs="+", help="the tasks to run (default: all)")
         own.add_argument("--methods", choices=Method.ALL, nargs="+", default=Method.ALL, help="skip other methods")
@@ -164,14 +212,26 @@ def build_parser() -> argparse.ArgumentParser:
         own.add_argument("--error-log", action=argparse.BooleanOptionalAction, default=True, help="write run_errors")
         own.add_argument("--resume", action="store_true", help="complete a run that stopped, without doubling rows")
         if run is forecast:
-            own.add_argument("--best-params", help="the folder of tuned settings to use wherever there are any")
+            tuned = own.add_mutually_exclusive_group()
+            tuned.add_argument("--best-params", help="use what tune has saved in this folder, where there is any")
+            tuned.add_argument("--series-tuning", help="use what tune-series has saved in this folder")
 
-    own = command(pooled, input=True, output=True)
-    own.add_argument("--method", choices=Method.TREE_FAMILY, required=True)
-    own.add_argument("--parameters", help="settings as a request gives them, such as (50,10,2,1,3,true)")
-    own.add_argument("--start", type=date.fromisoformat, help="the horizon's start (default: after the latest month)")
-    own.add_argument("--months", **months)
-    own.add_argument("--models", help="a folder in which models are saved and looked for")
+    for run in (pooled, explain_pooled):
+        own = command(run, input=True, output=True)
+        own.add_argument("--method", choices=Method.TREE_FAMILY, required=True)
+        own.add_argument("--parameters", help="settings as a request gives them, such as (50,10,2,1,3,true)")
+        own.add_argument("--start", type=date.fromisoformat, help="the horizon's start (default: after the last month)")
+        own.add_argument("--months", **months)
+        own.add_argument("--models", help="a folder in which models are saved and looked for")
+
+    own = command(explain_series, input=True, output=True)
+    own.add_argument("--task-ids", type=int, nargs="+", help="the tasks to explain (default: all)")
+
+    own = command(select, input=True, output=True)
+    own.add_argument("--methods", choices=Method.TREE_FAMILY, nargs="+", default=Method.TREE_FAMILY)
+    own.add_argument("--measures", choices=MEASURES, nargs="+", default=MEASURES)
+    own.add_argument("--forest-parameters", help="as a request gives them (default: (50,10,2,1,3,true))")
+    own.add_argument("--boosting-parameters", help="as a request gives them (default: (5,2,0.3,0.3,0.8))")
 
     command(repeat, input=True, output=True).add_argument("--months", **months)
 
@@ -179,6 +239,11 @@ def build_parser() -> argparse.ArgumentParser:
     own.add_argument("--method", choices=Method.TREE_FAMILY, required=True)
     own.add_argument("--best-params", required=True, help="the folder of the table of best settings")
 
+    own = command(tune_series, input=True)
+    own.add_argument("--series-tuning", required=True, help="the folder for fold scores, mean scores and settings")
+    own.add_argument("--request-ids", type=int, nargs="+", help="the requests to tune (default: all with a grid)")
+    own.add_argument("--folds", type=_positive, default=3, help="how many quarters to score (default: 3)")
+
     own = command(ingest, output=True)
     own.add_argument("--exports", required=True, help="a CSV file or a folder of them")
     own.add_argument("--single-line", action="store_true", help="no value spans lines, so large files can be split")

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from metercast.cli import main
-from metercast.sources.stores import ParquetStore
+from metercast.sources.batches import ParquetBatchStore
 from tests.building import month, numbered, readings, store
 
 
@@ -14,7 +14,8 @@ def test_holidays_are_printed_as_json(spark, capsys):
     assert json.loads(capsys.readouterr().out) == ["2027-03-21", "2027-03-22", "2027-03-26"]
 
 
-def test_forecast_runs_only_the_chosen_tasks(spark, tmp_path, capsys):
+@pytest.mark.parametrize("runs", [[[]], [["--batch-id", "january"]] * 2], ids=["appended", "one batch twice"])
+def test_forecast_runs_only_the_chosen_tasks(spark, tmp_path, capsys, runs):
     request = {"method_id": 1, "model_parameters": "(0,1,0)", "start_date": month(0), "end_date": month(0)}
     store(
         spark,
@@ -25,8 +26,9 @@ def test_forecast_runs_only_the_chosen_tasks(spark, tmp_path, capsys):
         predictive_input=numbered(row for i in (1, 2) for row in readings("p", range(12), last=-3, request_id=i)),
     )
     options = ["--task-ids", "20", "--methods", "arima", "--bridge-gaps", "--no-error-log"]
-    main(["forecast", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out"), *options])
-    sink = ParquetStore(spark, tmp_path / "out")
+    for batch in runs:
+        main(["forecast", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out"), *options, *batch])
+    sink = ParquetBatchStore(spark, tmp_path / "out")
     written = sink.read("forecasts")
     assert not sink.exists("run_errors")
     assert written.select("request_id", "month_start", "peak_kwh").collect() == [(2, month(0), 11)]
