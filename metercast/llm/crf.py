@@ -10,6 +10,7 @@ from metercast.llm.ragged import offsets_of, places
 _LEARNING_RATE = 0.3
 _PENALTY = 1.0
 _STRIDE = 256
+_BLOCK = 2048
 # A few roundings of single-precision numbers.
 _TOLERANCE = 1e-6
 
@@ -58,15 +59,18 @@ class ChainModel:
         is_bound = np.zeros(len(evidence) + 1, bool)
         is_bound[offsets_of(chains.lengths)] = True
         forward = _beliefs(evidence, transitions, is_bound)
-        backward = _beliefs(evidence[::-1].copy(), transitions.T.copy(), is_bound[::-1])[::-1]
-
-        joint = np.ones_like(forward)
-        joint[1:] = forward[:-1] @ transitions
-        joint[is_bound[:-1]] = 1
-        joint *= backward
-        scale = 1 / (joint @ np.ones(len(transitions), np.float32))[:, None]
-        expected = forward[:-1].T @ (backward[1:] * (scale[1:] * ~is_bound[1:-1, None]))
-        return joint * scale, expected * transitions
+        reversed_backward = _beliefs(emissions.take(chains.codes[::-1], axis=0), transitions.T.copy(), is_bound[::-1])
+
+        marginals, expected, ones = evidence, np.zeros(transitions.shape), np.ones(len(transitions), np.float32)
+        for first in range(0, len(evidence), _BLOCK):
+            at = np.arange(first, min(first + _BLOCK, len(evidence)))
+            before, after = forward.take(at - 1, axis=0), reversed_backward.take(~at, axis=0)
+            joint, opens = before @ transitions, np.flatnonzero(is_bound[at])
+            before[opens], joint[opens] = 0, 1
+            after /= (joint * after @ ones)[:, None]
+            marginals[first : first + _BLOCK] = joint * after
+            expected += before.T @ after
+        return marginals, expected * transitions
 
 
 def fit_chain_model(chains: Chains, labels: np.ndarray, n_labels: int, n_features: int, epochs: int) -> ChainModel:
