@@ -49,4 +49,4 @@ def contamination(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows, unchanged and repeats included, in which :func:`contamination` finds no word within ``slop``."""
-    return drop_documents(docs, search(build_index(docs), benchmark, window, slop).select(*DOCUMENT).distinct())
+    return drop_documents(docs, search(build_index(docs), benchmark, window, slop))

@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metercast.operators.skew import lookup
+from metercast.session import materialize
 
 DOCUMENT = ("doc_id", "text_key")
 
+# Spark's increasing ids hold the partition above this many bits.
+_PLACE_BITS = 33
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet tables."""
@@ -41,19 +45,46 @@ def other_columns(rows: DataFrame, without: Sequence[str] = ()) -> Column:
     return F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in names]).alias("row")
 
 
-def _by_document(docs: DataFrame) -> DataFrame:
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key()).alias("document")
-    return docs.select(key, other_columns(docs))
+def _pinned(rows: DataFrame) -> DataFrame:
+    """The rows, planned once. Otherwise each job cuts the files anew, to suit the executors that are then alive."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One row, with all its columns, per ``DOCUMENT`` key. If the ids alone show no repeat, no text is shuffled."""
-    if docs.groupBy(F.col("doc_id").cast("long")).count().where("count > 1").isEmpty():
-        return docs
-    return _by_document(docs).dropDuplicates(["document"]).select("row.*")
+def _zipped(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Two tables with equally long partitions, row beside row, as structs. PySpark's own zip would pickle each row."""
+    spark = left.sparkSession
+    pairs = left._jdf.javaRDD().zip(right._jdf.javaRDD()).rdd()
+    encoder = spark._jvm.org.apache.spark.sql.Encoders.tuple(left._jdf.encoder(), right._jdf.encoder())
+    return DataFrame(spark._jsparkSession.createDataset(pairs, encoder).toDF(), spark)
+
 
+def _verdicts(places: DataFrame, chosen: DataFrame, drop_repeats: bool) -> DataFrame:
+    """For each row ``(document, place)``, whether it ``stays``."""
+    limits = chosen.select(F.struct(*DOCUMENT).alias("document"), F.lit(-1).cast("long").alias("last_kept"))
+    if drop_repeats:
+        copies = places.groupBy("document").agg(F.min("place"), F.count("*").alias("copies"))
+        limits = limits.union(copies.where(F.col("copies") > 1).drop("copies"))
+    limits = limits.groupBy("document").agg(F.min("last_kept").alias("last_kept"))
+    stays = F.coalesce(F.col("place") <= F.col("last_kept"), F.lit(True)).alias("stays")
+    return lookup(places, limits, ["document"], ["place"], "left").select("document", "place", stays)
 
-def drop_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``DOCUMENT`` key is not in ``chosen``."""
-    keys = chosen.select(F.struct(*DOCUMENT).alias("document"))
-    return lookup(_by_document(docs), keys, ["document"], how="left_anti").select("row.*")
+
+def drop_documents(docs: DataFrame, chosen: DataFrame, drop_repeats: bool = False) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``DOCUMENT`` key is not in ``chosen``.
+
+    With ``drop_repeats`` only the first row of each document stays, in the order of the table. No text is ever
+    shuffled: keys are joined with keys, and each partition is then sent the verdicts on its own rows, in their order.
+    So ``docs`` must give its rows in the same order whenever it is read, as stored tables do; otherwise the job fails.
+    """
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key()).alias("document")
+    rows = _pinned(docs.select(key, other_columns(docs)))
+    places = materialize(rows.select("document", F.monotonically_increasing_id().alias("place")))
+    if places.isEmpty():
+        return docs
+    partition = F.shiftright("place", _PLACE_BITS).cast("int")
+    verdicts = _verdicts(places, chosen, drop_repeats).repartitionById(rows.rdd.getNumPartitions(), partition)
+    judged = _zipped(rows, verdicts.sortWithinPartitions("place")).toDF("own", "verdict")
+    is_in_step = F.col("own.document") == F.col("verdict.document")
+    disorder = F.raise_error("The documents came in another order when they were read again. Store them first.")
+    return judged.where(F.when(is_in_step, F.col("verdict.stays")).otherwise(disorder)).select("own.row.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.llm.components import smallest_reachable
-from metercast.llm.documents import DOCUMENT, distinct_documents, drop_documents, keyed
+from metercast.llm.documents import DOCUMENT, drop_documents, keyed
 from metercast.llm.fingerprints import shingles, vote
 from metercast.llm.pigeonhole import near_fingerprints
 from metercast.llm.words import per_text
@@ -56,4 +56,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the :func:`near_duplicate_groups`, even if that row repeats."""
     copies = near_duplicate_groups(docs, shingle_words, max_distance).where(~F.col("is_kept"))
-    return drop_documents(distinct_documents(docs), copies)
+    return drop_documents(docs, copies, drop_repeats=True)
