@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns of ``docs``, extra ones included, and pass nulls in them through. An empty table stays empty.
+No stage shuffles texts or cuts one short: a very long text is taken whole, in about twenty times its size of memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from metercast.session import materialize_wide
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language stands out, null and empty texts among them. Repeated rows stay.
+    """Drop what is in no learned language: other scripts, gibberish, null and empty texts. Repeated rows stay.
 
     The languages are learned from the labelled rows. Without any, only the texts that have no letter go.
     """
@@ -26,7 +27,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near copies. Null and empty texts are one group."""
+    """Keep the first row with the smallest id of each group of near copies. Null and empty texts are one group."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
