@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from metercast.functions.naming import named
 from metercast.functions.scores import SCORES
 from metercast.names import POD, REQUEST_SERIES, SERIES, Method
+from metercast.operators.deep_forest import DeepForest
 from metercast.operators.pooled_boosting import PooledBoosting
 from metercast.operators.pooled_features import pooled_features
 from metercast.operators.pooled_models import PooledForest, paired_predictions, predict, trainable_measures
@@ -115,6 +116,12 @@ def pooled_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_pooled_forecast(table(spark, data_dir, "actual_data"), ParquetStore.scratch(spark), PooledForest())
 
 
+def pooled_deep_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every pod's next year with a few trees per measure that split every node of ten rows or more."""
+    settings = DeepForest(trees=5, max_depth=None, min_split=10, feature_rule="sqrt")
+    return run_pooled_forecast(table(spark, data_dir, "actual_data"), ParquetStore.scratch(spark), settings)
+
+
 def pooled_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every pod's next year with one boosted model per measure, trained over all pods."""
     return run_pooled_forecast(table(spark, data_dir, "actual_data"), ParquetStore.scratch(spark), PooledBoosting())
