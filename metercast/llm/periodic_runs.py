@@ -193,7 +193,9 @@ def run_report(docs: DataFrame, finder: RunFinder = RunFinder()) -> DataFrame:
     def line(run: Column) -> Column:
         return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
 
-    kept_words = F.trim(F.regexp_replace(F.coalesce("collapsed", F.lit("")), f"[{WHITE_SPACE}]+", " "))
+    # Nearly every gap is a single space already, and is not worth replacing.
+    other_gaps = f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))"
+    kept_words = F.trim(F.regexp_replace(F.coalesce("collapsed", F.lit("")), other_gaps, " "))
     found = with_periodic_runs(docs.select("doc_id", "text"), finder)
     return found.withColumn("longest", F.array_min(F.transform("runs", precedence))["run"]).select(
         "doc_id",
