@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from metercast.session import is_single_machine, materialize
 
 _PIECES_PER_TASK = 4
-_VARYING_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+_SLOT_BYTES = 8
 
 
 def task_count(rows: DataFrame) -> int:
@@ -36,12 +36,26 @@ def _is_plain_scan(rows: DataFrame) -> bool:
     return step.children().isEmpty()
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row: a slot, and its content if that varies in width."""
+    content = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda total, element: total + _bytes_of(element, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    return F.coalesce(content.cast("long"), F.lit(0)) + _SLOT_BYTES
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured rather than estimated, are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    varying = [field.name for field in rows.schema if isinstance(field.dataType, _VARYING_WIDTH)]
-    lengths = [F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0)) for name in varying]
-    return limit >= 0 and (rows.select(F.sum(sum(lengths, F.lit(8 * len(rows.columns))))).first()[0] or 0) <= limit
+    row_bytes = sum(_bytes_of(rows[place], field.dataType) for place, field in enumerate(rows.schema))
+    return limit >= 0 and (rows.select(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def _hot_keys(facts: DataFrame, on: Sequence[str]) -> DataFrame:

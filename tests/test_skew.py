@@ -32,6 +32,14 @@ def test_lookup_broadcasts_only_what_it_measures_as_small(spark, facts, configur
     assert largest_share_of_hot_key(joined) < 0.4
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("20000", True), ("9000", False)])
+def test_nested_values_are_measured_by_their_types(spark, facts, configure, limit, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    value = "struct(array_repeat(id, 1000) AS `a.b`, map('k', repeat('x', 1000)) AS c, CAST(NULL AS binary) AS d)"
+    joined = lookup(facts, spark.range(1).selectExpr("id AS key", f"{value} AS value"), ["key"], ["id"], "left")
+    assert ("_salt" not in joined._jdf.queryExecution().analyzed().toString()) == is_broadcast
+
+
 def test_lookup_salts_only_the_hot_key(spark, facts, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     joined = lookup(facts, spark.range(50).toDF("key"), ["key"], ["id"]).withColumn("task", F.spark_partition_id())
