@@ -7,18 +7,17 @@ distinct question once, which also thins out hot keys, and the answers are joine
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from metercast.llm.memory import release_memory
 from metercast.llm.ragged import flat_bytes, lists
-from metercast.operators.skew import spread, task_count
+from metercast.operators.skew import task_count
 from metercast.session import scratch_folder
 
 BLOCK_BYTES = 8 << 20
@@ -32,16 +31,21 @@ _PARQUET_FOR_LARGE_ROWS = {
 }
 
 
-@contextmanager
-def _batches_of(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Have Spark hand Python batches of about ``limit`` bytes, for the jobs that start meanwhile."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, limit)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def _in_batches_of(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows in a copy of their session that hands Python about ``limit`` bytes at once. No other job is affected."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    own.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", limit)
+    own.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    own.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+
+    rows.createGlobalTempView(view)
+    moved = own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    spark.catalog.dropGlobalTempView(view)
+    return moved
 
 
 def store_blocks(
@@ -49,7 +53,8 @@ def store_blocks(
 ) -> DataFrame:
     """Have ``gather`` make one row of about every ``block_bytes`` of ``rows``, and number those as ``block``.
 
-    They are written to the shared folder, bucketed so that joins need not move them.
+    They are written to the shared folder, bucketed so that joins need not move them. There is a bucket for each core,
+    or for each input file if those are more, so that a task's share does not grow with the corpus.
     """
 
     def gather_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,11 +62,11 @@ def store_blocks(
         release_memory()
 
     spark, table = rows.sparkSession, f"blocks_{uuid.uuid4().hex}"
-    buckets = min(task_count(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    blocks = rows.mapInArrow(gather_all, schema).withColumn("block", F.monotonically_increasing_id())
-    with _batches_of(spark, block_bytes):
-        writer = blocks.write.bucketBy(buckets, "block")
-        writer.saveAsTable(table, "parquet", path=scratch_folder(spark, "blocks"), **_PARQUET_FOR_LARGE_ROWS)
+    most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(max(task_count(rows), len(rows.inputFiles())), most_buckets)
+    blocks = _in_batches_of(rows, block_bytes).mapInArrow(gather_all, schema)
+    writer = blocks.withColumn("block", F.monotonically_increasing_id()).write.bucketBy(buckets, "block")
+    writer.saveAsTable(table, "parquet", path=scratch_folder(spark, "blocks"), **_PARQUET_FOR_LARGE_ROWS)
     stored = spark.table(table)
     # Only a catalog entry can declare buckets. Once it is resolved, the files do without it.
     spark.sql(f"DROP TABLE {table}")
@@ -124,16 +129,6 @@ def send(blocks: DataFrame, write: Callable[[pa.RecordBatch], pa.Table]) -> Data
     return blocks.mapInArrow(write_all, PARCELS)
 
 
-def at_each_address(sent: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str = PARCELS) -> DataFrame:
-    """What ``handle`` makes of all parcels with the same address."""
-
-    def handle_parcels(received: pa.Table) -> pa.Table:
-        return handle(received)
-
-    # Spark counts a function's parameters, and would take the ``self`` of a method for one.
-    return spread(sent, ["address"]).groupBy("address").applyInArrow(handle_parcels, schema)
-
-
 def at_each_block(
     blocks: DataFrame, answers: DataFrame, handle: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, StructType
 from metercast.llm import blocks, bloom
 from metercast.llm.documents import other_columns
 from metercast.llm.ragged import offsets_of, places
+from metercast.llm.routes import FAN_OUT, Route
 from metercast.llm.unigrams import PSEUDO_COUNT, Vocabulary, count_tokens, sum_by_text, tokens_of
 from metercast.llm.words import Words, per_text, text_portions, word_hashes
 from metercast.session import materialize
@@ -72,15 +73,19 @@ class NgramModel:
     vocabulary: Vocabulary
 
 
-def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = bloom.BITS_PER_ENTRY) -> NgramModel:
+def train_ngram_model(
+    docs: DataFrame, order: int = 2, bits_per_entry: int = bloom.BITS_PER_ENTRY, fan_out: int = FAN_OUT
+) -> NgramModel:
     """Count all n-grams of up to ``order`` tokens in every ``text``, and store the quantised counts in a filter.
 
     Nothing is pruned: the filter grows with the corpus, by ``bits_per_entry`` for each level of each n-gram.
     Tasks count before the shuffle, so a common n-gram is no hot key, and each page is built by its own task.
+    With more than ``fan_out`` pages the counts go through relays, which does not change the filter.
     A null text counts as empty, a repeated row counts again, and an empty table gives a model that knows nothing.
     """
     vocabulary = count_tokens(docs)
     n_pages = vocabulary.n_tokens * order // _NGRAMS_PER_PAGE + 1
+    to_pages = Route(n_pages, fan_out)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +93,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = blo
                 keys = _ngram_keys(tokens_of(batch["text"][portion]), order)
                 keys, counts = np.unique(keys[keys != 0], return_counts=True)
                 records = blocks.records_of(_COUNT, len(keys), key=keys, count=counts)
-                yield from blocks.parcels(records, bloom.page_of(keys, n_pages)).to_batches()
+                yield from to_pages.parcels(records, bloom.page_of(keys, n_pages)).to_batches()
 
     def fill_page(received: pa.Table) -> pa.Table:
         records = blocks.unpack(received["parcel"], _COUNT)
@@ -98,7 +103,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2, bits_per_entry: int = blo
         return pa.table({"address": received["address"][:1], "words": [page.tobytes()]})
 
     counted = docs.select("text").mapInArrow(count_ngrams, blocks.PARCELS)
-    pages = materialize(blocks.at_each_address(counted, fill_page, "address long, words binary"))
+    pages = materialize(to_pages.at_each_address(counted, _COUNT, fill_page, "address long, words binary"))
     return NgramModel(pages, n_pages, order, vocabulary)
 
 
@@ -113,24 +118,25 @@ def _gather_filter(model: NgramModel) -> bloom.LogFrequencyFilter:
     return bloom.LogFrequencyFilter(words, offsets)
 
 
-def _score_at_the_pages(docs: DataFrame, model: NgramModel, smoothing: _Smoothing) -> DataFrame:
+def _score_at_the_pages(docs: DataFrame, model: NgramModel, smoothing: _Smoothing, fan_out: int) -> DataFrame:
     """Leave the filter where it is: each block of texts sends its distinct keys there and gets their levels back."""
     n_pages = model.n_pages
     rows = docs.select(other_columns(docs, ["text", "score"]), "text")
     stored = blocks.store_text_blocks(rows, blocks.BLOCK_BYTES)
+    to_pages, to_blocks = Route(n_pages, fan_out), Route.to_blocks(stored, fan_out)
 
     def ask(block: pa.RecordBatch) -> pa.Table:
         keys = _ngram_keys(tokens_of(blocks.elements(block).field("text")), smoothing.order)
         keys = np.sort(pc.unique(keys.ravel()).to_numpy())
         questions = blocks.records_of(_QUESTION, len(keys), key=keys, block=block["block"][0].as_py())
-        return blocks.parcels(questions, bloom.page_of(keys, n_pages))
+        return to_pages.parcels(questions, bloom.page_of(keys, n_pages))
 
     def answer(address: tuple[pa.Scalar], page: pa.Table, received: pa.Table) -> pa.Table:
         questions = blocks.unpack(received["parcel"], _QUESTION)
         words = np.frombuffer(page["words"][0].as_py() if len(page) else bytes(8), np.uint64)
         levels = bloom.LogFrequencyFilter(words, offsets_of([len(words)])).levels(questions["key"])
         answers = blocks.records_of(_ANSWER, len(levels), page=address[0].as_py(), level=levels)
-        return blocks.parcels(answers, questions["block"])
+        return to_blocks.parcels(answers, questions["block"])
 
     def score_block(block: pa.Table, received: pa.Table) -> pa.Table:
         answers, texts = blocks.unpack(received["parcel"], _ANSWER), blocks.elements(block)
@@ -139,15 +145,20 @@ def _score_at_the_pages(docs: DataFrame, model: NgramModel, smoothing: _Smoothin
         scores = smoothing.scores(texts.field("text"), lambda keys: in_key_order[np.argsort(np.argsort(keys))])
         return pa.Table.from_struct_array(texts).append_column("score", scores)
 
-    questions = blocks.send(stored, ask).groupBy("address")
-    answers = model.pages.groupBy("address").cogroup(questions).applyInArrow(answer, blocks.PARCELS)
+    questions = to_pages.grouped(to_pages.delivered(blocks.send(stored, ask), _QUESTION))
+    answers = to_pages.grouped(model.pages).cogroup(questions).applyInArrow(answer, blocks.PARCELS)
+    answers = to_blocks.delivered(answers, _ANSWER)
     scored = blocks.at_each_block(stored, answers, score_block, rows.schema.toNullable().add("score", DoubleType()))
     in_order = StructType([*docs.drop("score").schema]).add("score", DoubleType()).toNullable()
     return scored.select("row.*", "text", "score").to(in_order)
 
 
 def with_ngram_scores(
-    docs: DataFrame, model: NgramModel, prior_weight: float = 2000.0, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    model: NgramModel,
+    prior_weight: float = 2000.0,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add or replace ``score``, the model's log10 probability of the whole ``text`` with its end token.
 
@@ -156,14 +167,14 @@ def with_ngram_scores(
     seen, so the scores are close to those of exact counts but lean to the high side.
 
     The filter is measured, and broadcast if it has at most ``broadcast_bytes``. A larger one stays distributed
-    and the probes travel to it. The scores are the same either way.
+    and the probes travel to it, through relays beyond ``fan_out`` pages or blocks. The scores are the same either way.
 
     There is one result per row, repeated or not, and none for an empty table. A null or empty text has only its
     end token. A model that knows nothing scores 0. All other columns pass through with their nulls.
     """
     smoothing = _Smoothing(model.order, prior_weight, model.vocabulary.smoothed_total)
     if (model.pages.agg(F.sum(F.octet_length("words"))).first()[0] or 0) > broadcast_bytes:
-        return _score_at_the_pages(docs, model, smoothing)
+        return _score_at_the_pages(docs, model, smoothing, fan_out)
     shipped = docs.sparkSession.sparkContext.broadcast(vars(_gather_filter(model)))
 
     def score(texts: pa.Array) -> pa.Array:

@@ -26,6 +26,7 @@ from metercast.llm import blocks
 from metercast.llm.anchors import Anchoring, Runs
 from metercast.llm.documents import other_columns, whole_text
 from metercast.llm.ragged import flat_bytes, lists, merge_spans, offsets_of, portions, structs
+from metercast.llm.routes import FAN_OUT, Route
 from metercast.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from metercast.session import materialize
 
@@ -59,13 +60,16 @@ class _Search:
 
     anchoring: Anchoring
     crowded_anchor: int
+    to_shards: Route
+    to_blocks: Route
 
     @property
     def _width(self) -> int:
         return self.anchoring.length + self.anchoring.choices
 
     @property
-    def _excerpt_layout(self) -> np.dtype:
+    def excerpt_layout(self) -> np.dtype:
+        """An excerpt as it travels, with where it comes from."""
         origin = [("doc_id", "i8"), ("block", "i8"), ("number", "i4")]
         return np.dtype([*origin, ("route", "u2"), ("bytes", "u1", self._width)])
 
@@ -74,7 +78,7 @@ class _Search:
         runs = self.anchoring.runs(*flat_bytes(blocks.elements(block).field("text")))
         keys, counts = np.unique(runs.keys, return_counts=True)
         records = blocks.records_of(_ANCHOR_COUNT, len(keys), key=keys, count=counts, block=block["block"][0].as_py())
-        return blocks.parcels(records, keys >> 32)
+        return self.to_shards.parcels(records, keys >> 32)
 
     def find_shared_anchors(self, received: pa.Table) -> pa.Table:
         """At a shard: tell each block which of its anchors occur more than once in the corpus."""
@@ -83,7 +87,7 @@ class _Search:
         totals = np.bincount(anchors, records["count"])[anchors]
         shared, is_crowded = records[totals > 1], totals[totals > 1] > self.crowded_anchor
         answers = blocks.records_of(_SHARED_ANCHOR, len(shared), key=shared["key"], is_crowded=is_crowded)
-        return blocks.parcels(answers, shared["block"])
+        return self.to_blocks.parcels(answers, shared["block"])
 
     def _excerpts(self, rows: pa.StructArray, answers: pa.Table) -> Iterator[tuple[Runs, np.ndarray, np.ndarray]]:
         """The runs of a block that have shared anchors, a portion at a time, with their excerpts and document ids."""
@@ -110,8 +114,8 @@ class _Search:
             _, examples, first_ids = _distinct(excerpts, doc_ids)
             keys, numbers = runs.keys[examples], count + np.arange(len(examples))
             origin = {"doc_id": first_ids, "block": block["block"][0].as_py(), "number": numbers}
-            records = blocks.records_of(self._excerpt_layout, len(keys), **origin, route=keys, bytes=excerpts[examples])
-            sent.append(blocks.parcels(records, keys >> 32))
+            records = blocks.records_of(self.excerpt_layout, len(keys), **origin, route=keys, bytes=excerpts[examples])
+            sent.append(self.to_shards.parcels(records, keys >> 32))
             count += len(examples)
         return pa.concat_tables(sent).combine_chunks()
 
@@ -133,7 +137,7 @@ class _Search:
 
     def judge_excerpts(self, received: pa.Table) -> pa.Table:
         """At a shard: tell each block which windows of its excerpts a document with a smaller id holds."""
-        records = blocks.unpack(received["parcel"], self._excerpt_layout)
+        records = blocks.unpack(received["parcel"], self.excerpt_layout)
         by_route, sizes = np.argsort(records["route"], kind="stable"), np.unique_counts(records["route"]).counts
         bounds, repeated = offsets_of(sizes), np.zeros(len(records), np.int64)
         for routes in portions(sizes, _EXCERPTS_PER_SUFFIX_ARRAY):
@@ -144,7 +148,7 @@ class _Search:
             repeated[chosen] = is_repeated @ (1 << np.arange(self.anchoring.choices))
         hit = np.flatnonzero(repeated)
         verdicts = blocks.records_of(_VERDICT, len(hit), number=records["number"][hit], repeated_windows=repeated[hit])
-        return blocks.parcels(verdicts, records["block"][hit])
+        return self.to_blocks.parcels(verdicts, records["block"][hit])
 
     def _repeated_windows(self, rows: pa.StructArray, size: int, answers: pa.Table) -> np.ndarray:
         """Whether the window at each position of a block is held by a document with a smaller id."""
@@ -190,6 +194,7 @@ def remove_repeated_passages(
     min_length: int = MIN_LENGTH,
     block_bytes: int = blocks.BLOCK_BYTES,
     crowded_anchor: int = CROWDED_ANCHOR,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every UTF-8 byte covered by ``min_length`` bytes that a document with a smaller ``doc_id`` also has.
 
@@ -197,7 +202,8 @@ def remove_repeated_passages(
     end exclusive, as long as possible) and ``kept``, the remaining bytes; columns of these names are replaced.
     ``kept`` is binary, since a cut may fall inside a character. Passages are judged on the input, never cross
     documents, and may repeat within the document that has them first. ``block_bytes`` and ``crowded_anchor``,
-    the count from which an anchor's windows are spread over all shards, do not change the result.
+    the count from which an anchor's windows are spread over all shards, do not change the result. Nor does ``fan_out``,
+    the number of shards or blocks beyond which parcels go through relays.
 
     Null and short texts lose nothing. Rows with equal ids, repeated rows among them, take nothing from each
     other, and a null id comes after all others. An empty table gives no rows.
@@ -208,11 +214,15 @@ def remove_repeated_passages(
     rows = docs.select(F.col("doc_id").cast("long"), whole_text(), other_columns(docs, ["text", *result.names]))
     stored = blocks.store_text_blocks(rows, block_bytes)
     shards = (stored.agg(F.sum("n_bytes")).first()[0] or 0) // block_bytes + 1
-    search = _Search(Anchoring(min_length, shards), crowded_anchor)
+    to_shards, to_blocks = Route(shards, fan_out), Route.to_blocks(stored, fan_out)
+    search = _Search(Anchoring(min_length, shards), crowded_anchor, to_shards, to_blocks)
 
-    shared = materialize(blocks.at_each_address(blocks.send(stored, search.count_anchors), search.find_shared_anchors))
+    anchors = blocks.send(stored, search.count_anchors)
+    shared = to_shards.at_each_address(anchors, _ANCHOR_COUNT, search.find_shared_anchors)
+    shared = materialize(to_blocks.delivered(shared, _SHARED_ANCHOR))
     excerpts = blocks.at_each_block(stored, shared, search.send_excerpts, blocks.PARCELS)
-    verdicts = blocks.at_each_address(excerpts, search.judge_excerpts)
+    verdicts = to_shards.at_each_address(excerpts, search.excerpt_layout, search.judge_excerpts)
+    verdicts = to_blocks.delivered(verdicts, _VERDICT)
     answers = shared.withColumn("is_verdict", F.lit(False)).union(verdicts.withColumn("is_verdict", F.lit(True)))
     cut = blocks.at_each_block(stored, answers, search.cut, StructType([rows.schema["row"], *result]).toNullable())
     return cut.select("row.*", *result.names)

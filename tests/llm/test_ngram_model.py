@@ -76,6 +76,16 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatc
     assert_extras_kept(broadcast)
 
 
+def test_relays_change_neither_the_filter_nor_the_scores(spark, monkeypatch):
+    monkeypatch.setattr("metercast.llm.ngram_model._NGRAMS_PER_PAGE", 500)
+    monkeypatch.setattr("metercast.llm.blocks.BLOCK_BYTES", 1500)
+    docs = documents(spark, sentences(0, 40))
+    direct, relayed = train_ngram_model(docs), train_ngram_model(docs, fan_out=4)
+    assert direct.n_pages > 4 and sorted(relayed.pages.collect()) == sorted(direct.pages.collect())
+    found = records(with_ngram_scores(docs, relayed, broadcast_bytes=0, fan_out=4))
+    assert bag(found) == bag(records(with_ngram_scores(docs, direct)))
+
+
 def test_empty_tables(spark):
     model = train_ngram_model(documents(spark, []))
     assert unigram_scores(with_ngram_scores(documents(spark, []), model), model.vocabulary).count() == 0

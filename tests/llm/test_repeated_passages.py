@@ -47,6 +47,15 @@ def test_shards_and_crowded_anchors_do_not_change_the_result(spark, length, bloc
     assert outcome(found) == bag(plain.without_repeats(rows, length))
 
 
+def test_relays_do_not_change_the_result(spark):
+    draw = random.Random(1)
+    phrases = ["".join(draw.choices("abcé", k=draw.randint(20, 70))) for _ in range(60)]
+    rows = [(doc_id, "".join(draw.choices(phrases, k=draw.randint(0, 6)))) for doc_id in range(100)]
+    found = records(remove_repeated_passages(documents(spark, rows), block_bytes=2500, fan_out=4))
+    assert sum(row["n_bytes"] for row in found) > 4 * 2500
+    assert outcome(found) == bag(plain.without_repeats(rows, 50))
+
+
 def test_long_uniform_texts_span_many_portions(spark):
     rows = [(1, "z" * 300_000), (2, "y" + "z" * 200_000 + "y"), (3, "z" * 49)]
     found = records(remove_repeated_passages(documents(spark, rows, partitions=1)))
