@@ -108,15 +108,41 @@ class ParquetBatchStore(ParquetStore, BatchStore):
     The commit is the creation of one empty file, which is atomic on object stores too. Should two publishers commit
     the same batch at once, readers take only one of them. Nothing is deleted: the files of attempts that were never
     committed are left to the storage's retention rules.
+
+    Every ``SUMMARY_INTERVAL`` commits, all manifests are copied into one summary, so that a reader opens only that
+    and the later ones. A summary never decides what is committed, so a stale or missing one only costs time.
     """
 
+    SUMMARY_INTERVAL = 16
+
     def _commits(self) -> dict[str, str]:
         names = files.child_names(self.spark, f"{self.folder}/commits")
         return {name.partition(".")[0]: name for name in reversed(names)}
 
+    def _read_json(self, name: str) -> list | dict:
+        return json.loads(files.read_bytes(self.spark, f"{self.folder}/manifests/{name}"))
+
+    def _announce(self, markers: str, name: str, content: list | dict) -> None:
+        """Write ``content``, and only then the empty file among the ``markers`` by which readers find it."""
+        files.write_bytes(self.spark, f"{self.folder}/manifests/{name}", json.dumps(content).encode())
+        files.touch(self.spark, f"{self.folder}/{markers}/{name}")
+
+    def _latest_summary(self) -> dict[str, list]:
+        names = files.child_names(self.spark, f"{self.folder}/summaries")
+        return self._read_json(names[-1]) if names else {}
+
+    def _manifests(self, summary: Mapping[str, list]) -> dict[str, list]:
+        return {own: summary[own] if own in summary else self._read_json(own) for own in self._commits().values()}
+
+    def _summarise_if_due(self) -> None:
+        summary = self._latest_summary()
+        if len(self._commits()) - len(summary) >= self.SUMMARY_INTERVAL:
+            manifests = self._manifests(summary)
+            self._announce("summaries", f"{len(manifests):012}.{uuid.uuid4().hex}", manifests)
+
     def _committed_folders(self) -> list[tuple[str, str]]:
-        manifests = (files.read_bytes(self.spark, f"{self.folder}/manifests/{own}") for own in self._commits().values())
-        return [(table, self._staged(name)) for manifest in manifests for table, name in json.loads(manifest)]
+        manifests = self._manifests(self._latest_summary()).values()
+        return [(table, self._staged(name)) for manifest in manifests for table, name in manifest]
 
     def _staged(self, name: str) -> str:
         return f"{self.folder}/batches/{name}"
@@ -156,9 +182,10 @@ class ParquetBatchStore(ParquetStore, BatchStore):
         return name
 
     def _commit(self, batch_id: str, writes: Sequence[Write]) -> None:
-        manifest, name = [(write.table, self._sealed(write)) for write in writes], f"{batch_id}.{uuid.uuid4().hex}"
-        files.write_bytes(self.spark, f"{self.folder}/manifests/{name}", json.dumps(manifest).encode())
-        files.touch(self.spark, f"{self.folder}/commits/{name}")
+        manifest = [(write.table, self._sealed(write)) for write in writes]
+        # The commit comes last, so that an error always means that nothing was published.
+        self._summarise_if_due()
+        self._announce("commits", f"{batch_id}.{uuid.uuid4().hex}", manifest)
 
 
 class JdbcBatchStore(JdbcStore, BatchStore):

@@ -12,7 +12,8 @@ from tests.odd_tables import write_with_odd_rows
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A task that fails is tried once more, as on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         # On tiny tables, compiling takes longer than running.

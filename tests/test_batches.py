@@ -3,8 +3,10 @@
 import uuid
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from metercast.sources import files
 from metercast.sources.batches import IncompleteBatchError, JdbcBatchStore, ParquetBatchStore
 from tests.building import month, table
 
@@ -53,6 +55,42 @@ def test_retries_failures_and_repeats_leave_each_row_once(spark, destination, mo
     assert seen(destination) == [[0, 1, 1, 1, 2, 2, 2], [1, 1, 1, 2, 2, 2]]
 
 
+def test_a_task_that_dies_after_writing_and_is_run_again_leaves_each_row_once(spark, destination, monkeypatch):
+    stage, staged_counts, is_database = destination.stage, [], isinstance(destination, JdbcBatchStore)
+    if is_database:
+        # Each row is committed at once, so the rows of the failed attempt stay in the staging table.
+        destination.options |= {"isolationLevel": "NONE", "batchsize": "1"}
+
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The task died")
+
+    def staging(write, rows):
+        stage(write, rows.coalesce(1).mapInArrow(dying_once, rows.schema))
+        if is_database:
+            staged_counts.append(destination.query(f"SELECT * FROM {write.name}").count())
+
+    monkeypatch.setattr(destination, "stage", staging)
+    destination.publish("first", results(spark, 1))
+    assert seen(destination) == [[1, 1, 1]] * 2
+    assert staged_counts == ([6, 6] if is_database else [])
+
+
+def test_a_reader_opens_few_files_however_many_batches_there_are(spark, tmp_path, monkeypatch):
+    destination = ParquetBatchStore(spark, tmp_path)
+    for batch_id in range(40):
+        destination.publish(batch_id, results(spark, batch_id) if batch_id in (0, 20, 39) else {})
+    # A summary whose writer stopped halfway has no marker.
+    (tmp_path / "manifests" / "000000000040.torn").write_text("{")
+    assert seen(destination) == [[0] * 3 + [20] * 3 + [39] * 3] * 2
+
+    opened, read_bytes = [], files.read_bytes
+    monkeypatch.setattr(files, "read_bytes", lambda session, path: opened.append(path) or read_bytes(session, path))
+    destination.read_together(*TABLES)
+    assert len(opened) == 1 + 40 % destination.SUMMARY_INTERVAL
+
+
 def test_a_batch_that_lost_rows_shows_none_of_its_tables(spark, destination, monkeypatch):
     stage = destination.stage
 
