@@ -1,5 +1,7 @@
 """Whole jobs as queries. Each writes its tables to a new place in the shared folder and returns what it did."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from metercast.operators.tuning import TUNED_SETTINGS, TUNING_KEY, saved_value
 from metercast.plans import ingest, request_runs, seasonal_runs
 from metercast.plans.forecast_run import RunOptions, run_forecasts
 from metercast.plans.pooled_run import run_pooled_forecast
-from metercast.plans.tuning_run import best_params_table, tune_requests
+from metercast.plans.tuning_run import SeriesTuning, best_params_table, tune_requests
 from metercast.queries import sql
 from metercast.queries.inputs import monthly, table
 from metercast.session import materialize, scratch_folder
@@ -73,17 +75,33 @@ def request_pooled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_rows(run.series_results()).select(*_SERIES_MONTH, "status", "feature_rows", "stale", *_OUTCOME)
 
 
+def _run_tuned(source: ParquetStore, best_params: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Run the tree tasks with the settings saved for each ``key``, and show those beside the forecasts."""
+    saved, options = materialize(best_params), RunOptions(methods=Method.TREE_FAMILY)
+    run = run_forecasts(source, ParquetStore.scratch(source.spark), options, tuned=saved)
+
+    winner = {"tuned": F.col("best_params").isNotNull()} | {name: saved_value(name) for name in TUNED_SETTINGS}
+    series = lookup(run.series_results(), saved, key, POD, "left")
+    return forecast_rows(series).select(*_SERIES_MONTH, "method", *named(winner), "status", *_OUTCOME)
+
+
 def tuned_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the tree requests that ask for it and save the winners; then run the tree tasks with what was saved."""
     source, best_params = ParquetStore(spark, data_dir), best_params_table(spark, scratch_folder(spark, "best-params"))
     for method in Method.TREE_FAMILY:
         tune_requests(source, best_params, method)
-    saved = materialize(best_params.read())
-    run = run_forecasts(source, ParquetStore.scratch(spark), RunOptions(methods=Method.TREE_FAMILY), tuned=saved)
+    return _run_tuned(source, best_params.read(), TUNING_KEY)
 
-    winner = {"tuned": F.col("best_params").isNotNull()} | {name: saved_value(name) for name in TUNED_SETTINGS}
-    series = lookup(run.series_results(), saved, TUNING_KEY, POD, "left")
-    return forecast_rows(series).select(*_SERIES_MONTH, "method", *named(winner), "status", *_OUTCOME)
+
+def series_tuned_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune each series of the requests with a grid on its own past; then run the tree tasks with what was saved.
+
+    There is one row per series and horizon month. A series without a winner keeps its request's settings,
+    and its own are null.
+    """
+    source, tuning = ParquetStore(spark, data_dir), SeriesTuning(spark, scratch_folder(spark, "series-tuning"))
+    tuning.run(source)
+    return _run_tuned(source, tuning.best_params.read(), REQUEST_SERIES)
 
 
 def request_intervals_job(spark: SparkSession, data_dir: str) -> DataFrame:
