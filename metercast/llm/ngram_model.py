@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from metercast.llm import blocks, bloom
 from metercast.llm.documents import other_columns
+from metercast.llm.memory import release_memory
 from metercast.llm.ragged import offsets_of, places
 from metercast.llm.routes import FAN_OUT, Route
 from metercast.llm.unigrams import PSEUDO_COUNT, Vocabulary, count_tokens, sum_by_text, tokens_of
@@ -87,13 +88,17 @@ def train_ngram_model(
     n_pages = vocabulary.n_tokens * order // _NGRAMS_PER_PAGE + 1
     to_pages = Route(n_pages, fan_out)
 
+    def counts_of(texts: pa.Array) -> pa.Table:
+        keys = _ngram_keys(tokens_of(texts), order)
+        keys, counts = np.unique(keys[keys != 0], return_counts=True)
+        records = blocks.records_of(_COUNT, len(keys), key=keys, count=counts)
+        return to_pages.parcels(records, bloom.page_of(keys, n_pages))
+
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for portion in text_portions(batch["text"], blocks.BLOCK_BYTES):
-                keys = _ngram_keys(tokens_of(batch["text"][portion]), order)
-                keys, counts = np.unique(keys[keys != 0], return_counts=True)
-                records = blocks.records_of(_COUNT, len(keys), key=keys, count=counts)
-                yield from to_pages.parcels(records, bloom.page_of(keys, n_pages)).to_batches()
+                yield from counts_of(batch["text"][portion]).to_batches()
+        release_memory()
 
     def fill_page(received: pa.Table) -> pa.Table:
         records = blocks.unpack(received["parcel"], _COUNT)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from metercast.llm import blocks
+from metercast.llm.memory import release_memory
 from metercast.operators.skew import task_count
 
 # No relay is needed for up to 32 GB of blocks, and one is enough for 128 TB.
@@ -91,9 +92,10 @@ class Route:
         """What ``handle`` makes of all parcels that are delivered to the same address."""
 
         def handle_parcels(received: pa.Table) -> pa.Table:
-            return handle(received)
+            result = handle(received)
+            release_memory()
+            return result
 
-        # Spark counts a function's parameters, and would take the ``self`` of a method for one.
         return self.grouped(self.delivered(sent, layout)).applyInArrow(handle_parcels, schema)
 
 

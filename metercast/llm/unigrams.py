@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metercast.llm.documents import other_columns
+from metercast.llm.memory import release_memory
 from metercast.llm.ragged import lists, offsets_of, structs
 from metercast.llm.words import Words, most_frequent, per_text, split_words, text_portions
 from metercast.operators.skew import lookup
@@ -59,6 +60,7 @@ def count_tokens(docs: DataFrame) -> Vocabulary:
             for portion in text_portions(batch["text"]):
                 tokens = tokens_of(batch["text"][portion])
                 yield pa.record_batch({"word": tokens.distinct, "count": np.bincount(tokens.codes)})
+        release_memory()
 
     partial = docs.select("text").mapInArrow(count_all, "word string, count long")
     counts = materialize_wide(partial.groupBy("word").agg(F.sum("count").alias("count")))
