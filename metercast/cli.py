@@ -12,10 +12,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from metercast.names import MEASURES, MONTHS_PER_YEAR, Method
+from metercast.operators.deep_forest import DeepForest
 from metercast.operators.holidays import upcoming_holidays
 from metercast.operators.pooled_models import parse_pooled_settings
 from metercast.plans import request_runs, seasonal_runs
-from metercast.plans.diagnostics_run import explain_pooled_forecasts, explain_series_forecasts
+from metercast.plans.diagnostics_run import explain_deep_forests, explain_pooled_forecasts, explain_series_forecasts
 from metercast.plans.forecast_run import ForecastRun, RunOptions, run_forecasts
 from metercast.plans.ingest import ingest_exports, log_error_events
 from metercast.plans.pooled_run import run_pooled_forecast
@@ -116,6 +117,16 @@ def explain_pooled(spark: SparkSession, args: Namespace) -> None:
         explain_pooled_forecasts(source.read("actual_data"), sink, [settings], args.months, args.start, saved_models)
 
 
+def explain_deep(spark: SparkSession, args: Namespace) -> None:
+    """Explain pooled forests too large for explain-pooled: importances and response curves, but no contributions."""
+    settings = parse_pooled_settings(spark, Method.FOREST, args.parameters)
+    if not isinstance(settings, DeepForest):
+        raise SystemExit("A forest with these settings is grown in one piece; use explain-pooled.")
+    saved = ModelStore(spark, args.models) if args.models else None
+    with _stores(spark, args) as (source, sink):
+        explain_deep_forests(source.read("actual_data"), sink, settings, args.months, args.start, saved, args.shuffles)
+
+
 def explain_series(spark: SparkSession, args: Namespace) -> None:
     """Explain the model of every series of the tree tasks."""
     with _stores(spark, args) as stores:
@@ -216,9 +227,12 @@ def build_parser() -> argparse.ArgumentParser:
             tuned.add_argument("--best-params", help="use what tune has saved in this folder, where there is any")
             tuned.add_argument("--series-tuning", help="use what tune-series has saved in this folder")
 
-    for run in (pooled, explain_pooled):
+    for run in (pooled, explain_pooled, explain_deep):
         own = command(run, input=True, output=True)
-        own.add_argument("--method", choices=Method.TREE_FAMILY, required=True)
+        if run is explain_deep:
+            own.add_argument("--shuffles", type=_positive, default=1, help="shuffles of each feature (default: 1)")
+        else:
+            own.add_argument("--method", choices=Method.TREE_FAMILY, required=True)
         own.add_argument("--parameters", help="settings as a request gives them, such as (50,10,2,1,3,true)")
         own.add_argument("--start", type=date.fromisoformat, help="the horizon's start (default: after the last month)")
         own.add_argument("--months", **months)

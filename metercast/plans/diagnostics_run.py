@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from metercast.names import MONTHS_PER_YEAR, POD_MONTH, Method
 from metercast.operators import series_diagnostics
+from metercast.operators.deep_forest import DeepForest
 from metercast.operators.measures import stack_measures
+from metercast.operators.parted_diagnostics import PartedExplainer, PartedModels
 from metercast.operators.pooled_boosting import PooledBoosting
 from metercast.operators.pooled_diagnostics import Explainer
 from metercast.operators.pooled_features import pooled_features
@@ -28,13 +30,21 @@ from metercast.plans.publishing import Publisher
 from metercast.session import concurrently, materialize_wide
 from metercast.sources.model_store import ModelStore
 from metercast.sources.schemas import TABLES
-from metercast.sources.stores import Store
+from metercast.sources.stores import Store, no_rows
 
 
 def _append_all(sink: Store, tables: dict[str, DataFrame]) -> None:
     concurrently(sink.spark, lambda name: sink.append(name, tables[name]), list(tables))
 
 
+def _explained_rows(test: DataFrame, columns: Sequence[str], settings: Sequence[PooledSettings]) -> DataFrame:
+    """The test rows once for each method and each measure that has a value."""
+    vectors = test.withColumn("features", F.array(*columns))
+    rows = stack_measures(vectors, [*POD_MONTH, "features"], lambda measure: {"actual": F.col(measure)})
+    each_method = F.explode(F.lit([own.method for own in settings]))
+    return rows.where(F.col("actual").isNotNull()).withColumn("method", each_method)
+
+
 def explain_models(models: DataFrame, rows: DataFrame, sink: Store) -> DataFrame:
     """Explain a table of pooled ``models`` on ``rows``, write what is found, and return the rows' contributions.
 
@@ -73,11 +83,41 @@ def explain_pooled_forecasts(
     fitted = {(own.method, name): found[name] for own, found in zip(settings, by_method) for name in measures}
     exported = concurrently(spark, lambda model: tree_model_of(spark, model), list(fitted.values()))
     sink.append("pooled_models", models := model_table(spark, dict(zip(fitted, exported)), features.columns))
+    return explain_models(models, _explained_rows(test, features.columns, settings), sink)
 
-    vectors = test.withColumn("features", F.array(*features.columns))
-    rows = stack_measures(vectors, [*POD_MONTH, "features"], lambda measure: {"actual": F.col(measure)})
-    each_method = F.explode(F.lit([own.method for own in settings]))
-    return explain_models(models, rows.where(F.col("actual").isNotNull()).withColumn("method", each_method), sink)
+
+def explain_deep_forests(
+    lines: DataFrame,
+    sink: Store,
+    settings: DeepForest,
+    horizon_months: int = MONTHS_PER_YEAR,
+    horizon_start: date | None = None,
+    saved_models: ModelStore | None = None,
+    shuffles: int = 1,
+) -> DataFrame:
+    """Train, or load, the pooled job's forests of any size, and explain them on its test rows while they stay in parts.
+
+    Appends to ``pooled_importances``, which is also returned, ``pooled_dependence`` and ``pooled_row_curves``. Each
+    feature is shuffled ``shuffles`` times. There are no contributions, so ``mean_abs_shap`` is null.
+    """
+    spark, features = lines.sparkSession, pooled_features(lines, horizon_months, horizon_start)
+    split = split_pooled(features.labelled)
+    train, test = (split.where(F.col("split") == part) for part in ("train", "test"))
+    measures, obtain = trainable_measures(features, split), saved_models.load_or_train if saved_models else train_models
+    written = "pooled_importances", "pooled_dependence", "pooled_row_curves"
+    found = {name: no_rows(spark, TABLES[name]) for name in written}
+    if measures:
+        models = PartedModels.of(spark, obtain(train, features.columns, measures, settings), features.columns)
+        explainer = PartedExplainer.of(models, _explained_rows(test, features.columns, [settings]), POD_MONTH)
+        importances = explainer.importances(shuffles).withColumn("mean_abs_shap", F.lit(None).cast("double"))
+        grids = explainer.grids()
+        found = {
+            "pooled_importances": materialize_wide(importances),
+            "pooled_dependence": explainer.partial_dependence(grids),
+            "pooled_row_curves": explainer.individual_curves(grids),
+        }
+    _append_all(sink, found)
+    return found["pooled_importances"].select(*TABLES["pooled_importances"])
 
 
 def explain_series_forecasts(source: Store, sink: Store, options: RunOptions = RunOptions()) -> DataFrame:

@@ -134,10 +134,12 @@ def pooled_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_pooled_forecast(table(spark, data_dir, "actual_data"), ParquetStore.scratch(spark), PooledForest())
 
 
+FEW_DEEP_TREES = DeepForest(trees=5, max_depth=None, min_split=10, feature_rule="sqrt")
+
+
 def pooled_deep_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every pod's next year with a few trees per measure that split every node of ten rows or more."""
-    settings = DeepForest(trees=5, max_depth=None, min_split=10, feature_rule="sqrt")
-    return run_pooled_forecast(table(spark, data_dir, "actual_data"), ParquetStore.scratch(spark), settings)
+    return run_pooled_forecast(table(spark, data_dir, "actual_data"), ParquetStore.scratch(spark), FEW_DEEP_TREES)
 
 
 def pooled_boosted_job(spark: SparkSession, data_dir: str) -> DataFrame:
