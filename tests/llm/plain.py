@@ -91,7 +91,7 @@ def unigram_score(text: str | None, counts: Counter) -> tuple[int, int, float]:
 def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
-    found = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in re.finditer(assignment, text, re.ASCII | re.IGNORECASE) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
