@@ -87,3 +87,11 @@ def test_a_resent_error_counts_once_in_its_clock_hour(spark, tmp_path, configure
     deliver(job, [event] * 3, "errors")
     counts = deliver(job, [event, event | {"error_id": 2}], *job.keys, "errors")
     assert counts == [(datetime(2026, 3, 8, 2), "critical", "unknown", 2)]
+
+
+def test_streams_look_up_tables_that_are_too_large_to_broadcast(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    run = {"request_id": 1, "written_at": datetime(2025, 1, 1)}
+    tables = store(spark, tmp_path, forecast_archive=readings("a", [10], **run))
+    job = ForecastErrorsStream(spark, tmp_path / "inbox", tmp_path, tables)
+    assert deliver(job, readings("a", [2]) * 2 + readings("b", [1]), "pairs", "actual_kwh", "mae") == [(1, 4, 6)]
