@@ -95,3 +95,9 @@ def test_streams_look_up_tables_that_are_too_large_to_broadcast(spark, tmp_path,
     tables = store(spark, tmp_path, forecast_archive=readings("a", [10], **run))
     job = ForecastErrorsStream(spark, tmp_path / "inbox", tmp_path, tables)
     assert deliver(job, readings("a", [2]) * 2 + readings("b", [1]), "pairs", "actual_kwh", "mae") == [(1, 4, 6)]
+
+
+def test_a_batch_writes_one_file_to_each_bucket(spark, tmp_path):
+    job = SeriesHealthStream(spark, tmp_path / "inbox", tmp_path)
+    assert len(deliver(job, [row for pod in range(20) for row in readings(f"p{pod}", range(12))], "pod_id")) == 20
+    assert {len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.glob("monthly/version=*/bucket=*")} == {1}
