@@ -101,3 +101,11 @@ def test_a_batch_writes_one_file_to_each_bucket(spark, tmp_path):
     job = SeriesHealthStream(spark, tmp_path / "inbox", tmp_path)
     assert len(deliver(job, [row for pod in range(20) for row in readings(f"p{pod}", range(12))], "pod_id")) == 20
     assert {len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.glob("monthly/version=*/bucket=*")} == {1}
+
+
+def test_state_stays_off_the_heap_in_a_session_without_the_recommended_settings(spark, tmp_path):
+    plain, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    plain.conf.unset(setting)
+    assert deliver(MonthlyActualsStream(plain, tmp_path / "inbox", tmp_path), readings("p", [5]), "peak_kwh") == [(5,)]
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
+    assert plain.conf.get(setting, None) is None
