@@ -109,3 +109,10 @@ def test_state_stays_off_the_heap_in_a_session_without_the_recommended_settings(
     assert deliver(MonthlyActualsStream(plain, tmp_path / "inbox", tmp_path), readings("p", [5]), "peak_kwh") == [(5,)]
     assert "RocksDBStateStoreProvider" in (tmp_path / "progress/offsets/0").read_text()
     assert plain.conf.get(setting, None) is None
+
+
+def test_a_small_backlog_gets_one_state_store_per_core(spark, tmp_path, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", str(3 * cores))
+    assert deliver(MonthlyActualsStream(spark, tmp_path / "inbox", tmp_path), readings("p", [5]), "peak_kwh") == [(5,)]
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == cores
