@@ -188,7 +188,7 @@ def _as_feature_lists(rows: DataFrame, columns: list[str], *keep: str) -> DataFr
 
 def pooled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that pooled models learn from: each measure's value beside the named features of all measures."""
-    pooled = pooled_features(table(spark, data_dir, "actual_data"))
+    pooled = pooled_features(table(spark, data_dir, "actual_data"), stored=False)
     return _as_feature_lists(pooled.labelled, pooled.columns, *MEASURES)
 
 
@@ -238,7 +238,7 @@ FROM ({_POOLED_ROWS_SQL}) WHERE NOT is_future"""
 
 def pooled_future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that pooled models predict: the next year of each current pod, with its last tariff and features."""
-    pooled = pooled_features(table(spark, data_dir, "actual_data"))
+    pooled = pooled_features(table(spark, data_dir, "actual_data"), stored=False)
     return _as_feature_lists(pooled.future, pooled.columns)
 
 
