@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from metercast.operators.skew import lookup, number_rows
+from metercast.operators.skew import likely_matches, lookup, number_rows
 from metercast.session import shared_folder
 from tests.comparing import frame
 
@@ -59,3 +59,11 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_likely_matches_keep_every_match_and_few_others_without_a_shuffle(spark):
+    facts = spark.range(20_000).selectExpr("string(id) AS key", "id")
+    keys = spark.range(0, 20_000, 50).selectExpr("string(id) AS key")
+    kept = likely_matches(facts.withColumn("task", F.spark_partition_id()), keys)
+    found = frame(kept.where(F.col("task") == F.spark_partition_id()), "id")
+    assert set(range(0, 20_000, 50)) <= set(found.id) and len(found) < 1000
