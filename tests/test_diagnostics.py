@@ -10,6 +10,7 @@ from metercast.names import Method
 from metercast.operators.pooled_boosting import PooledBoosting
 from metercast.operators.pooled_models import PooledForest
 from metercast.operators.shared_models import model_table
+from metercast.plans import diagnostics_run
 from metercast.plans.diagnostics_run import explain_models, explain_pooled_forecasts, explain_series_forecasts
 from metercast.plans.forecast_run import RunOptions, run_forecasts
 from metercast.plans.pooled_run import run_pooled_forecast
@@ -132,3 +133,24 @@ def test_each_series_own_model_is_explained_on_its_training_rows(spark, tmp_path
         assert own.curve[3:].isna().all() and own.grid[3:].isna().all() and ranked.permutation.iloc[0] > 0
         for feature, curve in zip(own.feature[:3], own.curve):
             np.testing.assert_allclose(np.stack(own_curves.curve[own_curves.feature == feature]).mean(axis=0), curve)
+
+
+def test_series_and_their_models_pass_through_python_in_small_batches(spark, tmp_path, monkeypatch):
+    source = store(
+        spark,
+        tmp_path / "source",
+        forecast_methods=[{"method_id": 1, "method_name": Method.BOOSTING}],
+        forecast_requests=[{"request_id": 1, "method_id": 1, "start_date": month(0), "end_date": month(2)}],
+        forecast_tasks=[{"task_id": 1, "request_id": 1}],
+        predictive_input=numbered(readings("a", PODS["pod 1"], request_id=1)),
+    )
+    setting, limits, write = "spark.sql.execution.arrow.maxRecordsPerBatch", [], diagnostics_run.materialize_wide
+    before = spark.conf.get(setting)
+
+    def recorded_write(rows):
+        limits.append(spark.conf.get(setting))
+        return write(rows)
+
+    monkeypatch.setattr(diagnostics_run, "materialize_wide", recorded_write)
+    assert not explain_series_forecasts(source, ParquetStore(spark, tmp_path / "sink")).isEmpty()
+    assert limits == ["256"] and spark.conf.get(setting) == before
