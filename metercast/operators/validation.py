@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metercast.functions.arrays import tabulate
 from metercast.functions.naming import named
-from metercast.functions.numbers import denoise
+from metercast.functions.numbers import add_up, denoise
 from metercast.operators.grid_forests import (
     ForestShape,
     GridForests,
@@ -20,12 +20,14 @@ from metercast.operators.grid_forests import (
     fit_grid_forests,
     grow_forests,
     is_in_bag,
+    sums_of_members,
 )
 from metercast.operators.skew import spread
 from metercast.session import materialize
 
 TRAIN_PERMILLES = (100, 325, 550, 775, 1000)
 
+_UNUSED, _TRAINED, _VALIDATED = range(3)
 _ELIMINATION_STEP = pa.schema({"features": pa.list_(pa.string()), "dropped": pa.string(), "cv_mae": pa.float64()})
 
 
@@ -65,6 +67,13 @@ def out_of_bag_curve(table: GridTable, shape: ForestShape = ForestShape()) -> Da
     )
 
 
+def _role(place: int, before_fold: int, fold_end: int, last_trained: int) -> int:
+    """What a forest does with the row at a place."""
+    if before_fold < place <= fold_end:
+        return _VALIDATED
+    return _TRAINED if place <= last_trained else _UNUSED
+
+
 def learning_curve(
     table: GridTable,
     order_by: Sequence[str],
@@ -82,24 +91,30 @@ def learning_curve(
     fold_sizes = [count // folds + (fold < count % folds) for fold in range(folds)]
     train_sizes = [max((count - fold_sizes[0]) * permille // 1000, 1) for permille in permilles]
 
-    trains, validates = [], []
-    for train_size in train_sizes:
-        for fold_size, fold_end in zip(fold_sizes, accumulate(fold_sizes)):
-            in_fold = place.between(fold_end - fold_size + 1, fold_end)
-            last_place = train_size if train_size <= fold_end - fold_size else train_size + fold_size
-            trains.append(~in_fold & (place <= last_place))
-            validates.append(in_fold)
-    forests = fit_grid_forests(numbered, shape, trains)
-
-    roles = F.array(*[F.when(train, True).when(validate, False) for train, validate in zip(trains, validates)])
-    cells = numbered.rows.groupBy("cell", roles.alias("roles")).agg(
+    spans = [
+        (fold_end - fold_size, fold_end, train_size if train_size <= fold_end - fold_size else train_size + fold_size)
+        for train_size in train_sizes
+        for fold_size, fold_end in zip(fold_sizes, accumulate(fold_sizes))
+    ]
+    # The rows between two neighbouring ends have the same role in every forest, so roles are worked out per stretch.
+    ends = sorted({end for span in spans for end in span} - {0}) or [0]
+    roles = [[_role(end, *span) for span in spans] for end in ends]
+    stretch = add_up([F.lit(0), *[(place > end).cast("int") for end in ends[:-1]]])
+    bits = [sum(1 << forest for forest, role in enumerate(own) if role == _TRAINED) for own in roles]
+    membership = F.array(*[F.lit(str(own)).cast("bigint") for own in bits])[stretch]
+    forests = grow_forests(sums_of_members(numbered, membership, len(spans), shape.trees), numbered, shape)
+
+    cells = numbered.rows.groupBy("cell", stretch.alias("stretch")).agg(
         F.count("*").alias("rows"), F.avg("kwh").alias("mean"), F.var_pop("kwh").alias("variance")
     )
     miss = F.col("mean") - forests.predict(F.col("cell"), F.col("forest"))
     errors = (
         spread(cells, ["cell"])
-        .select("*", F.posexplode("roles").alias("forest", "is_train"))
-        .where(F.col("is_train").isNotNull())
+        .select("*", F.posexplode(F.lit(roles)[F.col("stretch")]).alias("forest", "role"))
+        .where(F.col("role") != _UNUSED)
+        # A batch then asks one forest about many cells, instead of every forest about a few.
+        .sortWithinPartitions("forest", "cell")
+        .withColumn("is_train", F.col("role") == _TRAINED)
         .withColumn("squared_error", F.col("rows") * (F.pow(miss, 2) + F.col("variance")))
         .groupBy("forest", "is_train")
         .agg((F.sum("squared_error") / F.sum("rows")).alias("mse"))

@@ -5,6 +5,7 @@ from itertools import permutations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,6 +183,15 @@ def test_learning_curve_trains_on_the_first_rows_outside_each_fold(table, rows):
         assert curve[name][0] == pytest.approx(np.mean(errors))
 
 
+def test_learning_curve_asks_the_forests_in_turn(table, monkeypatch):
+    def is_in_turn(numbers: pa.Array) -> pa.Array:
+        return pa.array(np.full(len(numbers), 0.0 if (np.diff(numbers.to_numpy()) >= 0).all() else np.nan))
+
+    monkeypatch.setattr(grid_forests.GridForests, "predict", lambda *own: F.arrow_udf(is_in_turn, "double")(own[-1]))
+    curve = frame(validation.learning_curve(table, ["id"], (325, 1000), shape=ForestShape(1, 1)), "train_permille")
+    assert len(curve) == 2 and np.isfinite(curve[["train_mse", "validation_mse"]]).all(axis=None)
+
+
 def test_elimination_drops_useless_features_first(table):
     steps = frame(validation.eliminate_features(table, shape=SHAPE), "feature_count")
     assert list(steps.dropped) == [None, "weak", "noise", "constant"]
